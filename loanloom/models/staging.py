@@ -1,13 +1,13 @@
 """Staging: one row per thing, exact amounts, uniform case and UTC times.
 
-Tables of events are delivered at least once, so rows with the same id are copies. They are dropped by the id
-together with its foreign key, which lets a filter on that key reach the scan and leaves unused columns unread.
+Tables of events are delivered at least once, so rows with the same id are copies. Tables of versions keep either
+the latest version of each thing or, for customers, every version that changes something.
 """
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions import amount, local_date, parse_loose_date, to_utc
-from loanloom.operators.dedupe import drop_unchanged, latest_per_key
+from loanloom.operators.dedupe import drop_copies, drop_unchanged, latest_per_key
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
 
@@ -51,9 +51,10 @@ def stg_loan(loan: DataFrame) -> DataFrame:
     )
 
 
-def stg_loan_movement(loan_movement: DataFrame) -> DataFrame:
+def stg_loan_movement(loan_movement: DataFrame, skew: SourceSkew) -> DataFrame:
     """One row per recorded status change."""
-    return loan_movement.dropDuplicates(["id", "loan_id", "movement_id"]).selectExpr(
+    rows = drop_copies(loan_movement, "id", "loan_id", skew.hot_keys(loan_movement="loan_id"))
+    return rows.selectExpr(
         "id AS loan_movement_id", "loan_id", "movement_id", "created_at AS moved_at", "updated_at AS source_updated_at"
     )
 
@@ -68,9 +69,10 @@ def stg_movement_status(code_lookup: DataFrame) -> DataFrame:
     )
 
 
-def stg_disbursement(disbursement: DataFrame) -> DataFrame:
+def stg_disbursement(disbursement: DataFrame, skew: SourceSkew) -> DataFrame:
     """One row per attempt to pay out a loan."""
-    return disbursement.dropDuplicates(["id", "loan_id"]).selectExpr(
+    rows = drop_copies(disbursement, "id", "loan_id", skew.hot_keys(disbursement="loan_id"))
+    return rows.selectExpr(
         "id AS disbursement_id",
         "loan_id",
         "bank_id",
@@ -109,9 +111,10 @@ def stg_insurance(insurance: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def stg_fund(fund: DataFrame) -> DataFrame:
+def stg_fund(fund: DataFrame, skew: SourceSkew) -> DataFrame:
     """One row per commitment of a lender to a loan."""
-    return fund.dropDuplicates(["id", "loan_id"]).selectExpr(
+    rows = drop_copies(fund, "id", "loan_id", skew.hot_keys(fund="loan_id"))
+    return rows.selectExpr(
         "id AS fund_id",
         "loan_id",
         "lender_account_id AS lender_customer_id",
@@ -123,9 +126,10 @@ def stg_fund(fund: DataFrame) -> DataFrame:
     )
 
 
-def stg_fund_record(fund_record: DataFrame) -> DataFrame:
+def stg_fund_record(fund_record: DataFrame, skew: SourceSkew) -> DataFrame:
     """One row per settlement of all or some of a commitment."""
-    return fund_record.dropDuplicates(["id", "funding_id"]).selectExpr(
+    rows = drop_copies(fund_record, "id", "funding_id", skew.hot_keys(fund_record="funding_id"))
+    return rows.selectExpr(
         "id AS fund_record_id",
         "funding_id AS fund_id",
         f"{amount('amount')} AS amount",
@@ -136,9 +140,10 @@ def stg_fund_record(fund_record: DataFrame) -> DataFrame:
     )
 
 
-def stg_repayment_schedule(repayment_schedule: DataFrame) -> DataFrame:
+def stg_repayment_schedule(repayment_schedule: DataFrame, skew: SourceSkew) -> DataFrame:
     """One row per expected installment."""
-    return repayment_schedule.dropDuplicates(["id", "loan_id"]).selectExpr(
+    rows = drop_copies(repayment_schedule, "id", "loan_id", skew.hot_keys(repayment_schedule="loan_id"))
+    return rows.selectExpr(
         "id AS schedule_id",
         "loan_id",
         "installment_no",
@@ -147,9 +152,10 @@ def stg_repayment_schedule(repayment_schedule: DataFrame) -> DataFrame:
     )
 
 
-def stg_repayment(repayment: DataFrame, params: Params) -> DataFrame:
+def stg_repayment(repayment: DataFrame, params: Params, skew: SourceSkew) -> DataFrame:
     """One row per payment received, with the business date on which it was made."""
-    return repayment.dropDuplicates(["id", "loan_id"]).selectExpr(
+    rows = drop_copies(repayment, "id", "loan_id", skew.hot_keys(repayment="loan_id"))
+    return rows.selectExpr(
         "id AS repayment_id",
         "transfer_id",
         "loan_id",
@@ -160,9 +166,10 @@ def stg_repayment(repayment: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def stg_credit_assessment(credit_assessment: DataFrame) -> DataFrame:
+def stg_credit_assessment(credit_assessment: DataFrame, skew: SourceSkew) -> DataFrame:
     """One row per assessment of a customer's credit."""
-    return credit_assessment.dropDuplicates(["id", "customer_id"]).selectExpr(
+    rows = drop_copies(credit_assessment, "id", "customer_id", skew.hot_keys(credit_assessment="customer_id"))
+    return rows.selectExpr(
         "id AS credit_assessment_id", "customer_id", "assessed_at", "credit_score", "upper(grade) AS assessed_grade"
     )
 

@@ -9,6 +9,15 @@ from loanloom.operators.scans import Lane, in_lanes, previous
 from loanloom.operators.skew import HotKeys
 
 
+def drop_copies(rows: DataFrame, row_id: str, parent: str, hot: HotKeys) -> DataFrame:
+    """Keep one of the rows that share a ``row_id``, which must be copies of each other.
+
+    Copies have the same ``parent`` too, so the one shuffle can be by that key, and the joins, aggregations and
+    windows by it that follow need none of their own. If a parent is hot, the rows are spread by their id instead.
+    """
+    return (rows if hot else rows.repartition(parent)).dropDuplicates([parent, row_id])
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``. The other columns break ties, left to right, null lowest.
 

@@ -1,7 +1,7 @@
 """A warehouse: source tables, parameters, and the models that follow from them."""
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
 from typing import TypeVar
@@ -103,6 +103,13 @@ class Warehouse:
             step.result()
         return self
 
+    def register(self, names: Iterable[str], prefix: str = "") -> None:
+        """Make stored tables available to SQL as ``<prefix><layer>.<table>``. Call it again after loading them."""
+        for name in names:
+            database = prefix + MODELS[name].layer
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            self.table(name).register(f"{database}.{name}")
+
     def publish(self, namespace: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that is no model, such as a report, and return the stored rows."""
         table = Table(self.spark, f"{self.output_dir}/{namespace}/{name}")

@@ -113,12 +113,25 @@ class Table:
         affected = f"coalesce({partition} IN ({', '.join(map(literal, starts))}), {None in starts})"
         self.replace_partitions(rows.unionByName(self._read_where(affected).join(keys, key, "left_anti")), starts)
 
-    def _read_where(self, condition: str) -> DataFrame:
+    def register(self, name: str) -> None:
+        """Enter the table in Spark's catalog as an external table, or bring its list of partitions up to date."""
+        partition = self.layout.partition
+        columns = self._schema().toDDL() + (f", {partition} DATE" if self.layout.by_month else "")
+        partitioned = f"PARTITIONED BY ({partition})" if partition else ""
+        system, location = files.locate(self.spark, self.path)
+        folder = literal(system.makeQualified(location).toString())
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioned} LOCATION {folder}")
+        self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partition else f"REFRESH TABLE {name}")
+
+    def _schema(self) -> StructType:
         receipt = self.receipt()
         if receipt is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
+        return StructType.fromJson(receipt["schema"]).toNullable()
+
+    def _read_where(self, condition: str) -> DataFrame:
         # Left unset, Spark lists a table with one task per partition folder, which takes longer than reading it.
         if self.spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
             self.spark.conf.set(_LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
-        schema = StructType.fromJson(receipt["schema"])
+        schema = self._schema()
         return self.spark.read.schema(schema).parquet(self.path).where(condition).selectExpr(*schema.names)

@@ -43,6 +43,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert len(actual_rows) == len(expected_rows)
 
 
+def data_files(folder: Path | str) -> dict[str, int]:
+    """The Parquet files below a folder, with the times at which they were written."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
+
+
 def _equal(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))
@@ -50,4 +55,4 @@ def _equal(a: object, b: object) -> bool:
 
 
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
-    return sorted(rows, key=lambda row: [(0,) if value is None else (1, value) for value in row])
+    return sorted(rows, key=lambda row: [(0,) if one is None else (1, one) if one == one else (2,) for one in row])
