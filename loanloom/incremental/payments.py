@@ -51,8 +51,9 @@ def append_payments(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> No
     ledger = payment_ledger(warehouse)
     if ledger.receipt(batch_no):
         return
-    loans, hot = batch.select("loan_id").distinct(), warehouse.skew.hot_accounts()
-    staged = staging.stg_repayment(batch, warehouse.params)
+    skew = warehouse.variant(repayment=batch).skew
+    loans, hot = batch.select("loan_id").distinct(), skew.hot_accounts()
+    staged = staging.stg_repayment(batch, warehouse.params, skew)
     payments = staged.selectExpr("loan_id", "repayment_id", "paid_at", "paid_date", "paid_amount")
     if earlier := ledger.finished(before=batch_no):
         booked = ledger.read(earlier)

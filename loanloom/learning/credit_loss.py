@@ -5,13 +5,14 @@ until the loan is written off. For every due date that a live loan has yet to co
 
     loss = chance of getting that far * chance of defaulting there * principal then outstanding * loss given default
 
-and the expected loss is the sum of these, undiscounted. All three ingredients are learned from the book itself, as
-it was known on the reporting date:
+and the expected loss is the sum of these, undiscounted. The ingredients come from the book itself, as it was known
+on the reporting date:
 
-- the chance of default on a loan's first, second, ... due date, times the relative risk of its grade, score band
-  and channel; for a due date that is already late, the chance that lateness of that depth ends in default;
-- the principal outstanding, from the schedule;
-- the share of the principal at default that was never recovered, with and without insurance.
+- The chance of default on a due date is the share of the schedule that the date stands for, times the default
+  intensity of its phase (the first due date, or a third of the schedule), times the relative risk of the loan's
+  grade, score band and channel. For a date that is already late, it is how often such lateness ended in default.
+- The principal outstanding follows the schedule.
+- The loss given default is the share of the principal at default that was never recovered, by insurance.
 
 Each estimate is pulled towards the book's average by a fixed amount of evidence, so thin segments stay sane.
 """
@@ -31,14 +32,30 @@ from loanloom.sources.skew import SourceSkew
 
 _SEGMENT = ["risk_grade", "score_band", "origination_channel"]
 
-# The weight of the book's average in each estimate: due dates, expected defaults, and defaulted loans.
-_PRIOR_DUE_DATES = 50
+# The weight of the book's average in each estimate: whole schedules, expected defaults, and defaulted loans.
+_PRIOR_SCHEDULES = 20
 _PRIOR_DEFAULTS = 5
 _PRIOR_DEFAULTED_LOANS = 10
 
 # Recoveries count as complete this many days after a default.
 _WORKOUT_DAYS = 180
 
+_IN_ORDER = "PARTITION BY loan_id ORDER BY due_date"
+_EARLIER = f"{_IN_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def loan_courses(loan_spans: DataFrame, params: Params) -> DataFrame:
+    """Each booked loan's ``first_default`` and, if it is live, its state ``today``, on the reporting date."""
+    default_day = f"coalesce({first_day_beyond(NPL_DAYS)}, IF(status_name = 'written_off', from_date, NULL))"
+    default = f"struct({default_day} AS day, oldest_unpaid_date AS due_date, outstanding_principal AS principal)"
+    today = f"struct(outstanding_principal AS principal, oldest_unpaid_date, {days_past_due('to_date')} AS days_late)"
+    return loan_spans.groupBy("loan_id").agg(
+        *exprs(
+            f"min({default}) FILTER (WHERE {default_day} IS NOT NULL) AS first_default",
+            f"max({today}) FILTER (WHERE {is_live(params)}) AS today",
+        )
+    )
+
 
 def due_date_history(
     loan_applications: DataFrame,
@@ -52,21 +69,10 @@ def due_date_history(
 ) -> DataFrame:
     """One row per booked loan and due date, with the loan's traits and what became of that date.
 
-    A loan without a schedule has one row without a date. The calendar bounds a loan's rows.
+    A date ``is_decided`` once it is old enough to have defaulted, unless the loan defaulted before it. A loan
+    without a schedule has one row without a date. The calendar bounds a loan's rows.
     """
     as_of = literal(params.as_of)
-    default_day = f"coalesce({first_day_beyond(NPL_DAYS)}, IF(status_name = 'written_off', from_date, NULL))"
-    default = f"struct({default_day} AS day, oldest_unpaid_date AS due_date, outstanding_principal AS principal)"
-    today = f"struct(outstanding_principal AS principal, oldest_unpaid_date, {days_past_due('to_date')} AS days_late)"
-    courses = loan_spans.groupBy("loan_id").agg(
-        *exprs(
-            f"min({default}) FILTER (WHERE {default_day} IS NOT NULL) AS first_default",
-            f"max({today}) FILTER (WHERE {is_live(params)}) AS today",
-        )
-    )
-    depths = loan_spans.groupBy(*exprs("loan_id", "oldest_unpaid_date AS due_date")).agg(
-        *exprs(f"max({days_past_due('to_date')}) AS deepest")
-    )
     traits = applications_as_known(loan_applications, customer_history, skew).selectExpr(
         "loan_id",
         "nominal_loan",
@@ -76,32 +82,39 @@ def due_date_history(
     )
     received = int_repayment_allocation.where(f"paid_date <= {as_of}").groupBy("loan_id")
     loans = attach(
-        courses,
+        loan_courses(loan_spans, params),
         traits,
         stg_insurance.selectExpr("loan_id", "insurance_id"),
         received.agg(*exprs("sum(allocated_principal) AS principal_paid")),
     )
     dues = stg_repayment_schedule.groupBy("loan_id", "due_date").agg(*exprs("sum(due_principal) AS principal_due"))
+    depths = loan_spans.groupBy(*exprs("loan_id", "oldest_unpaid_date AS due_date")).agg(
+        *exprs(f"max({days_past_due('to_date')}) AS deepest")
+    )
     dated = loans.join(dues.join(depths, ["loan_id", "due_date"], "left"), "loan_id", "left")
-    in_order = "PARTITION BY loan_id ORDER BY due_date"
-    due_before = f"coalesce(sum(principal_due) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+
+    due_no, due_count = f"row_number() OVER ({_IN_ORDER})", "count(*) OVER (PARTITION BY loan_id)"
     # A loan that is written off with nothing overdue defaults on its next due date.
     fatal_date = "coalesce(first_default.due_date, first_default.day)"
+    is_worked_out = f"first_default.principal > 0 AND datediff({as_of}, first_default.day) >= {_WORKOUT_DAYS}"
+    never_paid = "greatest(coalesce(nominal_loan, 0) - coalesce(principal_paid, 0), 0)"
     return dated.selectExpr(
         "loan_id",
         *_SEGMENT,
         "insurance_id IS NOT NULL AS has_insurance",
-        "first_default",
         "today",
-        "greatest(coalesce(nominal_loan, 0) - coalesce(principal_paid, 0), 0) AS principal_unpaid",
         "due_date",
         "deepest",
-        f"row_number() OVER ({in_order}) AS due_no",
-        f"lead(due_date) OVER ({in_order}) IS NULL AS is_last",
-        f"greatest(nominal_loan - {due_before}, 0) AS scheduled_balance",
+        f"1 / {due_count} AS schedule_share",
+        f"IF({due_no} = 1, 0, ceil(3 * {due_no} / {due_count})) AS phase",
+        f"{due_no} = {due_count} AS is_last",
+        f"greatest(nominal_loan - coalesce(sum(principal_due) OVER ({_EARLIER}), 0), 0) AS scheduled_balance",
         f"coalesce(due_date >= {fatal_date}, false) AS is_default",
-        f"datediff({as_of}, due_date) > {NPL_DAYS}"
-        f" AND NOT coalesce(lag(due_date) OVER ({in_order}) >= {fatal_date}, false) AS is_decided",
+        f"datediff({as_of}, due_date) > {NPL_DAYS} AND (lag(due_date) OVER ({_IN_ORDER}) >= {fatal_date}) IS NOT TRUE"
+        " AS is_decided",
+        f"{due_no} = 1 AND {is_worked_out} AS shows_recovery",
+        "first_default.principal AS principal_at_default",
+        f"least({never_paid}, first_default.principal) AS principal_lost",
     )
 
 
@@ -113,7 +126,7 @@ class LossModel:
     relative_risk: DataFrame
     late_default_chance: DataFrame
     loss_severity: DataFrame
-    average_hazard: float
+    average_intensity: float
     average_severity: float
 
     def expected_loss(self, history: DataFrame, params: Params) -> DataFrame:
@@ -121,28 +134,12 @@ class LossModel:
 
         ``stage`` is 1 for a performing loan, 2 beyond 30 days past due, and 3 in default, beyond 90.
         """
-        # The last due date always stays, to carry principal that the schedule doesn't account for.
-        ahead = history.where(
-            "today IS NOT NULL AND "
-            f"(due_date >= today.oldest_unpaid_date OR due_date > {literal(params.as_of)} OR is_last)"
-        ).selectExpr("*", f"IF(due_date = today.oldest_unpaid_date, {dpd_bucket('today.days_late')}, NULL) AS bucket")
-        rated = (
-            ahead.join(self.default_timing.select("due_no", "hazard"), "due_no", "left")
-            .join(self.relative_risk.select(*_SEGMENT, "relative_risk"), _SEGMENT, "left")
-            .join(self.late_default_chance.select("bucket", "default_chance"), "bucket", "left")
-            .join(self.loss_severity.select("has_insurance", "severity"), "has_insurance", "left")
-        )
-        usual = f"coalesce(hazard, {literal(self.average_hazard)}) * coalesce(relative_risk, 1)"
-        chances = rated.selectExpr(
-            "*", f"IF(today.days_late > {NPL_DAYS}, 1, least(greatest({usual}, default_chance), 1)) AS chance"
-        )
-        earlier = "PARTITION BY loan_id ORDER BY due_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        log_survival = f"sum(coalesce(log1p(-chance), double('-infinity'))) OVER ({earlier})"
-        paths = chances.selectExpr(
+        log_survival = f"sum(coalesce(log1p(-chance), double('-infinity'))) OVER ({_EARLIER})"
+        is_next = f"count(*) OVER ({_EARLIER}) = 0"
+        paths = self._rated_due_dates(history, params).selectExpr(
             "*",
             f"chance * coalesce(exp({log_survival}), 1) AS defaults_here",
-            f"IF(count(*) OVER ({earlier}) = 0, today.principal, least(scheduled_balance, today.principal)) AS exposure",
-            f"coalesce(severity, {literal(self.average_severity)}) AS loss_given_default",
+            f"IF({is_next}, today.principal, least(scheduled_balance, today.principal)) AS exposure",
         )
         stage = f"1 + IF(today.days_late > {PAR_DAYS}, 1, 0) + IF(today.days_late > {NPL_DAYS}, 1, 0)"
         return paths.groupBy("loan_id", *_SEGMENT).agg(
@@ -158,58 +155,66 @@ class LossModel:
             )
         )
 
+    def _rated_due_dates(self, history: DataFrame, params: Params) -> DataFrame:
+        """The due dates ahead of each live loan, with the ``chance`` of default on each if the loan gets there."""
+        # The last due date always stays, to carry principal that the schedule doesn't account for.
+        is_ahead = f"due_date >= today.oldest_unpaid_date OR due_date > {literal(params.as_of)} OR is_last"
+        bucket = f"IF(due_date = today.oldest_unpaid_date, {dpd_bucket('today.days_late')}, NULL) AS bucket"
+        rated = (
+            history.where(f"today IS NOT NULL AND ({is_ahead})")
+            .selectExpr("*", bucket)
+            .join(self.default_timing.select("phase", "intensity"), "phase", "left")
+            .join(self.relative_risk.select(*_SEGMENT, "relative_risk"), _SEGMENT, "left")
+            .join(self.late_default_chance.select("bucket", "default_chance"), "bucket", "left")
+            .join(self.loss_severity.select("has_insurance", "severity"), "has_insurance", "left")
+        )
+        usual = f"schedule_share * coalesce(intensity, {literal(self.average_intensity)}) * coalesce(relative_risk, 1)"
+        return rated.selectExpr(
+            "*",
+            f"IF(today.days_late > {NPL_DAYS}, 1, least(greatest({usual}, default_chance), 1)) AS chance",
+            f"coalesce(severity, {literal(self.average_severity)}) AS loss_given_default",
+        )
+
 
-def fit_loss_model(history: DataFrame, params: Params, store: Callable[[str, DataFrame], DataFrame]) -> LossModel:
+def fit_loss_model(history: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> LossModel:
     """Learn a ``LossModel`` from a stored ``due_date_history``. ``store`` keeps each named part and returns it."""
-    worked_out = (
-        f"due_no = 1 AND first_default.principal > 0 AND datediff({literal(params.as_of)}, first_default.day)"
-        f" >= {_WORKOUT_DAYS}"
-    )
-    lost = "least(principal_unpaid, first_default.principal)"
-    # Without any history, the hazard is Jeffreys' prior and a default loses everything.
-    hazard, severity = history.selectExpr(
-        "(count_if(is_decided AND is_default) + 0.5D) / (count_if(is_decided) + 1)",
-        "coalesce("
-        + ratio(f"sum({lost}) FILTER (WHERE {worked_out})", f"sum(first_default.principal) FILTER (WHERE {worked_out})")
-        + ", 1)",
+    loss_share = ratio(*(f"sum(principal_{part}) FILTER (WHERE shows_recovery)" for part in ("lost", "at_default")))
+    # Without any history, default is an even bet and loses everything.
+    intensity, severity = history.selectExpr(
+        "(count_if(is_decided AND is_default) + 0.5D) / (coalesce(sum(IF(is_decided, schedule_share, 0)), 0) + 1)",
+        f"coalesce({loss_share}, 1)",
     ).first()
 
     decided = history.where("is_decided")
-    counts = exprs("count(*) AS due_dates", "count_if(is_default) AS defaults")
-    cells = decided.groupBy(*_SEGMENT, "due_no").agg(*counts)
-    timing = cells.groupBy("due_no").agg(
-        *exprs(
-            "sum(due_dates) AS due_dates",
-            "sum(defaults) AS defaults",
-            f"{_shrunk('sum(defaults)', 'sum(due_dates)', hazard, _PRIOR_DUE_DATES)} AS hazard",
-        )
-    )
-    segments = cells.join(timing.select("due_no", "hazard"), "due_no").groupBy(*_SEGMENT)
-    risk = segments.agg(
-        *exprs(
-            "sum(defaults) AS defaults",
-            "sum(due_dates * hazard) AS expected_defaults",
-            f"{_shrunk('sum(defaults)', 'sum(due_dates * hazard)', 1.0, _PRIOR_DEFAULTS)} AS relative_risk",
-        )
+    by_phase = _rates(decided, ["phase"], "schedule_share", intensity, _PRIOR_SCHEDULES, "intensity")
+    timing = store("default_timing", by_phase)
+    timed = decided.join(timing.select("phase", "intensity"), "phase")
+    losses = history.where("shows_recovery").groupBy("has_insurance")
+    shrunk_severity = _shrunk(f"count(*) * {loss_share}", "count(*)", severity, _PRIOR_DEFAULTED_LOANS)
+    parts = {
+        "relative_risk": _rates(timed, _SEGMENT, "schedule_share * intensity", 1.0, _PRIOR_DEFAULTS, "relative_risk"),
+        "late_default_chance": _late_default_chance(decided),
+        "loss_severity": losses.agg(*exprs("count(*) AS defaults", f"{shrunk_severity} AS severity")),
+    }
+    stored = side_by_side(history.sparkSession, lambda name: store(name, parts[name]), parts)
+    return LossModel(timing, *stored, average_intensity=intensity, average_severity=severity)
+
+
+def _rates(dates: DataFrame, groups: list[str], weight: str, average: float, prior_weight: int, name: str) -> DataFrame:
+    """Each group's defaults per unit of ``weight``."""
+    rate = _shrunk("count_if(is_default)", f"sum({weight})", average, prior_weight)
+    return dates.groupBy(*groups).agg(
+        *exprs("count_if(is_default) AS defaults", f"sum({weight}) AS weight", f"{rate} AS {name}")
     )
+
+
+def _late_default_chance(decided: DataFrame) -> DataFrame:
+    """Of the due dates that got as late as each ageing bucket, the share that defaulted."""
     entries = ", ".join(str(limit + 1) for limit in AGEING_LIMITS)
     reached = decided.selectExpr("*", f"explode(array({entries})) AS depth").where("deepest >= depth")
-    late = reached.groupBy(*exprs(f"{dpd_bucket('depth')} AS bucket")).agg(*counts)
-    observed = ratio(f"sum({lost})", "sum(first_default.principal)")
-    losses = history.where(worked_out).groupBy("has_insurance").agg(
-        *exprs(
-            "count(*) AS defaults",
-            f"{_shrunk(f'count(*) * {observed}', 'count(*)', severity, _PRIOR_DEFAULTED_LOANS)} AS severity",
-        )
+    return reached.groupBy(*exprs(f"{dpd_bucket('depth')} AS bucket")).agg(
+        *exprs("count(*) AS due_dates", "count_if(is_default) / count(*) AS default_chance")
     )
-    parts = {
-        "default_timing": timing,
-        "relative_risk": risk,
-        "late_default_chance": late.selectExpr("*", "defaults / due_dates AS default_chance"),
-        "loss_severity": losses,
-    }
-    stored = side_by_side(history.sparkSession, lambda name: store(name, parts[name]), parts)
-    return LossModel(*stored, average_hazard=hazard, average_severity=severity)
 
 
 def _shrunk(events: str, weight: str, average: float, prior_weight: int) -> str:

@@ -71,5 +71,5 @@ def expected_credit_loss(
     """Learn and store default timing and loss severity, and return each live loan's lifetime expected loss."""
     warehouse = Warehouse(spark, source_dir, output_dir, params).keep("int_repayment_allocation", "loan_spans")
     history = materialize(warehouse.apply(credit_loss.due_date_history), "history")
-    model = credit_loss.fit_loss_model(history, params, partial(warehouse.publish, NAMESPACE))
+    model = credit_loss.fit_loss_model(history, partial(warehouse.publish, NAMESPACE))
     return model.expected_loss(history, params)

@@ -63,10 +63,11 @@ def fit_segments(features: DataFrame, segments: int = 5, seed: int = 0) -> Segme
     """Standardise ``borrower_features`` and cluster them by k-means. They are read many times, so store them first."""
     # Rounding can leave a constant feature a tiny deviation, which would blow its noise up to unit size.
     spreads = (f"array(avg({name}), IF(min({name}) = max({name}), 0, stddev_pop({name})))" for name in FEATURES)
-    customers, *moments = features.selectExpr("count(*)", *spreads).first()
-    unfitted = Segmentation(dict(zip(FEATURES, map(tuple, moments))), centres=[])
-    if not customers:
-        return unfitted
+    unfitted = Segmentation(dict(zip(FEATURES, map(tuple, features.selectExpr(*spreads).first()))), centres=[])
     points = features.selectExpr(f"array({', '.join(unfitted.standardised())}) AS features")
-    model = KMeans(k=segments, seed=seed, maxIter=200, tol=1e-3).fit(points)
+    # Spark's k-means fails unless its seeding finds k different points; each seeding step finds at least one.
+    few = points.distinct().take(segments + 1)
+    if len(few) <= segments:
+        return Segmentation(unfitted.scaling, sorted(row.features for row in few))
+    model = KMeans(k=segments, initSteps=segments, seed=seed, maxIter=200, tol=1e-3).fit(points)
     return Segmentation(unfitted.scaling, [centre.tolist() for centre in model.clusterCenters()])

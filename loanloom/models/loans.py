@@ -10,6 +10,7 @@ from loanloom.functions import exprs, literal, local_date, ratio, sum_or_zero, y
 from loanloom.models.customers import with_customer_version
 from loanloom.models.lookups import DIRECT, STAGES, UNKNOWN
 from loanloom.operators.scans import following, previous, row_number, scan
+from loanloom.operators.skew import broadcast_if_small
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
 
@@ -39,7 +40,8 @@ _BALANCE = (
 
 def with_status(movements: DataFrame, dim_movement_status: DataFrame) -> DataFrame:
     """Add each movement's stage and its rank, dropping movements whose status isn't listed."""
-    return movements.join(dim_movement_status.select("movement_id", "status_name", "lifecycle_order"), "movement_id")
+    statuses = dim_movement_status.select("movement_id", "status_name", "lifecycle_order")
+    return movements.join(broadcast_if_small(statuses), "movement_id")
 
 
 def int_loan_milestones(loan_movement: DataFrame, dim_movement_status: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _LEAST_BYTES_PER_ROW = 32
+_SMALL_LIST_BYTES = 2**20
 _SMALL_WRITE_BYTES = 16 * 2**20
 
 
@@ -70,6 +71,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, *, salt: s
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(codes: DataFrame) -> DataFrame:
+    """Broadcast a code list if the tables behind it are within a megabyte; else leave the join to Spark.
+
+    ``codes`` must have no more rows than those tables. Spark estimates a join at the product of its sides, so on
+    its own it would soon shuffle a large table by a handful of codes just to meet a list made by a join.
+    """
+    return F.broadcast(codes) if largest_input_bytes(codes) <= _SMALL_LIST_BYTES else codes
+
+
 def spread_for_writing(rows: DataFrame, period: str) -> DataFrame:
     """Bring each period's rows together, so that it is written as a few files of a useful size.
 

@@ -40,10 +40,14 @@ class Warehouse:
         inputs: Mapping[str, DataFrame] | None = None,
     ) -> None:
         self.spark, self.source_dir, self.params = spark, source_dir, params
-        self.skew = SourceSkew(self.__getitem__)
         self._output_dir = output_dir
         self._inputs = dict(inputs or {})
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Forget everything opened or computed so far, so that files delivered since are seen."""
         self._frames = dict(self._inputs)
+        self.skew = SourceSkew(self.__getitem__)
 
     @cached_property
     def output_dir(self) -> str:

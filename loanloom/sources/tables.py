@@ -109,8 +109,7 @@ class Table:
         starts = [row[0] for row in moving.selectExpr(self.layout.partition_start).distinct().collect()]
         if not starts:
             return
-        partition = self.layout.partition
-        affected = f"coalesce({partition} IN ({', '.join(map(literal, starts))}), {None in starts})"
+        affected = " OR ".join(f"{self.layout.partition} <=> {literal(start)}" for start in starts)
         self.replace_partitions(rows.unionByName(self._read_where(affected).join(keys, key, "left_anti")), starts)
 
     def register(self, name: str) -> None:

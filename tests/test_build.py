@@ -21,7 +21,7 @@ def sources(tmp_path):
     return write_sources(
         tmp_path / "sources",
         customer_master=[customer("C1", "2026-01-01")],
-        loan=[loan("L", "2026-08-01", movement_status_id=6)],
+        loan=[loan("L", "2026-08-01", loan_type_id="T1", movement_status_id=6)],
         loan_movement=[movement("L", "disbursed", "2026-08-15")],
         repayment_schedule=[installment("L", 1, "2026-08-18", 1000)],
         repayment=[payment("P", "L", "2026-08-19", 400)],
@@ -121,8 +121,16 @@ def test_the_command_line_builds_loads_and_checks(spark, sources, output, settin
     days = spark.sql("SELECT count(*), max(snapshot_date) FROM cli_warehouse.fact_loan_daily_snapshot")
     assert rows_of(days) == [(5, date(2026, 8, 19))]
 
+    def check():
+        exit_status = main(["check", *folders])
+        report = spark.read.parquet(str(output / "quality" / "report"))
+        return exit_status, {row.check_name for row in report.where("status = 'error'").collect()}
+
+    # Each load brings one table up to date, and the checks point at those that still lack the new payment.
     deliver(sources, "repayment", [payment("Q", "L", "2026-08-20", 100)])
     assert main(["restate", *folders, "--days", "3"]) == 0
-    assert main(["check", *folders]) == 1
+    assert check() == (1, {"snapshot_reconciliation", "allocation_lossless"})
     assert main(["upsert", *folders, "--since", "2026-08-20"]) == 0
-    assert main(["check", *folders]) == 0
+    assert check() == (1, {"allocation_lossless"})
+    assert main(["build", *folders, "--select", "int_repayment_allocation"]) == 0
+    assert check() == (0, set())

@@ -120,10 +120,10 @@ def test_expected_loss_of_a_book_worked_out_by_hand(spark, tmp_path):
             payment("not yet known", "lost", "2026-08-23", 400),
         ],
     )
-    average = (1 + 0.5) / (4 + 1)
-    first, second = (0 + 50 * average) / (2 + 50), (1 + 50 * average) / (2 + 50)
-    risk = (1 + 5) / (2 * first + 2 * second + 5)
-    chances = (first * risk, (1 - first * risk) * second * risk)
+    average = (1 + 0.5) / (2 + 1)
+    first, last = (0 + 20 * average) / (1 + 20), (1 + 20 * average) / (1 + 20)
+    risk = (1 + 5) / (first + last + 5)
+    chances = (first * risk / 2, (1 - first * risk / 2) * last * risk / 2)
 
     losses = queries.expected_credit_loss(spark, sources)
     assert rows_of(losses.select("loan_id", "stage", "default_probability", "expected_loss")) == [

@@ -53,9 +53,11 @@ def test_a_rewrite_leaves_no_stale_partition_whatever_the_session_prefers(table,
     assert table.read().columns == ["id", "due_date"] and table.read().isEmpty()
 
 
-def test_an_unfinished_write_is_not_a_table(table, rows):
+def test_an_unfinished_write_is_not_a_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.write(spark.range(10))
     with pytest.raises(Exception, match="stopped"):
-        table.write(rows(ROWS).selectExpr("IF(id = 'd', raise_error('stopped'), id) AS id", "due_date"))
+        table.write(spark.range(10).selectExpr("IF(id = 7, raise_error('stopped'), id) AS id"))
     with pytest.raises(FileNotFoundError):
         table.read()
 
