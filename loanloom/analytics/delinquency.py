@@ -18,7 +18,7 @@ from loanloom.functions import (
     sum_or_zero,
     year_month,
 )
-from loanloom.models.arrears import IS_ACTIVE, days_past_due, first_day_beyond, is_live
+from loanloom.models.arrears import IS_ACTIVE, days_past_due, first_day_beyond, is_live, last_spans_of_months
 from loanloom.operators.spans import each_day
 from loanloom.params import Params
 from loanloom.sources.records import from_records
@@ -93,16 +93,12 @@ def projection(loan_spans: DataFrame, params: Params, months: int = 12) -> DataF
 
 def _monthly_states(loan_spans: DataFrame, params: Params) -> DataFrame:
     """Each loan on its last book day of every month, with ``to_state`` if it starts a move that is fully observed."""
-    months = loan_spans.selectExpr(
-        "*", f"explode(sequence({month_start('from_date')}, to_date, INTERVAL 1 MONTH)) AS month"
-    ).where(f"to_date >= least(last_day(month), closed_date, {literal(params.last_book_day)})")
-    seen_on = "least(last_day(month), to_date)"
-    seen = months.selectExpr(
+    seen = last_spans_of_months(loan_spans, params).selectExpr(
         "loan_id",
         "outstanding_principal",
-        f"{seen_on} AS seen_on",
+        "to_date AS seen_on",
         f"{IS_ACTIVE} AS is_active",
-        f"IF({IS_ACTIVE}, {dpd_bucket(days_past_due(seen_on))}, status_name) AS state",
+        f"IF({IS_ACTIVE}, {dpd_bucket(days_past_due('to_date'))}, status_name) AS state",
     )
     month_end_state = "IF(is_active AND seen_on < last_day(seen_on), 'closed', state)"
     starts_move = f"is_active AND seen_on = last_day(seen_on) AND seen_on < {literal(_last_month_end(params))}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.analytics import credit, delinquency, lenders, networks, origination, payments, returns
+from loanloom.analytics import credit, delinquency, finance, lenders, networks, origination, payments, returns
 from loanloom.plans.warehouse import Warehouse
 
 
@@ -27,6 +27,15 @@ def repayment_reversal_netting(spark: SparkSession, source_dir: str, output_dir:
     )
 
 
+def net_repayment_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments allocated to installments after their reversals are netted, so that only money kept covers a due."""
+    warehouse = Warehouse(spark, source_dir)
+    netted = warehouse.variant(stg_repayment=warehouse.apply(payments.payments_kept))
+    return netted["int_repayment_allocation"].selectExpr(
+        "repayment_id", "schedule_id", "loan_id", "installment_no", "paid_date", "allocated_amount"
+    )
+
+
 def delinquency_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-end portfolio quality over every mix of loan type, partner and grade."""
     return Warehouse(spark, source_dir).apply(delinquency.rollup)
@@ -115,3 +124,13 @@ def default_exposure_chains(spark: SparkSession, source_dir: str) -> DataFrame:
 def loan_realised_yield(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each closed loan's realised annual rate of return."""
     return Warehouse(spark, source_dir).apply(returns.realised_yield)
+
+
+def loan_book_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's outstanding principal from opening to closing: added, repaid, written off and waived."""
+    return Warehouse(spark, source_dir).apply(finance.book_rollforward)
+
+
+def partner_commission_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The commission that each partner earns per month on the principal of the loans that it brought."""
+    return Warehouse(spark, source_dir).apply(finance.commission_accrual)

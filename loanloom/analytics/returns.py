@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import continuous_yield, exprs
-
-_DAYS_PER_YEAR = 365
+from loanloom.functions import DAYS_PER_YEAR, continuous_yield, exprs
 
 
 def realised_yield(loan_lifecycle: DataFrame, stg_repayment: DataFrame) -> DataFrame:
@@ -27,7 +25,7 @@ def realised_yield(loan_lifecycle: DataFrame, stg_repayment: DataFrame) -> DataF
     )
     closed = loan_lifecycle.where("nominal_loan > 0 AND disbursed_at IS NOT NULL AND closed_at IS NOT NULL")
     flows = f"""transform(days, day -> struct(
-        greatest(datediff(day.paid_date, disbursed_date), 1) / {_DAYS_PER_YEAR} AS years,
+        greatest(datediff(day.paid_date, disbursed_date), 1) / {DAYS_PER_YEAR} AS years,
         ln(day.amount / nominal_loan) AS log_share))"""
     loans = closed.join(receipts, "loan_id").selectExpr("loan_id", "payments", "paid_amount", f"{flows} AS flows")
     return loans.selectExpr("* EXCEPT (flows)", f"{continuous_yield('flows')} AS annual_yield")

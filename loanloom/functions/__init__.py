@@ -15,7 +15,7 @@ from loanloom.functions.dates import (
     year_month,
 )
 from loanloom.functions.expressions import exprs, literal
-from loanloom.functions.interest import continuous_yield
+from loanloom.functions.interest import DAYS_PER_YEAR, continuous_yield
 from loanloom.functions.money import amount, pro_rata, ratio, sum_or_zero
 from loanloom.functions.risk import AGEING_BUCKETS, AGEING_LIMITS, NPL_DAYS, PAR_DAYS, dpd_bucket
 
@@ -23,6 +23,7 @@ __all__ = [
     "AGEING_BUCKETS",
     "AGEING_LIMITS",
     "BEGINNING_OF_TIME",
+    "DAYS_PER_YEAR",
     "END_OF_TIME",
     "NPL_DAYS",
     "PAR_DAYS",

@@ -1,5 +1,7 @@
 """Rates of return."""
 
+DAYS_PER_YEAR = 365
+
 _MOST_STEPS = 200
 _CLOSE_ENOUGH = 1e-11
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import NPL_DAYS, PAR_DAYS, dpd_bucket, exprs, literal, local_date, ratio
 from loanloom.models.loans import attach
 from loanloom.operators.scans import running_total, scan
-from loanloom.operators.spans import each_day, each_day_by_week
+from loanloom.operators.spans import each_day, each_day_by_week, split_by_month
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
 
@@ -142,6 +142,12 @@ def _with_oldest_unpaid_date(balances: DataFrame, params: Params) -> DataFrame:
     return passed.where("is_span")
 
 
+def last_spans_of_months(loan_spans: DataFrame, params: Params) -> DataFrame:
+    """One row per loan and ``month`` on the book, with its state on ``to_date``, its last book day of that month."""
+    last_day = f"least(last_day(month), closed_date, {literal(params.last_book_day)})"
+    return split_by_month(loan_spans).where(f"to_date = {last_day}")
+
+
 def loan_daily_arrears(loan_spans: DataFrame) -> DataFrame:
     """Each loan's balances and days past due on every day that it is on the book."""
     return each_day(loan_spans, "snapshot_date").selectExpr(

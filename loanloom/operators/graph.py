@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs
 from loanloom.operators.lineage import materialize
-from loanloom.operators.skew import find_hot_keys, lookup, with_hot_keys
+from loanloom.operators.skew import find_hot_keys, lookup, materialize_if_large
 from loanloom.operators.unions import union_all
 
 _LAYERS_PER_MERGE = 16
@@ -40,7 +40,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = lookup(groups, labels.toDF("label", "final_label"), "label", hubs, salt="node")
         labels = merged.selectExpr("node", "coalesce(final_label, label) AS label")
 
-    labels, giants = with_hot_keys(labels, ["label"])
+    labels = materialize_if_large(labels, "labels")
+    giants = find_hot_keys(labels, ["label"])
     components = labels.groupBy("label").agg(*exprs("min(node) AS component", "count(*) AS size"))
     return lookup(labels, components, "label", giants, salt="node", how="inner").drop("label")
 

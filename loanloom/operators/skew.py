@@ -46,15 +46,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     This reads the key columns once and shuffles only the sample. Input that is too small to hold such a key
     isn't read at all.
     """
-    return _sample_hot_keys(rows, keys) if _may_hold_hot_key(rows) else HotKeys()
+    if not _may_hold_hot_key(rows):
+        return HotKeys()
+    limit = _hot_key_rows(rows)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+    sizes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(fraction, seed=0).groupBy("key_hash").count()
+    largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    return HotKeys(frozenset(row.key_hash for row in largest.collect()))
 
 
-def with_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, HotKeys]:
-    """The hot keys of rows that are costly to compute, and the same rows in a form that isn't computed again."""
-    if not _may_hold_hot_key(rows):
-        return rows, HotKeys()
-    rows = materialize(rows)
-    return rows, _sample_hot_keys(rows, keys)
+def materialize_if_large(rows: DataFrame, label: str = "step") -> DataFrame:
+    """Compute rows once if they are large enough to be probed for hot keys, so that the probe doesn't repeat that."""
+    return materialize(rows, label) if _may_hold_hot_key(rows) else rows
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, *, salt: str, how: str = "left") -> DataFrame:
@@ -110,13 +113,5 @@ def _may_hold_hot_key(rows: DataFrame) -> bool:
     return largest_input_bytes(rows) >= _hot_key_rows(rows) * _LEAST_BYTES_PER_ROW
 
 
-def _sample_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    limit = _hot_key_rows(rows)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    sizes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(fraction, seed=0).groupBy("key_hash").count()
-    largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(frozenset(row.key_hash for row in largest.collect()))
-
-
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

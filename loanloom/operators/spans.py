@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import exprs
+from loanloom.functions import exprs, month_start
 from loanloom.operators.skew import spread_for_writing
 
 _VALUES = "* EXCEPT (from_date, to_date)"
@@ -31,6 +31,14 @@ def each_day_by_week(spans: DataFrame, name: str) -> DataFrame:
     )
 
 
+def split_by_month(spans: DataFrame) -> DataFrame:
+    """Cut spans at month ends, and add the first day of each piece's ``month``."""
+    months = spans.selectExpr("*", f"explode(sequence({month_start('from_date')}, to_date, INTERVAL 1 MONTH)) AS month")
+    return months.selectExpr(
+        _VALUES, "greatest(from_date, month) AS from_date", "least(to_date, last_day(month)) AS to_date"
+    )
+
+
 def split_at(spans: DataFrame, days: Sequence[str]) -> DataFrame:
     """Start a new span on each of ``days``, given as expressions. Nulls and days outside a span cut nothing."""
     after = "date_add(to_date, 1)"

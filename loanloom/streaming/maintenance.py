@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanloom.operators.skew import find_hot_keys, lookup
+from loanloom.operators.skew import find_hot_keys, lookup, materialize_if_large
 from loanloom.sources.batches import BatchLog, KeyedTable
 
 # State grows with the data here, so it belongs on disk and not on the executors' heap.
@@ -82,10 +82,12 @@ def keep_recomputed(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         history.append(batch_no, batch)
-        named = history.read([batch_no]).select(group).distinct()
+        named = materialize_if_large(history.read([batch_no]).select(group).distinct(), "groups")
         entries = history.read()
-        hot = find_hot_keys(entries, [group])
-        entries = lookup(entries, named, group, hot, salt=", ".join(streams), how="left_semi")
+        if history.finished(before=batch_no):
+            hot = find_hot_keys(entries, [group])
+            theirs = lookup(entries, named, group, hot, salt=", ".join(streams), how="left_semi")
+            entries = materialize_if_large(theirs, "history")
         sources = {name: entries.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in streams}
         table.replace(batch_no, recompute(sources, named), within=named)
 
