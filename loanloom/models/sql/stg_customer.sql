@@ -8,7 +8,7 @@ WITH cleaned AS (
             WHEN founded SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' THEN founded
             WHEN founded SIMILAR TO '[0-9]{2}/[0-9]{4}' THEN founded[4:] || '-' || founded[:2] || '-01'
         END AS DATE) AS founded_date,
-        if(entity_type = 'company', pic_name, NULL) AS pic_name,
+        if(entity_type = 'company', trim(pic_name, ' '), NULL) AS pic_name,
         if(entity_type = 'company', nib_number, NULL) AS nib_number,
         created_at - to_hours($utc_offset_hours) AS source_created_at,
         updated_at - to_hours($utc_offset_hours) AS source_updated_at

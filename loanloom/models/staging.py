@@ -190,7 +190,7 @@ def stg_customer(customer_master: DataFrame, params: Params, skew: SourceSkew) -
         "is_lender",
         "upper(identity_card_type) AS identity_card_type",
         f"IF(entity_type = 'company', {parse_loose_date('founded')}, NULL) AS founded_date",
-        "IF(entity_type = 'company', pic_name, NULL) AS pic_name",
+        "IF(entity_type = 'company', trim(pic_name), NULL) AS pic_name",
         "IF(entity_type = 'company', nib_number, NULL) AS nib_number",
         f"{to_utc('created_at', params.utc_offset_hours)} AS source_created_at",
         f"{to_utc('updated_at', params.utc_offset_hours)} AS source_updated_at",
