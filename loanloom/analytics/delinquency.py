@@ -18,7 +18,7 @@ from loanloom.functions import (
     sum_or_zero,
     year_month,
 )
-from loanloom.models.arrears import IS_ACTIVE, days_past_due, first_day_beyond, is_live, last_spans_of_months
+from loanloom.models.balances import IS_ACTIVE, days_past_due, first_day_beyond, is_live, last_spans_of_months
 from loanloom.operators.spans import each_day
 from loanloom.params import Params
 from loanloom.sources.records import from_records
@@ -62,14 +62,14 @@ def roll_rates(loan_spans: DataFrame, params: Params) -> DataFrame:
     return totals.selectExpr("*", "loans / sum(loans) OVER (PARTITION BY month_end, from_bucket) AS roll_rate")
 
 
-def projection(loan_spans: DataFrame, params: Params, months: int = 12) -> DataFrame:
+def projection(arrears_spans: DataFrame, params: Params, months: int = 12) -> DataFrame:
     """The expected number of today's live loans in each state, month by month, as a Markov chain.
 
     One pass counts both the observed moves and today's loans. That leaves a handful of numbers per state, from
     which the chain is run forward.
     """
     counts = (
-        _monthly_states(loan_spans, params)
+        _monthly_states(arrears_spans, params)
         .where(f"to_state IS NOT NULL OR (is_active AND seen_on = {literal(params.as_of)})")
         .groupBy("state", "to_state")
         .count()
@@ -88,14 +88,13 @@ def projection(loan_spans: DataFrame, params: Params, months: int = 12) -> DataF
         for ahead in range(months + 1)
         for state, expected in zip(STATES, loans @ np.linalg.matrix_power(chances, ahead))
     )
-    return from_records(loan_spans.sparkSession, path, "months_ahead int, state string, expected_loans double")
+    return from_records(arrears_spans.sparkSession, path, "months_ahead int, state string, expected_loans double")
 
 
-def _monthly_states(loan_spans: DataFrame, params: Params) -> DataFrame:
+def _monthly_states(spans: DataFrame, params: Params) -> DataFrame:
     """Each loan on its last book day of every month, with ``to_state`` if it starts a move that is fully observed."""
-    seen = last_spans_of_months(loan_spans, params).selectExpr(
-        "loan_id",
-        "outstanding_principal",
+    seen = last_spans_of_months(spans, params).selectExpr(
+        "*",
         "to_date AS seen_on",
         f"{IS_ACTIVE} AS is_active",
         f"IF({IS_ACTIVE}, {dpd_bucket(days_past_due('to_date'))}, status_name) AS state",
@@ -110,10 +109,10 @@ def _last_month_end(params: Params) -> date:
     return (params.last_book_day + timedelta(days=1)).replace(day=1) - timedelta(days=1)
 
 
-def episodes(loan_spans: DataFrame, params: Params) -> DataFrame:
+def episodes(arrears_spans: DataFrame, params: Params) -> DataFrame:
     """Every unbroken spell of lateness of a loan, with its length, its depth and how it ended."""
     in_order = "PARTITION BY loan_id ORDER BY to_date"
-    late = _late_spans(loan_spans).selectExpr(
+    late = _late_spans(arrears_spans).selectExpr(
         "*", f"NOT date_add(lag(to_date) OVER ({in_order}), 1) <=> from_date AS starts_episode"
     )
     numbered = late.selectExpr("*", f"CAST(count_if(starts_episode) OVER ({in_order}) AS INT) AS episode_no")
@@ -133,12 +132,12 @@ def episodes(loan_spans: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def arrears_quantiles(loan_spans: DataFrame) -> DataFrame:
+def arrears_quantiles(arrears_spans: DataFrame) -> DataFrame:
     """Per month, estimated quantiles of days past due and of amounts overdue over all late loan-days.
 
     The days are expanded and fed to mergeable sketches within the same task, and only the sketches are shuffled.
     """
-    months = each_day(_late_spans(loan_spans), "day").groupBy(*exprs(f"{month_start('day')} AS snapshot_month"))
+    months = each_day(_late_spans(arrears_spans), "day").groupBy(*exprs(f"{month_start('day')} AS snapshot_month"))
     sketched = months.agg(
         *exprs(
             "count(*) AS late_loan_days",
@@ -157,19 +156,19 @@ def arrears_quantiles(loan_spans: DataFrame) -> DataFrame:
     )
 
 
-def _late_spans(loan_spans: DataFrame) -> DataFrame:
+def _late_spans(spans: DataFrame) -> DataFrame:
     """The part of each span on which the loan is past due."""
-    return loan_spans.withColumn("from_date", *exprs(first_day_beyond(0))).where("from_date IS NOT NULL")
+    return spans.withColumn("from_date", *exprs(first_day_beyond(0))).where("from_date IS NOT NULL")
 
 
-def vintage_curves(loan_lifecycle: DataFrame, loan_spans: DataFrame, params: Params) -> DataFrame:
+def vintage_curves(loan_lifecycle: DataFrame, arrears_spans: DataFrame, params: Params) -> DataFrame:
     """Month by month, the share of each disbursement cohort that has ever been more than 30 and 90 days late.
 
     Loans are counted by cohort and by the months in which they first crossed each line. Only these counts, which
     the calendar bounds, are then laid out over the months.
     """
     limits = (PAR_DAYS, NPL_DAYS)
-    crossings = loan_spans.groupBy("loan_id").agg(
+    crossings = arrears_spans.groupBy("loan_id").agg(
         *exprs(*(f"{month_start(f'min({first_day_beyond(days)})')} AS crossed_{days}" for days in limits))
     )
     last_day = literal(_last_month_end(params))
@@ -192,13 +191,13 @@ def vintage_curves(loan_lifecycle: DataFrame, loan_spans: DataFrame, params: Par
 
 
 def collections_worklist(
-    loan_spans: DataFrame, stg_loan: DataFrame, dim_customer: DataFrame, params: Params, per_province: int = 50
+    arrears_spans: DataFrame, stg_loan: DataFrame, dim_customer: DataFrame, params: Params, per_province: int = 50
 ) -> DataFrame:
     """The borrowers of each province with the most money overdue on the reporting date, and how to reach them.
 
     Spark applies the limit within every map task first, so a large province doesn't make a large task.
     """
-    late = loan_spans.where(f"{is_live(params)} AND oldest_unpaid_date < to_date").join(stg_loan, "loan_id")
+    late = arrears_spans.where(f"{is_live(params)} AND oldest_unpaid_date < to_date").join(stg_loan, "loan_id")
     debtors = late.groupBy(*exprs("borrower_customer_id AS customer_id")).agg(
         *exprs(
             "count(*) AS late_loans",

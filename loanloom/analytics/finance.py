@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions import DAYS_PER_YEAR, exprs
-from loanloom.models.arrears import IS_ACTIVE, last_spans_of_months
+from loanloom.models.balances import IS_ACTIVE, last_spans_of_months
 from loanloom.operators.spans import split_by_month
 from loanloom.params import Params
 

@@ -29,11 +29,11 @@ def linked_groups(customer_master: DataFrame, placeholder_beyond: int = 20) -> D
     )
 
 
-def exposure_chains(loan_lifecycle: DataFrame, fund: DataFrame, skew: SourceSkew) -> DataFrame:
+def exposure_chains(loan_lifecycle: DataFrame, stg_fund: DataFrame, skew: SourceSkew) -> DataFrame:
     """Everyone whom a write-off can reach: its borrower's lenders, the lenders of those who borrow, and so on."""
     exposed = loan_lifecycle.where("current_status_name IN ('disbursed', 'written_off')")
     borrowers = exposed.selectExpr("loan_id", "borrower_customer_id")
-    links = lookup(fund, borrowers, "loan_id", skew.hot_keys(fund="loan_id"), salt="id", how="inner")
+    links = lookup(stg_fund, borrowers, "loan_id", skew.hot_keys(fund="loan_id"), salt="fund_id", how="inner")
     defaulters = exposed.where("current_status_name = 'written_off'").selectExpr("borrower_customer_id AS node")
-    reached = nearest_sources(links.selectExpr("borrower_customer_id AS src", "lender_account_id AS dst"), defaulters)
+    reached = nearest_sources(links.selectExpr("borrower_customer_id AS src", "lender_customer_id AS dst"), defaulters)
     return reached.selectExpr("node AS customer_id", "hops", "source AS nearest_source_id")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, local_date, micros_between, month_start
+from loanloom.operators.measures import Latest, RunningTotal
 from loanloom.operators.ranks import flag_middle
-from loanloom.operators.scans import latest, running_total, scan
+from loanloom.operators.scans import scan
 from loanloom.operators.skew import find_hot_keys, materialize_if_large
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
@@ -61,11 +62,11 @@ def borrower_history_at_request(loan_lifecycle: DataFrame, skew: SourceSkew) ->
         # An application sorts before all news of the same moment, so it sees only what came strictly earlier.
         ["moment", "is_news", "loan_id"],
         skew.hot_keys(loan="borrower_account_id"),
-        prior_loans=running_total("IF(event = 'requested', 1, 0)"),
-        prior_disbursed=running_total("IF(event = 'disbursed', 1, 0)"),
-        prior_written_off=running_total("IF(event = 'written_off', 1, 0)"),
-        open_loans=running_total(opened),
-        open_amount=running_total(f"nominal_loan * {opened}"),
-        previous_requested_at=latest("IF(event = 'requested', moment, NULL)"),
+        prior_loans=RunningTotal("IF(event = 'requested', 1, 0)"),
+        prior_disbursed=RunningTotal("IF(event = 'disbursed', 1, 0)"),
+        prior_written_off=RunningTotal("IF(event = 'written_off', 1, 0)"),
+        open_loans=RunningTotal(opened),
+        open_amount=RunningTotal(f"nominal_loan * {opened}"),
+        previous_requested_at=Latest("IF(event = 'requested', moment, NULL)"),
     )
     return timeline.where("NOT is_news").drop("nominal_loan", "event", "happened", "moment", "is_news")

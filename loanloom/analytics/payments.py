@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, sum_or_zero
-from loanloom.operators.scans import running_total, scan
+from loanloom.operators.measures import RunningTotal
+from loanloom.operators.scans import scan
 from loanloom.sources.skew import SourceSkew
 
 
@@ -47,7 +48,7 @@ def net_of_reversals(stg_repayment: DataFrame, skew: SourceSkew) -> DataFrame:
         ["is_reversal", "paid_at", "repayment_id"],
         skew.hot_keys(repayment="loan_id, transfer_id"),
         descending=True,
-        balance=running_total("paid_amount"),
+        balance=RunningTotal("paid_amount"),
     )
     kept = "IF(transfer_id IS NULL, paid_amount, least(greatest(balance, 0), paid_amount))"
     return entries.where("NOT is_reversal").selectExpr(
@@ -70,6 +71,6 @@ def unabsorbed_reversals(stg_repayment: DataFrame) -> DataFrame:
 
 
 def payments_kept(stg_repayment: DataFrame, skew: SourceSkew) -> DataFrame:
-    """The payments net of reversals in the shape of ``stg_repayment``, to be allocated in its place."""
+    """The payments net of reversals in the shape of ``base_repayment``, to be allocated in its place."""
     kept = net_of_reversals(stg_repayment, skew).where("net_amount > 0")
     return kept.withColumn("paid_amount", *exprs("CAST(net_amount AS DECIMAL(28, 6))")).select(*stg_repayment.columns)

@@ -30,7 +30,7 @@ def repayment_reversal_netting(spark: SparkSession, source_dir: str, output_dir:
 def net_repayment_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payments allocated to installments after their reversals are netted, so that only money kept covers a due."""
     warehouse = Warehouse(spark, source_dir)
-    netted = warehouse.variant(stg_repayment=warehouse.apply(payments.payments_kept))
+    netted = warehouse.variant(base_repayment=warehouse.apply(payments.payments_kept))
     return netted["int_repayment_allocation"].selectExpr(
         "repayment_id", "schedule_id", "loan_id", "installment_no", "paid_date", "allocated_amount"
     )
@@ -83,7 +83,7 @@ def borrower_history_at_request(spark: SparkSession, source_dir: str) -> DataFra
 
 def lender_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each lender's commitments, exposure, non-performing exposure and concentration."""
-    return Warehouse(spark, source_dir).keep("int_repayment_allocation", "loan_lifecycle").apply(lenders.portfolio)
+    return Warehouse(spark, source_dir).apply(lenders.portfolio)
 
 
 def lender_cash_distribution(spark: SparkSession, source_dir: str) -> DataFrame:

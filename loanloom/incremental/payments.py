@@ -6,7 +6,7 @@ from loanloom.functions import exprs
 from loanloom.models import staging
 from loanloom.models.repayments import SHARE_COLUMNS, allocate
 from loanloom.operators.lineage import materialize
-from loanloom.operators.skew import lookup
+from loanloom.operators.skew import among, find_hot_keys, lookup
 from loanloom.plans.warehouse import Warehouse
 from loanloom.session import side_by_side
 from loanloom.sources.batches import BatchLog
@@ -51,18 +51,18 @@ def append_payments(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> No
     ledger = payment_ledger(warehouse)
     if ledger.receipt(batch_no):
         return
-    skew = warehouse.variant(repayment=batch).skew
-    loans, hot = batch.select("loan_id").distinct(), skew.hot_accounts()
-    staged = staging.stg_repayment(batch, warehouse.params, skew)
-    payments = staged.selectExpr("loan_id", "repayment_id", "paid_at", "paid_date", "paid_amount")
+    loans = batch.select("loan_id").distinct()
+    long_schedules = warehouse.skew.hot_keys(repayment_schedule="loan_id")
+    hot = find_hot_keys(batch, ["loan_id"]) | long_schedules
+    cleaned = staging.base_repayment(batch, warehouse.params)
+    payments = cleaned.selectExpr("loan_id", "repayment_id", "paid_at", "paid_date", "paid_amount")
     if earlier := ledger.finished(before=batch_no):
         booked = ledger.read(earlier)
         # All that a loan has paid so far goes ahead as one entry, which has no time and so sorts first.
         totals = booked.groupBy("loan_id").agg(*exprs("sum(allocated_amount) AS paid_amount"))
         brought_forward = totals.join(loans, "loan_id", "left_semi")
-        unbooked = payments.join(booked, "repayment_id", "left_anti")
+        unbooked = payments.dropDuplicates(["repayment_id"]).join(booked, "repayment_id", "left_anti")
         payments = unbooked.unionByName(brought_forward, allowMissingColumns=True)
-    dues = warehouse["stg_repayment_schedule"]
-    installments = lookup(dues, loans, "loan_id", hot, salt="schedule_id", how="left_semi")
+    installments = among(warehouse["base_repayment_schedule"], "loan_id", loans, long_schedules)
     shares = allocate(payments, installments, warehouse.params, hot).where("repayment_id IS NOT NULL")
     ledger.append(batch_no, shares.selectExpr(*SHARE_COLUMNS))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import AGEING_LIMITS, NPL_DAYS, PAR_DAYS, dpd_bucket, exprs, literal, ratio
 from loanloom.learning.first_payment import HAS_SCORE, applications_as_known
-from loanloom.models.arrears import days_past_due, first_day_beyond, is_live
+from loanloom.models.balances import days_past_due, first_day_beyond, is_live
 from loanloom.models.loans import attach
 from loanloom.params import Params
 from loanloom.session import side_by_side

@@ -58,7 +58,7 @@ def credit_score_calibration(spark: SparkSession, source_dir: str, output_dir: s
 
 def borrower_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn five segments of borrowers, store their means and the feature scaling, and assign every borrower."""
-    warehouse = Warehouse(spark, source_dir, output_dir).keep("int_repayment_allocation", "loan_lifecycle")
+    warehouse = Warehouse(spark, source_dir, output_dir).keep("loan_payment_totals", "loan_lifecycle")
     features = materialize(warehouse.apply(segments.borrower_features), "features")
     segmentation = segments.fit_segments(features)
     warehouse.publish(NAMESPACE, "borrower_segmentation", segmentation.as_table(spark))

@@ -1,153 +1,19 @@
-"""Daily balances and days past due.
-
-A loan's balances change only on the few days on which something falls due, is paid, or its status turns.
-``loan_spans`` holds one row per stretch between such days. The daily tables expand it in their very last step,
-and every summary of them reads the spans instead, which are about a tenth of the rows.
-"""
+"""The daily tables of balances and days past due, and what they say about each loan and borrower."""
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import NPL_DAYS, PAR_DAYS, dpd_bucket, exprs, literal, local_date, ratio
+from loanloom.functions import NPL_DAYS, PAR_DAYS, dpd_bucket, exprs, literal, ratio
+from loanloom.models.balances import IS_ACTIVE, days_past_due, is_live
 from loanloom.models.loans import attach
-from loanloom.operators.scans import running_total, scan
-from loanloom.operators.spans import each_day, each_day_by_week, split_by_month
+from loanloom.operators.spans import each_day, each_day_by_week
 from loanloom.params import Params
-from loanloom.sources.skew import SourceSkew
 
 # The first days after payout, in which lateness counts as early delinquency.
 EARLY_DAYS = 90
 
-IS_ACTIVE = "status_name = 'disbursed'"
-
 _BALANCES = ("outstanding_principal", "paid_amount_to_date", "due_amount_to_date", "overdue_amount")
 
 
-def days_past_due(day: str) -> str:
-    """Days past due on a day of a span. They rise by one a day, so a span's worst is on its last day."""
-    return f"greatest(datediff({day}, oldest_unpaid_date), 0)"
-
-
-def first_day_beyond(days: int) -> str:
-    """A span's first day with more than ``days`` past due; null if it has none."""
-    day = f"date_add(oldest_unpaid_date, {days + 1})"
-    return f"IF({day} <= to_date, greatest({day}, from_date), NULL)"
-
-
-def is_live(params: Params) -> str:
-    """A predicate on spans: the span holds the reporting date, and the loan is active then."""
-    return f"({IS_ACTIVE} AND to_date = {literal(params.as_of)})"
-
-
-def loan_spans(
-    loan_lifecycle: DataFrame,
-    stg_repayment_schedule: DataFrame,
-    int_repayment_allocation: DataFrame,
-    params: Params,
-    skew: SourceSkew,
-) -> DataFrame:
-    """Every loan's time on the book, cut into spans with constant balances, status and oldest unpaid due date.
-
-    Dues and payments are first reduced to one row per loan and day. From there on the calendar bounds a loan's
-    rows, however many payments it has, and plain windows are safe.
-    """
-    entries = _daily_ledger(stg_repayment_schedule, int_repayment_allocation, params, skew).unionByName(
-        _status_days(loan_lifecycle, params), allowMissingColumns=True
-    )
-    by_day = "PARTITION BY loan_id ORDER BY day"
-    so_far = f"OVER ({by_day} ROWS UNBOUNDED PRECEDING)"
-    balances = entries.selectExpr(
-        "loan_id",
-        "day",
-        "owed_through",
-        f"lead(day) OVER ({by_day}) AS next_day",
-        f"last(loan, true) {so_far} AS loan",
-        *(f"coalesce(sum({column}) {so_far}, 0) AS {column}" for column in ("due", "paid", "principal")),
-    )
-    return _with_oldest_unpaid_date(balances, params).selectExpr(
-        "loan_id",
-        "day AS from_date",
-        "least(date_sub(next_day, 1), loan.last_day) AS to_date",
-        "loan.status_name",
-        "loan.disbursed_date",
-        "loan.closed_date",
-        "greatest(coalesce(loan.nominal_loan, 0) - principal, 0) AS outstanding_principal",
-        "paid AS paid_amount_to_date",
-        "due AS due_amount_to_date",
-        "greatest(due - paid, 0) AS overdue_amount",
-        "oldest_unpaid_date",
-    )
-
-
-def _daily_ledger(schedule: DataFrame, allocation: DataFrame, params: Params, skew: SourceSkew) -> DataFrame:
-    """What fell due and was paid per loan and day. ``owed_through`` is the total that covers that day's dues."""
-    dues = scan(
-        schedule.selectExpr("loan_id", "installment_no", "schedule_id", "due_date AS day", "due_amount AS due"),
-        ["loan_id"],
-        ["installment_no", "schedule_id"],
-        skew.hot_keys(repayment_schedule="loan_id"),
-        owed_through=running_total("due"),
-    ).drop("installment_no", "schedule_id")
-    receipts = allocation.selectExpr(
-        "loan_id", "paid_date AS day", "allocated_amount AS paid", "allocated_principal AS principal"
-    )
-    totals = (f"sum({column}) AS {column}" for column in ("due", "paid", "principal"))
-    return (
-        dues.unionByName(receipts, allowMissingColumns=True)
-        .where(f"day <= {literal(params.last_book_day)}")
-        .groupBy("loan_id", "day")
-        .agg(*exprs(*totals, "max(owed_through) AS owed_through"))
-    )
-
-
-def on_book(loan_lifecycle: DataFrame, params: Params) -> DataFrame:
-    """The loans that have daily balances, with the ``first_day`` and ``last_day`` of them."""
-    return loan_lifecycle.selectExpr(
-        "*",
-        f"greatest(disbursed_date, {literal(params.calendar_start)}) AS first_day",
-        f"least(closed_date, {literal(params.last_book_day)}) AS last_day",
-    ).where("disbursed_date IS NOT NULL AND first_day <= last_day")
-
-
-def _status_days(loan_lifecycle: DataFrame, params: Params) -> DataFrame:
-    """The days on which a loan enters the book or its status turns, with what spans need to know of it."""
-    offset = params.utc_offset_hours if params.local_status_date else 0
-    repaid_on, written_off_on = local_date("repaid_at", offset), local_date("written_off_at", offset)
-    status = f"CASE WHEN {written_off_on} <= day THEN 'written_off' WHEN {repaid_on} <= day THEN 'repaid' END"
-    turns = on_book(loan_lifecycle, params).selectExpr(
-        "*", f"explode(array(first_day, {repaid_on}, {written_off_on})) AS day"
-    )
-    return turns.where("day BETWEEN first_day AND last_day").selectExpr(
-        "loan_id",
-        "day",
-        f"struct(coalesce({status}, 'disbursed') AS status_name, disbursed_date, closed_date, last_day, nominal_loan)"
-        " AS loan",
-    )
-
-
-def _with_oldest_unpaid_date(balances: DataFrame, params: Params) -> DataFrame:
-    """Keep the rows that open a span, and add the earliest due date that their payments don't cover.
-
-    Due dates and spans are laid on one axis of amounts: a due date at the total that covers it, a span at what
-    has been paid. Walking down from the top, a span has passed exactly the due dates that it leaves uncovered.
-    """
-    opens_span = "day <= loan.last_day AND NOT next_day <=> day"
-    marks = balances.selectExpr(
-        "*",
-        f"""inline(array(
-            struct(false AS is_span, owed_through AS level),
-            struct(true AS is_span, IF({opens_span}, paid + {literal(params.tolerance)}, NULL) AS level)))""",
-    ).where("level IS NOT NULL")
-    downwards = "PARTITION BY loan_id ORDER BY level DESC, is_span DESC ROWS UNBOUNDED PRECEDING"
-    passed = marks.selectExpr("*", f"min(IF(is_span, NULL, day)) OVER ({downwards}) AS oldest_unpaid_date")
-    return passed.where("is_span")
-
-
-def last_spans_of_months(loan_spans: DataFrame, params: Params) -> DataFrame:
-    """One row per loan and ``month`` on the book, with its state on ``to_date``, its last book day of that month."""
-    last_day = f"least(last_day(month), closed_date, {literal(params.last_book_day)})"
-    return split_by_month(loan_spans).where(f"to_date = {last_day}")
-
-
 def loan_daily_arrears(loan_spans: DataFrame) -> DataFrame:
     """Each loan's balances and days past due on every day that it is on the book."""
     return each_day(loan_spans, "snapshot_date").selectExpr(
@@ -181,10 +47,10 @@ def fact_loan_daily_snapshot(loan_spans: DataFrame, fact_loan: DataFrame) -> Dat
     )
 
 
-def loan_arrears_summary(loan_spans: DataFrame, params: Params) -> DataFrame:
+def loan_arrears_summary(arrears_spans: DataFrame, params: Params) -> DataFrame:
     """Each loan's worst days past due, ever and in its early days, and those of the reporting date."""
     early_end = f"date_add(disbursed_date, {EARLY_DAYS})"
-    return loan_spans.groupBy("loan_id").agg(
+    return arrears_spans.groupBy("loan_id").agg(
         *exprs(
             f"max({days_past_due('to_date')}) AS max_dpd",
             f"max({days_past_due(f'least(to_date, {early_end})')}) FILTER (WHERE from_date <= {early_end})"

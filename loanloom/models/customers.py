@@ -8,7 +8,8 @@ from loanloom.functions import BEGINNING_OF_TIME, END_OF_TIME, exprs, literal
 from loanloom.models.lookups import UNKNOWN, with_members
 from loanloom.models.staging import CUSTOMER_ATTRIBUTES
 from loanloom.operators.asof import as_of_join
-from loanloom.operators.scans import Lane, following, in_lanes, latest, row_number
+from loanloom.operators.measures import Following, Latest, RowNumber
+from loanloom.operators.scans import Lane, in_lanes
 from loanloom.operators.skew import HotKeys, lookup
 from loanloom.sources.skew import SourceSkew
 
@@ -53,15 +54,15 @@ def customer_history(stg_customer: DataFrame, stg_credit_assessment: DataFrame,
         states = lane.scan(
             events,
             ["event_ts", "credit_assessment_id"],
-            record=latest("new_record"),
-            score=latest("new_score"),
-            next_event_ts=following("event_ts"),
+            record=Latest("new_record"),
+            score=Latest("new_score"),
+            next_event_ts=Following("event_ts"),
         )
         # The last event of a moment has seen all of that moment's changes.
         moments = states.where("record IS NOT NULL AND NOT next_event_ts <=> event_ts").selectExpr(
             "customer_id", "event_ts", "next_event_ts", "record.*", "score.*"
         )
-        return lane.scan(moments, ["event_ts"], position=row_number())
+        return lane.scan(moments, ["event_ts"], position=RowNumber())
 
     events = records.unionByName(assessments, allowMissingColumns=True)
     return in_lanes(events, ["customer_id"], skew.hot_customers(), number_versions).selectExpr(

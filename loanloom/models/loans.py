@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from loanloom.functions import exprs, literal, local_date, ratio, sum_or_zero, year_month
 from loanloom.models.customers import with_customer_version
 from loanloom.models.lookups import DIRECT, STAGES, UNKNOWN
-from loanloom.operators.scans import following, previous, row_number, scan
+from loanloom.operators.measures import Following, Previous, RowNumber
+from loanloom.operators.scans import scan
 from loanloom.operators.skew import broadcast_if_small
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
@@ -254,9 +255,9 @@ def fact_loan_movement(stg_loan_movement: DataFrame, dim_movement_status: DataFr
         ["loan_id"],
         ["moved_at", "lifecycle_order", "movement_id", "loan_movement_id"],
         skew.hot_keys(loan_movement="loan_id"),
-        step_no=row_number(),
-        previous_status_name=previous("status_name"),
-        left_at=following("moved_at"),
+        step_no=RowNumber(),
+        previous_status_name=Previous("status_name"),
+        left_at=Following("moved_at"),
     )
     return steps.selectExpr(
         "loan_movement_id",

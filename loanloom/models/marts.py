@@ -11,10 +11,9 @@ from loanloom.functions import (
     exprs,
     literal,
     ratio,
-    sum_or_zero,
     year_month,
 )
-from loanloom.models.arrears import IS_ACTIVE, days_past_due
+from loanloom.models.balances import IS_ACTIVE, days_past_due
 from loanloom.models.funding import EXPOSURE, with_loan
 from loanloom.models.loans import is_fpd_observable
 from loanloom.models.lookups import UNKNOWN
@@ -38,57 +37,54 @@ def mart_delinquency(loan_spans: DataFrame, loan_applications: DataFrame, params
     """Portfolio quality per day, loan type, partner and grade.
 
     It equals an aggregation of the daily snapshot, but never forms a row per loan and day. Spans are cut where
-    a loan changes its state (an ageing bucket while active, its status on the closing day), added up per segment
-    and state, and only these totals are expanded to days.
+    a loan enters another ageing bucket or closes, added up per segment, and only these totals are expanded to days.
     """
-    segment = ("loan_type_id", "partner_id", "grade")
     segments = loan_applications.selectExpr(
         "loan_id", f"coalesce(loan_type_id, '{UNKNOWN}') AS loan_type_id", "partner_id", "grade"
     )
     turning_days = ["closed_date", *(f"date_add(oldest_unpaid_date, {limit + 1})" for limit in AGEING_LIMITS)]
-    states = split_at(loan_spans.join(segments, "loan_id"), turning_days).selectExpr(
-        "*",
-        f"""CASE WHEN {IS_ACTIVE} THEN {dpd_bucket(days_past_due("from_date"))}
-            WHEN from_date = closed_date THEN status_name END AS state""",
-    )
-    totals = add_up(
-        states, [*segment, "state"], "loans", {"principal": "outstanding_principal", "overdue": "overdue_amount"}
-    )
-
-    active = _state_among(AGEING_BUCKETS)
-    late = {
-        name: _state_among(AGEING_BUCKETS[AGEING_LIMITS.index(days) + 1 :]) for name, days in _LATENESS_COLUMNS.items()
-    }
-    measures = exprs(
-        "sum(loans) AS loans_on_book",
-        f"{sum_or_zero('loans', active)} AS loans_active",
-        f"{sum_or_zero('principal', active)} AS outstanding_principal",
-        f"{sum_or_zero('overdue', active)} AS overdue_amount",
-        *(
-            f"{sum_or_zero('principal', _state_among([bucket]))} AS outstanding_{name}"
-            for bucket, name in _BUCKET_COLUMNS.items()
-        ),
-        *(f"{sum_or_zero('loans', where)} AS loans_{name}" for name, where in late.items()),
-        *(f"{sum_or_zero('principal', where)} AS outstanding_{name}" for name, where in late.items()),
-        *(f"{sum_or_zero('loans', _state_among([end]))} AS loans_{end}_today" for end in ("written_off", "repaid")),
+    pieces = split_at(loan_spans.join(segments, "loan_id"), turning_days).selectExpr(
+        "*", f"IF({IS_ACTIVE}, {days_past_due('from_date')}, NULL) AS active_dpd"
     )
-    days = each_day(totals, "snapshot_date").groupBy("snapshot_date", *segment).agg(*measures)
+    totals = add_up(pieces, ["loan_type_id", "partner_id", "grade"], "loans_on_book", _delinquency_sums())
     npl_rate = ratio("outstanding_npl_90", "outstanding_principal")
-    return days.selectExpr(
+    rated = totals.selectExpr(
         "*",
         f"{ratio('loans_delinquent', 'loans_active')} AS delinquency_rate_by_count",
         f"{ratio('outstanding_delinquent', 'outstanding_principal')} AS delinquency_rate_by_amount",
         f"{ratio('outstanding_par30', 'outstanding_principal')} AS par30_rate",
         f"{npl_rate} AS npl90_rate",
         f"1 - {npl_rate} AS tkb90",
+    )
+    return each_day(rated, "snapshot_date").selectExpr(
+        "*",
         f"{year_month('snapshot_date')} AS year_month_no",
         "snapshot_date = last_day(snapshot_date) AS is_month_end",
         f"snapshot_date = {literal(params.as_of)} AS is_latest",
     )
 
 
-def _state_among(states: list[str] | tuple[str, ...]) -> str:
-    return f"state IN ({', '.join(map(literal, states))})"
+def _delinquency_sums() -> dict[str, str]:
+    """What a span adds to each total of the mart. Its ``active_dpd`` is null unless the loan is active."""
+
+    def loans(condition: str) -> str:
+        return f"IF({condition}, 1, NULL)"
+
+    def principal(condition: str) -> str:
+        return f"IF({condition}, outstanding_principal, NULL)"
+
+    in_bucket = {name: f"{IS_ACTIVE} AND {dpd_bucket('active_dpd')} = '{one}'" for one, name in _BUCKET_COLUMNS.items()}
+    is_late = {name: f"active_dpd > {days}" for name, days in _LATENESS_COLUMNS.items()}
+    return {
+        "loans_active": loans(IS_ACTIVE),
+        "outstanding_principal": principal(IS_ACTIVE),
+        "overdue_amount": f"IF({IS_ACTIVE}, overdue_amount, NULL)",
+        **{f"outstanding_{name}": principal(condition) for name, condition in in_bucket.items()},
+        **{f"loans_{name}": loans(condition) for name, condition in is_late.items()},
+        **{f"outstanding_{name}": principal(condition) for name, condition in is_late.items()},
+        "loans_written_off_today": loans("from_date = closed_date AND status_name = 'written_off'"),
+        "loans_repaid_today": loans("from_date = closed_date AND status_name = 'repaid'"),
+    }
 
 
 def mart_loan_performance(fact_loan: DataFrame, loan_risk_indicators: DataFrame, params: Params) -> DataFrame:

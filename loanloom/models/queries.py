@@ -11,6 +11,9 @@ from loanloom.plans.warehouse import Warehouse
 from loanloom.quality.checks import run_checks
 from loanloom.quality.suite import STATUS_MAPPED
 
+# The costly models that several branches of the customer mart read.
+CUSTOMER_MART_INPUTS = ("loan_payment_totals", "loan_lifecycle")
+
 
 def stg_loan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version of each loan, with exact amounts and uniform case."""
@@ -109,12 +112,12 @@ def loan_daily_arrears(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def loan_risk_indicators(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each disbursed loan's worst arrears, early delinquency and collections."""
-    return Warehouse(spark, source_dir).keep("int_repayment_allocation")["loan_risk_indicators"]
+    return Warehouse(spark, source_dir)["loan_risk_indicators"]
 
 
 def borrower_repayment_behaviour(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each borrower's worst and current arrears, and the share of installments paid on time."""
-    return Warehouse(spark, source_dir).keep("int_repayment_allocation")["borrower_repayment_behaviour"]
+    return Warehouse(spark, source_dir)["borrower_repayment_behaviour"]
 
 
 def int_repayment_allocation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -182,15 +185,16 @@ def mart_delinquency(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 def mart_loan_performance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store volumes, outcomes, collections and early defaults per disbursement cohort."""
-    return Warehouse(spark, source_dir, output_dir).keep("int_repayment_allocation").store("mart_loan_performance")
+    warehouse = Warehouse(spark, source_dir, output_dir)
+    warehouse.keep("loan_payment_totals", "loan_schedule_totals", "int_loan_milestones", "stg_loan")
+    return warehouse.store("mart_loan_performance")
 
 
 def mart_customer_360(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per current customer, with borrowing, repayment behaviour and lending."""
-    return Warehouse(spark, source_dir, output_dir).keep("int_repayment_allocation").store("mart_customer_360")
+    return Warehouse(spark, source_dir, output_dir).keep(*CUSTOMER_MART_INPUTS).store("mart_customer_360")
 
 
 def mart_credit_score_by_segment(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the average credit score and realised risk of four customer segmentations."""
-    warehouse = Warehouse(spark, source_dir, output_dir).keep("int_repayment_allocation")
-    return warehouse.store("mart_credit_score_by_segment")
+    return Warehouse(spark, source_dir, output_dir).keep(*CUSTOMER_MART_INPUTS).store("mart_credit_score_by_segment")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import exprs, literal, pro_rata
+from loanloom.functions import exprs, literal, pro_rata, sum_or_zero
 from loanloom.models.customers import UNKNOWN_CUSTOMER_KEY
 from loanloom.operators.skew import HotKeys, lookup
 from loanloom.operators.waterfall import Queue, fill_in_order
@@ -39,8 +39,8 @@ def allocate(
     """Fill each loan's installments in order with its payments, splitting each share as its installment is split.
 
     What a payment leaves over, or pays without any schedule, gets a row without an installment, so no money is
-    lost. ``settles_installment`` marks the one row that brings an installment within the tolerance of its amount;
-    readers find the day it was paid in full without another running sum.
+    lost. Copies on either side count once. ``settles_installment`` marks the one row that brings an installment
+    within the tolerance of its amount; readers find the day it was paid in full without another running sum.
     """
     shares = fill_in_order(
         Queue(payments, "paid_amount", payment_order),
@@ -65,13 +65,13 @@ def allocate(
 
 
 def int_repayment_allocation(
-    stg_repayment: DataFrame, stg_repayment_schedule: DataFrame, params: Params, skew: SourceSkew
+    base_repayment: DataFrame, base_repayment_schedule: DataFrame, params: Params, skew: SourceSkew
 ) -> DataFrame:
     """One row per payment and installment that it reaches, oldest installment first."""
-    payments = stg_repayment.selectExpr(
+    payments = base_repayment.selectExpr(
         "loan_id", "repayment_id", "transfer_id", "paid_at", "paid_date", "payment_channel", "paid_amount"
     )
-    return allocate(payments, stg_repayment_schedule, params, skew.hot_accounts())
+    return allocate(payments, base_repayment_schedule, params, skew.hot_accounts())
 
 
 def fact_repayment(int_repayment_allocation: DataFrame, fact_loan: DataFrame, skew: SourceSkew) -> DataFrame:
@@ -105,19 +105,18 @@ def fact_repayment_schedule(
     stg_repayment_schedule: DataFrame, int_repayment_allocation: DataFrame, fact_loan: DataFrame, skew: SourceSkew
 ) -> DataFrame:
     """One row per installment, with what is paid, what remains and when it was paid in full."""
-    progress = (
-        int_repayment_allocation.where("schedule_id IS NOT NULL")
-        .groupBy("schedule_id", "loan_id")
+    # A share repeats its installment's columns, so one aggregation both adds up the shares and matches them.
+    shares = int_repayment_allocation.where("schedule_id IS NOT NULL")
+    installments = (
+        stg_repayment_schedule.unionByName(shares, allowMissingColumns=True)
+        .groupBy(*exprs(*stg_repayment_schedule.columns))
         .agg(
             *exprs(
-                "sum(allocated_amount) AS paid_amount",
-                "sum(allocated_principal) AS paid_principal",
-                "sum(allocated_interest) AS paid_interest",
+                *(f"{sum_or_zero(f'allocated_{part}')} AS paid_{part}" for part in ("amount", "principal", "interest")),
                 "min(paid_date) FILTER (WHERE settles_installment) AS fully_paid_date",
             )
         )
     )
-    installments = stg_repayment_schedule.join(progress, ["schedule_id", "loan_id"], "left")
     loans = fact_loan.selectExpr("loan_id", "borrower_customer_key", *_LOAN_TERMS, "disbursement_cohort")
     hot = skew.hot_keys(repayment_schedule="loan_id")
     return lookup(installments, loans, "loan_id", hot, salt="schedule_id").selectExpr(
@@ -131,8 +130,10 @@ def fact_repayment_schedule(
         "due_principal",
         "due_interest",
         "due_amount",
-        *(f"coalesce({paid}, 0) AS {paid}" for paid in ("paid_amount", "paid_principal", "paid_interest")),
-        "greatest(due_amount - coalesce(paid_amount, 0), 0) AS remaining_amount",
+        "paid_amount",
+        "paid_principal",
+        "paid_interest",
+        "greatest(due_amount - paid_amount, 0) AS remaining_amount",
         "fully_paid_date",
         "fully_paid_date IS NOT NULL AS is_fully_paid",
         "datediff(fully_paid_date, due_date) AS days_late_to_full_payment",

@@ -1,7 +1,8 @@
 """Staging: one row per thing, exact amounts, uniform case and UTC times.
 
 Tables of events are delivered at least once, so rows with the same id are copies. Tables of versions keep either
-the latest version of each thing or, for customers, every version that changes something.
+the latest version of each thing or, for customers, every version that changes something. A ``base_`` view is cleaned
+but still holds its copies, for a reader that drops them in a shuffle which it needs anyway.
 """
 
 from pyspark.sql import DataFrame
@@ -140,10 +141,9 @@ def stg_fund_record(fund_record: DataFrame, skew: SourceSkew) -> DataFrame:
     )
 
 
-def stg_repayment_schedule(repayment_schedule: DataFrame, skew: SourceSkew) -> DataFrame:
-    """One row per expected installment."""
-    rows = drop_copies(repayment_schedule, "id", "loan_id", skew.hot_keys(repayment_schedule="loan_id"))
-    return rows.selectExpr(
+def base_repayment_schedule(repayment_schedule: DataFrame) -> DataFrame:
+    """The expected installments with exact amounts, copies included."""
+    return repayment_schedule.selectExpr(
         "id AS schedule_id",
         "loan_id",
         "installment_no",
@@ -152,10 +152,14 @@ def stg_repayment_schedule(repayment_schedule: DataFrame, skew: SourceSkew) -> D
     )
 
 
-def stg_repayment(repayment: DataFrame, params: Params, skew: SourceSkew) -> DataFrame:
-    """One row per payment received, with the business date on which it was made."""
-    rows = drop_copies(repayment, "id", "loan_id", skew.hot_keys(repayment="loan_id"))
-    return rows.selectExpr(
+def stg_repayment_schedule(base_repayment_schedule: DataFrame, skew: SourceSkew) -> DataFrame:
+    """One row per expected installment."""
+    return drop_copies(base_repayment_schedule, "schedule_id", "loan_id", skew.hot_keys(repayment_schedule="loan_id"))
+
+
+def base_repayment(repayment: DataFrame, params: Params) -> DataFrame:
+    """The payments received with exact amounts and the business dates on which they were made, copies included."""
+    return repayment.selectExpr(
         "id AS repayment_id",
         "transfer_id",
         "loan_id",
@@ -166,6 +170,11 @@ def stg_repayment(repayment: DataFrame, params: Params, skew: SourceSkew) -> Dat
     )
 
 
+def stg_repayment(base_repayment: DataFrame, skew: SourceSkew) -> DataFrame:
+    """One row per payment received."""
+    return drop_copies(base_repayment, "repayment_id", "loan_id", skew.hot_keys(repayment="loan_id"))
+
+
 def stg_credit_assessment(credit_assessment: DataFrame, skew: SourceSkew) -> DataFrame:
     """One row per assessment of a customer's credit."""
     rows = drop_copies(credit_assessment, "id", "customer_id", skew.hot_keys(credit_assessment="customer_id"))
@@ -195,15 +204,16 @@ def stg_customer(customer_master: DataFrame, params: Params, skew: SourceSkew) -
         f"{to_utc('created_at', params.utc_offset_hours)} AS source_created_at",
         f"{to_utc('updated_at', params.utc_offset_hours)} AS source_updated_at",
     )
-    hot = skew.hot_keys(customer_master="id, entity_type")
-    return drop_unchanged(versions, ["customer_id", "entity_type"], ["source_updated_at"], CUSTOMER_ATTRIBUTES, hot)
+    # The master is among the attributes, so a customer's first version in the second master always counts as new.
+    order = ["entity_type", "source_updated_at"]
+    return drop_unchanged(versions, ["customer_id"], order, CUSTOMER_ATTRIBUTES, skew.hot_keys(customer_master="id"))
 
 
-def stg_individual(stg_customer: DataFrame) -> DataFrame:
-    """The versions of individual customers."""
-    return stg_customer.where("entity_type = 'individual'")
+def stg_individual(customer_master: DataFrame, params: Params, skew: SourceSkew) -> DataFrame:
+    """The versions of individual customers that change something."""
+    return stg_customer(customer_master.where("entity_type = 'individual'"), params, skew)
 
 
-def stg_company(stg_customer: DataFrame) -> DataFrame:
-    """The versions of company customers."""
-    return stg_customer.where("entity_type = 'company'")
+def stg_company(customer_master: DataFrame, params: Params, skew: SourceSkew) -> DataFrame:
+    """The versions of company customers that change something."""
+    return stg_customer(customer_master.where("entity_type = 'company'"), params, skew)

@@ -4,7 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.scans import latest, scan
+from loanloom.operators.measures import Latest
+from loanloom.operators.scans import scan
 from loanloom.operators.skew import HotKeys
 
 
@@ -40,5 +41,5 @@ def as_of_join(
         *(f"{column} AS {name}" for column, name in zip(ties, tie_columns)),
     )
     timeline = events.selectExpr("*", "true AS _is_event").unionByName(states, allowMissingColumns=True)
-    matched = scan(timeline, [event_key], [event_time, "_is_event", *tie_columns], hot, _match=latest("_state"))
+    matched = scan(timeline, [event_key], [event_time, "_is_event", *tie_columns], hot, _match=Latest("_state"))
     return matched.where("_is_event").selectExpr(*events.columns, "_match.*")

@@ -5,17 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs
-from loanloom.operators.scans import Lane, in_lanes, previous
+from loanloom.operators.measures import Previous
+from loanloom.operators.scans import Lane, in_lanes
 from loanloom.operators.skew import HotKeys
 
 
 def drop_copies(rows: DataFrame, row_id: str, parent: str, hot: HotKeys) -> DataFrame:
     """Keep one of the rows that share a ``row_id``, which must be copies of each other.
 
-    Copies have the same ``parent`` too, so the one shuffle can be by that key, and the joins, aggregations and
-    windows by it that follow need none of their own. If a parent is hot, the rows are spread by their id instead.
+    Copies have the same ``parent`` too, so the one shuffle and sort can be by that key, and the joins, aggregations
+    and windows by it that follow need none of their own. If a parent is hot, the rows are reduced within each map
+    task and spread by their id instead.
     """
-    return (rows if hot else rows.repartition(parent)).dropDuplicates([parent, row_id])
+    return Lane((parent,), is_hot=bool(hot)).drop_copies(rows, [row_id])
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -42,6 +44,6 @@ def drop_unchanged(
     def keep_changes(part: DataFrame, lane: Lane) -> DataFrame:
         # Exact copies sort alike and would all land in one slice.
         part = part.distinct() if lane.is_hot else part
-        return lane.scan(part, order, _before=previous(state)).where(f"NOT _before <=> {state}").drop("_before")
+        return lane.scan(part, order, _before=Previous(state)).where(f"NOT _before <=> {state}").drop("_before")
 
     return in_lanes(rows, keys, hot, keep_changes)

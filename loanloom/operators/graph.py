@@ -9,7 +9,7 @@ from loanloom.operators.lineage import materialize
 from loanloom.operators.skew import find_hot_keys, lookup, materialize_if_large
 from loanloom.operators.unions import union_all
 
-_LAYERS_PER_MERGE = 16
+_LAYERS_PER_CUT = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -49,20 +49,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Search breadth first from all ``sources`` (a column ``node``) at once, along the edges' direction.
 
+    Every few layers, the edges into the nodes reached so far are dropped. So the long, thin tail of a deep search
+    reads only what is left of the graph.
+
     Returns:
         Each ``node`` reached, its least number of ``hops``, and the least ``source`` at that distance.
     """
     edges = materialize(edges.where("src <> dst").distinct(), "edges")
     frontier = materialize(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"), "layer")
-    reached = [frontier]
-    for hops in count(1):
-        if frontier.isEmpty():
-            break
+    cut_off, recent = [], [frontier]
+    while not frontier.isEmpty():
         # Both sides are stored tables, so Spark knows whether the frontier can be broadcast, and can split a hub.
-        steps = edges.join(frontier.selectExpr("node AS src", "source"), "src")
-        arrivals = steps.groupBy(*exprs("dst AS node")).agg(*exprs(f"{hops} AS hops", "min(source) AS source"))
-        frontier = materialize(arrivals.join(union_all(reached), "node", "left_anti"), "layer")
-        reached.append(frontier)
-        if len(reached) > _LAYERS_PER_MERGE:
-            reached = [materialize(union_all(reached), "reached")]
-    return union_all(reached)
+        steps = edges.join(frontier.withColumnRenamed("node", "src"), "src").groupBy(*exprs("dst AS node"))
+        arrivals = steps.agg(*exprs("min(hops) + 1 AS hops", "min(source) AS source"))
+        frontier = materialize(arrivals.join(union_all(recent), "node", "left_anti"), "layer")
+        if len(recent) == _LAYERS_PER_CUT:
+            cut_off.append(materialize(union_all(recent), "reached"))
+            edges = materialize(edges.join(cut_off[-1].selectExpr("node AS dst"), "dst", "left_anti"), "edges")
+            recent = []
+        recent.append(frontier)
+    return union_all(cut_off + recent)

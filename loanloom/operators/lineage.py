@@ -1,20 +1,43 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.session import new_folder
 from loanloom.sources import files
 
+# A local property, so that jobs which run side by side inherit it.
+_SCOPE_PROPERTY = "loanloom.scratchScope"
+
 
 def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
     Unlike a cache, the copy outlives executors, can be read column by column, and gives the optimizer its
-    true size. Its folder is new, and is removed when the application ends.
+    true size. Its folder is new, and is removed when the application or the enclosing ``scratch_scope`` ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, f"scratch-{label}")
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    path = f"{scope}/{label}-{uuid.uuid4().hex}" if scope else new_folder(spark, f"scratch-{label}")
     rows.write.parquet(path)
-    system, location = files.locate(spark, path)
-    system.deleteOnExit(location)
+    if not scope:
+        system, location = files.locate(spark, path)
+        system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the copies that are made within the block when it ends, as a stream must after every batch."""
+    context, folder = spark.sparkContext, new_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs
-from loanloom.operators.scans import Lane, in_lanes, row_number
+from loanloom.operators.measures import RowNumber
+from loanloom.operators.scans import Lane, in_lanes
 from loanloom.operators.skew import HotKeys
 
 
@@ -17,8 +18,8 @@ def flag_middle(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot:
     """
 
     def count_from_both_ends(part: DataFrame, lane: Lane) -> DataFrame:
-        rising = lane.scan(part, order, _from_bottom=row_number())
-        return lane.scan(rising, ["_from_bottom"], descending=True, _from_top=row_number())
+        rising = lane.scan(part, order, _from_bottom=RowNumber())
+        return lane.scan(rising, ["_from_bottom"], descending=True, _from_top=RowNumber())
 
     return in_lanes(rows, keys, hot, count_from_both_ends).select(
         *exprs(*rows.columns, "abs(_from_bottom - _from_top) <= 1 AS is_middle")

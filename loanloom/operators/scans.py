@@ -1,11 +1,11 @@
-"""Running totals, row numbers and neighbours along each key's rows, however many rows a key has.
+"""Ordered passes over each key's rows, however many rows a key has.
 
 A window puts all rows of a key into one task. That is the cheapest plan for ordinary keys, and they get it.
 Rows of hot keys take a second lane: they are range-partitioned into slices, each slice is summarised, and the
 summaries tell every slice what lies before and after it, so that its window can run on its own.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,73 +13,13 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
 from loanloom.operators.lineage import materialize
+from loanloom.operators.measures import Measure, Previous
 from loanloom.operators.skew import HotKeys, shuffle_partitions
 
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
-
-@dataclass(frozen=True)
-class Measure:
-    """A value computed along a key's rows, as SQL templates over the expression ``value``.
-
-    Attributes:
-        whole: The measure when ``{window}`` sees all rows of the key.
-        summary: An aggregate holding what the other slices need to know about one slice.
-        carry: What a slice learns from the ``{summary}`` of the others.
-        sliced: The measure when ``{window}`` sees one slice and ``{carry}`` stands for the rest.
-    """
-
-    value: str
-    whole: str
-    summary: str
-    carry: str
-    sliced: str
-
-
-def running_total(value: str) -> Measure:
-    """The sum through the current row; nulls count 0."""
-    whole = f"coalesce(sum({{value}}) OVER ({{window}} {_SO_FAR}), 0)"
-    carry = f"sum({{summary}}) OVER ({{window}} {_BEFORE})"
-    return Measure(value, whole, "sum({value})", carry, whole + " + coalesce({carry}, 0)")
-
-
-def row_number() -> Measure:
-    """The row's place within its key, from 1, as a BIGINT."""
-    return running_total("1")
-
-
-def latest(value: str) -> Measure:
-    """The last value that is not null, through the current row."""
-    whole = f"last({{value}}, true) OVER ({{window}} {_SO_FAR})"
-    summary = "max_by({value}, _position) FILTER (WHERE ({value}) IS NOT NULL)"
-    carry = f"last({{summary}}, true) OVER ({{window}} {_BEFORE})"
-    return Measure(value, whole, summary, carry, f"coalesce({whole}, {{carry}})")
-
-
-def previous(value: str) -> Measure:
-    """The value in the row before; null in a key's first row."""
-    return _neighbour(value, "lag", "max_by")
-
-
-def following(value: str) -> Measure:
-    """The value in the row after; null in a key's last row."""
-    return _neighbour(value, "lead", "min_by")
-
-
-def _neighbour(value: str, shift: str, edge: str) -> Measure:
-    return Measure(
-        value,
-        whole=shift + "({value}) OVER ({window})",
-        summary=edge + "({value}, _position)",
-        carry=shift + "({summary}) OVER ({window})",
-        sliced=shift + "({value}, 1, {carry}) OVER ({window})",
-    )
-
 
 @dataclass(frozen=True)
 class Lane:
-    """The ordinary keys of a DataFrame, or its hot ones, and the way to scan them."""
+    """The ordinary keys of a DataFrame, or its hot ones, and the way to pass over them."""
 
     keys: tuple[str, ...]
     is_hot: bool
@@ -90,7 +30,14 @@ class Lane:
             return self._scan_slices(self._cut_into_slices(rows, order, descending), measures)
         ordering = ", ".join(f"{column} DESC" if descending else column for column in order)
         window = f"PARTITION BY {', '.join(self.keys)} ORDER BY {ordering}"
-        return rows.selectExpr("*", *_render(measures, "whole", window))
+        return rows.selectExpr("*", *(f"{measure.over(window)} AS {name}" for name, measure in measures.items()))
+
+    def drop_copies(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Keep one of a key's rows that are equal in ``order``. A scan in that order then needs no further sort."""
+        if self.is_hot:
+            return rows.dropDuplicates([*self.keys, *order])
+        place = f"struct({', '.join(order)})"
+        return self.scan(rows, order, _before=Previous(place)).where(f"NOT _before <=> {place}").drop("_before")
 
     def _cut_into_slices(self, rows: DataFrame, order: Sequence[str], descending: bool) -> DataFrame:
         """Number rows within even slices. The copy pins the sampled slice bounds for both of its readers."""
@@ -101,29 +48,22 @@ class Lane:
         )
         return materialize(numbered, "slices")
 
-    def _scan_slices(self, slices: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _scan_slices(self, slices: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         keys = ", ".join(self.keys)
+        across, within = "PARTITION BY _keys ORDER BY _slice", f"PARTITION BY _slice, {keys} ORDER BY _position"
         keyed = slices.selectExpr("*", f"struct({keys}) AS _keys")
-        summaries = keyed.groupBy("_keys", "_slice").agg(*exprs(*_render(measures, "summary", prefix="_summary_")))
+        summaries = keyed.groupBy("_keys", "_slice").agg(
+            *exprs(*(f"{measure.summary('_position')} AS {name}" for name, measure in measures.items()))
+        )
         carries = summaries.selectExpr(
-            "_keys", "_slice", *_render(measures, "carry", "PARTITION BY _keys ORDER BY _slice", "_carry_")
+            "_keys", "_slice", *(f"{one.carry(name, across)} AS _carry_{name}" for name, one in measures.items())
         )
         # Keys are contiguous in the slices, so there are at most as many carries as hot keys plus slices.
         informed = keyed.join(F.broadcast(carries), ["_keys", "_slice"])
         return informed.repartitionById(shuffle_partitions(slices), "_slice").selectExpr(
             *(column for column in slices.columns if column not in ("_slice", "_position")),
-            *_render(measures, "sliced", f"PARTITION BY _slice, {keys} ORDER BY _position"),
-        )
-
-
-def _render(measures: dict[str, Measure], template: str, window: str = "", prefix: str = "") -> list[str]:
-    return [
-        getattr(measure, template).format(
-            value=measure.value, window=window, summary=f"_summary_{name}", carry=f"_carry_{name}"
+            *(f"{measure.over_slice(within, f'_carry_{name}')} AS {name}" for name, measure in measures.items()),
         )
-        + f" AS {prefix}{name}"
-        for name, measure in measures.items()
-    ]
 
 
 def in_lanes(

@@ -74,6 +74,23 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, *, salt: s
     return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+def among(rows: DataFrame, key: str, ids: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows whose ``key`` is one of ``ids``, a single column. Both are read twice if any key is hot.
+
+    Rows of hot keys aren't shuffled at all, so even copies of one row, which no salt tells apart, stay spread.
+    They meet a broadcast of the hot ids, of which there are no more than hot keys.
+    """
+    ids = ids.toDF(key)
+    if hot:
+        is_hot = hot.match([key])
+        hot_rows = rows.join(F.broadcast(ids.where(is_hot).distinct()), key, "left_semi")
+        found = rows.where(f"NOT {is_hot}").join(ids, key, "left_semi").union(hot_rows)
+    else:
+        found = rows.join(ids, key, "left_semi")
+    # A join moves its key to the front, but the order of the columns decides ties between versions.
+    return found.selectExpr(*rows.columns)
+
+
 def broadcast_if_small(codes: DataFrame) -> DataFrame:
     """Broadcast a code list if the tables behind it are within a megabyte; else leave the join to Spark.
 
@@ -83,15 +100,15 @@ def broadcast_if_small(codes: DataFrame) -> DataFrame:
     return F.broadcast(codes) if largest_input_bytes(codes) <= _SMALL_LIST_BYTES else codes
 
 
-def spread_for_writing(rows: DataFrame, period: str) -> DataFrame:
-    """Bring each period's rows together, so that it is written as a few files of a useful size.
+def spread_for_writing(rows: DataFrame, column: str) -> DataFrame:
+    """Bring together the rows of each value of ``column``, such as a day, so that they fill a few large files.
 
-    Adaptive execution splits large periods and merges small ones. With little data it would merge all of them
-    into one task that opens every file in turn, so there the periods are dealt over the cores instead.
+    Adaptive execution splits large groups and merges small ones. With little data it would merge all of them
+    into one task that opens every file in turn, so there the groups are dealt over the cores instead.
     """
     if largest_input_bytes(rows) < _SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, period)
-    return rows.hint("rebalance", period)
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import exprs, month_start
+from loanloom.functions import exprs, month_start, sum_or_zero
 from loanloom.operators.skew import spread_for_writing
 
 _VALUES = "* EXCEPT (from_date, to_date)"
@@ -55,16 +55,17 @@ def add_up(spans: DataFrame, groups: Sequence[str], count: str, sums: Mapping[st
 
     A span adds its values on its first day and takes them back after its last, and a running sum of these
     changes gives the totals. The changes are first reduced to one per group and day, so the calendar bounds
-    the window. Sum only exact types: floating-point values would not cancel.
+    the window. Nulls count 0. Sum only exact types: floating-point values would not cancel.
 
     Returns:
         Spans over which a group's totals are constant: ``count`` input spans, at least one, and the ``sums``.
     """
     values = {count: "1", **sums}
-    changes = spans.selectExpr("*", "explode(array(true, false)) AS _opens").groupBy(
+    valued = spans.selectExpr(*groups, "from_date", "to_date", *(f"{one} AS {name}" for name, one in values.items()))
+    changes = valued.selectExpr("*", "explode(array(true, false)) AS _opens").groupBy(
         *exprs(*groups, "IF(_opens, from_date, date_add(to_date, 1)) AS from_date")
     )
-    net = changes.agg(*exprs(*(f"sum(IF(_opens, {value}, -({value}))) AS {name}" for name, value in values.items())))
+    net = changes.agg(*exprs(*(f"{_net_change(name)} AS {name}" for name in values)))
     window = f"PARTITION BY {', '.join(groups)} ORDER BY from_date"
     totals = net.selectExpr(
         *groups,
@@ -73,3 +74,7 @@ def add_up(spans: DataFrame, groups: Sequence[str], count: str, sums: Mapping[st
         *(f"sum({name}) OVER ({window} ROWS UNBOUNDED PRECEDING) AS {name}" for name in values),
     )
     return totals.where(f"{count} > 0")
+
+
+def _net_change(value: str) -> str:
+    return sum_or_zero(f"IF(_opens, {value}, -{value})", where=f"{value} IS NOT NULL")

@@ -5,56 +5,66 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.scans import Lane, following, in_lanes, latest, running_total
+from loanloom.operators.measures import Following, Latest, RunningTotal
+from loanloom.operators.scans import Lane, in_lanes
 from loanloom.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)
 class Queue:
-    """Rows that take their turn in ``order`` with an ``amount`` each. Only positive amounts take part."""
+    """Rows that take their turn in ``order`` with an ``amount`` each.
+
+    Only positive amounts take part. Rows that are equal in ``order`` are copies, and count once.
+    """
 
     rows: DataFrame
     amount: str
     order: Sequence[str]
 
-    def packed(self, key: str, name: str) -> DataFrame:
-        """Each row as its key and one struct, which sorts in queue order."""
-        fields = [*self.order, *(column for column in self.rows.columns if column not in (key, *self.order))]
-        return self.rows.where(f"{self.amount} > 0").selectExpr(key, f"struct({', '.join(fields)}) AS {name}")
-
 
 def fill_in_order(supply: Queue, demand: Queue, key: str, hot: HotKeys) -> DataFrame:
     """Pour each key's supply into its demand, filling one demand row after the other.
 
     Running totals lay both queues end to end on one axis. Every stretch between two neighbouring ends belongs
     to exactly one supply row and at most one demand row, and a walk down the axis meets both before it. So
-    the work is linear in the rows, where a join on overlapping intervals would be their product.
+    the work is one shuffle and linear in the rows, where a join on overlapping intervals would be their product.
 
     Returns:
         One row per stretch, with the columns of both queues (whose names must differ, the key aside), its
         length as ``share``, and what the demand row still lacks after it as ``unfilled``. Supply beyond all
         demand has nulls in the demand's columns. The shares of a supply row add up to its amount.
     """
-    entries = supply.packed(key, "_supply").unionByName(demand.packed(key, "_demand"), allowMissingColumns=True)
+    offers = supply.rows.where(f"{supply.amount} > 0").selectExpr("*", "true AS _is_supply")
+    needs = demand.rows.where(f"{demand.amount} > 0").selectExpr("*", "false AS _is_supply")
+    turn = ["_is_supply", *supply.order, *demand.order]
+    # A struct keeps a null value apart from "no row yet". One per column lets Spark prune those that nobody reads.
+    carried = {
+        column: Latest(f"IF({is_own_row}, struct({column}), NULL)")
+        for queue, is_own_row in ((supply, "_is_supply"), (demand, "NOT _is_supply"))
+        for column in queue.rows.columns
+        if column != key
+    }
 
-    def walk(rows: DataFrame, lane: Lane) -> DataFrame:
+    def walk(entries: DataFrame, lane: Lane) -> DataFrame:
         ends = lane.scan(
-            rows,
-            ["_supply", "_demand"],
-            _supplied=running_total(f"_supply.{supply.amount}"),
-            _demanded=running_total(f"_demand.{demand.amount}"),
-        ).selectExpr(key, "_supply", "_demand", "IF(_supply IS NULL, _demanded, _supplied) AS _end")
+            lane.drop_copies(entries, turn),
+            turn,
+            _supplied=RunningTotal(supply.amount),
+            _demanded=RunningTotal(demand.amount),
+        ).selectExpr("* EXCEPT (_supplied, _demanded)", "IF(_is_supply, _supplied, _demanded) AS _end")
         stretches = lane.scan(
             ends,
             ["_end"],
             descending=True,
-            _source=latest("_supply"),
-            _target=latest("_demand"),
-            _target_end=latest("IF(_demand IS NULL, NULL, _end)"),
-            _start=following("_end"),
+            _start=Following("_end"),
+            _demand_end=Latest("IF(_is_supply, NULL, _end)"),
+            **{f"_met_{column}": measure for column, measure in carried.items()},
         )
-        return stretches.where("_source IS NOT NULL AND _end > coalesce(_start, 0)").selectExpr(
-            key, "_source.*", "_target.*", "_end - coalesce(_start, 0) AS share", "_target_end - _end AS unfilled"
+        return stretches.where(f"_met_{supply.amount} IS NOT NULL AND _end > coalesce(_start, 0)").selectExpr(
+            key,
+            *(f"_met_{column}.{column}" for column in carried),
+            "_end - coalesce(_start, 0) AS share",
+            "_demand_end - _end AS unfilled",
         )
 
-    return in_lanes(entries, [key], hot, walk)
+    return in_lanes(offers.unionByName(needs, allowMissingColumns=True), [key], hot, walk)

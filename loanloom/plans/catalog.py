@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loanloom.models import arrears, customers, funding, loans, lookups, marts, repayments, staging
+from loanloom.models import arrears, balances, customers, funding, loans, lookups, marts, repayments, staging
 from loanloom.sources.tables import Layout
 
 # Parameters that a run fills with something other than a table.
@@ -47,6 +47,8 @@ class Model:
 
 
 _MODELS = (
+    Model(staging.base_repayment, "base", is_cheap=True),
+    Model(staging.base_repayment_schedule, "base", is_cheap=True),
     Model(staging.stg_movement_status, "staging", is_cheap=True),
     Model(staging.stg_loan, "staging"),
     Model(staging.stg_loan_movement, "staging"),
@@ -56,8 +58,8 @@ _MODELS = (
     Model(staging.stg_fund_record, "staging"),
     Model(staging.stg_insurance, "staging"),
     Model(staging.stg_customer, "staging"),
-    Model(staging.stg_individual, "staging", is_cheap=True),
-    Model(staging.stg_company, "staging", is_cheap=True),
+    Model(staging.stg_individual, "staging"),
+    Model(staging.stg_company, "staging"),
     Model(staging.stg_repayment_schedule, "staging"),
     Model(staging.stg_repayment, "staging"),
     Model(staging.stg_credit_assessment, "staging"),
@@ -65,7 +67,12 @@ _MODELS = (
     Model(lookups.dim_loan_type, "warehouse", Layout()),
     Model(lookups.dim_movement_status, "warehouse", Layout()),
     Model(lookups.dim_partner, "warehouse", Layout()),
-    Model(repayments.int_repayment_allocation, "intermediate", Layout()),
+    Model(
+        repayments.int_repayment_allocation,
+        "intermediate",
+        Layout(),
+        gated_by=("stg_repayment", "stg_repayment_schedule"),
+    ),
     Model(loans.int_loan_milestones, "intermediate", gated_by=("stg_loan_movement",)),
     Model(loans.loan_applications, "intermediate"),
     Model(loans.loan_lifecycle, "intermediate"),
@@ -79,12 +86,13 @@ _MODELS = (
     Model(customers.int_customer_versions, "intermediate", is_cheap=True),
     Model(customers.acquisition_channels, "intermediate", gated_by=("stg_disbursement",)),
     Model(loans.loan_borrower_at_request, "intermediate"),
-    Model(arrears.loan_spans, "intermediate"),
+    Model(balances.loan_spans, "intermediate"),
+    Model(balances.arrears_spans, "intermediate"),
     Model(arrears.loan_daily_arrears, "intermediate", is_cheap=True),
     Model(arrears.loan_arrears_summary, "intermediate"),
     Model(arrears.loan_risk_indicators, "intermediate"),
     Model(arrears.borrower_repayment_behaviour, "intermediate"),
-    Model(customers.dim_customer, "warehouse", Layout(cluster_by=("customer_id", "sequence_no"))),
+    Model(customers.dim_customer, "warehouse", Layout(cluster_by=("customer_id", "sequence_no"), already_spread=True)),
     Model(
         loans.fact_loan,
         "warehouse",
@@ -114,7 +122,7 @@ _MODELS = (
     Model(
         marts.mart_customer_360,
         "marts",
-        Layout(cluster_by=("customer_id",)),
+        Layout(cluster_by=("customer_id",), already_spread=True),
         gated_by=("fact_repayment_schedule", "fact_funding", "fact_loan_daily_snapshot"),
     ),
     Model(marts.mart_credit_score_by_segment, "marts", Layout()),

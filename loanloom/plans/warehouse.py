@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import cached_property
+from threading import Lock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.operators.lineage import materialize
 from loanloom.params import Params
 from loanloom.plans.catalog import MODELS, RUN_ARGUMENTS, tables_read_by, upstream
-from loanloom.session import new_folder, submit
+from loanloom.session import new_folder, side_by_side, submit
 from loanloom.sources.schemas import SOURCE_SCHEMAS, read_source
 from loanloom.sources.skew import SourceSkew
 from loanloom.sources.tables import Layout, Table
@@ -42,6 +43,7 @@ class Warehouse:
         self.spark, self.source_dir, self.params = spark, source_dir, params
         self._output_dir = output_dir
         self._inputs = dict(inputs or {})
+        self._locks: dict[str, Lock] = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -55,26 +57,41 @@ class Warehouse:
         return self._output_dir or new_folder(self.spark, "warehouse")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            if name in MODELS:
-                self._frames[name] = self.apply(MODELS[name].compute)
-            elif name in SOURCE_SCHEMAS and self.source_dir:
-                self._frames[name] = read_source(self.spark, self.source_dir, name)
-            else:
-                raise KeyError(f"{name} is neither a model nor an available source")
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._frames:
+                self._frames[name] = self._open(name)
         return self._frames[name]
 
+    def _open(self, name: str) -> DataFrame:
+        if name in MODELS:
+            return self.apply(MODELS[name].compute)
+        if name in SOURCE_SCHEMAS and self.source_dir:
+            return read_source(self.spark, self.source_dir, name)
+        raise KeyError(f"{name} is neither a model nor an available source")
+
+    def open(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Several sources or models. They are opened side by side, because each may have hot keys to measure."""
+        names = list(names)
+        side_by_side(self.spark, self.__getitem__, set(names) - self._frames.keys())
+        return {name: self[name] for name in names}
+
     def apply(self, function: Callable[..., Result], **options) -> Result:
         """Call a function with the tables that its parameters name, and with ``options`` for the others."""
         wanted = inspect.signature(function).parameters
         arguments = {name: getattr(self, name) for name in RUN_ARGUMENTS if name in wanted}
-        arguments |= {name: self[name] for name in tables_read_by(function) if name not in options}
+        arguments |= self.open(name for name in tables_read_by(function) if name not in options)
         return function(**(arguments | options))
 
     def variant(self, params: Params | None = None, **inputs: DataFrame) -> "Warehouse":
         """A warehouse on the same folders with other parameters or some inputs replaced. It starts afresh."""
         return Warehouse(self.spark, self.source_dir, self.output_dir, params or self.params, self._inputs | inputs)
 
+    def narrowed(self, **sources: DataFrame) -> "Warehouse":
+        """A ``variant`` on subsets of the sources. No key can become hot in it, so none is measured again."""
+        subset = self.variant(**sources)
+        subset.skew = self.skew
+        return subset
+
     def table(self, name: str) -> Table:
         """Where and how a model is stored."""
         model = MODELS[name]

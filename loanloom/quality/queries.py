@@ -32,7 +32,12 @@ def dq_null_profile(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def dq_value_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows that break a rule of accepted values, arithmetic, range or status mapping."""
-    return reports.rule_findings(Warehouse(spark, source_dir), suite.value_rules())
+    warehouse = Warehouse(spark, source_dir)
+    # Copies break the same rules, so dropping them from the few findings saves shuffling two whole tables.
+    with_copies = warehouse.variant(
+        stg_repayment=warehouse["base_repayment"], stg_repayment_schedule=warehouse["base_repayment_schedule"]
+    )
+    return reports.rule_findings(with_copies, suite.value_rules()).distinct()
 
 
 def dq_orphan_references(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

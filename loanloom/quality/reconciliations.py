@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, literal, sum_or_zero
-from loanloom.operators.scans import previous, scan
+from loanloom.operators.measures import Previous
+from loanloom.operators.scans import scan
 from loanloom.operators.skew import lookup
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
@@ -46,7 +47,7 @@ def open_installments_of_repaid_loans(
 def version_links(dim_customer: DataFrame, skew: SourceSkew) -> DataFrame:
     """Every version, and whether it ``is_broken``: it doesn't begin where the one before it ends."""
     versions = dim_customer.selectExpr("customer_id", "sequence_no", "valid_from", "valid_to", "is_current")
-    links = scan(versions, ["customer_id"], ["sequence_no"], skew.hot_customers(), before=previous("struct(valid_to)"))
+    links = scan(versions, ["customer_id"], ["sequence_no"], skew.hot_customers(), before=Previous("struct(valid_to)"))
     return links.selectExpr(*versions.columns, "before IS NOT NULL AND NOT before.valid_to <=> valid_from AS is_broken")
 
 

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -28,6 +29,19 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the session leaves unset."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without naming one."""
     context = spark.sparkContext
@@ -53,6 +67,8 @@ def submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable, *args)
 def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Call ``job`` on every item at once, so that one job's tail doesn't leave the cluster idle."""
     items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    if len(items) <= 1:
+        return [job(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
         futures = [submit(pool, spark, job, item) for item in items]
     return [future.result() for future in futures]

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions import literal, month_start
 from loanloom.operators.skew import spread_for_writing
+from loanloom.session import unless_set
 from loanloom.sources import files
 
 RECEIPT_FILE = "_receipt.json"
@@ -25,7 +26,7 @@ class Layout:
         by_day: Date column that gives one partition per day.
         by_month: Date column that gives one partition per month.
         cluster_by: Columns by which the files are sorted, so that readers can skip on their statistics.
-        already_spread: The rows arrive grouped by period and need no further shuffle.
+        already_spread: The rows arrive grouped by period, or else by cluster key, and need no further shuffle.
     """
 
     by_day: str | None = None
@@ -45,15 +46,13 @@ class Layout:
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` in this layout."""
-        if not self.partition:
-            if self.cluster_by:
-                rows = rows.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
-            return rows.write
         if self.by_month:
             rows = rows.selectExpr("*", f"{self.partition_start} AS {self.partition}")
-        if not self.already_spread:
-            rows = spread_for_writing(rows, self.partition)
-        return rows.sortWithinPartitions(self.partition, *self.cluster_by).write.partitionBy(self.partition)
+        partitions = [self.partition] if self.partition else []
+        if order := [*partitions, *self.cluster_by]:
+            spread = rows if self.already_spread else spread_for_writing(rows, order[0])
+            rows = spread.sortWithinPartitions(*order)
+        return rows.write.partitionBy(partitions)
 
 
 class Table:
@@ -129,8 +128,8 @@ class Table:
         return StructType.fromJson(receipt["schema"]).toNullable()
 
     def _read_where(self, condition: str) -> DataFrame:
-        # Left unset, Spark lists a table with one task per partition folder, which takes longer than reading it.
-        if self.spark.conf.get(_LISTING_TASKS_SETTING, None) is None:
-            self.spark.conf.set(_LISTING_TASKS_SETTING, self.spark.sparkContext.defaultParallelism)
         schema = self._schema()
-        return self.spark.read.schema(schema).parquet(self.path).where(condition).selectExpr(*schema.names)
+        # By default Spark lists a table with one task per partition folder, which can take longer than reading it.
+        with unless_set(self.spark, {_LISTING_TASKS_SETTING: self.spark.sparkContext.defaultParallelism}):
+            rows = self.spark.read.schema(schema).parquet(self.path)
+        return rows.where(condition).selectExpr(*schema.names)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import amount, exprs, literal, local_date
 from loanloom.models import loans, staging
 from loanloom.models.repayments import SHARE_COLUMNS
-from loanloom.operators.skew import lookup
+from loanloom.operators.skew import among, lookup
 from loanloom.params import Params
 from loanloom.plans.warehouse import Warehouse
 from loanloom.sources.schemas import stream_source
@@ -53,7 +53,7 @@ def repayment_allocation(warehouse: Warehouse, files_per_batch: int | None = Non
 
     def reallocate(history: dict[str, DataFrame], loan_ids: DataFrame) -> DataFrame:
         hot = warehouse.skew.hot_keys(repayment_schedule="loan_id")
-        schedule = lookup(warehouse["repayment_schedule"], loan_ids, "loan_id", hot, salt="id", how="left_semi")
+        schedule = among(warehouse["repayment_schedule"], "loan_id", loan_ids, hot)
         allocation = warehouse.variant(**history, repayment_schedule=schedule)["int_repayment_allocation"]
         return allocation.selectExpr(*SHARE_COLUMNS)
 

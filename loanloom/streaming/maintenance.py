@@ -1,14 +1,15 @@
 """The two ways in which a stream keeps a stored table current."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanloom.operators.skew import find_hot_keys, lookup, materialize_if_large
+from loanloom.operators.lineage import scratch_scope
+from loanloom.operators.skew import among, find_hot_keys, materialize_if_large
+from loanloom.session import unless_set
 from loanloom.sources.batches import BatchLog, KeyedTable
 
 # State grows with the data here, so it belongs on disk and not on the executors' heap.
@@ -30,7 +31,7 @@ class StreamJob:
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream, with a trigger such as ``processingTime="5 minutes"``."""
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with unless_set(self.spark, _STATE_SETTINGS):
             return (self.writer.trigger(**trigger) if trigger else self.writer).start()
 
     def catch_up(self) -> None:
@@ -80,14 +81,13 @@ def keep_recomputed(
     spark = arrivals.sparkSession
     history, table = BatchLog(spark, f"{folder}/history"), KeyedTable(spark, f"{folder}/table", keys)
 
+    @scratch_scope(spark)
     def store(batch: DataFrame, batch_no: int) -> None:
         history.append(batch_no, batch)
         named = materialize_if_large(history.read([batch_no]).select(group).distinct(), "groups")
         entries = history.read()
         if history.finished(before=batch_no):
-            hot = find_hot_keys(entries, [group])
-            theirs = lookup(entries, named, group, hot, salt=", ".join(streams), how="left_semi")
-            entries = materialize_if_large(theirs, "history")
+            entries = materialize_if_large(among(entries, group, named, find_hot_keys(entries, [group])), "history")
         sources = {name: entries.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in streams}
         table.replace(batch_no, recompute(sources, named), within=named)
 
@@ -97,15 +97,3 @@ def keep_recomputed(
 def _writer(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     # The table's batches carry the checkpoint's numbers, so the two live and go together.
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(store)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

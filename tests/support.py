@@ -28,19 +28,23 @@ def run_sql(source_dir: str, sql: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples, in an order that depends on their values alone."""
-    table = table if isinstance(table, pa.Table) else table.toArrow()
-    return _in_order(zip(*(column.to_pylist() for column in table.columns)))
+    return _in_order(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both hold the same columns and rows. Only floating-point values may differ, in their last digits."""
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert actual.schema.names == expected.schema.names
-    actual_rows, expected_rows = rows_of(actual), rows_of(expected)
-    for got, wanted in zip(actual_rows, expected_rows):
-        if got != wanted:
-            differing = {name: (a, b) for name, a, b in zip(actual.schema.names, got, wanted) if not _equal(a, b)}
-            assert not differing, f"(actual, expected) = {differing} in {got}"
-    assert len(actual_rows) == len(expected_rows)
+    assert actual.num_rows == expected.num_rows
+    # The cast fails rather than lose anything.
+    expected = pa.table({field.name: expected[field.name].cast(field.type, safe=True) for field in actual.schema})
+    exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for name in actual.schema.names:
+        if not actual[name].equals(expected[name]):
+            for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _equal(got, wanted), f"{name} should be {wanted} in {actual.slice(row, 1).to_pylist()}"
 
 
 def data_files(folder: Path | str) -> dict[str, int]:
@@ -48,6 +52,10 @@ def data_files(folder: Path | str) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table if isinstance(table, pa.Table) else table.toArrow()
+
+
 def _equal(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(a) and math.isnan(b))

@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from loanloom.operators import scans
+from loanloom.operators import measures, scans
 from loanloom.operators.asof import as_of_join
 from loanloom.operators.dedupe import drop_copies, drop_unchanged, latest_per_key
 from loanloom.operators.graph import connected_components, nearest_sources
@@ -69,11 +69,11 @@ def test_scan(spark, rng, hot_keys_of, descending):
         ["place"],
         hot_keys_of(table),
         descending,
-        number=scans.row_number(),
-        total=scans.running_total("value"),
-        latest=scans.latest("value"),
-        before=scans.previous("value"),
-        after=scans.following("value"),
+        number=measures.RowNumber(),
+        total=measures.RunningTotal("value"),
+        latest=measures.Latest("value"),
+        before=measures.Previous("value"),
+        after=measures.Following("value"),
     )
     assert_rows(scanned, expected)
 
@@ -87,7 +87,7 @@ def test_no_task_gets_all_of_a_hot_key(spark, setting, tmp_path):
     hot = find_hot_keys(rows, ["key"])
     assert len(hot.hashes) == 1
 
-    numbered = scans.scan(rows, ["key"], ["id"], hot, number=scans.row_number()).where("number > 0")
+    numbered = scans.scan(rows, ["key"], ["id"], hot, number=measures.RowNumber()).where("number > 0")
     joined = lookup(rows, rows.groupBy("key").count(), "key", hot, salt="id").where("count > 0")
     for result in (numbered, joined, drop_copies(rows, "id", "key", hot)):
         task_sizes = Counter(result.selectExpr("spark_partition_id()").toArrow().column(0).to_pylist())
@@ -149,9 +149,9 @@ def test_fill_in_order_equals_pouring_one_unit_at_a_time(spark, rng, hot_keys_of
         targets = iter(units(demand, key))
         shares.update((key, source, next(targets, None)) for source in units(supply, key))
 
-    table = from_records(spark, supply, "key string, source int, has int")
-    needs = from_records(spark, demand, "key string, target int, needs int")
-    filled = fill_in_order(Queue(table, "has", ["source"]), Queue(needs, "needs", ["target"]), "key", hot_keys_of(table))
+    offers = Queue(from_records(spark, supply + supply[::3], "key string, source int, has int"), "has", ["source"])
+    needs = Queue(from_records(spark, demand + demand[::3], "key string, target int, needs int"), "needs", ["target"])
+    filled = fill_in_order(offers, needs, "key", hot_keys_of(offers.rows))
     assert_rows(filled.select("key", "source", "target", "share"), [(*pair, share) for pair, share in shares.items()])
 
 

@@ -34,7 +34,7 @@ def test_no_model_pairs_all_rows_gathers_them_in_one_task_or_leaves_the_jvm(ware
         assert not re.search("Cartesian|NestedLoop|SinglePartition|collect_list|Python", plan_of(warehouse[name])), name
 
 
-@pytest.mark.parametrize(("model", "shuffles"), [("int_loan_milestones", 1), ("int_repayment_allocation", 2)])
+@pytest.mark.parametrize(("model", "shuffles"), [("int_loan_milestones", 1), ("int_repayment_allocation", 1)])
 def test_each_source_is_shuffled_once(warehouse, model, shuffles):
     assert plan_of(warehouse[model]).count("Exchange hashpartitioning") == shuffles
 

@@ -81,7 +81,7 @@ def test_reversals_cancel_the_latest_payments_and_only_the_rest_is_allocated(spa
         payment("undo-cash", "L", "2026-05-05", -10),
     ]
     warehouse = Warehouse(spark, write_sources(tmp_path, repayment=received))
-    netted = warehouse.variant(stg_repayment=warehouse.apply(payments.payments_kept))
+    netted = warehouse.variant(base_repayment=warehouse.apply(payments.payments_kept))
     allocated = netted["int_repayment_allocation"].select("repayment_id", "allocated_amount")
     assert rows_of(allocated) == [("cash", 10), ("first", 70)]
     unabsorbed = warehouse.apply(payments.unabsorbed_reversals)
