@@ -4,9 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import exprs, literal, ratio
+from loanloom.functions import HIGHEST_SCORE, LOWEST_SCORE, exprs, literal, local_date, ratio
+from loanloom.models.loans import with_borrower_at_request
 from loanloom.models.lookups import UNKNOWN
 from loanloom.params import Params
+from loanloom.sources.skew import SourceSkew
+
+_SCORE_BANDS = (HIGHEST_SCORE - LOWEST_SCORE) // 50
 
 
 def grade_migration(customer_history: DataFrame, params: Params, period_months: int = 6) -> DataFrame:
@@ -77,3 +81,30 @@ def separation(loans: DataFrame, groups: Sequence[str], score: str, is_bad: str)
     return curves.groupBy(*groups).agg(
         *exprs("sum(good) AS good_loans", "sum(bad) AS bad_loans", "sum(area) AS auc", "max(gap) AS ks")
     )
+
+
+def score_stability(stg_loan: DataFrame, customer_history: DataFrame, params: Params, skew: SourceSkew) -> DataFrame:
+    """Per quarter, how far the applicants' scores have shifted since the quarter before.
+
+    ``stability_index`` is the population stability index over bands of 50 points and one of unscored applicants.
+    Below 0.1 is commonly read as stable, and above 0.25 as a reason to refit whatever relies on the score. Every
+    band counts half an application more than it has, so that an empty one keeps the index finite.
+    """
+    band = f"coalesce(width_bucket(credit_score_at_request, {LOWEST_SCORE}, {HIGHEST_SCORE}, {_SCORE_BANDS}), -1)"
+    bands = range(-1, _SCORE_BANDS + 2)
+    shares = ", ".join(f"(count_if(band = {number}) + 0.5D) / (count(*) + {len(bands) / 2}D)" for number in bands)
+    applications = with_borrower_at_request(stg_loan, customer_history, skew).selectExpr(
+        f"trunc({local_date('requested_at', params.utc_offset_hours)}, 'QUARTER') AS request_quarter",
+        f"{band} AS band",
+    )
+    quarters = applications.groupBy("request_quarter").agg(
+        *exprs("count(*) AS applications", "count_if(band < 0) AS unscored_applications", f"array({shares}) AS shares")
+    )
+    # The window sees one row per quarter.
+    in_order = "OVER (ORDER BY request_quarter)"
+    follows_on = f"lag(request_quarter) {in_order} = add_months(request_quarter, -3)"
+    compared = quarters.selectExpr("*", f"IF({follows_on}, lag(shares) {in_order}, NULL) AS old")
+    shifts = "zip_with(shares, old, (share, earlier) -> (share - earlier) * ln(share / earlier))"
+    return compared.selectExpr(
+        "* EXCEPT (shares, old)", f"aggregate({shifts}, 0D, (total, shift) -> total + shift) AS stability_index"
+    )

@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import DAYS_PER_YEAR, exprs
-from loanloom.models.balances import IS_ACTIVE, last_spans_of_months
+from loanloom.functions import DAYS_PER_YEAR, dpd_bucket, exprs, literal, local_date, month_start, ratio, sum_or_zero
+from loanloom.models.balances import IS_ACTIVE, days_past_due, is_live, last_spans_of_months
+from loanloom.operators.measures import RunningTotal
+from loanloom.operators.scans import scan
+from loanloom.operators.skew import lookup
 from loanloom.operators.spans import split_by_month
 from loanloom.params import Params
+from loanloom.sources.skew import SourceSkew
 
 
 def book_rollforward(loan_spans: DataFrame, stg_loan: DataFrame, params: Params) -> DataFrame:
@@ -52,3 +56,70 @@ def commission_accrual(loan_spans: DataFrame, stg_partner_loan: DataFrame) -> Da
             f"sum(CAST(principal_days AS DOUBLE) * coalesce(partner_commission_pa, 0)) / {DAYS_PER_YEAR} AS commission",
         )
     )
+
+
+def maturity_ladder(
+    arrears_spans: DataFrame, stg_repayment_schedule: DataFrame, params: Params, skew: SourceSkew
+) -> DataFrame:
+    """What the live loans still have to pay, by the month in which it falls due and by today's ageing bucket.
+
+    Amounts that are due already have no month. The bucket tells a treasury how far to trust each amount.
+    """
+    hot = skew.hot_keys(repayment_schedule="loan_id")
+    live = arrears_spans.where(is_live(params)).selectExpr(
+        "loan_id", "paid_amount_to_date", f"{dpd_bucket(days_past_due('to_date'))} AS dpd_bucket"
+    )
+    dues = scan(
+        stg_repayment_schedule.where("due_amount > 0"),
+        ["loan_id"],
+        ["installment_no", "schedule_id"],
+        hot,
+        owed_through=RunningTotal("due_amount"),
+    )
+    unpaid = lookup(dues, live, "loan_id", hot, salt="schedule_id", how="inner").where(
+        "owed_through > paid_amount_to_date"
+    )
+    due_month = f"IF(due_date > {literal(params.as_of)}, {month_start('due_date')}, NULL) AS due_month"
+    remaining = "least(owed_through - paid_amount_to_date, due_amount)"
+    return unpaid.groupBy(*exprs(due_month, "dpd_bucket")).agg(
+        *exprs("count(*) AS installments", f"sum({remaining}) AS remaining_amount")
+    )
+
+
+def write_off_recoveries(loan_lifecycle: DataFrame, int_repayment_allocation: DataFrame, params: Params) -> DataFrame:
+    """Per month of write-off, the principal that left the book and what was still collected by the reporting date.
+
+    The loan fact shows a write-off net of all later payments, so it shrinks from build to build. This keeps the
+    gross amount and the recoveries apart. Payments are totalled per day first, so the calendar bounds a loan's rows.
+    """
+    as_of = literal(params.as_of)
+    written_off = loan_lifecycle.selectExpr(
+        "loan_id", "nominal_loan", f"{local_date('written_off_at', params.utc_offset_hours)} AS write_off_date"
+    ).where(f"write_off_date <= {as_of}")
+    days = (
+        int_repayment_allocation.where(f"paid_date <= {as_of}")
+        .groupBy("loan_id", "paid_date")
+        .agg(*exprs("sum(allocated_amount) AS amount", "sum(allocated_principal) AS principal"))
+    )
+    before, after = "paid_date <= write_off_date", "paid_date > write_off_date"
+    loans = (
+        written_off.join(days, "loan_id", "left")
+        .groupBy(*written_off.columns)
+        .agg(
+            *exprs(
+                f"greatest(coalesce(nominal_loan, 0) - {sum_or_zero('principal', before)}, 0) AS lost",
+                f"{sum_or_zero('principal', after)} AS principal",
+                f"{sum_or_zero('amount', after)} AS amount",
+            )
+        )
+    )
+    return loans.groupBy(*exprs(f"{month_start('write_off_date')} AS write_off_month")).agg(
+        *exprs(
+            "count(*) AS loans",
+            "count_if(amount > 0) AS loans_with_recovery",
+            "sum(lost) AS written_off_principal",
+            "sum(principal) AS recovered_principal",
+            "sum(amount) AS recovered_amount",
+            f"{ratio('sum(principal)', 'sum(lost)')} AS recovery_rate",
+        )
+    )

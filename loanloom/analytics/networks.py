@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from loanloom.functions import exprs, sum_or_zero
+from loanloom.models.funding import with_loan
 from loanloom.operators.graph import connected_components, nearest_sources
-from loanloom.operators.skew import lookup
+from loanloom.operators.lineage import materialize
+from loanloom.operators.skew import HotKeys, lookup
 from loanloom.sources.skew import SourceSkew
 
 
@@ -37,3 +40,33 @@ def exposure_chains(loan_lifecycle: DataFrame, stg_fund: DataFrame, skew: Source
     defaulters = exposed.where("current_status_name = 'written_off'").selectExpr("borrower_customer_id AS node")
     reached = nearest_sources(links.selectExpr("borrower_customer_id AS src", "lender_customer_id AS dst"), defaulters)
     return reached.selectExpr("node AS customer_id", "hops", "source AS nearest_source_id")
+
+
+def related_party_funding(
+    customer_master: DataFrame, stg_loan: DataFrame, stg_fund: DataFrame, skew: SourceSkew
+) -> DataFrame:
+    """The loans that their own borrower helped to fund, directly or through an account of the same linked group.
+
+    Such money makes a loan look more sought after than it is, and moves no risk away from the borrower.
+    """
+    linked = materialize(linked_groups(customer_master).where("group_size > 1").drop("group_size"), "groups")
+
+    def with_group(rows: DataFrame, role: str, hot: HotKeys, salt: str) -> DataFrame:
+        customer = f"{role}_customer_id"
+        grouped = lookup(rows, linked.toDF(customer, "group_id"), customer, hot, salt=salt)
+        return grouped.selectExpr("* EXCEPT (group_id)", f"coalesce(group_id, {customer}) AS {role}_group_id")
+
+    borrowers = stg_loan.select("loan_id", "borrower_customer_id")
+    loans = with_group(borrowers, "borrower", skew.hot_keys(loan="borrower_account_id"), salt="loan_id")
+    funding = with_loan(stg_fund, loans, skew)
+    commitments = with_group(funding, "lender", skew.hot_keys(fund="lender_account_id"), salt="fund_id")
+    is_related = "lender_group_id = borrower_group_id"
+    totals = commitments.groupBy("loan_id", "borrower_customer_id", "borrower_group_id").agg(
+        *exprs(
+            "count(*) AS commitments",
+            f"count_if({is_related}) AS related_commitments",
+            f"{sum_or_zero('committed_amount')} AS committed_amount",
+            f"{sum_or_zero('committed_amount', is_related)} AS related_amount",
+        )
+    )
+    return totals.where("related_commitments > 0")

@@ -134,3 +134,23 @@ def loan_book_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
 def partner_commission_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
     """The commission that each partner earns per month on the principal of the loans that it brought."""
     return Warehouse(spark, source_dir).apply(finance.commission_accrual)
+
+
+def maturity_ladder(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the live loans still have to pay, by due month and ageing bucket."""
+    return Warehouse(spark, source_dir).apply(finance.maturity_ladder)
+
+
+def write_off_recoveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's gross write-offs, and how much of them was recovered afterwards."""
+    return Warehouse(spark, source_dir).apply(finance.write_off_recoveries)
+
+
+def credit_score_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the applicants' credit scores shift from each quarter to the next."""
+    return Warehouse(spark, source_dir).apply(credit.score_stability)
+
+
+def related_party_funding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loans funded in part by their own borrower, or by an account linked to the borrower."""
+    return Warehouse(spark, source_dir).apply(networks.related_party_funding)

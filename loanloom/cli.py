@@ -6,11 +6,13 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
+from loanloom.analytics.catalog import REPORTS
 from loanloom.incremental.loans import loans_touched_since, upsert_loans
-from loanloom.incremental.snapshot import restate_snapshot
+from loanloom.incremental.snapshot import DAILY_TABLES, restate_snapshot
+from loanloom.learning import queries as learning
 from loanloom.params import Params
 from loanloom.plans.build import build, table_totals, with_upstream_tables
-from loanloom.plans.catalog import CORE_TABLES, MODELS
+from loanloom.plans.catalog import CORE_TABLES, MODELS, tables_read_by
 from loanloom.plans.warehouse import Warehouse
 from loanloom.quality import reports
 from loanloom.quality.checks import run_checks
@@ -20,17 +22,23 @@ from loanloom.sources.csv_extracts import load_raw_layer
 from loanloom.streaming import jobs
 
 _STREAMS = {
-    job.__name__: job
-    for job in (
-        jobs.daily_collections,
-        jobs.current_loans,
-        jobs.loan_milestones,
-        jobs.repayment_allocation,
-        jobs.customer_versions,
-        jobs.fund_settlement,
-    )
+    "daily_collections": jobs.daily_collections,
+    "current_loans": jobs.current_loans,
+    "loan_milestones": jobs.loan_milestones,
+    "repayment_allocation": jobs.repayment_allocation,
+    "customer_versions": jobs.customer_versions,
+    "fund_settlement": jobs.fund_settlement,
+}
+
+_CREDIT_MODELS = {
+    "first_payment_default": learning.first_payment_default_model,
+    "score_calibration": learning.credit_score_calibration,
+    "borrower_segments": learning.borrower_segments,
+    "expected_credit_loss": learning.expected_credit_loss,
 }
 
+_REPORT_NAMESPACE = "reports"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a check of error severity failed, else 0."""
@@ -51,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     paths = dict(pair.split("=", 1) for pair in options.file)
-    load_raw_layer(warehouse.spark, options.source_dir, options.output_dir, paths, "\r\n" if options.crlf else "\n")
+    load_raw_layer(warehouse.spark, options.source_dir, options.output_dir, paths)
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> str:
@@ -73,13 +81,26 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> str:
 
 
 def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    restate_snapshot(warehouse, options.days)
+    snapshot, mart = DAILY_TABLES
+    restate_snapshot(warehouse, options.days, DAILY_TABLES if warehouse.table(mart).receipt() else [snapshot])
 
 
 def _upsert(warehouse: Warehouse, options: argparse.Namespace) -> None:
     upsert_loans(warehouse, loans_touched_since(warehouse, options.since)).groupBy("merge_action").count().show()
 
 
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse.keep_shared(name for report in options.names for name in tables_read_by(REPORTS[report]))
+    for name in options.names:
+        warehouse.publish(_REPORT_NAMESPACE, name, warehouse.apply(REPORTS[name]))
+
+
+def _fit(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    fit = _CREDIT_MODELS[options.model]
+    scored = fit(warehouse.spark, warehouse.source_dir, warehouse.output_dir, warehouse.params)
+    warehouse.publish(_REPORT_NAMESPACE, options.model, scored)
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     job = _STREAMS[options.job](warehouse, options.files_per_batch)
     if options.every:
@@ -110,7 +131,6 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "load CSV extracts into raw Parquet tables")
     load.add_argument("--file", action="append", default=[], metavar="NAME=PATH", help="where an extract lies")
-    load.add_argument("--crlf", action="store_true", help="lines end in a carriage return and a line feed")
 
     full = command("build", _build, "build and check the warehouse")
     full.add_argument("--select", nargs="+", choices=MODELS, metavar="MODEL", help="only these and what they read")
@@ -121,12 +141,18 @@ def _parser() -> argparse.ArgumentParser:
 
     command("check", _check, "check the sources and the stored tables")
 
-    restate = command("restate", _restate, "replace the last days of the stored daily snapshot")
+    restate = command("restate", _restate, "replace the last days of the stored daily tables")
     restate.add_argument("--days", type=int, default=30)
 
     upsert = command("upsert", _upsert, "merge the loans that new rows touch into the stored loan fact")
     upsert.add_argument("--since", type=datetime.fromisoformat, required=True, help="UTC time of the last load")
 
+    report = command("report", _report, "compute reports from the sources and store them")
+    report.add_argument("names", nargs="+", choices=REPORTS, metavar="report", help="any of: %(choices)s")
+
+    fit = command("fit", _fit, "fit a credit model, and store it and its scores")
+    fit.add_argument("model", choices=_CREDIT_MODELS)
+
     stream = command("stream", _stream, "keep a table current as source files land")
     stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--files-per-batch", type=int)

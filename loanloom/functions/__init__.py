@@ -17,7 +17,15 @@ from loanloom.functions.dates import (
 from loanloom.functions.expressions import exprs, literal
 from loanloom.functions.interest import DAYS_PER_YEAR, continuous_yield
 from loanloom.functions.money import amount, pro_rata, ratio, sum_or_zero
-from loanloom.functions.risk import AGEING_BUCKETS, AGEING_LIMITS, NPL_DAYS, PAR_DAYS, dpd_bucket
+from loanloom.functions.risk import (
+    AGEING_BUCKETS,
+    AGEING_LIMITS,
+    HIGHEST_SCORE,
+    LOWEST_SCORE,
+    NPL_DAYS,
+    PAR_DAYS,
+    dpd_bucket,
+)
 
 __all__ = [
     "AGEING_BUCKETS",
@@ -25,6 +33,8 @@ __all__ = [
     "BEGINNING_OF_TIME",
     "DAYS_PER_YEAR",
     "END_OF_TIME",
+    "HIGHEST_SCORE",
+    "LOWEST_SCORE",
     "NPL_DAYS",
     "PAR_DAYS",
     "amount",

@@ -1,4 +1,4 @@
-"""The ageing vocabulary of arrears."""
+"""The vocabulary of credit risk: ageing of arrears, and scores."""
 
 # Ageing buckets from best to worst, and the most days past due that each but the last allows.
 AGEING_BUCKETS = ("current", "1-30", "31-60", "61-90", "90+")
@@ -8,6 +8,10 @@ AGEING_LIMITS = (0, 30, 60, 90)
 PAR_DAYS = 30
 NPL_DAYS = 90
 
+# The scale of real credit scores. Values outside it are placeholders.
+LOWEST_SCORE = 300
+HIGHEST_SCORE = 850
+
 
 def dpd_bucket(days_past_due: str) -> str:
     """The ageing bucket of a number of days past due."""

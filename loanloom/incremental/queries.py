@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.incremental.payments import screen_payments
+from loanloom.incremental.snapshot import window_coverage
 from loanloom.plans.warehouse import Warehouse
 
 
@@ -10,3 +11,8 @@ def repayment_intake_quarantine(spark: SparkSession, source_dir: str, output_dir
     """Store good payments and quarantined ones apart, and return every payment's outcome."""
     accepted, quarantined = screen_payments(Warehouse(spark, source_dir, output_dir))
     return accepted.unionByName(quarantined).selectExpr("id AS repayment_id", "loan_id", "outcome", "copies")
+
+
+def restatement_window_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of each month's payments a daily restatement of 1, 7, 30 or 90 days would have missed."""
+    return Warehouse(spark, source_dir).apply(window_coverage)

@@ -8,13 +8,13 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 
 from loanloom.analytics.credit import scored_outcomes, separation
-from loanloom.functions import exprs, ratio
+from loanloom.functions import HIGHEST_SCORE, LOWEST_SCORE, exprs, ratio
 from loanloom.operators.asof import as_of_join
 from loanloom.operators.lineage import materialize
 from loanloom.sources.skew import SourceSkew
 
-# The scale of real credit scores. Values outside it are placeholders and count as unscored.
-HAS_SCORE = "credit_score BETWEEN 300 AND 850"
+# A placeholder counts as unscored.
+HAS_SCORE = f"credit_score BETWEEN {LOWEST_SCORE} AND {HIGHEST_SCORE}"
 
 _CATEGORIES = ("grade", "loan_type_id", "repayment_mode", "partner_id", "entity_type")
 _NUMBERS = {

@@ -19,14 +19,18 @@ log = logging.getLogger("loanloom.learning")
 
 
 def first_payment_default_model(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, test_from: datetime = datetime(2026, 1, 1)
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    params: Params = Params(),
+    test_from: datetime = datetime(2026, 1, 1),
 ) -> DataFrame:
     """Learn first payment default from loans requested before ``test_from``, and score those and the later ones.
 
     Splitting by time tests the model as it would be used. The model is stored, and so is its quality per split.
     With nothing to learn from, no model is stored and every loan gets even odds.
     """
-    warehouse = Warehouse(spark, source_dir, output_dir)
+    warehouse = Warehouse(spark, source_dir, output_dir, params)
     labels = warehouse["loan_first_payment_default"].where("is_fpd_observable").select("loan_id", "is_fpd")
     labelled = warehouse.apply(first_payment.application_features).join(labels, "loan_id")
     split = f"IF(requested_at < {literal(test_from)}, 'train', 'test') AS split"
@@ -50,15 +54,19 @@ def first_payment_default_model(
     return scored.select("loan_id", "split", "is_fpd", "default_probability")
 
 
-def credit_score_calibration(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def credit_score_calibration(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, params: Params = Params()
+) -> DataFrame:
     """Fit and store the curve from credit score to first payment default probability."""
-    warehouse = Warehouse(spark, source_dir, output_dir)
+    warehouse = Warehouse(spark, source_dir, output_dir, params)
     return warehouse.publish(NAMESPACE, "score_calibration", warehouse.apply(first_payment.score_calibration))
 
 
-def borrower_segments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def borrower_segments(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, params: Params = Params()
+) -> DataFrame:
     """Learn five segments of borrowers, store their means and the feature scaling, and assign every borrower."""
-    warehouse = Warehouse(spark, source_dir, output_dir).keep("loan_payment_totals", "loan_lifecycle")
+    warehouse = Warehouse(spark, source_dir, output_dir, params).keep("loan_payment_totals", "loan_lifecycle")
     features = materialize(warehouse.apply(segments.borrower_features), "features")
     segmentation = segments.fit_segments(features)
     warehouse.publish(NAMESPACE, "borrower_segmentation", segmentation.as_table(spark))

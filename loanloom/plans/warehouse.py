@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.lineage import materialize
 from loanloom.params import Params
-from loanloom.plans.catalog import MODELS, RUN_ARGUMENTS, tables_read_by, upstream
+from loanloom.plans.catalog import MODELS, RUN_ARGUMENTS, read_repeatedly, tables_read_by, upstream
 from loanloom.session import new_folder, side_by_side, submit
 from loanloom.sources.schemas import SOURCE_SCHEMAS, read_source
 from loanloom.sources.skew import SourceSkew
@@ -86,9 +86,9 @@ class Warehouse:
         """A warehouse on the same folders with other parameters or some inputs replaced. It starts afresh."""
         return Warehouse(self.spark, self.source_dir, self.output_dir, params or self.params, self._inputs | inputs)
 
-    def narrowed(self, **sources: DataFrame) -> "Warehouse":
-        """A ``variant`` on subsets of the sources. No key can become hot in it, so none is measured again."""
-        subset = self.variant(**sources)
+    def narrowed(self, **inputs: DataFrame) -> "Warehouse":
+        """A ``variant`` on subsets of its inputs. No key can become hot in it, so none is measured again."""
+        subset = self.variant(**inputs)
         subset.skew = self.skew
         return subset
 
@@ -124,6 +124,11 @@ class Warehouse:
             step.result()
         return self
 
+    def keep_shared(self, reads: Iterable[str]) -> "Warehouse":
+        """``keep`` whatever would be computed several times, given a table's name for each pass that is to come."""
+        reads = [name for name in reads if name in MODELS]
+        return self.keep(*read_repeatedly(upstream(reads), reads))
+
     def register(self, names: Iterable[str], prefix: str = "") -> None:
         """Make stored tables available to SQL as ``<prefix><layer>.<table>``. Call it again after loading them."""
         for name in names:

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.unions import union_all
 from loanloom.params import Params
-from loanloom.plans.catalog import STAGED_SOURCES, read_repeatedly, upstream
+from loanloom.plans.catalog import STAGED_SOURCES
 from loanloom.plans.warehouse import Warehouse
 from loanloom.quality import reconciliations, reports, suite
-from loanloom.quality.checks import ERROR, Check, log_violations, reads_of, run_checks
+from loanloom.quality.checks import ERROR, log_violations, reads_of, run_checks
 from loanloom.quality.reports import publish_findings
 
 
 def dq_unique_keys(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The values of any model's declared keys that occur more than once."""
     checks = suite.key_checks()
-    warehouse = _prepared_for(checks, Warehouse(spark, source_dir, output_dir))
+    warehouse = Warehouse(spark, source_dir, output_dir).keep_shared(reads_of(checks))
     return publish_findings(warehouse, "unique_keys", union_all(check.violations(warehouse) for check in checks))
 
 
@@ -108,10 +108,5 @@ def dq_report(spark: SparkSession, source_dir: str, output_dir: str | None = Non
     """Run every check of the data, and store each one's result, a summary by name and the overall verdict."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     checks = suite.data_checks(warehouse.params)
-    results = run_checks(_prepared_for(checks, warehouse), checks)
+    results = run_checks(warehouse.keep_shared(reads_of(checks)), checks)
     return reports.publish_results(warehouse, results)
-
-
-def _prepared_for(checks: list[Check], warehouse: Warehouse) -> Warehouse:
-    reads = reads_of(checks)
-    return warehouse.keep(*read_repeatedly(upstream(reads), reads))

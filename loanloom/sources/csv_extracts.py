@@ -26,6 +26,9 @@ _CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd['T'][ ]HH:mm:ss[.SSSSSS]['Z']",
 }
 
+# Columns that an extract may leave out, with what fills them. A ledger without posting times posts at once.
+_OPTIONAL_COLUMNS = {"posted_at": "paid_at"}
+
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
 
 _CUSTOMER_COLUMNS = (
@@ -76,18 +79,23 @@ _PARTS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file or a folder of files. An empty field is null; a wrong header or a misfit value is an error.
 
-    Fields may hold line breaks, so a file can't be split: deliver a large table as many files. Naming the
-    ``line_end`` is what keeps those inside fields from being rewritten.
+    Fields may hold line breaks, so a file can't be split: deliver a large table as many files. All lines must end
+    as the header does. Telling Spark that ending is what keeps the breaks inside fields from being rewritten.
     """
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, lineSep=line_end).csv(path)
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        raise ValueError(f"{path} has no header line")
+    header, declared = first_line.value, StructType.fromDDL(schema)
+    left_out = {name: value for name, value in _OPTIONAL_COLUMNS.items() if name not in header}
+    reader = spark.read.schema(StructType([field for field in declared if field.name not in left_out]))
+    rows = reader.options(**_CSV_OPTIONS, lineSep="\r\n" if header.endswith("\r") else "\n").csv(path)
+    return rows.selectExpr(*(f"{left_out.get(name, name)} AS {name}" for name in declared.names))
 
 
-def read_extract(
-    spark: SparkSession, csv_dir: str, source: str, paths: Mapping[str, str] | None = None, line_end: str = "\n"
-) -> DataFrame:
+def read_extract(spark: SparkSession, csv_dir: str, source: str, paths: Mapping[str, str] | None = None) -> DataFrame:
     """Read a source from ``<csv_dir>/<source>.csv``, or from its separate parts if there is no such file.
 
     ``paths`` gives other locations, relative to ``csv_dir``, for any source or part.
@@ -97,10 +105,10 @@ def read_extract(
         return f"{csv_dir}/{(paths or {}).get(name, f'{name}.csv')}"
 
     if source not in _PARTS or files.exists(spark, path_of(source)):
-        return read_csv(spark, path_of(source), SOURCE_SCHEMAS[source], line_end)
+        return read_csv(spark, path_of(source), SOURCE_SCHEMAS[source])
     parts = []
     for name, schema, derived in _PARTS[source]:
-        rows = read_csv(spark, path_of(name), schema, line_end)
+        rows = read_csv(spark, path_of(name), schema)
         values = {column: column for column in rows.columns} | derived
         fields = StructType.fromDDL(SOURCE_SCHEMAS[source])
         parts.append(rows.selectExpr(*(f"{values.get(one, 'NULL')} AS {one}" for one in fields.names)).to(fields))
@@ -108,16 +116,24 @@ def read_extract(
 
 
 def load_raw_layer(
-    spark: SparkSession, csv_dir: str, raw_dir: str, paths: Mapping[str, str] | None = None, line_end: str = "\n"
+    spark: SparkSession, csv_dir: str, raw_dir: str, paths: Mapping[str, str] | None = None
 ) -> dict[str, DataFrame]:
-    """Replace every raw table by its extract, and return the tables. ``raw_dir`` then serves as a source folder."""
+    """Replace every raw table by its extract, and return the tables. ``raw_dir`` then serves as a source folder.
+
+    All extracts are parsed once before any table is replaced, so a faulty delivery leaves the earlier load whole.
+    """
+
+    def validated(source: str) -> DataFrame:
+        rows = read_extract(spark, csv_dir, source, paths)
+        rows.write.format("noop").mode("overwrite").save()
+        return rows
 
     def load(source: str) -> DataFrame:
-        rows = read_extract(spark, csv_dir, source, paths, line_end)
-        rows.write.parquet(source_path(raw_dir, source), mode="overwrite")
+        extracts[source].write.parquet(source_path(raw_dir, source), mode="overwrite")
         return read_source(spark, raw_dir, source)
 
-    return dict(zip(SOURCE_SCHEMAS, side_by_side(spark, load, SOURCE_SCHEMAS)))
+    extracts = dict(zip(SOURCE_SCHEMAS, side_by_side(spark, validated, SOURCE_SCHEMAS)))
+    return dict(zip(extracts, side_by_side(spark, load, extracts)))
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

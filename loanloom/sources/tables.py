@@ -89,6 +89,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, starts: Iterable[date | None]) -> None:
         """Make the partitions that begin on ``starts`` hold exactly ``rows``, leaving all others untouched."""
+        if self._schema().names != rows.columns:
+            raise ValueError(f"the columns {rows.columns} are not those of the table at {self.path}")
         partition = self.layout.partition
         folders = [f"{self.path}/{partition}={start or _NULL_PARTITION}" for start in starts]
         earlier_files = {folder: files.names_in(self.spark, folder) for folder in folders}

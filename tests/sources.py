@@ -22,7 +22,10 @@ _ARROW_TYPES = {
 STATUS_IDS = {stage: str(number) for number, stage in enumerate(STAGES, 1)}
 
 CODE_LISTS = [
-    *({"code_set": "movement_status", "code": code, "label": f" {stage.upper()}"} for stage, code in STATUS_IDS.items()),
+    *(
+        {"code_set": "movement_status", "code": code, "label": f" {stage.upper()}"}
+        for stage, code in STATUS_IDS.items()
+    ),
     *(
         {"code_set": "status_map", "code": stage, "label": stage, "lifecycle_order": int(code)}
         for stage, code in STATUS_IDS.items()
@@ -185,7 +188,13 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for _ in range(40)
         ],
         "insurance": [
-            {"id": one("I1", "I2"), "loan_id": key(loans), "premium": money(5.0), "status": one("Lapsed", None), **times()}
+            {
+                "id": one("I1", "I2"),
+                "loan_id": key(loans),
+                "premium": money(5.0),
+                "status": one("Lapsed", None),
+                **times(),
+            }
             for _ in range(40)
         ],
         "fund": [

@@ -134,3 +134,17 @@ def test_the_command_line_builds_loads_and_checks(spark, sources, output, settin
     assert check() == (1, {"allocation_lossless"})
     assert main(["build", *folders, "--select", "int_repayment_allocation"]) == 0
     assert check() == (0, set())
+
+
+def test_the_command_line_stores_reports_and_scores_for_any_reporting_date(spark, sources, output, setting):
+    setting("spark.sql.session.timeZone", "UTC")
+    folders = [sources, str(output)]
+    assert main(["report", *folders, "maturity_ladder", "delinquency_episodes", "--as-of", "2026-08-17"]) == 0
+    assert main(["fit", *folders, "borrower_segments"]) == 0
+
+    stored = {path.name: rows_of(spark.read.parquet(str(path))) for path in (output / "reports").iterdir()}
+    assert stored == {
+        "maturity_ladder": [(date(2026, 8, 1), "current", 1, 1000)],
+        "delinquency_episodes": [],
+        "borrower_segments": [("C1", 0)],
+    }

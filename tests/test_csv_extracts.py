@@ -2,16 +2,20 @@
 
 import csv
 from datetime import datetime
+from itertools import cycle
 
 import pytest
 
 from loanloom.sources.csv_extracts import column_profile, load_raw_layer, read_extract
 from loanloom.sources.schemas import LOCAL_TIME_SOURCES, SOURCE_SCHEMAS
 from tests.sources import CODE_LISTS, arrow_table, at, customer, odd_tables
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, data_files, rows_of
 
 # Made-up names with everything that tends to break a CSV reader.
-AWKWARD_NAMES = [" a ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "\t", "李 é", "x" * 9000]
+AWKWARD_NAMES = [
+    *(" a ", "a,b", 'say "hi"', '"', '""', "back\\", '\\"'),
+    *("a\nb", "a\r\nb", "a\rb", "#1", "\t", "李 é", "x" * 9000),
+]
 
 
 def write_csv(path, columns, rows, is_local=True, line_end="\n"):
@@ -34,7 +38,7 @@ def test_every_source_survives_the_round_trip(spark, tmp_path, line_end):
         write_csv(tmp_path / f"{name}.csv", columns, rows, name in LOCAL_TIME_SOURCES, line_end)
 
     for _ in range(2):
-        loaded = load_raw_layer(spark, str(tmp_path), str(tmp_path / "raw"), line_end=line_end)
+        loaded = load_raw_layer(spark, str(tmp_path), str(tmp_path / "raw"))
 
     assert list(loaded) == list(SOURCE_SCHEMAS)
     for name, rows in tables.items():
@@ -42,6 +46,25 @@ def test_every_source_survives_the_round_trip(spark, tmp_path, line_end):
         assert_same(loaded[name], arrow_table(name, expected))
 
 
+def test_a_faulty_delivery_leaves_the_earlier_load_whole(spark, tmp_path):
+    for name, line_end in zip(SOURCE_SCHEMAS, cycle(["\n", "\r\n"])):
+        write_csv(tmp_path / f"{name}.csv", arrow_table(name, []).schema.names, [{"id": "1"}], line_end=line_end)
+    load_raw_layer(spark, str(tmp_path), str(tmp_path / "raw"))
+    earlier = data_files(tmp_path / "raw")
+
+    write_csv(tmp_path / "fund.csv", arrow_table("fund", []).schema.names, [{"nominal": "plenty"}])
+    with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
+        load_raw_layer(spark, str(tmp_path), str(tmp_path / "raw"))
+    assert data_files(tmp_path / "raw") == earlier
+
+
+def test_payments_without_posting_times_count_as_posted_at_once(spark, tmp_path):
+    paid_at = at("2026-03-08 02:30")
+    write_csv(tmp_path / "repayment.csv", arrow_table("repayment", []).schema.names[:-1], [{"paid_at": paid_at}], False)
+    payments = read_extract(spark, str(tmp_path), "repayment")
+    assert_same(payments, arrow_table("repayment", [{"paid_at": paid_at, "posted_at": paid_at}]))
+
+
 @pytest.mark.parametrize("misfit", [{"credit_score": "high"}, {"credit_score": "1.5"}, {"assessed_at": "2026-02-30"}])
 def test_a_value_that_does_not_fit_its_type_fails_the_load(spark, tmp_path, misfit):
     write_csv(tmp_path / "credit_assessment.csv", arrow_table("credit_assessment", []).schema.names, [misfit])

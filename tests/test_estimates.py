@@ -20,7 +20,8 @@ def test_distinct_counts_are_within_five_percent(spark, source_dir):
         source_dir,
         """WITH months AS (SELECT *, date_trunc('month', created_at)::DATE AS month FROM fund)
         SELECT month, count(DISTINCT lender_account_id), count(DISTINCT loan_id), (
-            SELECT count(DISTINCT lender_account_id) FROM months WHERE date_diff('month', month, m.month) BETWEEN 0 AND 11
+            SELECT count(DISTINCT lender_account_id) FROM months
+            WHERE date_diff('month', month, m.month) BETWEEN 0 AND 11
         )
         FROM months m GROUP BY month""",
     )

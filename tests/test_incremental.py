@@ -1,5 +1,6 @@
 """Incremental jobs end where a full rebuild would, touch no more than they must, and can be repeated."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from loanloom.definitions import plain_sql
 from loanloom.incremental.customers import CustomerKeys, ExtractHistory
 from loanloom.incremental.loans import ARRIVAL_TIMES, loans_touched_since, remap_statuses, upsert_loans
 from loanloom.incremental.payments import append_payments, payment_ledger, screen_payments
-from loanloom.incremental.snapshot import restate_snapshot
+from loanloom.incremental.snapshot import DAILY_TABLES, restate_snapshot
 from loanloom.plans.build import build
 from loanloom.sources.records import from_records
 from tests.sources import assessment, at, customer, deliver, installment, loan, movement, payment, write_sources
@@ -42,6 +43,16 @@ def test_a_late_payment_restates_the_window_and_nothing_before_it(open_warehouse
     assert before_window.items() <= data_files(table.path).items()
 
 
+def test_a_daily_load_brings_the_snapshot_and_the_mart_level_with_a_rebuild(spark, odd_dir, tmp_path):
+    params = Params(calendar_start=date(2026, 7, 20))
+    warehouse = Warehouse(spark, odd_dir, str(tmp_path), params)
+    build(warehouse.variant(replace(params, as_of=date(2026, 8, 14))), DAILY_TABLES, check=False)
+
+    restate_snapshot(warehouse, days=12, tables=DAILY_TABLES)
+    for name in DAILY_TABLES:
+        assert_same(warehouse.table(name).read(), run_sql(odd_dir, plain_sql(name, params)))
+
+
 def test_an_upsert_equals_a_rebuild(spark, odd_dir, tmp_path):
     warehouse, since = Warehouse(spark, odd_dir, str(tmp_path)), at("2026-07-12")
     earlier = warehouse.variant(
@@ -103,7 +114,8 @@ def test_appended_payments_never_displace_or_repeat_stored_ones(open_warehouse,
 
 def test_quarantined_payments_keep_all_their_columns(open_warehouse, tmp_path):
     stray = payment("stray", "nobody", "2026-05-01", 5, transfer_id="X")
-    write_sources(tmp_path, loan=[loan("L", "2026-01-01")], repayment=[payment("P", "L", "2026-05-01", 5), stray, stray])
+    received = [payment("P", "L", "2026-05-01", 5), stray, stray]
+    write_sources(tmp_path, loan=[loan("L", "2026-01-01")], repayment=received)
     for _ in range(2):
         accepted, quarantined = screen_payments(open_warehouse())
     assert rows_of(accepted.select("id")) == [("P",)]

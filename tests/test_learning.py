@@ -51,7 +51,8 @@ def test_the_outcomes_of_test_loans_affect_no_probability(spark, tmp_path):
 
     later = {row.loan_id for row in scored.where("split = 'test'").collect()}
     tables["repayment"] = [row for row in tables["repayment"] if row["loan_id"] not in later]
-    unpaid = queries.first_payment_default_model(spark, write_sources(tmp_path / "unpaid", **tables), None, test_from)
+    unpaid_sources = write_sources(tmp_path / "unpaid", **tables)
+    unpaid = queries.first_payment_default_model(spark, unpaid_sources, test_from=test_from)
     before, after = (dict(rows_of(rows.select("loan_id", "default_probability"))) for rows in (scored, unpaid))
     assert later & after.keys() and after == pytest.approx({loan_id: before[loan_id] for loan_id in after})
 
@@ -59,7 +60,8 @@ def test_the_outcomes_of_test_loans_affect_no_probability(spark, tmp_path):
 def test_training_loans_that_all_defaulted_still_give_probabilities(spark, tmp_path):
     loans = [loan("old", "2025-01-01"), loan("new", "2026-02-01", grade="never seen")]
     schedule = [installment("old", 1, "2025-02-01", 1000), installment("new", 1, "2026-03-01", 1000)]
-    scored = queries.first_payment_default_model(spark, write_sources(tmp_path, loan=loans, repayment_schedule=schedule))
+    sources = write_sources(tmp_path, loan=loans, repayment_schedule=schedule)
+    scored = queries.first_payment_default_model(spark, sources)
     assert rows_of(scored) == [("new", "test", True, 1.0), ("old", "train", True, 1.0)]
 
 

@@ -158,7 +158,9 @@ def test_fill_in_order_equals_pouring_one_unit_at_a_time(spark, rng, hot_keys_of
 def test_operations_on_spans_equal_those_on_their_days(spark, rng):
     starts = [date(2026, 2, 1) + timedelta(days=rng.randrange(90)) for _ in range(40)]
     spans = [(rng.choice(["a", None]), rng.randrange(9), day, day + timedelta(rng.randrange(9))) for day in starts]
-    days = [(first + timedelta(n), key, size) for key, size, first, last in spans for n in range((last - first).days + 1)]
+    days = [
+        (first + timedelta(n), key, size) for key, size, first, last in spans for n in range((last - first).days + 1)
+    ]
     totals = defaultdict(list)
     for day, key, size in days:
         totals[day, key].append(size)
