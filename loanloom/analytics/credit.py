@@ -100,11 +100,11 @@ def score_stability(stg_loan: DataFrame, customer_history: DataFrame, params: Pa
     quarters = applications.groupBy("request_quarter").agg(
         *exprs("count(*) AS applications", "count_if(band < 0) AS unscored_applications", f"array({shares}) AS shares")
     )
-    # The window sees one row per quarter.
-    in_order = "OVER (ORDER BY request_quarter)"
+    in_order = "OVER (PARTITION BY band ORDER BY request_quarter)"
     follows_on = f"lag(request_quarter) {in_order} = add_months(request_quarter, -3)"
-    compared = quarters.selectExpr("*", f"IF({follows_on}, lag(shares) {in_order}, NULL) AS old")
-    shifts = "zip_with(shares, old, (share, earlier) -> (share - earlier) * ln(share / earlier))"
-    return compared.selectExpr(
-        "* EXCEPT (shares, old)", f"aggregate({shifts}, 0D, (total, shift) -> total + shift) AS stability_index"
+    compared = quarters.selectExpr("* EXCEPT (shares)", "posexplode(shares) AS (band, share)").selectExpr(
+        "*", f"IF({follows_on}, lag(share) {in_order}, NULL) AS earlier"
+    )
+    return compared.groupBy("request_quarter", "applications", "unscored_applications").agg(
+        *exprs("sum((share - earlier) * ln(share / earlier)) AS stability_index")
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import exprs, sum_or_zero
+from loanloom.functions import exprs, ratio, sum_or_zero
 from loanloom.operators.measures import RunningTotal
 from loanloom.operators.scans import scan
 from loanloom.sources.skew import SourceSkew
@@ -17,21 +17,35 @@ def daily_cash(dim_date: DataFrame, stg_repayment_schedule: DataFrame, stg_repay
 
 
 def transfers(int_repayment_allocation: DataFrame) -> DataFrame:
-    """Each bank transfer put together again from its allocations, with the loans and installments that it paid."""
-    return (
-        int_repayment_allocation.where("transfer_id IS NOT NULL")
-        .groupBy("transfer_id")
-        .agg(
-            *exprs(
-                "count(DISTINCT repayment_id) AS payments",
-                "count(DISTINCT loan_id) AS loans",
-                "count(DISTINCT schedule_id) AS installments",
-                "sum(allocated_amount) AS transfer_amount",
-                "sum(IF(schedule_id IS NULL, allocated_amount, 0)) AS overpaid_amount",
-                "min(paid_at) AS first_paid_at",
-                "max(paid_at) AS last_paid_at",
-            )
-        )
+    """Each bank transfer put together again from its allocations, with the loans and installments that it paid.
+
+    Rolling up by installment, then by loan, counts both without the threefold shuffle of three distinct counts.
+    Payments are counted by adding the fraction that each share is of its payment, since those add up to one.
+    """
+    shares = int_repayment_allocation.where("transfer_id IS NOT NULL").selectExpr(
+        "transfer_id",
+        "loan_id",
+        "schedule_id",
+        f"{ratio('allocated_amount', 'paid_amount')} AS payments",
+        "allocated_amount AS transfer_amount",
+        "IF(schedule_id IS NULL, allocated_amount, 0) AS overpaid_amount",
+        "paid_at AS first_paid_at",
+        "paid_at AS last_paid_at",
+    )
+    totals = (
+        "sum(transfer_amount) AS transfer_amount",
+        "sum(overpaid_amount) AS overpaid_amount",
+        "min(first_paid_at) AS first_paid_at",
+        "max(last_paid_at) AS last_paid_at",
+    )
+    by_installment = shares.groupBy("transfer_id", "loan_id", "schedule_id").agg(
+        *exprs("sum(payments) AS payments", *totals)
+    )
+    by_loan = by_installment.groupBy("transfer_id", "loan_id").agg(
+        *exprs("CAST(rint(sum(payments)) AS BIGINT) AS payments", "count(schedule_id) AS installments", *totals)
+    )
+    return by_loan.groupBy("transfer_id").agg(
+        *exprs("sum(payments) AS payments", "count(*) AS loans", "sum(installments) AS installments", *totals)
     )
 
 

@@ -66,7 +66,7 @@ def borrower_segments(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, params: Params = Params()
 ) -> DataFrame:
     """Learn five segments of borrowers, store their means and the feature scaling, and assign every borrower."""
-    warehouse = Warehouse(spark, source_dir, output_dir, params).keep("loan_payment_totals", "loan_lifecycle")
+    warehouse = Warehouse(spark, source_dir, output_dir, params).keep_shared(["mart_customer_360"])
     features = materialize(warehouse.apply(segments.borrower_features), "features")
     segmentation = segments.fit_segments(features)
     warehouse.publish(NAMESPACE, "borrower_segmentation", segmentation.as_table(spark))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import exprs, literal, local_date, ratio, sum_or_zero, year_month
 from loanloom.models.customers import with_customer_version
 from loanloom.models.lookups import DIRECT, STAGES, UNKNOWN
+from loanloom.models.repayments import allocate
 from loanloom.operators.measures import Following, Previous, RowNumber
 from loanloom.operators.scans import scan
 from loanloom.operators.skew import broadcast_if_small
@@ -18,6 +19,11 @@ from loanloom.sources.skew import SourceSkew
 # A first installment that stays open for more days than this is a first payment default.
 FIRST_PAYMENT_GRACE_DAYS = 30
 
+_FIRST_INSTALLMENT = "min(struct(schedule_id, due_date)) FILTER (WHERE installment_no = 1) AS first_installment"
+_FIRST_SETTLEMENT = (
+    "min(struct(schedule_id, paid_date)) FILTER (WHERE installment_no = 1 AND settles_installment) AS first_settlement"
+)
+
 _ROLLUPS = (
     "disbursement_bank_id",
     "coalesce(has_insurance, false) AS has_insurance",
@@ -98,7 +104,7 @@ def loan_schedule_totals(stg_repayment_schedule: DataFrame, params: Params) -> D
         *exprs(
             "sum(due_principal) AS scheduled_principal_total",
             "max(due_date) AS maturity_date",
-            "min(struct(schedule_id, due_date)) FILTER (WHERE installment_no = 1) AS first_installment",
+            _FIRST_INSTALLMENT,
             f"{sum_or_zero('due_amount', is_due)} AS due_amount_to_date",
             f"count_if({is_due}) AS installments_due_count",
         )
@@ -113,8 +119,7 @@ def loan_payment_totals(int_repayment_allocation: DataFrame, params: Params) ->
             "sum(allocated_amount) AS paid_amount_total",
             "sum(allocated_principal) AS paid_principal_total",
             "sum(allocated_interest) AS paid_interest_total",
-            "min(struct(schedule_id, paid_date)) FILTER (WHERE installment_no = 1 AND settles_installment)"
-            " AS first_settlement",
+            _FIRST_SETTLEMENT,
             f"sum(allocated_amount) FILTER (WHERE {is_due}) AS paid_on_due_to_date",
             f"count_if({is_due} AND settles_installment AND paid_date <= due_date) AS installments_paid_on_time_count",
         )
@@ -169,12 +174,17 @@ def loan_balance(loan_positions: DataFrame) -> DataFrame:
 
 
 def loan_first_payment_default(
-    stg_loan: DataFrame, loan_schedule_totals: DataFrame, loan_payment_totals: DataFrame, params: Params
+    stg_loan: DataFrame, base_repayment: DataFrame, base_repayment_schedule: DataFrame, params: Params, skew: SourceSkew
 ) -> DataFrame:
-    """Whether each loan's first installment was covered in time, and whether that can be known yet."""
-    outcomes = attach(stg_loan, loan_schedule_totals, loan_payment_totals).selectExpr(
-        "loan_id", *_first_payment(params)
-    )
+    """Whether each loan's first installment was covered in time, and whether that can be known yet.
+
+    Later installments queue behind the first and can't affect it, so they aren't allocated here, or even read.
+    """
+    opening = base_repayment_schedule.where("installment_no <= 1")
+    shares = allocate(base_repayment, opening, params, skew.hot_accounts())
+    firsts = opening.groupBy("loan_id").agg(*exprs(_FIRST_INSTALLMENT))
+    settlements = shares.groupBy("loan_id").agg(*exprs(_FIRST_SETTLEMENT))
+    outcomes = attach(stg_loan, firsts, settlements).selectExpr("loan_id", *_first_payment(params))
     return outcomes.selectExpr("*", f"{is_fpd_observable(params)} AS is_fpd_observable")
 
 

@@ -11,9 +11,6 @@ from loanloom.plans.warehouse import Warehouse
 from loanloom.quality.checks import run_checks
 from loanloom.quality.suite import STATUS_MAPPED
 
-# The costly models that several branches of the customer mart read.
-CUSTOMER_MART_INPUTS = ("loan_payment_totals", "loan_lifecycle")
-
 
 def stg_loan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The latest version of each loan, with exact amounts and uniform case."""
@@ -185,16 +182,18 @@ def mart_delinquency(spark: SparkSession, source_dir: str, output_dir: str | Non
 
 def mart_loan_performance(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store volumes, outcomes, collections and early defaults per disbursement cohort."""
-    warehouse = Warehouse(spark, source_dir, output_dir)
-    warehouse.keep("loan_payment_totals", "loan_schedule_totals", "int_loan_milestones", "stg_loan")
-    return warehouse.store("mart_loan_performance")
+    return _store_from_shared_inputs(Warehouse(spark, source_dir, output_dir), "mart_loan_performance")
 
 
 def mart_customer_360(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one row per current customer, with borrowing, repayment behaviour and lending."""
-    return Warehouse(spark, source_dir, output_dir).keep(*CUSTOMER_MART_INPUTS).store("mart_customer_360")
+    return _store_from_shared_inputs(Warehouse(spark, source_dir, output_dir), "mart_customer_360")
 
 
 def mart_credit_score_by_segment(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the average credit score and realised risk of four customer segmentations."""
-    return Warehouse(spark, source_dir, output_dir).keep(*CUSTOMER_MART_INPUTS).store("mart_credit_score_by_segment")
+    return _store_from_shared_inputs(Warehouse(spark, source_dir, output_dir), "mart_credit_score_by_segment")
+
+
+def _store_from_shared_inputs(warehouse: Warehouse, name: str) -> DataFrame:
+    return warehouse.keep_shared([name]).store(name)

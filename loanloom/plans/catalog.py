@@ -106,6 +106,7 @@ _MODELS = (
         arrears.fact_loan_daily_snapshot,
         "warehouse",
         Layout(by_day="snapshot_date", cluster_by=("loan_id",), already_spread=True),
+        is_cheap=True,
     ),
     Model(
         marts.mart_delinquency,

@@ -19,14 +19,14 @@ def dq_unique_keys(spark: SparkSession, source_dir: str, output_dir: str | None
     """The values of any model's declared keys that occur more than once."""
     checks = suite.key_checks()
     warehouse = Warehouse(spark, source_dir, output_dir).keep_shared(reads_of(checks))
-    return publish_findings(warehouse, "unique_keys", union_all(check.violations(warehouse) for check in checks))
+    return publish_findings(warehouse, "unique_keys", reports.all_violations(warehouse, checks))
 
 
 def dq_null_profile(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nulls in every staged column, and whether the column may have any."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    models = (*STAGED_SOURCES, "dim_loan_type", "dim_partner")
-    profile = union_all(reports.null_profile(model, warehouse[model]) for model in models)
+    models = warehouse.open([*STAGED_SOURCES, "dim_loan_type", "dim_partner"])
+    profile = union_all(reports.null_profile(name, rows) for name, rows in models.items())
     return publish_findings(warehouse, "required_columns", profile, failing="NOT is_passed")
 
 
@@ -44,7 +44,7 @@ def dq_orphan_references(spark: SparkSession, source_dir: str, output_dir: str |
     """The foreign keys in staged data that have no parent row."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     checks = [check for check in suite.foreign_key_checks() if check.model in STAGED_SOURCES]
-    return publish_findings(warehouse, "orphan_references", union_all(check.violations(warehouse) for check in checks))
+    return publish_findings(warehouse, "orphan_references", reports.all_violations(warehouse, checks))
 
 
 def dq_loan_rules(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.operators.unions import union_all
 from loanloom.plans.warehouse import Warehouse
-from loanloom.quality.checks import ERROR, CheckResult, RowRule, broken_rules, by_model, log, log_violations
+from loanloom.quality.checks import ERROR, Check, CheckResult, RowRule, broken_rules, by_model, log, log_violations
 from loanloom.quality.suite import REQUIRED_COLUMNS
 from loanloom.session import side_by_side
 from loanloom.sources.records import from_records
@@ -16,6 +16,11 @@ from loanloom.sources.records import from_records
 NAMESPACE = "quality"
 
 
+def all_violations(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
+    """The violations of several checks of one kind, in one table."""
+    return union_all(side_by_side(warehouse.spark, lambda check: check.violations(warehouse), checks))
+
+
 def rule_findings(warehouse: Warehouse, rules: Iterable[RowRule]) -> DataFrame:
     """One row per rule and row that breaks it. A row is named by its model's first column."""
     findings = []

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.operators.dedupe import latest_per_key
+from loanloom.operators.skew import among, find_hot_keys
 from loanloom.sources import files
 from loanloom.sources.tables import Layout, Table
 
@@ -76,12 +77,13 @@ class KeyedTable:
     def read(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from just ``before`` a batch.
 
-        ``within`` holds values of some of the key columns, and narrows the rows to them before they are merged.
+        ``within`` holds values of one key column, and narrows the rows to them before they are merged.
         """
         numbers = self._live_batches(before)
         entries = self.log.read(numbers)
         if within is not None:
-            entries = entries.join(within, within.columns, "left_semi").selectExpr(*entries.columns)
+            (group,) = within.columns
+            entries = among(entries, group, within, find_hot_keys(entries, [group]))
         return self._merged(entries) if len(numbers) > 1 else entries.drop("_is_removed", "batch_no")
 
     def upsert(self, batch_no: int, rows: DataFrame, **notes) -> None:
@@ -89,7 +91,7 @@ class KeyedTable:
         self._commit(batch_no, rows.selectExpr("*", "false AS _is_removed"), notes)
 
     def replace(self, batch_no: int, rows: DataFrame, within: DataFrame, **notes) -> None:
-        """Make ``rows`` the only rows ``within`` some values of the key columns. Only the difference is stored."""
+        """Make ``rows`` the only rows ``within`` some values of one key column. Only the difference is stored."""
         if not self._live_batches(batch_no):
             self.upsert(batch_no, rows, **notes)
             return

@@ -5,11 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from loanloom.functions import exprs, micros_between
 from loanloom.operators.unions import union_all
 from loanloom.session import side_by_side
 from loanloom.sources import files
-from loanloom.sources.records import from_records
 from loanloom.sources.schemas import SOURCE_SCHEMAS, read_source, source_path
 
 _CSV_OPTIONS = {
@@ -29,8 +27,6 @@ _CSV_OPTIONS = {
 # Columns that an extract may leave out, with what fills them. A ledger without posting times posts at once.
 _OPTIONAL_COLUMNS = {"posted_at": "paid_at"}
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
-
 _CUSTOMER_COLUMNS = (
     "id string, name string, email string, phone_number string, country_id string, province_id string, "
     "city_id string, district_id string, is_borrower boolean, is_lender boolean, identity_card_type string"
@@ -134,41 +130,3 @@ def load_raw_layer(
 
     extracts = dict(zip(SOURCE_SCHEMAS, side_by_side(spark, validated, SOURCE_SCHEMAS)))
     return dict(zip(extracts, side_by_side(spark, load, extracts)))
-
-
-def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact control figures for every column, to hold a load against the system that it came from.
-
-    All tables are unpivoted into one list of values, so each is read once however many columns it has.
-    """
-    column = ["table_name", "column_name"]
-    values = union_all(_unpivot(name, rows) for name, rows in tables.items()).groupBy(*column, "value").count()
-    measured = values.groupBy(*column).agg(
-        *exprs(
-            "sum(count) AS row_count",
-            "sum(count) FILTER (WHERE value IS NULL) AS null_count",
-            "count(value) AS distinct_count",
-            "sum(count * char_length(value)) AS text_length",
-            "max(try_cast(value AS BIGINT)) AS greatest_number",
-        )
-    )
-    declared = from_records(
-        values.sparkSession,
-        ((name, *field) for name, rows in tables.items() for field in rows.dtypes),
-        "table_name string, column_name string, type string",
-    )
-    return declared.join(measured, column, "left").selectExpr(
-        *column,
-        *(f"coalesce({count}, 0) AS {count}" for count in ("row_count", "null_count", "distinct_count")),
-        "IF(type = 'string', coalesce(text_length, 0), NULL) AS text_length",
-        f"IF(type = 'timestamp_ntz', {_EPOCH} + greatest_number * INTERVAL 1 MICROSECOND, NULL) AS latest_time",
-    )
-
-
-def _unpivot(name: str, rows: DataFrame) -> DataFrame:
-    # Adding 0 makes one value of 0.0 and -0.0. Times travel as microseconds, which compare as numbers.
-    forms = {"double": "{} + 0", "timestamp_ntz": micros_between(_EPOCH, "{}")}
-    pairs = ", ".join(
-        f"'{column}', CAST({forms.get(kind, '{}').format(column)} AS STRING)" for column, kind in rows.dtypes
-    )
-    return rows.selectExpr(f"'{name}' AS table_name", f"stack({len(rows.columns)}, {pairs}) AS (column_name, value)")

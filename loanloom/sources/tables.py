@@ -44,6 +44,10 @@ class Layout:
         """An expression for the first day of a row's partition."""
         return month_start(self.by_month) if self.by_month else self.by_day
 
+    def stored_columns(self, schema: StructType) -> str:
+        """The columns, as DDL, of a table of such rows. A table without rows has no folder to show its month column."""
+        return f"{schema.toDDL()}, {self.partition} DATE" if self.by_month else schema.toDDL()
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of ``rows`` in this layout."""
         if self.by_month:
@@ -116,7 +120,7 @@ class Table:
     def register(self, name: str) -> None:
         """Enter the table in Spark's catalog as an external table, or bring its list of partitions up to date."""
         partition = self.layout.partition
-        columns = self._schema().toDDL() + (f", {partition} DATE" if self.layout.by_month else "")
+        columns = self.layout.stored_columns(self._schema())
         partitioned = f"PARTITIONED BY ({partition})" if partition else ""
         system, location = files.locate(self.spark, self.path)
         folder = literal(system.makeQualified(location).toString())
@@ -133,5 +137,5 @@ class Table:
         schema = self._schema()
         # By default Spark lists a table with one task per partition folder, which can take longer than reading it.
         with unless_set(self.spark, {_LISTING_TASKS_SETTING: self.spark.sparkContext.defaultParallelism}):
-            rows = self.spark.read.schema(schema).parquet(self.path)
+            rows = self.spark.read.schema(self.layout.stored_columns(schema)).parquet(self.path)
         return rows.where(condition).selectExpr(*schema.names)

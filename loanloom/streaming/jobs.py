@@ -4,6 +4,8 @@ Each follows the folders ``<source>.parquet`` of a warehouse's source folder, an
 below ``<output_dir>/streaming/<job>``. ``files_per_batch`` bounds the size of a batch.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
 from loanloom.functions import amount, exprs, literal, local_date
@@ -14,11 +16,14 @@ from loanloom.params import Params
 from loanloom.plans.warehouse import Warehouse
 from loanloom.sources.schemas import stream_source
 from loanloom.sources.skew import SourceSkew
-from loanloom.streaming.maintenance import StreamJob, keep_aggregate, keep_recomputed
+from loanloom.streaming.maintenance import StreamJob, keep_aggregate, keep_matched, keep_recomputed
 
 # A payment that reaches the ledger later than this counts as posted late.
 _POSTING_HOURS = 24
 
+# A lender has this long to settle a commitment.
+_SETTLEMENT_HOURS = 72
+
 
 def daily_collections(warehouse: Warehouse, files_per_batch: int | None = None) -> StreamJob:
     """Money collected per business day and channel. A payment counts once, however often it is delivered."""
@@ -101,11 +106,12 @@ def fund_settlement(warehouse: Warehouse, files_per_batch: int | None = None) ->
         "fund": (_stream(warehouse, "fund", files_per_batch), "id"),
         "fund_record": (_stream(warehouse, "fund_record", files_per_batch), "funding_id"),
     }
-    return keep_recomputed(streams, rematch, _folder(warehouse, "fund_settlement"), ["fund_id"])
+    folder = _folder(warehouse, "fund_settlement")
+    return keep_matched(streams, rematch, folder, "fund_id", "created_at", timedelta(hours=_SETTLEMENT_HOURS))
 
 
 def timely_settlement(
-    stg_fund: DataFrame, stg_fund_record: DataFrame, params: Params, skew: SourceSkew, hours: int = 72
+    stg_fund: DataFrame, stg_fund_record: DataFrame, params: Params, skew: SourceSkew, hours: int = _SETTLEMENT_HOURS
 ) -> DataFrame:
     """Each commitment with what was settled within ``hours`` after it, and whether that covers it."""
     records = lookup(

@@ -1,17 +1,25 @@
-"""The two ways in which a stream keeps a stored table current."""
+"""The three ways in which a stream keeps a stored table current."""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loanloom.functions import literal
 from loanloom.operators.lineage import scratch_scope
 from loanloom.operators.skew import among, find_hot_keys, materialize_if_large
 from loanloom.session import unless_set
 from loanloom.sources.batches import BatchLog, KeyedTable
 
+# By name, each stream and the column that holds its group.
+Streams = Mapping[str, tuple[DataFrame, str]]
+
+# Takes some groups' rows of each stream, copies included, and their ids. Returns their rows of the table.
+Recompute = Callable[[dict[str, DataFrame], DataFrame], DataFrame]
+
 # State grows with the data here, so it belongs on disk and not on the executors' heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -57,12 +65,7 @@ def keep_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> St
     return StreamJob(spark, _writer(aggregate, folder, store).outputMode("update"), table)
 
 
-def keep_recomputed(
-    streams: Mapping[str, tuple[DataFrame, str]],
-    recompute: Callable[[dict[str, DataFrame], DataFrame], DataFrame],
-    folder: str,
-    keys: Sequence[str],
-) -> StreamJob:
+def keep_recomputed(streams: Streams, recompute: Recompute, folder: str, keys: Sequence[str]) -> StreamJob:
     """Maintain a table in which one late row can change many rows of its group, such as a loan or a customer.
 
     Every row that arrives is added to a stored history. The groups that a batch names are then recomputed from
@@ -71,27 +74,67 @@ def keep_recomputed(
     per batch, so prefer few large batches.
 
     Args:
-        streams: By name, each stream and the column that holds its group.
-        recompute: Takes the named groups' history of each stream, copies included, and their ids. Returns their rows.
         keys: The table's key. Its first column holds the group.
     """
-    group = keys[0]
-    tagged = (rows.selectExpr(f"{key} AS {group}", f"struct(*) AS {name}") for name, (rows, key) in streams.items())
-    arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    spark = arrivals.sparkSession
-    history, table = BatchLog(spark, f"{folder}/history"), KeyedTable(spark, f"{folder}/table", keys)
+    history = _History(streams, keys[0], f"{folder}/history")
+    table = KeyedTable(history.spark, f"{folder}/table", keys)
+
+    @scratch_scope(history.spark)
+    def store(batch: DataFrame, batch_no: int) -> None:
+        groups = history.add(batch, batch_no)
+        table.replace(batch_no, recompute(history.of(groups), groups), within=groups)
+
+    return StreamJob(history.spark, _writer(history.arrivals, folder, store), table)
+
+
+def keep_matched(streams: Streams, match: Recompute, folder: str, key: str, time: str, reach: timedelta) -> StreamJob:
+    """Maintain one row per ``key`` that matches an event with those that follow it within ``reach``.
+
+    It works like ``keep_recomputed``, but no row can affect an event that is more than ``reach`` older. So a batch
+    reads the history only that far back from its own earliest row, and Parquet's statistics skip the rest. Unlike a
+    watermark this drops nothing: a very late row just makes its batch look further back.
+
+    Args:
+        time: The column of every stream that holds a row's moment.
+    """
+    history = _History(streams, key, f"{folder}/history", shared_columns=[time])
+    table = KeyedTable(history.spark, f"{folder}/table", [key])
 
-    @scratch_scope(spark)
+    @scratch_scope(history.spark)
     def store(batch: DataFrame, batch_no: int) -> None:
-        history.append(batch_no, batch)
-        named = materialize_if_large(history.read([batch_no]).select(group).distinct(), "groups")
-        entries = history.read()
-        if history.finished(before=batch_no):
-            entries = materialize_if_large(among(entries, group, named, find_hot_keys(entries, [group])), "history")
-        sources = {name: entries.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in streams}
-        table.replace(batch_no, recompute(sources, named), within=named)
-
-    return StreamJob(spark, _writer(arrivals, folder, store), table)
+        groups = history.add(batch, batch_no)
+        earliest = history.log.read([batch_no]).selectExpr(f"min({time})").first()[0]
+        is_in_reach = f"{time} >= {literal(earliest - reach)}" if earliest else "false"
+        table.upsert(batch_no, match(history.of(groups, is_in_reach), groups))
+
+    return StreamJob(history.spark, _writer(history.arrivals, folder, store), table)
+
+
+class _History:
+    """Several streams as one stream of ``arrivals``, and a log of all that it has delivered."""
+
+    def __init__(self, streams: Streams, group: str, path: str, shared_columns: Sequence[str] = ()) -> None:
+        tagged = (
+            rows.selectExpr(f"{column} AS {group}", *shared_columns, f"struct(*) AS {name}")
+            for name, (rows, column) in streams.items()
+        )
+        self.arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+        self.spark, self.names, self.group = self.arrivals.sparkSession, list(streams), group
+        self.log = BatchLog(self.spark, path)
+
+    def add(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """Log a batch of arrivals, and return the groups that it names."""
+        self.log.append(batch_no, batch)
+        return materialize_if_large(self.log.read([batch_no]).select(self.group).distinct(), "groups")
+
+    def of(self, groups: DataFrame, condition: str = "true") -> dict[str, DataFrame]:
+        """Each stream's logged rows of the groups that the last batch named, as far as they meet ``condition``."""
+        batches = self.log.finished()
+        entries = self.log.read(batches).where(condition)
+        if len(batches) > 1:
+            hot = find_hot_keys(entries, [self.group])
+            entries = materialize_if_large(among(entries, self.group, groups, hot), "history")
+        return {name: entries.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.names}
 
 
 def _writer(stream: DataFrame, folder: str, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -6,7 +6,8 @@ from itertools import cycle
 
 import pytest
 
-from loanloom.sources.csv_extracts import column_profile, load_raw_layer, read_extract
+from loanloom.sources.csv_extracts import load_raw_layer, read_extract
+from loanloom.sources.profile import column_profile
 from loanloom.sources.schemas import LOCAL_TIME_SOURCES, SOURCE_SCHEMAS
 from tests.sources import CODE_LISTS, arrow_table, at, customer, odd_tables
 from tests.support import assert_same, data_files, rows_of

@@ -13,9 +13,10 @@ from loanloom.operators.asof import as_of_join
 from loanloom.operators.dedupe import drop_copies, drop_unchanged, latest_per_key
 from loanloom.operators.graph import connected_components, nearest_sources
 from loanloom.operators.ranks import flag_middle
-from loanloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, find_hot_keys, lookup
+from loanloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, among, find_hot_keys, lookup
 from loanloom.operators.spans import add_up, each_day, each_day_by_week, split_at
 from loanloom.operators.waterfall import Queue, fill_in_order
+from loanloom.sources.batches import KeyedTable
 from loanloom.sources.records import from_records
 from tests.support import rows_of
 
@@ -89,7 +90,12 @@ def test_no_task_gets_all_of_a_hot_key(spark, setting, tmp_path):
 
     numbered = scans.scan(rows, ["key"], ["id"], hot, number=measures.RowNumber()).where("number > 0")
     joined = lookup(rows, rows.groupBy("key").count(), "key", hot, salt="id").where("count > 0")
-    for result in (numbered, joined, drop_copies(rows, "id", "key", hot)):
+    named = among(rows, "key", rows.select("key").distinct(), hot)
+    stored = KeyedTable(spark, str(tmp_path / "table"), ["key", "id"])
+    for batch_no in range(2):
+        stored.upsert(batch_no, rows)
+    merged = stored.read(within=rows.select("key").distinct())
+    for result in (numbered, joined, named, merged, drop_copies(rows, "id", "key", hot)):
         task_sizes = Counter(result.selectExpr("spark_partition_id()").toArrow().column(0).to_pylist())
         assert task_sizes.total() == 60_000 and max(task_sizes.values()) < 15_000
 
@@ -102,6 +108,14 @@ def test_lookup_equals_a_plain_join(spark, rng, hot_keys_of, how):
     assert_rows(joined, rows_of(rows.join(table, "key", how)))
 
 
+def test_among_keeps_the_named_keys_and_the_order_of_columns(spark, rng, hot_keys_of):
+    records = [(place % 3, skewed_key(rng)) for place in range(200)]
+    rows = from_records(spark, records, "place int, key string")
+    for named in (["hot", "hot", "k3", None], ["k3", "k4"]):
+        ids = from_records(spark, [(key,) for key in named], "id string")
+        assert_rows(among(rows, "key", ids, hot_keys_of(rows)), [row for row in records if row[1] and row[1] in named])
+
+
 def test_latest_per_key_takes_one_whole_row_and_breaks_ties_by_value(spark):
     rows = [("a", 1, "z", 9), ("a", 2, None, 5), ("a", 2, "B", 1), ("a", 2, "a", None), ("b", 1, None, None)]
     latest = latest_per_key(from_records(spark, rows * 2, "key string, time int, x string, y int"), ["key"], ["time"])

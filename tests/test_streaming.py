@@ -7,8 +7,8 @@ from loanloom import Warehouse
 from loanloom.definitions import plain_sql
 from loanloom.sources.batches import KeyedTable
 from loanloom.streaming import jobs
-from tests.sources import CODE_LISTS, deliver, odd_tables
-from tests.support import assert_same, run_sql
+from tests.sources import CODE_LISTS, deliver, odd_tables, stamped
+from tests.support import assert_same, rows_of, run_sql
 
 # Each job with its definition and the sources that it streams.
 STREAMS = [
@@ -51,3 +51,26 @@ def test_stream(spark, tmp_path, monkeypatch, job, definition, streamed):
         run()
 
     assert run().log.finished() == [0, 1, 2]
+
+
+def test_a_settlement_finds_its_commitment_however_late_either_arrives(spark, tmp_path):
+    def commitment(fund_id, when):
+        return stamped(when, id=fund_id, loan_id="L", lender_account_id="C", nominal=100.0)
+
+    def record(fund_id, when):
+        return stamped(when, id=f"{fund_id}/{when}", funding_id=fund_id, amount=100.0, is_settled=True)
+
+    deliveries = [
+        ([commitment("edge", "2025-01-01"), commitment("slow", "2024-01-01")], [record("late", "2024-06-02")]),
+        ([], [record("edge", "2025-01-04"), record("slow", "2026-01-01")]),
+        ([], []),
+        ([commitment("late", "2024-06-01")], []),
+    ]
+    for commitments, records in deliveries:
+        deliver(tmp_path, "fund", commitments)
+        deliver(tmp_path, "fund_record", records)
+        stream = jobs.fund_settlement(Warehouse(spark, str(tmp_path), str(tmp_path / "output")))
+        stream.catch_up()
+
+    settled = stream.table.read().select("fund_id", "is_settled_in_time")
+    assert dict(rows_of(settled)) == {"edge": True, "slow": False, "late": True}

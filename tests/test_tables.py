@@ -6,8 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from loanloom.operators.lineage import materialize
-from loanloom.session import shared_folder
+from loanloom.operators.lineage import materialize, scratch_scope
+from loanloom.session import shared_folder, side_by_side
 from loanloom.sources.batches import BatchLog, KeyedTable
 from loanloom.sources.records import from_records
 from loanloom.sources.tables import Layout, Table
@@ -117,3 +117,34 @@ def test_lineage_is_cut_in_the_shared_folder(spark, rows):
     copy = materialize(rows(ROWS))
     assert rows_of(copy) == sorted(ROWS)
     assert all(shared_folder(spark).removeprefix("file:") in path for path in copy.inputFiles())
+
+
+def test_a_scratch_scope_removes_its_own_copies_and_no_others(spark):
+    def folder_of(copy):
+        return Path(copy.inputFiles()[0].removeprefix("file://")).parent
+
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = [folder_of(copy) for copy in side_by_side(spark, materialize, [spark.range(3), spark.range(4)])]
+        assert all(folder.exists() for folder in inside)
+    later = materialize(spark.range(3))
+    assert not any(folder.exists() for folder in inside)
+    assert folder_of(earlier).exists() and folder_of(later).parent == folder_of(earlier).parent
+
+
+def test_reading_a_table_leaves_the_session_settings_as_they_were(spark, table):
+    before = spark.conf.getAll
+    table.read()
+    assert spark.conf.getAll == before
+
+
+def test_partitions_are_not_replaced_by_rows_of_another_shape(table, rows):
+    with pytest.raises(ValueError, match="are not those of the table"):
+        table.replace_partitions(rows(ROWS).withColumnRenamed("id", "key"), [JANUARY])
+
+
+def test_an_empty_table_can_be_read_by_period_and_merged_into(table, rows):
+    table.write(rows([]))
+    assert table.read_period(JANUARY, MARCH).isEmpty()
+    table.upsert(rows(ROWS), "id")
+    assert rows_of(table.read()) == sorted(ROWS)
