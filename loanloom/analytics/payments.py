@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, ratio, sum_or_zero
 from loanloom.operators.measures import RunningTotal
-from loanloom.operators.scans import scan
+from loanloom.operators.scans import Lane, in_lanes
 from loanloom.sources.skew import SourceSkew
 
 
@@ -49,24 +49,23 @@ def transfers(int_repayment_allocation: DataFrame) -> DataFrame:
     )
 
 
-def net_of_reversals(stg_repayment: DataFrame, skew: SourceSkew) -> DataFrame:
+def net_of_reversals(base_repayment: DataFrame, skew: SourceSkew) -> DataFrame:
     """Each positive payment with the ``reversed_amount`` cancelled from it and the ``net_amount`` that is left.
 
     The reversals of a loan and transfer cancel its payments latest first. With the reversals sorted ahead, the
     running total of the signed amounts is negative for as long as there is something left to cancel. A payment
     without a transfer matches no reversal.
     """
-    entries = scan(
-        stg_repayment.where("paid_amount <> 0").selectExpr("*", "paid_amount < 0 AS is_reversal"),
-        ["loan_id", "transfer_id"],
-        ["is_reversal", "paid_at", "repayment_id"],
-        skew.hot_keys(repayment="loan_id, transfer_id"),
-        descending=True,
-        balance=RunningTotal("paid_amount"),
-    )
+    order = ["is_reversal", "paid_at", "repayment_id"]
+
+    def run_down(rows: DataFrame, lane: Lane) -> DataFrame:
+        return lane.scan(lane.drop_copies(rows, order), order, descending=True, balance=RunningTotal("paid_amount"))
+
+    signed = base_repayment.where("paid_amount <> 0").selectExpr("*", "paid_amount < 0 AS is_reversal")
+    entries = in_lanes(signed, ["loan_id", "transfer_id"], skew.hot_keys(repayment="loan_id, transfer_id"), run_down)
     kept = "IF(transfer_id IS NULL, paid_amount, least(greatest(balance, 0), paid_amount))"
     return entries.where("NOT is_reversal").selectExpr(
-        *stg_repayment.columns, f"paid_amount - {kept} AS reversed_amount", f"{kept} AS net_amount"
+        *base_repayment.columns, f"paid_amount - {kept} AS reversed_amount", f"{kept} AS net_amount"
     )
 
 
@@ -84,7 +83,7 @@ def unabsorbed_reversals(stg_repayment: DataFrame) -> DataFrame:
     return totals.where("unabsorbed_amount > 0")
 
 
-def payments_kept(stg_repayment: DataFrame, skew: SourceSkew) -> DataFrame:
+def payments_kept(base_repayment: DataFrame, skew: SourceSkew) -> DataFrame:
     """The payments net of reversals in the shape of ``base_repayment``, to be allocated in its place."""
-    kept = net_of_reversals(stg_repayment, skew).where("net_amount > 0")
-    return kept.withColumn("paid_amount", *exprs("CAST(net_amount AS DECIMAL(28, 6))")).select(*stg_repayment.columns)
+    kept = net_of_reversals(base_repayment, skew).where("net_amount > 0")
+    return kept.withColumn("paid_amount", *exprs("CAST(net_amount AS DECIMAL(28, 6))")).select(*base_repayment.columns)

@@ -1,13 +1,11 @@
 """Customer history: every change of a record or a credit score opens a version."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from loanloom.functions import BEGINNING_OF_TIME, END_OF_TIME, exprs, literal
 from loanloom.models.lookups import UNKNOWN, with_members
 from loanloom.models.staging import CUSTOMER_ATTRIBUTES
-from loanloom.operators.asof import as_of_join
+from loanloom.operators.asof import Events, History, as_of_join
 from loanloom.operators.measures import Following, Latest, RowNumber
 from loanloom.operators.scans import Lane, in_lanes
 from loanloom.operators.skew import HotKeys, lookup
@@ -127,21 +125,13 @@ def dim_customer(customer_history: DataFrame, acquisition_channels: DataFrame, s
     return with_members(described, "customer_id", _UNKNOWN_CUSTOMER)
 
 
-def with_customer_version(
-    events: DataFrame, versions: DataFrame, *, role: str, at: str, hot: HotKeys, take: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Add ``<role>_customer_key`` and the ``take`` columns from the customer's version that was valid ``at``.
+def with_customer_version(events: Events, versions: DataFrame, key_column: str, hot: HotKeys, **take: str) -> DataFrame:
+    """Add the key, and the columns to ``take``, of the customer's version that was valid at each event.
 
-    The customer is ``<role>_customer_id``. An event older than its customer gets the first version, and an
-    event of an unknown customer the key of the unknown member.
+    An event older than its customer gets the first version, and an event of an unknown customer the key of the
+    unknown member.
     """
-    key = f"{role}_customer_key"
-    matched = as_of_join(
-        events,
-        versions.where(f"customer_id <> '{UNKNOWN}'"),
-        key=(f"{role}_customer_id", "customer_id"),
-        time=(at, "IF(sequence_no = 1, NULL, valid_from)"),
-        take={key: "customer_key", **(take or {})},
-        hot=hot,
-    )
-    return matched.withColumn(key, *exprs(f"coalesce({key}, '{UNKNOWN_CUSTOMER_KEY}')"))
+    known = versions.where(f"customer_id <> '{UNKNOWN}'")
+    history = History(known, "customer_id", since="IF(sequence_no = 1, NULL, valid_from)")
+    matched = as_of_join(events, history, {key_column: "customer_key", **take}, hot)
+    return matched.withColumn(key_column, *exprs(f"coalesce({key_column}, '{UNKNOWN_CUSTOMER_KEY}')"))

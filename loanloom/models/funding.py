@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import exprs, literal
 from loanloom.models.customers import with_customer_version
 from loanloom.models.repayments import BORROWER_KEY
+from loanloom.operators.asof import Events
 from loanloom.operators.skew import lookup
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
@@ -19,7 +20,7 @@ def with_loan(commitments: DataFrame, loans: DataFrame, skew: SourceSkew) -> Dat
 
 
 def fact_funding(
-    stg_fund: DataFrame,
+    base_fund: DataFrame,
     stg_fund_record: DataFrame,
     dim_customer: DataFrame,
     fact_loan: DataFrame,
@@ -28,13 +29,10 @@ def fact_funding(
 ) -> DataFrame:
     """One row per commitment, with the lender's version at that time, the amount settled and the exposure."""
     settled = stg_fund_record.where("is_settled").groupBy("fund_id").agg(*exprs("sum(amount) AS settled_amount"))
-    commitments = with_customer_version(
-        stg_fund.join(settled, "fund_id", "left"),
-        dim_customer,
-        role="lender",
-        at="funded_at",
-        hot=skew.hot_customers(fund="lender_account_id"),
-    )
+    fundings = Events(base_fund, key="lender_customer_id", time="funded_at", row_id="fund_id", has_copies=True)
+    hot_lenders = skew.hot_customers(fund="lender_account_id")
+    with_lenders = with_customer_version(fundings, dim_customer, "lender_customer_key", hot_lenders)
+    commitments = with_lenders.join(settled, "fund_id", "left")
     terms = ("loan_type_id", "partner_id", "grade", "disbursement_cohort")
     loans = fact_loan.selectExpr(
         "loan_id", "borrower_customer_key", *terms, "current_status_name", "outstanding_principal"

@@ -10,6 +10,7 @@ from loanloom.functions import exprs, literal, local_date, ratio, sum_or_zero, y
 from loanloom.models.customers import with_customer_version
 from loanloom.models.lookups import DIRECT, STAGES, UNKNOWN
 from loanloom.models.repayments import allocate
+from loanloom.operators.asof import Events
 from loanloom.operators.measures import Following, Previous, RowNumber
 from loanloom.operators.scans import scan
 from loanloom.operators.skew import broadcast_if_small
@@ -126,22 +127,27 @@ def loan_payment_totals(int_repayment_allocation: DataFrame, params: Params) ->
     )
 
 
+def requests(loans: DataFrame) -> Events:
+    """Loans as events in the histories of their borrowers."""
+    return Events(loans, key="borrower_customer_id", time="requested_at", row_id="loan_id")
+
+
 def with_borrower_at_request(loans: DataFrame, versions: DataFrame, skew: SourceSkew) -> DataFrame:
     """Add the borrower's version, score and grade as they stood when the loan was requested."""
     return with_customer_version(
-        loans,
+        requests(loans),
         versions,
-        role="borrower",
-        at="requested_at",
-        hot=skew.hot_customers(loan="borrower_account_id"),
-        take={"credit_score_at_request": "credit_score", "credit_grade_at_request": "credit_grade"},
+        "borrower_customer_key",
+        skew.hot_customers(loan="borrower_account_id"),
+        credit_score_at_request="credit_score",
+        credit_grade_at_request="credit_grade",
     )
 
 
 def loan_borrower_at_request(stg_loan: DataFrame, customer_history: DataFrame, skew: SourceSkew) -> DataFrame:
     """Each loan's borrower as they stood when the loan was requested."""
-    requests = stg_loan.select("loan_id", "borrower_customer_id", "requested_at")
-    return with_borrower_at_request(requests, customer_history, skew).drop("requested_at")
+    loans = stg_loan.select("loan_id", "borrower_customer_id", "requested_at")
+    return with_borrower_at_request(loans, customer_history, skew).drop("requested_at")
 
 
 def loan_source_rollups(

@@ -112,10 +112,9 @@ def stg_insurance(insurance: DataFrame, params: Params) -> DataFrame:
     )
 
 
-def stg_fund(fund: DataFrame, skew: SourceSkew) -> DataFrame:
-    """One row per commitment of a lender to a loan."""
-    rows = drop_copies(fund, "id", "loan_id", skew.hot_keys(fund="loan_id"))
-    return rows.selectExpr(
+def base_fund(fund: DataFrame) -> DataFrame:
+    """The lenders' commitments with exact amounts and shares, copies included."""
+    return fund.selectExpr(
         "id AS fund_id",
         "loan_id",
         "lender_account_id AS lender_customer_id",
@@ -127,6 +126,11 @@ def stg_fund(fund: DataFrame, skew: SourceSkew) -> DataFrame:
     )
 
 
+def stg_fund(base_fund: DataFrame, skew: SourceSkew) -> DataFrame:
+    """One row per commitment of a lender to a loan."""
+    return drop_copies(base_fund, "fund_id", "loan_id", skew.hot_keys(fund="loan_id"))
+
+
 def stg_fund_record(fund_record: DataFrame, skew: SourceSkew) -> DataFrame:
     """One row per settlement of all or some of a commitment."""
     rows = drop_copies(fund_record, "id", "funding_id", skew.hot_keys(fund_record="funding_id"))

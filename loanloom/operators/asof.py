@@ -1,45 +1,67 @@
 """Point-in-time joins."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from loanloom.operators.measures import Latest
-from loanloom.operators.scans import scan
+from loanloom.operators.scans import Lane, in_lanes
 from loanloom.operators.skew import HotKeys
 
 
-def as_of_join(
-    events: DataFrame,
-    history: DataFrame,
-    *,
-    key: tuple[str, str],
-    time: tuple[str, str],
-    take: Mapping[str, str],
-    hot: HotKeys,
-    ties: Sequence[str] = (),
-) -> DataFrame:
+@dataclass(frozen=True)
+class Events:
+    """Rows that each happened to a ``key`` at a ``time``.
+
+    Attributes:
+        row_id: Tells simultaneous events apart, so that even those of one key can be spread over many tasks.
+        has_copies: Rows with the same id may occur, and are to count once.
+    """
+
+    rows: DataFrame
+    key: str
+    time: str
+    row_id: str
+    has_copies: bool = False
+
+
+@dataclass(frozen=True)
+class History:
+    """Rows that each hold for a ``key`` from the time ``since``, or from the very beginning if that is null.
+
+    Attributes:
+        ties: Columns whose greatest values win among rows of the same time.
+    """
+
+    rows: DataFrame
+    key: str
+    since: str
+    ties: Sequence[str] = ()
+
+
+def as_of_join(events: Events, history: History, take: Mapping[str, str], hot: HotKeys) -> DataFrame:
     """Give every event the values of its key's latest history row at or before the event.
 
     Both sides are merged into one timeline and scanned once, so events are never paired with all versions.
 
     Args:
-        key: The key column of the events, and the key of the history.
-        time: The time column of the events, and the time from which a history row holds. A history row
-            whose time is null holds from the very beginning.
         take: Columns to add, with the history expressions that fill them. They are null without a match.
-        ties: History columns whose greatest values win among rows of the same time.
     """
-    (event_key, history_key), (event_time, history_time) = key, time
     values = ", ".join(f"{expression} AS {name}" for name, expression in take.items())
-    tie_columns = [f"_tie_{column}" for column in ties]
-    states = history.where(f"{history_key} IS NOT NULL").selectExpr(
-        f"{history_key} AS {event_key}",
-        f"{history_time} AS {event_time}",
+    ties = {f"_tie_{column}": column for column in history.ties}
+    states = history.rows.where(f"{history.key} IS NOT NULL").selectExpr(
+        f"{history.key} AS {events.key}",
+        f"{history.since} AS {events.time}",
         "false AS _is_event",
         f"struct({values}) AS _state",
-        *(f"{column} AS {name}" for column, name in zip(ties, tie_columns)),
+        *(f"{column} AS {name}" for name, column in ties.items()),
     )
-    timeline = events.selectExpr("*", "true AS _is_event").unionByName(states, allowMissingColumns=True)
-    matched = scan(timeline, [event_key], [event_time, "_is_event", *tie_columns], hot, _match=Latest("_state"))
-    return matched.where("_is_event").selectExpr(*events.columns, "_match.*")
+    timeline = events.rows.selectExpr("*", "true AS _is_event").unionByName(states, allowMissingColumns=True)
+    order = [events.time, "_is_event", *ties, events.row_id]
+
+    def match(rows: DataFrame, lane: Lane) -> DataFrame:
+        once = lane.drop_copies(rows, order) if events.has_copies else rows
+        return lane.scan(once, order, _match=Latest("_state"))
+
+    return in_lanes(timeline, [events.key], hot, match).where("_is_event").selectExpr(*events.rows.columns, "_match.*")

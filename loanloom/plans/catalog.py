@@ -47,6 +47,7 @@ class Model:
 
 
 _MODELS = (
+    Model(staging.base_fund, "base", is_cheap=True),
     Model(staging.base_repayment, "base", is_cheap=True),
     Model(staging.base_repayment_schedule, "base", is_cheap=True),
     Model(staging.stg_movement_status, "staging", is_cheap=True),
@@ -81,7 +82,7 @@ _MODELS = (
     Model(loans.loan_source_rollups, "intermediate"),
     Model(loans.loan_positions, "intermediate"),
     Model(loans.loan_balance, "intermediate", is_cheap=True),
-    Model(loans.loan_first_payment_default, "intermediate"),
+    Model(loans.loan_first_payment_default, "intermediate", gated_by=("stg_repayment", "stg_repayment_schedule")),
     Model(customers.customer_history, "intermediate", gated_by=("stg_individual", "stg_company")),
     Model(customers.int_customer_versions, "intermediate", is_cheap=True),
     Model(customers.acquisition_channels, "intermediate", gated_by=("stg_disbursement",)),
@@ -101,7 +102,12 @@ _MODELS = (
     Model(loans.fact_loan_movement, "warehouse", Layout()),
     Model(repayments.fact_repayment_schedule, "warehouse", Layout(by_month="due_date", cluster_by=("loan_id",))),
     Model(repayments.fact_repayment, "warehouse", Layout(by_month="paid_date", cluster_by=("loan_id",))),
-    Model(funding.fact_funding, "warehouse", Layout(by_month="funded_date", cluster_by=("lender_customer_id",))),
+    Model(
+        funding.fact_funding,
+        "warehouse",
+        Layout(by_month="funded_date", cluster_by=("lender_customer_id",)),
+        gated_by=("stg_fund",),
+    ),
     Model(
         arrears.fact_loan_daily_snapshot,
         "warehouse",

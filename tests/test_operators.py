@@ -9,7 +9,7 @@ from itertools import pairwise
 import pytest
 
 from loanloom.operators import measures, scans
-from loanloom.operators.asof import as_of_join
+from loanloom.operators.asof import Events, History, as_of_join
 from loanloom.operators.dedupe import drop_copies, drop_unchanged, latest_per_key
 from loanloom.operators.graph import connected_components, nearest_sources
 from loanloom.operators.ranks import flag_middle
@@ -95,7 +95,10 @@ def test_no_task_gets_all_of_a_hot_key(spark, setting, tmp_path):
     for batch_no in range(2):
         stored.upsert(batch_no, rows)
     merged = stored.read(within=rows.select("key").distinct())
-    for result in (numbered, joined, named, merged, drop_copies(rows, "id", "key", hot)):
+    at_once = rows.selectExpr("*", "0 AS time")
+    history = History(at_once.where("id = 0"), "key", "time")
+    matched = as_of_join(Events(at_once, "key", "time", "id"), history, {"found": "id"}, hot).where("NOT found <=> 1")
+    for result in (numbered, joined, named, merged, matched, drop_copies(rows, "id", "key", hot)):
         task_sizes = Counter(result.selectExpr("spark_partition_id()").toArrow().column(0).to_pylist())
         assert task_sizes.total() == 60_000 and max(task_sizes.values()) < 15_000
 
@@ -139,16 +142,15 @@ def test_as_of_join(spark, rng, hot_keys_of):
         return max(known)[2] if known else None
 
     table = from_records(spark, events, "key string, time int, number int")
-    joined = as_of_join(
-        table,
-        from_records(spark, history, "owner string, since int, tie int, value int"),
-        key=("key", "owner"),
-        time=("time", "since"),
-        take={"found": "value"},
-        hot=hot_keys_of(table),
-        ties=["tie"],
-    )
-    assert_rows(joined, [(*event, value_at(*event[:2])) for event in events])
+    versions = from_records(spark, history, "owner string, since int, tie int, value int")
+    for rows, has_copies in ((table, False), (table.union(table.where("number < 50")), True)):
+        joined = as_of_join(
+            Events(rows, "key", "time", "number", has_copies),
+            History(versions, "owner", "since", ties=["tie"]),
+            take={"found": "value"},
+            hot=hot_keys_of(table),
+        )
+        assert_rows(joined, [(*event, value_at(*event[:2])) for event in events])
 
 
 def test_fill_in_order_equals_pouring_one_unit_at_a_time(spark, rng, hot_keys_of):
