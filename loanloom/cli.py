@@ -7,7 +7,8 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from loanloom.analytics.catalog import REPORTS
-from loanloom.incremental.loans import loans_touched_since, upsert_loans
+from loanloom.incremental.loans import STATUS_EDIT_SCHEMA, loans_touched_since, remap_statuses, upsert_loans
+from loanloom.incremental.payments import screen_payments
 from loanloom.incremental.snapshot import DAILY_TABLES, restate_snapshot
 from loanloom.learning import queries as learning
 from loanloom.params import Params
@@ -18,7 +19,7 @@ from loanloom.quality import reports
 from loanloom.quality.checks import run_checks
 from loanloom.quality.suite import checks_within
 from loanloom.session import create_session
-from loanloom.sources.csv_extracts import load_raw_layer
+from loanloom.sources.csv_extracts import load_raw_layer, read_csv
 from loanloom.streaming import jobs
 
 _STREAMS = {
@@ -73,7 +74,7 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> str:
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> str:
-    stored = [name for name, model in MODELS.items() if model.layout and warehouse.table(name).receipt()]
+    stored = warehouse.stored()
     staged = [name for name, model in MODELS.items() if model.layer == "staging"]
     results = run_checks(warehouse.load(*stored), checks_within([*staged, *stored], warehouse.params))
     reports.publish_results(warehouse, results).show(len(results), truncate=False)
@@ -89,6 +90,16 @@ def _upsert(warehouse: Warehouse, options: argparse.Namespace) -> None:
     upsert_loans(warehouse, loans_touched_since(warehouse, options.since)).groupBy("merge_action").count().show()
 
 
+def _intake(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    accepted, quarantined = screen_payments(warehouse)
+    accepted.union(quarantined).groupBy("outcome").count().show()
+
+
+def _remap(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    edits = read_csv(warehouse.spark, options.edits, STATUS_EDIT_SCHEMA)
+    warehouse.publish(_REPORT_NAMESPACE, "remapped_loans", remap_statuses(warehouse, edits)).show(truncate=False)
+
+
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     warehouse.keep_shared(name for report in options.names for name in tables_read_by(REPORTS[report]))
     for name in options.names:
@@ -147,6 +158,11 @@ def _parser() -> argparse.ArgumentParser:
     upsert = command("upsert", _upsert, "merge the loans that new rows touch into the stored loan fact")
     upsert.add_argument("--since", type=datetime.fromisoformat, required=True, help="UTC time of the last load")
 
+    command("intake", _intake, "store the good payments and the quarantined ones apart")
+
+    remap = command("remap", _remap, "rebuild the stored tables under an edited status map")
+    remap.add_argument("edits", help=f"CSV file of {STATUS_EDIT_SCHEMA}")
+
     report = command("report", _report, "compute reports from the sources and store them")
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="report", help="any of: %(choices)s")
 

@@ -1 +1 @@
-"""Jobs that bring stored tables up to date without a full rebuild. Each can be repeated safely after a stop."""
+"""Jobs that bring stored tables up to date without a full rebuild. Repeating one changes nothing."""

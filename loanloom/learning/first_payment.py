@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.analytics.credit import scored_outcomes, separation
 from loanloom.functions import HIGHEST_SCORE, LOWEST_SCORE, exprs, ratio
-from loanloom.models.loans import requests
+from loanloom.models.loans import request_events
 from loanloom.operators.asof import History, as_of_join
 from loanloom.operators.lineage import materialize
 from loanloom.sources.skew import SourceSkew
@@ -36,7 +36,7 @@ def applications_as_known(loan_applications: DataFrame, customer_history: DataFr
     Unlike the facts, this doesn't fall back on a customer's first version, which would be knowledge of the future.
     """
     return as_of_join(
-        requests(loan_applications),
+        request_events(loan_applications),
         History(customer_history, "customer_id", since="event_ts"),
         take={"entity_type": "entity_type", "credit_score": "credit_score"},
         hot=skew.hot_customers(loan="borrower_account_id"),

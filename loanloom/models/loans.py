@@ -127,7 +127,7 @@ def loan_payment_totals(int_repayment_allocation: DataFrame, params: Params) ->
     )
 
 
-def requests(loans: DataFrame) -> Events:
+def request_events(loans: DataFrame) -> Events:
     """Loans as events in the histories of their borrowers."""
     return Events(loans, key="borrower_customer_id", time="requested_at", row_id="loan_id")
 
@@ -135,7 +135,7 @@ def requests(loans: DataFrame) -> Events:
 def with_borrower_at_request(loans: DataFrame, versions: DataFrame, skew: SourceSkew) -> DataFrame:
     """Add the borrower's version, score and grade as they stood when the loan was requested."""
     return with_customer_version(
-        requests(loans),
+        request_events(loans),
         versions,
         "borrower_customer_key",
         skew.hot_customers(loan="borrower_account_id"),

@@ -2,7 +2,7 @@
 
 import inspect
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Container, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -159,8 +159,14 @@ def upstream(names: Iterable[str], with_gates: bool = False) -> list[str]:
     return [name for name in MODELS if name in needed]
 
 
-def read_repeatedly(models: Iterable[str], other_reads: Iterable[str] = ()) -> list[str]:
-    """Which of ``models`` are worth computing once: those that they, or ``other_reads``, read several times."""
-    models = list(models)
-    reads = Counter([*other_reads, *(read for name in models for read in MODELS[name].inputs)])
-    return [name for name in models if reads[name] > 1 and not MODELS[name].is_cheap]
+def read_repeatedly(reads: Iterable[str], at_hand: Container[str] = ()) -> list[str]:
+    """The models that are worth computing once, given a table's name for each pass that is to come.
+
+    The models ``at_hand`` need no computing, so their own reads don't count.
+    """
+    passes = Counter(reads)
+    pending = [model for model in _MODELS if model.name not in at_hand]
+    for model in reversed(pending):
+        if passes[model.name]:
+            passes.update(model.inputs)
+    return [model.name for model in pending if passes[model.name] > 1 and not model.is_cheap]

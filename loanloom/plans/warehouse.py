@@ -23,8 +23,8 @@ Result = TypeVar("Result")
 class Warehouse:
     """Gives any source or model as a lazy DataFrame, as in ``warehouse["fact_loan"]``.
 
-    Only what a model reads is opened. Once a model is stored, kept or loaded, every model that is asked for
-    later reads that copy instead of computing it again.
+    Only what a model reads is opened. Once a model is stored, kept or loaded it is ``at_hand``, and every model
+    that is asked for later reads that copy instead of computing it again.
 
     Args:
         source_dir: Folder with one ``<source>.parquet`` per source table.
@@ -49,6 +49,7 @@ class Warehouse:
     def refresh(self) -> None:
         """Forget everything opened or computed so far, so that files delivered since are seen."""
         self._frames = dict(self._inputs)
+        self.at_hand = set(self._inputs)
         self.skew = SourceSkew(self.__getitem__)
 
     @cached_property
@@ -62,14 +63,7 @@ class Warehouse:
                 self._frames[name] = self._open(name)
         return self._frames[name]
 
-    def _open(self, name: str) -> DataFrame:
-        if name in MODELS:
-            return self.apply(MODELS[name].compute)
-        if name in SOURCE_SCHEMAS and self.source_dir:
-            return read_source(self.spark, self.source_dir, name)
-        raise KeyError(f"{name} is neither a model nor an available source")
-
-    def open(self, names: Iterable[str]) -> dict[str, DataFrame]:
+    def get_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several sources or models. They are opened side by side, because each may have hot keys to measure."""
         names = list(names)
         side_by_side(self.spark, self.__getitem__, set(names) - self._frames.keys())
@@ -79,7 +73,7 @@ class Warehouse:
         """Call a function with the tables that its parameters name, and with ``options`` for the others."""
         wanted = inspect.signature(function).parameters
         arguments = {name: getattr(self, name) for name in RUN_ARGUMENTS if name in wanted}
-        arguments |= self.open(name for name in tables_read_by(function) if name not in options)
+        arguments |= self.get_all(name for name in tables_read_by(function) if name not in options)
         return function(**(arguments | options))
 
     def variant(self, params: Params | None = None, **inputs: DataFrame) -> "Warehouse":
@@ -97,6 +91,10 @@ class Warehouse:
         model = MODELS[name]
         return Table(self.spark, f"{self.output_dir}/{model.layer}/{name}", model.layout or Layout())
 
+    def stored(self) -> list[str]:
+        """The models that have a finished table in the output folder."""
+        return [name for name, model in MODELS.items() if model.layout and self.table(name).receipt()]
+
     def store(self, name: str, **notes) -> DataFrame:
         """Compute a model, replace its table, and return the stored rows."""
         self.table(name).write(self.apply(MODELS[name].compute), **notes)
@@ -104,7 +102,8 @@ class Warehouse:
 
     def load(self, *names: str) -> "Warehouse":
         """Take these models from their stored tables."""
-        self._frames.update({name: self.table(name).read() for name in names})
+        for name in names:
+            self._use_copy(name, self.table(name).read())
         return self
 
     def keep(self, *names: str) -> "Warehouse":
@@ -114,7 +113,7 @@ class Warehouse:
         def keep_one(name: str, earlier: list[Future]) -> None:
             for step in earlier:
                 step.result()
-            self._frames[name] = materialize(self[name], name)
+            self._use_copy(name, materialize(self[name], name))
 
         with ThreadPoolExecutor(max(len(names), 1)) as pool:
             for name in sorted(names, key=upstream(names).index):
@@ -126,8 +125,7 @@ class Warehouse:
 
     def keep_shared(self, reads: Iterable[str]) -> "Warehouse":
         """``keep`` whatever would be computed several times, given a table's name for each pass that is to come."""
-        reads = [name for name in reads if name in MODELS]
-        return self.keep(*read_repeatedly(upstream(reads), reads))
+        return self.keep(*read_repeatedly(reads, self.at_hand))
 
     def register(self, names: Iterable[str], prefix: str = "") -> None:
         """Make stored tables available to SQL as ``<prefix><layer>.<table>``. Call it again after loading them."""
@@ -141,3 +139,14 @@ class Warehouse:
         table = Table(self.spark, f"{self.output_dir}/{namespace}/{name}")
         table.write(rows)
         return table.read()
+
+    def _open(self, name: str) -> DataFrame:
+        if name in MODELS:
+            return self.apply(MODELS[name].compute)
+        if name in SOURCE_SCHEMAS and self.source_dir:
+            return read_source(self.spark, self.source_dir, name)
+        raise KeyError(f"{name} is neither a model nor an available source")
+
+    def _use_copy(self, name: str, copy: DataFrame) -> None:
+        self._frames[name] = copy
+        self.at_hand.add(name)

@@ -25,7 +25,7 @@ def dq_unique_keys(spark: SparkSession, source_dir: str, output_dir: str | None
 def dq_null_profile(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nulls in every staged column, and whether the column may have any."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    models = warehouse.open([*STAGED_SOURCES, "dim_loan_type", "dim_partner"])
+    models = warehouse.get_all([*STAGED_SOURCES, "dim_loan_type", "dim_partner"])
     profile = union_all(reports.null_profile(name, rows) for name, rows in models.items())
     return publish_findings(warehouse, "required_columns", profile, failing="NOT is_passed")
 

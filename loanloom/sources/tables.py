@@ -92,17 +92,23 @@ class Table:
         )
 
     def replace_partitions(self, rows: DataFrame, starts: Iterable[date | None]) -> None:
-        """Make the partitions that begin on ``starts`` hold exactly ``rows``, leaving all others untouched."""
+        """Make the partitions that begin on ``starts`` hold exactly ``rows``, leaving all others untouched.
+
+        Spark removes a partition just before it moves the new one in. The receipt names the partitions at stake
+        meanwhile, so that a table which lost one in a stop isn't read until that partition is replaced again.
+        """
         if self._schema().names != rows.columns:
             raise ValueError(f"the columns {rows.columns} are not those of the table at {self.path}")
-        partition = self.layout.partition
-        folders = [f"{self.path}/{partition}={start or _NULL_PARTITION}" for start in starts]
-        earlier_files = {folder: files.names_in(self.spark, folder) for folder in folders}
+        partition, lost_earlier = self.layout.partition, self._lost_partitions()
+        folders = {f"{partition}={start or _NULL_PARTITION}" for start in starts}
+        earlier_files = {folder: self._files_in(folder) for folder in folders & files.names_in(self.spark, self.path)}
+        self._note_at_stake(lost_earlier | earlier_files.keys())
         self.layout.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
         # A dynamic overwrite passes over a partition for which it has no rows.
         for folder, names in earlier_files.items():
-            if names and names == files.names_in(self.spark, folder):
-                rows.drop(partition).limit(0).write.parquet(folder, mode="overwrite")
+            if names == self._files_in(folder):
+                rows.drop(partition).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+        self._note_at_stake(lost_earlier - folders)
 
     def upsert(self, rows: DataFrame, key: str) -> None:
         """Insert or replace rows by ``key``, rewriting only the partitions that they leave or enter.
@@ -133,8 +139,19 @@ class Table:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return StructType.fromJson(receipt["schema"]).toNullable()
 
+    def _files_in(self, folder: str) -> set[str]:
+        return files.names_in(self.spark, f"{self.path}/{folder}")
+
+    def _note_at_stake(self, folders: set[str]) -> None:
+        files.write_json(self.spark, f"{self.path}/{RECEIPT_FILE}", self.receipt() | {"at_stake": sorted(folders)})
+
+    def _lost_partitions(self) -> set[str]:
+        return {folder for folder in self.receipt().get("at_stake", ()) if not self._files_in(folder)}
+
     def _read_where(self, condition: str) -> DataFrame:
         schema = self._schema()
+        if lost := self._lost_partitions():
+            raise FileNotFoundError(f"{self.path} lost {', '.join(sorted(lost))} in a load that was stopped")
         # By default Spark lists a table with one task per partition folder, which can take longer than reading it.
         with unless_set(self.spark, {_LISTING_TASKS_SETTING: self.spark.sparkContext.defaultParallelism}):
             rows = self.spark.read.schema(self.layout.stored_columns(schema)).parquet(self.path)

@@ -8,7 +8,7 @@ import pytest
 from loanloom import Params, Warehouse
 from loanloom.cli import main
 from loanloom.plans.build import build, with_upstream_tables
-from loanloom.plans.catalog import CORE_TABLES, MODELS
+from loanloom.plans.catalog import CORE_TABLES, MODELS, read_repeatedly
 from loanloom.quality.suite import checks_within
 from loanloom.sources.schemas import SOURCE_SCHEMAS
 from tests.sources import customer, deliver, installment, loan, movement, payment, stamped, write_sources
@@ -103,6 +103,12 @@ def test_building_the_same_warehouse_again_sees_new_source_rows(spark, sources,
     assert rows_of(warehouse["loan_balance"].select("outstanding_principal")) == [(500,)]
 
 
+def test_nothing_is_computed_for_the_sake_of_tables_that_are_at_hand():
+    tables = ["dim_customer", "fact_loan", "fact_repayment", "fact_funding"]
+    assert "loan_applications" in read_repeatedly(tables)
+    assert read_repeatedly(tables[2:], at_hand={"int_repayment_allocation", *tables[:2]}) == []
+
+
 def test_a_selection_takes_in_only_the_tables_that_it_reads():
     assert with_upstream_tables("mart_delinquency") == [
         "dim_movement_status",
@@ -148,3 +154,20 @@ def test_the_command_line_stores_reports_and_scores_for_any_reporting_date(spark
         "delinquency_episodes": [],
         "borrower_segments": [("C1", 0)],
     }
+
+
+def test_the_command_line_screens_payments_and_carries_a_remap_into_stored_facts(spark, sources, output, setting):
+    setting("spark.sql.session.timeZone", "UTC")
+    folders, edits = [sources, str(output)], output.parent / "edits.csv"
+    deliver(sources, "loan_movement", [movement("L", "9", "2026-08-20")])
+    deliver(sources, "repayment", [payment("stray", "no such loan", "2026-08-20", 5)])
+    edits.write_text("code,label,lifecycle_order,is_terminal,is_active_book\non hold,written_off,8,true,false\n")
+
+    assert main(["intake", *folders]) == 0
+    quarantined = spark.read.parquet(str(output / "intake" / "repayment_quarantine"))
+    assert rows_of(quarantined.select("id", "outcome")) == [("stray", "unknown_loan")]
+
+    assert main(["build", *folders, "--select", "fact_funding", "--no-checks"]) == 0
+    assert main(["remap", *folders, str(edits)]) == 0
+    fundings = spark.read.parquet(str(output / "warehouse" / "fact_funding"))
+    assert rows_of(fundings.select("loan_status_name", "current_exposure_amount")) == [("written_off", 0)]

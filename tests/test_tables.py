@@ -148,3 +148,20 @@ def test_an_empty_table_can_be_read_by_period_and_merged_into(table, rows):
     assert table.read_period(JANUARY, MARCH).isEmpty()
     table.upsert(rows(ROWS), "id")
     assert rows_of(table.read()) == sorted(ROWS)
+
+
+def test_a_table_that_lost_a_partition_in_a_stop_is_not_read_until_it_is_back(table, rows, monkeypatch, tmp_path):
+    def stop_between_removing_and_moving_in(*_):
+        Path(table.path, "due_month=2026-02-01").rename(tmp_path / "set aside")
+        raise InterruptedError
+
+    february = rows([("f", FEBRUARY)]), [FEBRUARY.replace(day=1)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Layout, "writer", stop_between_removing_and_moving_in)
+        table.replace_partitions(*february)
+    table.replace_partitions(rows([("m", MARCH)]), [MARCH.replace(day=1)])
+    with pytest.raises(FileNotFoundError, match="lost due_month=2026-02-01"):
+        table.read()
+
+    table.replace_partitions(*february)
+    assert [row[0] for row in rows_of(table.read())] == ["a", "b", "c", "e", "f", "m"]
