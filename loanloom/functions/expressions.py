@@ -1,6 +1,6 @@
 """Bridges between Python values, SQL text and columns."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -12,7 +12,7 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
-def literal(value: str | bool | int | float | Decimal | date | datetime | None) -> str:
+def literal(value: str | bool | int | float | Decimal | date | datetime | timedelta | None) -> str:
     """A Python value as a typed SQL literal. A datetime becomes a timestamp without zone."""
     match value:
         case None:
@@ -23,6 +23,8 @@ def literal(value: str | bool | int | float | Decimal | date | datetime | None)
             return f"TIMESTAMP_NTZ'{value.isoformat(' ')}'"
         case date():
             return f"DATE'{value.isoformat()}'"
+        case timedelta():
+            return f"INTERVAL {value // timedelta(microseconds=1)} MICROSECONDS"
         case Decimal():
             return f"{value:f}BD"
         case float():

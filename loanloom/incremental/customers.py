@@ -9,6 +9,7 @@ from loanloom.incremental.scope import only_customers
 from loanloom.models.loans import loan_borrower_at_request
 from loanloom.models.lookups import UNKNOWN
 from loanloom.operators.lineage import materialize
+from loanloom.operators.skew import among
 from loanloom.operators.versioning import version_changes
 from loanloom.plans.warehouse import Warehouse
 from loanloom.session import side_by_side
@@ -73,9 +74,8 @@ class CustomerKeys:
             "customer_id", _EVENT_TIME, "customer_key AS previous_customer_key"
         )
         new_keys = versions.selectExpr("customer_id", _EVENT_TIME, "customer_key")
-        their_loans = warehouse["stg_loan"].join(
-            affected.toDF("borrower_customer_id"), "borrower_customer_id", "left_semi"
-        )
+        hot_borrowers = warehouse.skew.hot_keys(loan="borrower_account_id")
+        their_loans = among(warehouse["stg_loan"], "borrower_customer_id", affected, hot_borrowers)
         steps = [
             lambda: self.key_map.append(batch_no, old_keys.join(new_keys, ["customer_id", "event_ts"], "full")),
             lambda: self.dimension.replace(batch_no, versions, within=affected),

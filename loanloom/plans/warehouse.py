@@ -148,5 +148,9 @@ class Warehouse:
         raise KeyError(f"{name} is neither a model nor an available source")
 
     def _use_copy(self, name: str, copy: DataFrame) -> None:
-        self._frames[name] = copy
+        """Put a copy in a model's place, and forget the plans that were made from what it replaces."""
         self.at_hand.add(name)
+        self._frames[name] = copy
+        for other in MODELS.keys() - self.at_hand:
+            if other in self._frames and name in upstream([other]):
+                self._frames.pop(other, None)

@@ -104,7 +104,7 @@ def keep_matched(streams: Streams, match: Recompute, folder: str, key: str, time
     def store(batch: DataFrame, batch_no: int) -> None:
         groups = history.add(batch, batch_no)
         earliest = history.log.read([batch_no]).selectExpr(f"min({time})").first()[0]
-        is_in_reach = f"{time} >= {literal(earliest - reach)}" if earliest else "false"
+        is_in_reach = f"{time} >= {literal(earliest)} - {literal(reach)}" if earliest else "false"
         table.upsert(batch_no, match(history.of(groups, is_in_reach), groups))
 
     return StreamJob(history.spark, _writer(history.arrivals, folder, store), table)

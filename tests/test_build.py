@@ -103,6 +103,15 @@ def test_building_the_same_warehouse_again_sees_new_source_rows(spark, sources,
     assert rows_of(warehouse["loan_balance"].select("outstanding_principal")) == [(500,)]
 
 
+def test_a_model_follows_its_input_into_a_table_and_through_a_rewrite_of_it(spark, sources, output):
+    warehouse = Warehouse(spark, sources, str(output))
+    computed = rows_of(warehouse["loan_balance"])
+    for _ in range(2):
+        stored = warehouse.store("int_repayment_allocation")
+        assert set(stored.inputFiles()) <= set(warehouse["loan_balance"].inputFiles())
+        assert rows_of(warehouse["loan_balance"]) == computed
+
+
 def test_nothing_is_computed_for_the_sake_of_tables_that_are_at_hand():
     tables = ["dim_customer", "fact_loan", "fact_repayment", "fact_funding"]
     assert "loan_applications" in read_repeatedly(tables)

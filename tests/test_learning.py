@@ -1,4 +1,4 @@
-"""The learned models, judged on held-out loans and against simple alternatives."""
+"""The learned models, measured on held-out loans and against simple alternatives."""
 
 from datetime import date
 
