@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import DAYS_PER_YEAR, dpd_bucket, exprs, literal, local_date, month_start, ratio, sum_or_zero
 from loanloom.models.balances import IS_ACTIVE, days_past_due, is_live, last_spans_of_months
+from loanloom.operators.joins import lookup
 from loanloom.operators.measures import RunningTotal
 from loanloom.operators.scans import scan
-from loanloom.operators.skew import lookup
 from loanloom.operators.spans import split_by_month
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import NPL_DAYS, exprs, month_start, sum_or_zero
 from loanloom.models.funding import EXPOSURE, with_loan
 from loanloom.models.loans import attach
-from loanloom.operators.skew import lookup
+from loanloom.operators.joins import lookup
 from loanloom.sources.skew import SourceSkew
 
 # Distinct-count sketches have 2^14 buckets, which makes their standard error 0.8%.

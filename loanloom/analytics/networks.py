@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from loanloom.functions import exprs, sum_or_zero
 from loanloom.models.funding import with_loan
 from loanloom.operators.graph import connected_components, nearest_sources
+from loanloom.operators.joins import lookup
 from loanloom.operators.lineage import materialize
-from loanloom.operators.skew import HotKeys, lookup
+from loanloom.operators.skew import HotKeys
 from loanloom.sources.skew import SourceSkew
 
 

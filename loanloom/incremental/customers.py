@@ -8,8 +8,8 @@ from loanloom.functions import exprs
 from loanloom.incremental.scope import only_customers
 from loanloom.models.loans import loan_borrower_at_request
 from loanloom.models.lookups import UNKNOWN
+from loanloom.operators.joins import among
 from loanloom.operators.lineage import materialize
-from loanloom.operators.skew import among
 from loanloom.operators.versioning import version_changes
 from loanloom.plans.warehouse import Warehouse
 from loanloom.session import side_by_side

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from loanloom.functions import exprs
 from loanloom.models import staging
 from loanloom.models.repayments import SHARE_COLUMNS, allocate
+from loanloom.operators.joins import among, lookup
 from loanloom.operators.lineage import materialize
-from loanloom.operators.skew import among, find_hot_keys, lookup
+from loanloom.operators.skew import find_hot_keys, materialize_if_large
 from loanloom.plans.warehouse import Warehouse
 from loanloom.session import side_by_side
 from loanloom.sources.batches import BatchLog
@@ -51,16 +52,16 @@ def append_payments(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> No
     ledger = payment_ledger(warehouse)
     if ledger.receipt(batch_no):
         return
-    loans = batch.select("loan_id").distinct()
+    loans = materialize_if_large(batch.select("loan_id").distinct(), "loans")
     long_schedules = warehouse.skew.hot_keys(repayment_schedule="loan_id")
     hot = find_hot_keys(batch, ["loan_id"]) | long_schedules
     cleaned = staging.base_repayment(batch, warehouse.params)
     payments = cleaned.selectExpr("loan_id", "repayment_id", "paid_at", "paid_date", "paid_amount")
     if earlier := ledger.finished(before=batch_no):
-        booked = ledger.read(earlier)
+        entries = ledger.read(earlier)
+        booked = among(entries, "loan_id", loans, find_hot_keys(entries, ["loan_id"]))
         # All that a loan has paid so far goes ahead as one entry, which has no time and so sorts first.
-        totals = booked.groupBy("loan_id").agg(*exprs("sum(allocated_amount) AS paid_amount"))
-        brought_forward = totals.join(loans, "loan_id", "left_semi")
+        brought_forward = booked.groupBy("loan_id").agg(*exprs("sum(allocated_amount) AS paid_amount"))
         unbooked = payments.dropDuplicates(["repayment_id"]).join(booked, "repayment_id", "left_anti")
         payments = unbooked.unionByName(brought_forward, allowMissingColumns=True)
     installments = among(warehouse["base_repayment_schedule"], "loan_id", loans, long_schedules)

@@ -6,9 +6,10 @@ from loanloom.functions import BEGINNING_OF_TIME, END_OF_TIME, exprs, literal
 from loanloom.models.lookups import UNKNOWN, with_members
 from loanloom.models.staging import CUSTOMER_ATTRIBUTES
 from loanloom.operators.asof import Events, History, as_of_join
+from loanloom.operators.joins import lookup
 from loanloom.operators.measures import Following, Latest, RowNumber
 from loanloom.operators.scans import Lane, in_lanes
-from loanloom.operators.skew import HotKeys, lookup
+from loanloom.operators.skew import HotKeys
 from loanloom.sources.skew import SourceSkew
 
 UNKNOWN_CUSTOMER_KEY = f"{UNKNOWN}#1"

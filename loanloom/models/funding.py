@@ -6,7 +6,7 @@ from loanloom.functions import exprs, literal
 from loanloom.models.customers import with_customer_version
 from loanloom.models.repayments import BORROWER_KEY
 from loanloom.operators.asof import Events
-from loanloom.operators.skew import lookup
+from loanloom.operators.joins import lookup
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
 

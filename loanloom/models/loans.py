@@ -11,9 +11,9 @@ from loanloom.models.customers import with_customer_version
 from loanloom.models.lookups import DIRECT, STAGES, UNKNOWN
 from loanloom.models.repayments import allocate
 from loanloom.operators.asof import Events
+from loanloom.operators.joins import broadcast_if_small
 from loanloom.operators.measures import Following, Previous, RowNumber
 from loanloom.operators.scans import scan
-from loanloom.operators.skew import broadcast_if_small
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, literal, pro_rata, sum_or_zero
 from loanloom.models.customers import UNKNOWN_CUSTOMER_KEY
-from loanloom.operators.skew import HotKeys, lookup
+from loanloom.operators.joins import lookup
+from loanloom.operators.skew import HotKeys
 from loanloom.operators.waterfall import Queue, fill_in_order
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew

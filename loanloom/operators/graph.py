@@ -5,8 +5,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs
+from loanloom.operators.joins import lookup
 from loanloom.operators.lineage import materialize
-from loanloom.operators.skew import find_hot_keys, lookup, materialize_if_large
+from loanloom.operators.skew import find_hot_keys, materialize_if_large
 from loanloom.operators.unions import union_all
 
 _LAYERS_PER_CUT = 8

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from loanloom.functions import exprs
 from loanloom.operators.lineage import materialize
 from loanloom.operators.measures import Measure, Previous
-from loanloom.operators.skew import HotKeys, shuffle_partitions
+from loanloom.operators.sizing import shuffle_partitions
+from loanloom.operators.skew import HotKeys
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Finding keys that are too large for one task, and joins and writes that split them.
+"""Finding keys that are too large for one task, so that scans and joins can split them.
 
 Hot keys only steer how rows are partitioned. Results are the same whichever keys are named hot.
 """
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.operators.lineage import materialize
+from loanloom.operators.sizing import largest_input_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.loanloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
@@ -19,8 +20,6 @@ MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _LEAST_BYTES_PER_ROW = 32
-_SMALL_LIST_BYTES = 2**20
-_SMALL_WRITE_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -60,68 +59,6 @@ def materialize_if_large(rows: DataFrame, label: str = "step") -> DataFrame:
     return materialize(rows, label) if _may_hold_hot_key(rows) else rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, hot: HotKeys, *, salt: str, how: str = "left") -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has one row per key, or a few.
-
-    Rows of a hot key are dealt over all shuffle partitions by ``salt``, an expression that varies among
-    them. Only those keys' rows of the table are repeated to meet them.
-    """
-    if not hot:
-        return rows.join(table, key, how)
-    ways = f"IF({hot.match([key])}, {shuffle_partitions(rows)}, 1)"
-    dealt = rows.selectExpr("*", f"pmod(hash({salt}), {ways}) AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {ways} - 1)) AS _salt")
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
-
-
-def among(rows: DataFrame, key: str, ids: DataFrame, hot: HotKeys) -> DataFrame:
-    """The rows whose ``key`` is one of ``ids``, a single column. Both are read twice if any key is hot.
-
-    Rows of hot keys aren't shuffled at all, so even copies of one row, which no salt tells apart, stay spread.
-    They meet a broadcast of the hot ids, of which there are no more than hot keys.
-    """
-    ids = ids.toDF(key)
-    if hot:
-        is_hot = hot.match([key])
-        hot_rows = rows.join(F.broadcast(ids.where(is_hot).distinct()), key, "left_semi")
-        found = rows.where(f"NOT {is_hot}").join(ids, key, "left_semi").union(hot_rows)
-    else:
-        found = rows.join(ids, key, "left_semi")
-    # A join moves its key to the front, but the order of the columns decides ties between versions.
-    return found.selectExpr(*rows.columns)
-
-
-def broadcast_if_small(codes: DataFrame) -> DataFrame:
-    """Broadcast a code list if the tables behind it are within a megabyte; else leave the join to Spark.
-
-    ``codes`` must have no more rows than those tables. Spark estimates a join at the product of its sides, so on
-    its own it would soon shuffle a large table by a handful of codes just to meet a list made by a join.
-    """
-    return F.broadcast(codes) if largest_input_bytes(codes) <= _SMALL_LIST_BYTES else codes
-
-
-def spread_for_writing(rows: DataFrame, column: str) -> DataFrame:
-    """Bring together the rows of each value of ``column``, such as a day, so that they fill a few large files.
-
-    Adaptive execution splits large groups and merges small ones. With little data it would merge all of them
-    into one task that opens every file in turn, so there the groups are dealt over the cores instead.
-    """
-    if largest_input_bytes(rows) < _SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def largest_input_bytes(rows: DataFrame) -> int:
-    """Size of the largest table behind ``rows``, without running a job. An unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-
-
 def _hot_key_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 

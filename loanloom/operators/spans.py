@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, month_start, sum_or_zero
-from loanloom.operators.skew import spread_for_writing
+from loanloom.operators.sizing import spread_for_writing
 
 _VALUES = "* EXCEPT (from_date, to_date)"
 

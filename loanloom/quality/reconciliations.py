@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, literal, sum_or_zero
+from loanloom.operators.joins import lookup
 from loanloom.operators.measures import Previous
 from loanloom.operators.scans import scan
-from loanloom.operators.skew import lookup
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.operators.dedupe import latest_per_key
-from loanloom.operators.skew import among, find_hot_keys
+from loanloom.operators.joins import among
+from loanloom.operators.skew import find_hot_keys
 from loanloom.sources import files
 from loanloom.sources.tables import Layout, Table
 

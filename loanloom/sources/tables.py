@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.functions import literal, month_start
-from loanloom.operators.skew import spread_for_writing
+from loanloom.operators.sizing import spread_for_writing
 from loanloom.session import unless_set
 from loanloom.sources import files
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions import amount, exprs, literal, local_date
 from loanloom.models import loans, staging
 from loanloom.models.repayments import SHARE_COLUMNS
-from loanloom.operators.skew import among, lookup
+from loanloom.operators.joins import among, lookup
 from loanloom.params import Params
 from loanloom.plans.warehouse import Warehouse
 from loanloom.sources.schemas import stream_source

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loanloom.functions import literal
+from loanloom.operators.joins import among
 from loanloom.operators.lineage import scratch_scope
-from loanloom.operators.skew import among, find_hot_keys, materialize_if_large
+from loanloom.operators.skew import find_hot_keys, materialize_if_large
 from loanloom.session import unless_set
 from loanloom.sources.batches import BatchLog, KeyedTable
 

@@ -12,8 +12,9 @@ from loanloom.operators import measures, scans
 from loanloom.operators.asof import Events, History, as_of_join
 from loanloom.operators.dedupe import drop_copies, drop_unchanged, latest_per_key
 from loanloom.operators.graph import connected_components, nearest_sources
+from loanloom.operators.joins import among, lookup, maybe_among
 from loanloom.operators.ranks import flag_middle
-from loanloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, among, find_hot_keys, lookup
+from loanloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, find_hot_keys
 from loanloom.operators.spans import add_up, each_day, each_day_by_week, split_at
 from loanloom.operators.waterfall import Queue, fill_in_order
 from loanloom.sources.batches import KeyedTable
@@ -111,7 +112,18 @@ def test_lookup_equals_a_plain_join(spark, rng, hot_keys_of, how):
     assert_rows(joined, rows_of(rows.join(table, "key", how)))
 
 
-def test_among_keeps_the_named_keys_and_the_order_of_columns(spark, rng, hot_keys_of):
+@pytest.mark.parametrize(("words", "most_strays"), [(1, 19_000), (100, 1_900), (2**20, 5)])
+def test_the_bloom_filter_loses_no_row_however_full_it_is(spark, words, most_strays):
+    rows = spark.range(20_000).selectExpr("id", "concat('k', id) AS key")
+    passed = maybe_among(rows, "key", rows.where("id < 1000").select("key"), words)
+    wanted, strays = passed.selectExpr("count_if(id < 1000)", "count_if(id >= 1000)").first()
+    assert wanted == 1000 and strays <= most_strays
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_among_keeps_the_named_keys_and_the_order_of_columns(spark, rng, hot_keys_of, monkeypatch, is_large):
+    if is_large:
+        monkeypatch.setattr("loanloom.operators.joins._PREFILTER_BYTES", 0)
     records = [(place % 3, skewed_key(rng)) for place in range(200)]
     rows = from_records(spark, records, "place int, key string")
     for named in (["hot", "hot", "k3", None], ["k3", "k4"]):

@@ -9,11 +9,12 @@ import pytest
 from loanloom import Warehouse
 from loanloom.analytics import delinquency, lenders
 from loanloom.analytics import queries as analytics
+from loanloom.incremental.scope import only_loans
 from loanloom.learning import queries as learning
 from loanloom.plans import queries as plans
 from loanloom.plans.catalog import MODELS
 from tests.sources import write_sources
-from tests.support import data_dir, rows_of
+from tests.support import assert_same, data_dir, rows_of
 
 
 @pytest.fixture
@@ -60,6 +61,19 @@ def test_top_lists_are_cut_before_the_shuffle(warehouse, report):
     assert re.search("WindowGroupLimit .* Partial", plan_of(warehouse.apply(report)))
 
 
+def test_reports_on_lateness_alone_skip_the_allocation(warehouse):
+    assert "due_principal" in plan_of(warehouse["loan_spans"])
+    assert "due_principal" not in plan_of(warehouse.apply(delinquency.episodes))
+
+
+def test_a_large_source_is_thinned_out_before_it_is_shuffled_to_meet_ids(warehouse, monkeypatch):
+    monkeypatch.setattr("loanloom.operators.joins._PREFILTER_BYTES", 0)
+    ids = warehouse["insurance"].select("loan_id")
+    payments = only_loans(warehouse, ids)["repayment"]
+    assert re.search("Exchange hashpartitioning.*BroadcastHashJoin.*repayment.parquet", plan_of(payments), re.DOTALL)
+    assert_same(payments, warehouse["repayment"].join(ids, "loan_id", "left_semi").select(payments.columns))
+
+
 def test_empty_sources_give_a_warehouse_with_only_its_fixed_rows(spark, tmp_path):
     totals = plans.warehouse_full_build(spark, write_sources(tmp_path, code_lookup=[])).where("row_count > 0")
     sizes = {"dim_customer": 1, "dim_date": 1461, "dim_loan_type": 1, "dim_movement_status": 1, "dim_partner": 2}
