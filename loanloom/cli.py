@@ -9,7 +9,7 @@ from decimal import Decimal
 from loanloom.analytics.catalog import REPORTS
 from loanloom.incremental.loans import STATUS_EDIT_SCHEMA, loans_touched_since, remap_statuses, upsert_loans
 from loanloom.incremental.payments import screen_payments
-from loanloom.incremental.snapshot import DAILY_TABLES, restate_snapshot
+from loanloom.incremental.snapshot import DAILY_TABLES, SNAPSHOT, restate_snapshot
 from loanloom.learning import queries as learning
 from loanloom.params import Params
 from loanloom.plans.build import build, table_totals, with_upstream_tables
@@ -82,8 +82,8 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> str:
 
 
 def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    snapshot, mart = DAILY_TABLES
-    restate_snapshot(warehouse, options.days, DAILY_TABLES if warehouse.table(mart).receipt() else [snapshot])
+    tables = [name for name in DAILY_TABLES if name == SNAPSHOT or warehouse.table(name).receipt()]
+    restate_snapshot(warehouse, options.days, tables)
 
 
 def _upsert(warehouse: Warehouse, options: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """The three ways in which a stream keeps a stored table current."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -98,14 +99,16 @@ def keep_matched(streams: Streams, match: Recompute, folder: str, key: str, time
     Args:
         time: The column of every stream that holds a row's moment.
     """
-    history = _History(streams, key, f"{folder}/history", shared_columns=[time])
+    # Spark skips Parquet row groups by dates, but not by timestamps without a zone.
+    history = _History(streams, key, f"{folder}/history", shared_columns=[f"CAST({time} AS DATE) AS day"])
+    days_back = math.ceil(reach / timedelta(days=1))
     table = KeyedTable(history.spark, f"{folder}/table", [key])
 
     @scratch_scope(history.spark)
     def store(batch: DataFrame, batch_no: int) -> None:
         groups = history.add(batch, batch_no)
-        earliest = history.log.read([batch_no]).selectExpr(f"min({time})").first()[0]
-        is_in_reach = f"{time} >= {literal(earliest)} - {literal(reach)}" if earliest else "false"
+        first_day = history.log.read([batch_no]).selectExpr("min(day)").first()[0]
+        is_in_reach = f"day >= date_sub({literal(first_day)}, {days_back})"
         table.upsert(batch_no, match(history.of(groups, is_in_reach), groups))
 
     return StreamJob(history.spark, _writer(history.arrivals, folder, store), table)
