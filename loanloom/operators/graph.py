@@ -1,47 +1,54 @@
 """Graph algorithms on a DataFrame of edges ``(src, dst)``. Every pass is stored, so lineage stays short."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs
 from loanloom.operators.joins import lookup
 from loanloom.operators.lineage import materialize
-from loanloom.operators.skew import find_hot_keys, materialize_if_large
+from loanloom.operators.skew import find_hot_keys
 from loanloom.operators.unions import union_all
 
 _LAYERS_PER_CUT = 8
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that has an edge to another its ``component`` (the least node in it) and that one's ``size``.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that has an edge to another a ``label``: a node of its component, the same for all of it.
 
-    Each pass merges every node into the neighbour with the least hash and keeps only the edges between merged
-    groups. With a new hash each time, a constant share of the nodes goes away whatever the graph's shape, so
-    even a long chain takes a logarithmic number of ever smaller passes. This is randomised contraction, from
-    Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
+    Each pass merges every node into its least neighbour and keeps only the edges between merged groups. Even passes
+    order nodes by value, which folds a star around a small node at once. Odd passes order them by a new hash, so a
+    constant share goes away whatever the graph's shape, and even a long chain takes a logarithmic number of ever
+    smaller passes. This is randomised contraction, from Bögeholz, Brand and Todor, "In-database connected component
+    analysis" (2020). Both sides of every join are stored, so adaptive execution can split a hub.
     """
     levels = []
-    for level in count():
-        both_ways = edges.where("src <> dst").selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        edges = materialize(both_ways.distinct(), "edges")
-        if levels and edges.isEmpty():
-            break
-        hubs = find_hot_keys(edges, ["src"])
-        nearby = ", ".join(f"struct(xxhash64({end}, {level}) AS draw, {end} AS node)" for end in ("src", "dst"))
-        groups = edges.groupBy(*exprs("src AS node")).agg(*exprs(f"min(least({nearby})).node AS label"))
-        levels.append((groups, hubs))
-        relabelled = lookup(edges, groups.toDF("src", "src_label"), "src", hubs, salt="dst", how="inner")
-        relabelled = lookup(relabelled, groups.toDF("dst", "dst_label"), "dst", hubs, salt="src", how="inner")
-        edges = relabelled.selectExpr("src_label AS src", "dst_label AS dst")
+    edges = materialize(edges.where("src <> dst").select("src", "dst"), "edges")
+    while not levels or not edges.isEmpty():
+        level = len(levels)
+        draws = {end: f"xxhash64({end}, {level})" if level % 2 else "0" for end in ("src", "dst")}
+        nearby = ", ".join(f"struct({draw} AS draw, {end} AS node)" for end, draw in draws.items())
+        neighbours = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)").groupBy(*exprs("src AS node"))
+        groups = materialize(neighbours.agg(*exprs(f"min(least({nearby})).node AS label")), "groups")
+        levels.append(groups)
+        between = edges.join(groups.toDF("src", "one"), "src").join(groups.toDF("dst", "other"), "dst")
+        between = between.where("one <> other").selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")
+        edges = materialize(between.distinct(), "edges")
 
     # Unwinding from the smallest level joins each level once, at its own size.
-    labels, _ = levels.pop()
-    for groups, hubs in reversed(levels):
-        merged = lookup(groups, labels.toDF("label", "final_label"), "label", hubs, salt="node")
-        labels = merged.selectExpr("node", "coalesce(final_label, label) AS label")
+    labels = levels.pop()
+    for groups in reversed(levels):
+        labels = relabel(groups, labels)
+    return labels
+
 
-    labels = materialize_if_large(labels, "labels")
+def relabel(labels: DataFrame, changes: DataFrame) -> DataFrame:
+    """Replace each ``label`` that is a ``node`` of ``changes`` by the label that it has there."""
+    changed = labels.join(changes.selectExpr("node AS label", "label AS new_label"), "label", "left")
+    return changed.selectExpr("node", "coalesce(new_label, label) AS label")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` that has an edge to another its ``component`` (the least node in it) and that one's ``size``."""
+    labels = materialize(component_labels(edges), "labels")
     giants = find_hot_keys(labels, ["label"])
     components = labels.groupBy("label").agg(*exprs("min(node) AS component", "count(*) AS size"))
     return lookup(labels, components, "label", giants, salt="node", how="inner").drop("label")

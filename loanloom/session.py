@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many open blocks of ``unless_set`` rely on each setting of each session.
+_BORROWERS: Counter[tuple[SparkSession, str]] = Counter()
+_LENDING = Lock()
+
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library gives the same results on any other."""
@@ -31,15 +37,25 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
 
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Within the block, apply those of ``settings`` that the session leaves unset."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    """Within the block, apply those of ``settings`` that the session leaves unset.
+
+    Blocks may overlap on several threads. A setting then keeps its first value until the last of them ends.
+    """
+    with _LENDING:
+        lent = [name for name in settings if _BORROWERS[spark, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            if not _BORROWERS[spark, name]:
+                spark.conf.set(name, settings[name])
+            _BORROWERS[spark, name] += 1
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _LENDING:
+            for name in lent:
+                _BORROWERS[spark, name] -= 1
+                if not _BORROWERS[spark, name]:
+                    del _BORROWERS[spark, name]
+                    spark.conf.unset(name)
 
 
 def shared_folder(spark: SparkSession) -> str:
