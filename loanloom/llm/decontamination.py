@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
 from loanloom.llm.arrays import gram_hashes, opens_run, window_minima
-from loanloom.llm.documents import KEY, KEY_SCHEMA, annotate, keyed_texts, let, store, total_length, whole_text
+from loanloom.llm.documents import KEY, KEY_SCHEMA, annotate, keyed_texts, store, whole_text
+from loanloom.llm.expressions import merge_spans, total_length
 from loanloom.llm.words import NOT_ALPHANUMERIC, Words, rows_and_texts
 
 # A fingerprint of windows of ``width`` words, with the words that lead up to it, nearest first, and those from it on.
@@ -88,7 +89,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     findings = probed.join(hits, KEY, "left").select(
         *KEY,
         "n_words",
-        F.coalesce(_merge(F.col("spans")), F.array()).alias("hit_spans"),
+        F.coalesce(merge_spans(F.col("spans")), F.array()).alias("hit_spans"),
         F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
     )
     is_contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {overlap.contaminated_percent} * n_words")
@@ -120,17 +121,6 @@ def _extend(probes: DataFrame, items: DataFrame) -> DataFrame:
     return spans.where(F.col("end") - F.col("start") >= F.col("width"))
 
 
-def _merge(spans: Column) -> Column:
-    """Unite spans that overlap or touch. With starts and ends sorted apart, a gap lies where a start passes an end."""
-
-    def unite(starts: Column, ends: Column) -> Column:
-        opening = F.filter(starts, lambda start, place: F.coalesce(start > F.get(ends, place - 1), F.lit(True)))
-        closing = F.filter(ends, lambda end, place: F.coalesce(F.get(starts, place + 1) > end, F.lit(True)))
-        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-
-    return let(F.sort_array(spans["start"]), lambda starts: let(F.sort_array(spans["end"]), partial(unite, starts)))
-
-
 @dataclass(frozen=True)
 class _ItemProbes:
     """An item is fingerprinted at one width: the window, or its own length if that is less."""

@@ -1,7 +1,5 @@
 """How operators name a document, keep their steps, and hand their findings back to its rows."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,9 +10,6 @@ from loanloom.session import unless_set
 KEY = ["doc", "variant"]
 KEY_SCHEMA = "doc long, variant long"
 
-# Half-open ranges of words, bytes or characters, counted from 0.
-SPANS_TYPE = "array<struct<start: long, end: long>>"
-
 _NULL_ID = 2**63 - 1
 
 _STEP_SETTINGS = {
@@ -65,16 +60,6 @@ def private_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once per row. Inlined in a lambda, it would be once per element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def total_length(spans: Column | str) -> Column:
-    """The summed length of spans that don't overlap."""
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
-
-
 def _key_columns() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)), F.xxhash64(whole_text())]
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
-from loanloom.llm.documents import KEY, annotate, keyed_texts, let, private_name, store, whole_text
+from loanloom.llm.documents import KEY, annotate, keyed_texts, private_name, store, whole_text
+from loanloom.llm.expressions import let
 from loanloom.llm.linking import link_groups, shared_buckets
 from loanloom.operators.joins import maybe_among
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
-from loanloom.llm.documents import let, private_name, store, whole_text
+from loanloom.llm.documents import private_name, store, whole_text
+from loanloom.llm.expressions import let
 from loanloom.llm.words import WORD_PATTERN
 
 RULES = ("symbols", "capitals", "duplicate_lines", "repeated_words")

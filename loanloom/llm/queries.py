@@ -1,13 +1,27 @@
 """Entry points that apply each operator to the corpus in a folder, and report on every document."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanloom.llm import quality_rules
 from loanloom.llm.decontamination import find_contamination
-from loanloom.llm.documents import store
+from loanloom.llm.documents import store, whole_text
 from loanloom.llm.line_dedup import dedup_lines
 from loanloom.llm.near_dedup import Similarity, cluster_near_duplicates
+from loanloom.llm.packing import pack_documents
+from loanloom.llm.pseudonyms import pseudonymize
+from loanloom.llm.quality_classifier import fit_line_model, score_documents
+from loanloom.llm.substring_dedup import dedup_substrings
+from loanloom.llm.suffix_dedup import dedup_byte_repeats
+from loanloom.llm.words import WORD_PATTERN
+
+# Spark hides settings that have "secret" in their name from its logs.
+PSEUDONYM_KEY_SETTING = "spark.loanloom.pseudonymSecret"
+
+# It is public, so it protects nothing. It only lets sample data be processed without any setup.
+_SAMPLE_KEY = "a key for sample data only"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,6 +29,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 2,048 tokens."""
+    return pack_documents(read_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is 13-word passages of the benchmark, and of which items."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -45,13 +64,55 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 20 words that occur earlier."""
+    kept_words = F.regexp_extract_all(whole_text(), F.lit(WORD_PATTERN), 0)
+    return dedup_substrings(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.array_join(kept_words, " "), 256).alias("kept_sha256")
+    )
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that occur earlier in the corpus, exactly or nearly."""
     cleaned = dedup_lines(read_table(spark, folder, "documents"))
     return cleaned.selectExpr("doc_id", "n_lines", "CAST(size(removed_lines) AS BIGINT) AS n_removed", "text")
 
 
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with pseudonyms for its personal data. For real data, set ``spark.loanloom.pseudonymSecret``."""
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
+    if key is None:
+        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+        key = _SAMPLE_KEY
+    return pseudonymize(read_table(spark, folder, "documents"), key.encode()).selectExpr(
+        "doc_id",
+        "CAST(size(pii_spans) AS BIGINT) AS n_replaced",
+        "array_join(sort_array(array_distinct(pii_spans.kind)), ',') AS kinds",
+        "text",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's learnt quality. The labels of a quarter of the ids are held out, to measure the model by."""
+    held_out = F.expr("crc32(CAST(doc_id AS STRING)) % 4 <=> 2")
+    docs = read_table(spark, folder, "documents")
+    model = fit_line_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, on shingles of four words."""
     clustered = cluster_near_duplicates(read_table(spark, folder, "documents"), Similarity(shingle_words=4))
     return clustered.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def deduplicated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice in the corpus."""
+    return dedup_byte_repeats(read_table(spark, folder, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "CAST(size(removed_spans) AS BIGINT) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
