@@ -106,7 +106,7 @@ def _monthly_states(spans: DataFrame, params: Params) -> DataFrame:
 
 
 def _last_month_end(params: Params) -> date:
-    return (params.last_book_day + timedelta(days=1)).replace(day=1) - timedelta(days=1)
+    return (params.as_of + timedelta(days=1)).replace(day=1) - timedelta(days=1)
 
 
 def episodes(arrears_spans: DataFrame, params: Params) -> DataFrame:
@@ -117,8 +117,8 @@ def episodes(arrears_spans: DataFrame, params: Params) -> DataFrame:
     )
     numbered = late.selectExpr("*", f"CAST(count_if(starts_episode) OVER ({in_order}) AS INT) AS episode_no")
     outcome = f"""CASE
-        WHEN max(to_date) < least(max(closed_date), {literal(params.last_book_day)}) THEN 'cured'
-        WHEN max(to_date) = {literal(params.last_book_day)} THEN 'open'
+        WHEN max(to_date) < least(max(closed_date), {literal(params.as_of)}) THEN 'cured'
+        WHEN max(to_date) = {literal(params.as_of)} THEN 'open'
         ELSE 'closed' END"""
     return numbered.groupBy("loan_id", "episode_no").agg(
         *exprs(

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, local_date, micros_between, month_start
+from loanloom.operators.lineage import materialize
 from loanloom.operators.measures import Latest, RunningTotal
 from loanloom.operators.ranks import flag_middle
 from loanloom.operators.scans import scan
-from loanloom.operators.skew import find_hot_keys, materialize_if_large
+from loanloom.operators.skew import find_hot_keys
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
 
@@ -24,7 +25,7 @@ def funnel(loan_applications: DataFrame, int_loan_milestones: DataFrame, params:
         *(f"{stage}_at IS NOT NULL AS is_{stage}" for stage in _FUNNEL_STAGES),
         f"{micros_between('requested_at', 'disbursed_at')} AS wait",
     )
-    loans, peers = materialize_if_large(loans, "funnel"), [*group, "is_disbursed"]
+    loans, peers = materialize(loans, "funnel"), [*group, "is_disbursed"]
     ranked = flag_middle(loans, peers, ["wait", "loan_id"], find_hot_keys(loans, peers))
     return ranked.groupBy(*group).agg(
         *exprs(

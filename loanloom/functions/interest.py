@@ -12,7 +12,7 @@ def continuous_yield(flows: str) -> str:
     ``flows`` is an array of ``(years, log_share)``: when a payment came, and the logarithm of its size as a share
     of the amount lent. Newton's method is applied to the logarithm of the present value. That is convex and
     nearly straight, so it converges from any start within a few steps; and with the largest term factored out
-    nothing overflows, however extreme the rate.
+    nothing overflows, however extreme the rate. Should it fail to converge, the query fails.
     """
     exponent = "(flow.log_share - guess.rate * flow.years)"
     step = "((sums.peak + ln(sums.value)) * sums.value / sums.timed_value)"
@@ -28,4 +28,4 @@ def continuous_yield(flows: str) -> str:
         sequence(1, {_MOST_STEPS}),
         struct(0D AS rate, false AS done),
         (guess, step_no) -> IF(guess.done, guess, {improved}),
-        guess -> guess.rate)"""
+        guess -> IF(guess.done IS FALSE, raise_error('the yield did not converge'), guess.rate))"""

@@ -7,7 +7,7 @@ from loanloom.models import staging
 from loanloom.models.repayments import SHARE_COLUMNS, allocate
 from loanloom.operators.joins import among, lookup
 from loanloom.operators.lineage import materialize
-from loanloom.operators.skew import find_hot_keys, materialize_if_large
+from loanloom.operators.skew import find_hot_keys
 from loanloom.plans.warehouse import Warehouse
 from loanloom.session import side_by_side
 from loanloom.sources.batches import BatchLog
@@ -52,7 +52,7 @@ def append_payments(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> No
     ledger = payment_ledger(warehouse)
     if ledger.receipt(batch_no):
         return
-    loans = materialize_if_large(batch.select("loan_id").distinct(), "loans")
+    loans = materialize(batch.select("loan_id").distinct(), "loans")
     long_schedules = warehouse.skew.hot_keys(repayment_schedule="loan_id")
     hot = find_hot_keys(batch, ["loan_id"]) | long_schedules
     cleaned = staging.base_repayment(batch, warehouse.params)

@@ -25,12 +25,19 @@ def loan_daily_arrears(loan_spans: DataFrame) -> DataFrame:
     )
 
 
-def fact_loan_daily_snapshot(loan_spans: DataFrame, fact_loan: DataFrame) -> DataFrame:
-    """One row per loan and day on the book, with its status, balances and ageing."""
+def fact_loan_daily_snapshot(loan_spans: DataFrame, fact_loan: DataFrame, for_writing: bool = False) -> DataFrame:
+    """One row per loan and day on the book, with its status, balances and ageing.
+
+    The spans are shuffled before they are expanded: by loan for a reader, and by week and loan ``for_writing``.
+    """
     keys = ("borrower_customer_key", "loan_type_id", "partner_id", "grade", "repayment_mode", "disbursement_cohort")
-    spans = attach(loan_spans, fact_loan.selectExpr("loan_id", *keys, "nominal_loan"))
+    loans = fact_loan.selectExpr("loan_id", *keys, "nominal_loan")
+    if for_writing:
+        days = each_day_by_week(attach(loan_spans, loans), "snapshot_date", "loan_id")
+    else:
+        days = each_day(attach(loan_spans.repartition("loan_id"), loans), "snapshot_date")
     late = days_past_due("snapshot_date")
-    return each_day_by_week(spans, "snapshot_date").selectExpr(
+    return days.selectExpr(
         "snapshot_date",
         "loan_id",
         *keys,

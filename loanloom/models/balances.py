@@ -8,6 +8,7 @@ them reads the spans instead, which are about a twentieth of the rows.
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, literal, local_date
+from loanloom.operators.lineage import materialize
 from loanloom.operators.measures import RunningTotal
 from loanloom.operators.scans import Lane, in_lanes, scan
 from loanloom.operators.spans import split_by_month
@@ -38,7 +39,7 @@ def on_book(loan_lifecycle: DataFrame, params: Params) -> DataFrame:
     return loan_lifecycle.selectExpr(
         "*",
         f"greatest(disbursed_date, {literal(params.calendar_start)}) AS first_day",
-        f"least(closed_date, {literal(params.last_book_day)}) AS last_day",
+        f"least(closed_date, {literal(params.as_of)}) AS last_day",
     ).where("disbursed_date IS NOT NULL AND first_day <= last_day")
 
 
@@ -76,7 +77,7 @@ def arrears_spans(
 
 def last_spans_of_months(spans: DataFrame, params: Params) -> DataFrame:
     """One row per loan and ``month`` on the book, with its state on ``to_date``, its last book day of that month."""
-    last_day = f"least(last_day(month), closed_date, {literal(params.last_book_day)})"
+    last_day = f"least(last_day(month), closed_date, {literal(params.as_of)})"
     return split_by_month(spans).where(f"to_date = {last_day}")
 
 
@@ -121,8 +122,10 @@ def _ledger(schedule: DataFrame, receipts: DataFrame, params: Params, skew: Sour
         skew.hot_keys(repayment_schedule="loan_id"),
         owed_through=RunningTotal("due"),
     ).drop("installment_no", "schedule_id")
-    entries = dues.unionByName(receipts, allowMissingColumns=True).where(f"day <= {literal(params.last_book_day)}")
-    return in_lanes(entries, ["loan_id"], skew.hot_accounts(), _by_day_if_hot)
+    entries = dues.unionByName(receipts, allowMissingColumns=True).where(f"day <= {literal(params.as_of)}")
+    # Each lane reads the entries, and would otherwise repeat the allocation behind them.
+    hot = skew.hot_accounts()
+    return in_lanes(materialize(entries, "ledger") if hot else entries, ["loan_id"], hot, _by_day_if_hot)
 
 
 def _by_day_if_hot(entries: DataFrame, lane: Lane) -> DataFrame:

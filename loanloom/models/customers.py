@@ -7,6 +7,7 @@ from loanloom.models.lookups import UNKNOWN, with_members
 from loanloom.models.staging import CUSTOMER_ATTRIBUTES
 from loanloom.operators.asof import Events, History, as_of_join
 from loanloom.operators.joins import lookup
+from loanloom.operators.lineage import materialize
 from loanloom.operators.measures import Following, Latest, RowNumber
 from loanloom.operators.scans import Lane, in_lanes
 from loanloom.operators.skew import HotKeys
@@ -64,7 +65,9 @@ def customer_history(stg_customer: DataFrame, stg_credit_assessment: DataFrame,
         return lane.scan(moments, ["event_ts"], position=RowNumber())
 
     events = records.unionByName(assessments, allowMissingColumns=True)
-    return in_lanes(events, ["customer_id"], skew.hot_customers(), number_versions).selectExpr(
+    if hot := skew.hot_customers():
+        events = materialize(events, "events")
+    return in_lanes(events, ["customer_id"], hot, number_versions).selectExpr(
         "concat(customer_id, '#', position) AS customer_key",
         "CAST(position AS INT) AS sequence_no",
         "* EXCEPT (position, next_event_ts)",

@@ -61,8 +61,14 @@ def dim_partner(stg_partner_loan: DataFrame, code_lookup: DataFrame) -> DataFram
     return with_members(partners, "partner_id", direct, unknown)
 
 
-def dim_movement_status(stg_movement_status: DataFrame, code_lookup: DataFrame) -> DataFrame:
-    """Each source status with the stage that the status map gives it, or 'unmapped'."""
+def dim_movement_status(
+    stg_movement_status: DataFrame, code_lookup: DataFrame, status_edits: DataFrame | None = None
+) -> DataFrame:
+    """Each source status with the stage that the status map gives it, or 'unmapped'. ``status_edits`` overrule the map."""
+    if status_edits is not None:
+        edits = status_edits.selectExpr("'status_map' AS code_set", "*")
+        unedited = code_lookup.join(edits, ["code_set", "code"], "left_anti")
+        code_lookup = unedited.unionByName(edits, allowMissingColumns=True)
     status_map = _code_list(code_lookup, "status_map", "source_description")
     statuses = stg_movement_status.join(status_map, "source_description", "left").selectExpr(
         "movement_id",

@@ -11,6 +11,7 @@ from loanloom.functions import (
     exprs,
     literal,
     ratio,
+    sum_or_zero,
     year_month,
 )
 from loanloom.models.balances import IS_ACTIVE, days_past_due
@@ -29,6 +30,7 @@ SEGMENTATIONS = {
     "province": "coalesce(province_id, 'unknown')",
 }
 
+_SEGMENT = ("loan_type_id", "partner_id", "grade")
 _BUCKET_COLUMNS = dict(zip(AGEING_BUCKETS, ("current", "dpd_1_30", "dpd_31_60", "dpd_61_90", "dpd_90_plus")))
 _LATENESS_COLUMNS = {"delinquent": 0, "par30": PAR_DAYS, "npl_90": NPL_DAYS}
 
@@ -44,11 +46,25 @@ def mart_delinquency(loan_spans: DataFrame, loan_applications: DataFrame, params
     )
     turning_days = ["closed_date", *(f"date_add(oldest_unpaid_date, {limit + 1})" for limit in AGEING_LIMITS)]
     pieces = split_at(loan_spans.join(segments, "loan_id"), turning_days).selectExpr(
-        "*", f"IF({IS_ACTIVE}, {days_past_due('from_date')}, NULL) AS active_dpd"
+        "*",
+        f"IF({IS_ACTIVE}, {days_past_due('from_date')}, NULL) AS active_dpd",
+        "from_date = closed_date AS is_closing_day",
     )
-    totals = add_up(pieces, ["loan_type_id", "partner_id", "grade"], "loans_on_book", _delinquency_sums())
+    totals = add_up(pieces, _SEGMENT, "loans_on_book", _delinquency_sums())
+    return _with_calendar(each_day(_with_rates(totals), "snapshot_date"), params)
+
+
+def delinquency_of_days(fact_loan_daily_snapshot: DataFrame, params: Params) -> DataFrame:
+    """The ``mart_delinquency`` of a stored snapshot, or of some of its days. Map tasks reduce it to its segments."""
+    days = fact_loan_daily_snapshot.selectExpr("*", "IF(is_active, days_past_due, NULL) AS active_dpd")
+    sums = (f"{sum_or_zero(value)} AS {name}" for name, value in _delinquency_sums().items())
+    totals = days.groupBy("snapshot_date", *_SEGMENT).agg(*exprs("count(*) AS loans_on_book", *sums))
+    return _with_calendar(_with_rates(totals), params)
+
+
+def _with_rates(totals: DataFrame) -> DataFrame:
     npl_rate = ratio("outstanding_npl_90", "outstanding_principal")
-    rated = totals.selectExpr(
+    return totals.selectExpr(
         "*",
         f"{ratio('loans_delinquent', 'loans_active')} AS delinquency_rate_by_count",
         f"{ratio('outstanding_delinquent', 'outstanding_principal')} AS delinquency_rate_by_amount",
@@ -56,7 +72,10 @@ def mart_delinquency(loan_spans: DataFrame, loan_applications: DataFrame, params
         f"{npl_rate} AS npl90_rate",
         f"1 - {npl_rate} AS tkb90",
     )
-    return each_day(rated, "snapshot_date").selectExpr(
+
+
+def _with_calendar(days: DataFrame, params: Params) -> DataFrame:
+    return days.selectExpr(
         "*",
         f"{year_month('snapshot_date')} AS year_month_no",
         "snapshot_date = last_day(snapshot_date) AS is_month_end",
@@ -65,7 +84,7 @@ def mart_delinquency(loan_spans: DataFrame, loan_applications: DataFrame, params
 
 
 def _delinquency_sums() -> dict[str, str]:
-    """What a span adds to each total of the mart. Its ``active_dpd`` is null unless the loan is active."""
+    """What a span or day adds to each total of the mart. Its ``active_dpd`` is null unless the loan is active."""
 
     def loans(condition: str) -> str:
         return f"IF({condition}, 1, NULL)"
@@ -82,8 +101,8 @@ def _delinquency_sums() -> dict[str, str]:
         **{f"outstanding_{name}": principal(condition) for name, condition in in_bucket.items()},
         **{f"loans_{name}": loans(condition) for name, condition in is_late.items()},
         **{f"outstanding_{name}": principal(condition) for name, condition in is_late.items()},
-        "loans_written_off_today": loans("from_date = closed_date AND status_name = 'written_off'"),
-        "loans_repaid_today": loans("from_date = closed_date AND status_name = 'repaid'"),
+        "loans_written_off_today": loans("is_closing_day AND status_name = 'written_off'"),
+        "loans_repaid_today": loans("is_closing_day AND status_name = 'repaid'"),
     }
 
 

@@ -7,6 +7,7 @@ come back as lazy DataFrames.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.models.repayments import MARKER_COLUMNS
 from loanloom.plans.warehouse import Warehouse
 from loanloom.quality.checks import run_checks
 from loanloom.quality.suite import STATUS_MAPPED
@@ -119,7 +120,7 @@ def borrower_repayment_behaviour(spark: SparkSession, source_dir: str) -> DataFr
 
 def int_repayment_allocation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every payment's allocation to installments, oldest first, and return the amounts."""
-    return Warehouse(spark, source_dir, output_dir).store("int_repayment_allocation").drop("settles_installment")
+    return Warehouse(spark, source_dir, output_dir).store("int_repayment_allocation").drop(*MARKER_COLUMNS)
 
 
 def dim_customer(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -167,12 +168,12 @@ def fact_repayment(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def fact_funding(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the commitment fact: lender version, amount settled and current exposure."""
-    return Warehouse(spark, source_dir, output_dir).store("fact_funding")
+    return Warehouse(spark, source_dir, output_dir).keep("customer_history").store("fact_funding")
 
 
 def fact_loan_daily_snapshot(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the daily snapshot: every loan on the book on every day, with status and ageing."""
-    return Warehouse(spark, source_dir, output_dir).store("fact_loan_daily_snapshot")
+    return _store_from_shared_inputs(Warehouse(spark, source_dir, output_dir), "fact_loan_daily_snapshot")
 
 
 def mart_delinquency(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

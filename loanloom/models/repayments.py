@@ -27,6 +27,9 @@ SHARE_COLUMNS = (
     "allocated_interest",
 )
 
+# What the stored allocation notes for its readers, beside the amounts.
+MARKER_COLUMNS = ("settles_installment", "ends_payment")
+
 _LOAN_TERMS = ("loan_type_id", "partner_id", "repayment_mode", "grade")
 
 
@@ -42,6 +45,7 @@ def allocate(
     What a payment leaves over, or pays without any schedule, gets a row without an installment, so no money is
     lost. Copies on either side count once. ``settles_installment`` marks the one row that brings an installment
     within the tolerance of its amount; readers find the day it was paid in full without another running sum.
+    ``ends_payment`` marks each payment's last row, so that payments can be counted without a distinct count.
     """
     shares = fill_in_order(
         Queue(payments, "paid_amount", payment_order),
@@ -62,6 +66,7 @@ def allocate(
         f"IF(schedule_id IS NULL, 0, {pro_rata('share', 'due_principal', 'due_amount')}) AS allocated_principal",
         f"IF(schedule_id IS NULL, 0, {pro_rata('share', 'due_interest', 'due_amount')}) AS allocated_interest",
         f"coalesce(unfilled <= {tolerance} AND ({was_open}), false) AS settles_installment",
+        "unspent = 0 AS ends_payment",
     )
 
 

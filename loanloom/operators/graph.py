@@ -1,14 +1,18 @@
 """Graph algorithms on a DataFrame of edges ``(src, dst)``. Every pass is stored, so lineage stays short."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, Observation
 
 from loanloom.functions import exprs
 from loanloom.operators.joins import lookup
 from loanloom.operators.lineage import materialize
+from loanloom.operators.sizing import shuffle_partitions
 from loanloom.operators.skew import find_hot_keys
 from loanloom.operators.unions import union_all
 
-_LAYERS_PER_CUT = 8
+# This many layers of a search are merged into one, so that a deep search reads a logarithmic number of tables.
+_LAYERS_PER_MERGE = 8
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
@@ -57,23 +61,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Search breadth first from all ``sources`` (a column ``node``) at once, along the edges' direction.
 
-    Every few layers, the edges into the nodes reached so far are dropped. So the long, thin tail of a deep search
-    reads only what is left of the graph.
+    Edges and reached nodes are stored in buckets by a hash of the node. A hop is one write, which also notes the buckets
+    that it arrives in, and the next hop opens only those. So the long, thin tail of a deep search reads next to nothing.
 
     Returns:
         Each ``node`` reached, its least number of ``hops``, and the least ``source`` at that distance.
     """
-    edges = materialize(edges.where("src <> dst").distinct(), "edges")
-    frontier = materialize(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"), "layer")
-    cut_off, recent = [], [frontier]
-    while not frontier.isEmpty():
-        # Both sides are stored tables, so Spark knows whether the frontier can be broadcast, and can split a hub.
-        steps = edges.join(frontier.withColumnRenamed("node", "src"), "src").groupBy(*exprs("dst AS node"))
-        arrivals = steps.agg(*exprs("min(hops) + 1 AS hops", "min(source) AS source"))
-        frontier = materialize(arrivals.join(union_all(recent), "node", "left_anti"), "layer")
-        if len(recent) == _LAYERS_PER_CUT:
-            cut_off.append(materialize(union_all(recent), "reached"))
-            edges = materialize(edges.join(cut_off[-1].selectExpr("node AS dst"), "dst", "left_anti"), "edges")
-            recent = []
-        recent.append(frontier)
-    return union_all(cut_off + recent)
+    bucket = f"CAST(pmod(xxhash64(node), {shuffle_partitions(edges)}) AS INT) AS bucket"
+
+    def in_buckets(rows: DataFrame, label: str) -> DataFrame:
+        return materialize(rows.hint("rebalance", "bucket"), label, partition_by=["bucket"])
+
+    def arrive(nodes: DataFrame) -> tuple[DataFrame, list[int]]:
+        seen = Observation()
+        layer = nodes.selectExpr("*", bucket).observe(seen, *exprs("collect_set(bucket) AS buckets"))
+        return materialize(layer, "layer"), seen.get["buckets"]
+
+    edges = edges.where("src <> dst").selectExpr("src AS node", "dst").distinct()
+    edges = in_buckets(edges.selectExpr("*", bucket), "edges")
+    layer, buckets = arrive(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))
+    tiers: defaultdict[int, list[DataFrame]] = defaultdict(list)
+    while buckets:
+        is_near = f"bucket IN ({', '.join(map(str, buckets))})"
+        earlier = [one.where(is_near) for tier in tiers.values() for one in tier]
+        frontier = layer.join(union_all(earlier), "node", "left_anti") if earlier else layer
+        steps = frontier.join(edges.where(is_near), "node").groupBy(*exprs("dst AS node"))
+        tiers[0].append(layer)
+        layer, buckets = arrive(steps.agg(*exprs("min(hops) + 1 AS hops", "min(source) AS source")))
+        level = 0
+        while len(tiers[level]) == _LAYERS_PER_MERGE:
+            tiers[level + 1].append(in_buckets(union_all(tiers.pop(level)), "layers"))
+            level += 1
+    arrivals = union_all([layer, *(one for tier in tiers.values() for one in tier)])
+    return arrivals.groupBy("node").agg(*exprs("min(struct(hops, source)) AS nearest")).select("node", "nearest.*")

@@ -1,7 +1,7 @@
 """Cutting lineage in a way that survives the loss of executors."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from loanloom.sources import files
 _SCOPE_PROPERTY = "loanloom.scratchScope"
 
 
-def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
+def materialize(rows: DataFrame, label: str = "step", partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the copy.
 
     Unlike a cache, the copy outlives executors, can be read column by column, and gives the optimizer its
@@ -22,7 +22,7 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     spark = rows.sparkSession
     scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
     path = f"{scope}/{label}-{uuid.uuid4().hex}" if scope else new_folder(spark, f"scratch-{label}")
-    rows.write.parquet(path)
+    rows.write.partitionBy(list(partition_by)).parquet(path)
     if not scope:
         system, location = files.locate(spark, path)
         system.deleteOnExit(location)

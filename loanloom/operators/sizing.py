@@ -1,8 +1,8 @@
 """Fitting a plan to the size of its data."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-_SMALL_WRITE_BYTES = 16 * 2**20
+from pyspark.sql import DataFrame
 
 
 def largest_input_bytes(rows: DataFrame) -> int:
@@ -17,12 +17,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_for_writing(rows: DataFrame, column: str) -> DataFrame:
-    """Bring together the rows of each value of ``column``, such as a day, so that they fill a few large files.
-
-    Adaptive execution splits large groups and merges small ones. With little data it would merge all of them
-    into one task that opens every file in turn, so there the groups are dealt over the cores instead.
-    """
-    if largest_input_bytes(rows) < _SMALL_WRITE_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
-    return rows.hint("rebalance", column)
+def spread_for_writing(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Give each task an equal, unbroken stretch of the rows in ``order``, so that the ranges of its files are its own."""
+    return rows.repartitionByRange(shuffle_partitions(rows), *order)

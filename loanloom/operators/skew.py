@@ -9,17 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.operators.lineage import materialize
-from loanloom.operators.sizing import largest_input_bytes
+from loanloom.operators.sizing import shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.loanloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Only the largest keys are split. Any other holds under a thousandth of the rows and takes the ordinary path.
-MAX_HOT_KEYS = 1000
+# With this many of the largest keys split per task, any other holds less than an eighth of one task's share of the rows.
+_HOT_KEYS_PER_TASK = 8
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_LEAST_BYTES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -42,29 +40,14 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate from a sample which keys hold more than ``spark.loanloom.hotKeyRows`` rows.
 
-    This reads the key columns once and shuffles only the sample. Input that is too small to hold such a key
-    isn't read at all.
+    This reads the key columns once and shuffles only the sample. It does so even for small files, since hot keys
+    compress best. How many keys come back is bounded by the number of tasks, and so is what any other key can weigh.
     """
-    if not _may_hold_hot_key(rows):
-        return HotKeys()
-    limit = _hot_key_rows(rows)
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sizes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(fraction, seed=0).groupBy("key_hash").count()
-    largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    return HotKeys(frozenset(row.key_hash for row in largest.collect()))
-
-
-def materialize_if_large(rows: DataFrame, label: str = "step") -> DataFrame:
-    """Compute rows once if they are large enough to be probed for hot keys, so that the probe doesn't repeat that."""
-    return materialize(rows, label) if _may_hold_hot_key(rows) else rows
-
-
-def _hot_key_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
-def _may_hold_hot_key(rows: DataFrame) -> bool:
-    return largest_input_bytes(rows) >= _hot_key_rows(rows) * _LEAST_BYTES_PER_ROW
+    largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count"))
+    return HotKeys(frozenset(row.key_hash for row in largest.take(_HOT_KEYS_PER_TASK * shuffle_partitions(rows))))
 
 
 def _key_hash(keys: Sequence[str]) -> str:

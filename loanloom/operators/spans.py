@@ -5,10 +5,11 @@ of shuffles.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import exprs, month_start, sum_or_zero
+from loanloom.functions import exprs, literal, month_start, sum_or_zero
 from loanloom.operators.sizing import spread_for_writing
 
 _VALUES = "* EXCEPT (from_date, to_date)"
@@ -19,18 +20,24 @@ def each_day(spans: DataFrame, name: str) -> DataFrame:
     return spans.selectExpr(f"explode(sequence(from_date, to_date)) AS {name}", _VALUES)
 
 
-def each_day_by_week(spans: DataFrame, name: str) -> DataFrame:
-    """Like ``each_day``, with each week's rows together, ready to be written into daily partitions.
+def each_day_by_week(spans: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``each_day``, with each task holding its own range of ``key`` on each day, ready for daily partitions.
 
     Spans are cut at week ends and shuffled before they are expanded, which moves a fraction of the rows.
     """
     weeks = spans.selectExpr("*", "explode(sequence(trunc(from_date, 'WEEK'), to_date, INTERVAL 7 DAYS)) AS _week")
-    return spread_for_writing(weeks, "_week").selectExpr(
+    return spread_for_writing(weeks, ["_week", key]).selectExpr(
         f"explode(sequence(greatest(from_date, _week), least(to_date, date_add(_week, 6)))) AS {name}",
         "* EXCEPT (from_date, to_date, _week)",
     )
 
 
+def on_day(spans: DataFrame, day: date) -> DataFrame:
+    """The spans that hold ``day``, cut down to it."""
+    holding = spans.where(f"{literal(day)} BETWEEN from_date AND to_date")
+    return holding.selectExpr(_VALUES, f"{literal(day)} AS from_date", f"{literal(day)} AS to_date")
+
+
 def split_by_month(spans: DataFrame) -> DataFrame:
     """Cut spans at month ends, and add the first day of each piece's ``month``."""
     months = spans.selectExpr("*", f"explode(sequence({month_start('from_date')}, to_date, INTERVAL 1 MONTH)) AS month")

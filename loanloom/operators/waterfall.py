@@ -31,8 +31,8 @@ def fill_in_order(supply: Queue, demand: Queue, key: str, hot: HotKeys) -> DataF
 
     Returns:
         One row per stretch, with the columns of both queues (whose names must differ, the key aside), its
-        length as ``share``, and what the demand row still lacks after it as ``unfilled``. Supply beyond all
-        demand has nulls in the demand's columns. The shares of a supply row add up to its amount.
+        length as ``share``, and what the two rows have left after it as ``unspent`` and ``unfilled``. Supply beyond
+        all demand has nulls in the demand's columns. The shares of a supply row add up to its amount.
     """
     offers = supply.rows.where(f"{supply.amount} > 0").selectExpr("*", "true AS _is_supply")
     needs = demand.rows.where(f"{demand.amount} > 0").selectExpr("*", "false AS _is_supply")
@@ -57,6 +57,7 @@ def fill_in_order(supply: Queue, demand: Queue, key: str, hot: HotKeys) -> DataF
             ["_end"],
             descending=True,
             _start=Following("_end"),
+            _supply_end=Latest("IF(_is_supply, _end, NULL)"),
             _demand_end=Latest("IF(_is_supply, NULL, _end)"),
             **{f"_met_{column}": measure for column, measure in carried.items()},
         )
@@ -65,6 +66,7 @@ def fill_in_order(supply: Queue, demand: Queue, key: str, hot: HotKeys) -> DataF
             *(f"_met_{column}.{column}" for column in carried),
             "_end - coalesce(_start, 0) AS share",
             "_demand_end - _end AS unfilled",
+            "_supply_end - _end AS unspent",
         )
 
     return in_lanes(offers.unionByName(needs, allowMissingColumns=True), [key], hot, walk)

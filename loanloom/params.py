@@ -1,6 +1,6 @@
 """Business parameters of a warehouse run."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 from decimal import Decimal
 
@@ -15,7 +15,7 @@ class Params:
             and UTC moments into business dates.
         tolerance: Shortfall that still counts as paid in full, and the slack of the reconciliations.
         calendar_start: First day of the calendar dimension and of the daily balances.
-        calendar_end: Last day of the calendar dimension.
+        calendar_end: Last day of the calendar dimension. A later reporting date extends it to the end of that year.
         local_status_date: Turn a loan's daily status on the local date of its repayment or write-off.
             By default it turns on the UTC date, which can be one day before the local closing day.
     """
@@ -33,8 +33,11 @@ class Params:
             raise ValueError(f"tolerance must not be negative, got {self.tolerance}")
         if self.calendar_end < self.calendar_start:
             raise ValueError(f"the calendar ends ({self.calendar_end}) before it starts ({self.calendar_start})")
+        if self.as_of < self.calendar_start:
+            raise ValueError(f"the reporting date ({self.as_of}) lies before the calendar ({self.calendar_start})")
+        if self.as_of > self.calendar_end:
+            object.__setattr__(self, "calendar_end", date(self.as_of.year, 12, 31))
 
-    @property
-    def last_book_day(self) -> date:
-        """Last day that has daily balances: the reporting date, unless the calendar ends earlier."""
-        return min(self.as_of, self.calendar_end)
+    def as_text(self) -> dict[str, str]:
+        """The parameters in the form in which builds and tables record them."""
+        return {name: str(value) for name, value in asdict(self).items()}

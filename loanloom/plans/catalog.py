@@ -11,7 +11,7 @@ from loanloom.models import arrears, balances, customers, funding, loans, lookup
 from loanloom.sources.tables import Layout
 
 # Parameters that a run fills with something other than a table.
-RUN_ARGUMENTS = ("spark", "params", "skew")
+RUN_ARGUMENTS = ("spark", "params", "skew", "status_edits")
 
 
 def tables_read_by(function: Callable) -> tuple[str, ...]:
@@ -71,7 +71,7 @@ _MODELS = (
     Model(
         repayments.int_repayment_allocation,
         "intermediate",
-        Layout(),
+        Layout(by_month="paid_date"),
         gated_by=("stg_repayment", "stg_repayment_schedule"),
     ),
     Model(loans.int_loan_milestones, "intermediate", gated_by=("stg_loan_movement",)),
@@ -93,25 +93,29 @@ _MODELS = (
     Model(arrears.loan_arrears_summary, "intermediate"),
     Model(arrears.loan_risk_indicators, "intermediate"),
     Model(arrears.borrower_repayment_behaviour, "intermediate"),
-    Model(customers.dim_customer, "warehouse", Layout(cluster_by=("customer_id", "sequence_no"), already_spread=True)),
+    Model(customers.dim_customer, "warehouse", Layout(cluster_by=("customer_id", "sequence_no"))),
     Model(
         loans.fact_loan,
         "warehouse",
-        Layout(by_month="disbursed_date", cluster_by=("loan_type_id", "borrower_customer_id")),
+        Layout(by_month="disbursed_date", cluster_by=("loan_type_id", "borrower_customer_id", "loan_id")),
     ),
     Model(loans.fact_loan_movement, "warehouse", Layout()),
-    Model(repayments.fact_repayment_schedule, "warehouse", Layout(by_month="due_date", cluster_by=("loan_id",))),
-    Model(repayments.fact_repayment, "warehouse", Layout(by_month="paid_date", cluster_by=("loan_id",))),
+    Model(
+        repayments.fact_repayment_schedule,
+        "warehouse",
+        Layout(by_month="due_date", cluster_by=("loan_id", "schedule_id")),
+    ),
+    Model(repayments.fact_repayment, "warehouse", Layout(by_month="paid_date", cluster_by=("loan_id", "repayment_id"))),
     Model(
         funding.fact_funding,
         "warehouse",
-        Layout(by_month="funded_date", cluster_by=("lender_customer_id",)),
+        Layout(by_month="funded_date", cluster_by=("lender_customer_id", "fund_id")),
         gated_by=("stg_fund",),
     ),
     Model(
         arrears.fact_loan_daily_snapshot,
         "warehouse",
-        Layout(by_day="snapshot_date", cluster_by=("loan_id",), already_spread=True),
+        Layout(by_day="snapshot_date", cluster_by=("loan_id",)),
         is_cheap=True,
     ),
     Model(
@@ -129,7 +133,7 @@ _MODELS = (
     Model(
         marts.mart_customer_360,
         "marts",
-        Layout(cluster_by=("customer_id",), already_spread=True),
+        Layout(cluster_by=("customer_id",)),
         gated_by=("fact_repayment_schedule", "fact_funding", "fact_loan_daily_snapshot"),
     ),
     Model(marts.mart_credit_score_by_segment, "marts", Layout()),
@@ -144,6 +148,9 @@ STAGED_SOURCES = tuple(
     if model.layer == "staging" and model.name not in ("stg_movement_status", "stg_customer")
 )
 
+SNAPSHOT = "fact_loan_daily_snapshot"
+MARTS = tuple(model.name for model in _MODELS if model.layer == "marts")
+
 # What a full build stores. The status transition fact is stored only when it is asked for.
 CORE_TABLES = tuple(model.name for model in _MODELS if model.layout and model.name != "fact_loan_movement")
 
@@ -159,7 +166,11 @@ def upstream(names: Iterable[str], with_gates: bool = False) -> list[str]:
     return [name for name in MODELS if name in needed]
 
 
-def read_repeatedly(reads: Iterable[str], at_hand: Container[str] = ()) -> list[str]:
+def read_repeatedly(
+    reads: Iterable[str],
+    at_hand: Container[str] = (),
+    inputs_of: Callable[[str], Iterable[str]] = lambda name: MODELS[name].inputs,
+) -> list[str]:
     """The models that are worth computing once, given a table's name for each pass that is to come.
 
     The models ``at_hand`` need no computing, so their own reads don't count.
@@ -168,5 +179,5 @@ def read_repeatedly(reads: Iterable[str], at_hand: Container[str] = ()) -> list[
     pending = [model for model in _MODELS if model.name not in at_hand]
     for model in reversed(pending):
         if passes[model.name]:
-            passes.update(model.inputs)
+            passes.update(inputs_of(model.name))
     return [model.name for model in pending if passes[model.name] > 1 and not model.is_cheap]

@@ -3,7 +3,7 @@
 import inspect
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from functools import cached_property
+from datetime import date
 from threading import Lock
 from typing import TypeVar
 
@@ -52,10 +52,22 @@ class Warehouse:
         self.at_hand = set(self._inputs)
         self.skew = SourceSkew(self.__getitem__)
 
-    @cached_property
+    @property
     def output_dir(self) -> str:
         """The folder that holds this warehouse's tables."""
-        return self._output_dir or new_folder(self.spark, "warehouse")
+        with self._locks.setdefault("output_dir", Lock()):
+            self._output_dir = self._output_dir or new_folder(self.spark, "warehouse")
+        return self._output_dir
+
+    @property
+    def status_edit_table(self) -> Table:
+        """Where the edits of the status map are kept, so that they hold for every later job."""
+        return Table(self.spark, f"{self.output_dir}/settings/status_edits")
+
+    @property
+    def status_edits(self) -> DataFrame | None:
+        """The edits of the status map; None if it was never edited."""
+        return self.status_edit_table.read() if self._output_dir and self.status_edit_table.receipt() else None
 
     def __getitem__(self, name: str) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
@@ -80,9 +92,9 @@ class Warehouse:
         """A warehouse on the same folders with other parameters or some inputs replaced. It starts afresh."""
         return Warehouse(self.spark, self.source_dir, self.output_dir, params or self.params, self._inputs | inputs)
 
-    def narrowed(self, **inputs: DataFrame) -> "Warehouse":
+    def narrowed(self, params: Params | None = None, **inputs: DataFrame) -> "Warehouse":
         """A ``variant`` on subsets of its inputs. No key can become hot in it, so none is measured again."""
-        subset = self.variant(**inputs)
+        subset = self.variant(params, **inputs)
         subset.skew = self.skew
         return subset
 
@@ -95,11 +107,31 @@ class Warehouse:
         """The models that have a finished table in the output folder."""
         return [name for name, model in MODELS.items() if model.layout and self.table(name).receipt()]
 
+    def stored_as_of(self, name: str) -> date | None:
+        """The reporting date that a stored table was built or last loaded for; None if it doesn't say."""
+        params = (self.table(name).receipt() or {}).get("params")
+        return params and date.fromisoformat(params["as_of"])
+
     def store(self, name: str, **notes) -> DataFrame:
         """Compute a model, replace its table, and return the stored rows."""
-        self.table(name).write(self.apply(MODELS[name].compute), **notes)
+        self.table(name).write(*self.rows_to_write(name), params=self.params.as_text(), **notes)
         return self.load(name)[name]
 
+    def rows_to_write(self, name: str) -> tuple[DataFrame, bool]:
+        """A model computed anew, and whether it has spread its rows for its layout, as it may at less cost."""
+        recipe = self.recipe(name)
+        if "for_writing" in inspect.signature(recipe).parameters:
+            return self.apply(recipe, for_writing=True), True
+        return self.apply(recipe), False
+
+    def recipe(self, name: str) -> Callable[..., DataFrame]:
+        """The function that computes a model."""
+        return MODELS[name].compute
+
+    def inputs_of(self, name: str) -> tuple[str, ...]:
+        """The sources and models that a model's recipe reads."""
+        return tables_read_by(self.recipe(name))
+
     def load(self, *names: str) -> "Warehouse":
         """Take these models from their stored tables."""
         for name in names:
@@ -108,6 +140,7 @@ class Warehouse:
 
     def keep(self, *names: str) -> "Warehouse":
         """Compute these models once, side by side, for the several readers that follow. Nothing is published."""
+        names = [name for name in names if name not in self.at_hand]
         steps: dict[str, Future] = {}
 
         def keep_one(name: str, earlier: list[Future]) -> None:
@@ -125,7 +158,7 @@ class Warehouse:
 
     def keep_shared(self, reads: Iterable[str]) -> "Warehouse":
         """``keep`` whatever would be computed several times, given a table's name for each pass that is to come."""
-        return self.keep(*read_repeatedly(reads, self.at_hand))
+        return self.keep(*read_repeatedly(reads, self.at_hand, self.inputs_of))
 
     def register(self, names: Iterable[str], prefix: str = "") -> None:
         """Make stored tables available to SQL as ``<prefix><layer>.<table>``. Call it again after loading them."""
@@ -142,7 +175,7 @@ class Warehouse:
 
     def _open(self, name: str) -> DataFrame:
         if name in MODELS:
-            return self.apply(MODELS[name].compute)
+            return self.apply(self.recipe(name))
         if name in SOURCE_SCHEMAS and self.source_dir:
             return read_source(self.spark, self.source_dir, name)
         raise KeyError(f"{name} is neither a model nor an available source")

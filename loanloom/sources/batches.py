@@ -4,18 +4,21 @@ A batch is written to a folder of its own and counts only once it has its receip
 rewritten, so readers are undisturbed, and repeating a finished batch does nothing. There may be one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.operators.dedupe import latest_per_key
 from loanloom.operators.joins import among
+from loanloom.operators.lineage import materialize
+from loanloom.operators.sizing import shuffle_partitions
 from loanloom.operators.skew import find_hot_keys
 from loanloom.sources import files
 from loanloom.sources.tables import Layout, Table
 
 _FOLDER_PREFIX = "batch_no="
+_BUCKET = "bucket_no"
 
 
 class BatchLog:
@@ -52,40 +55,113 @@ class BatchLog:
         numbers = self.finished() if numbers is None else numbers
         if not numbers:
             raise FileNotFoundError(f"no finished batch at {self.path}")
-        schema = StructType.fromJson(self.receipt(numbers[-1])["schema"]).add("batch_no", "integer")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(self._batch(number).path for number in numbers)).selectExpr(*schema.names)
+        return self.read_folders([self.folder(number) for number in numbers], like=numbers[-1])
+
+    def read_folders(self, folders: Sequence[str], like: int) -> DataFrame:
+        """The rows in some folders of finished batches, with the columns of the batch ``like``."""
+        schema = StructType.fromJson(self.receipt(like)["schema"]).add("batch_no", "integer")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).selectExpr(*schema.names)
+
+    def folder(self, batch_no: int) -> str:
+        """Where a batch lies."""
+        return f"{self.path}/{_FOLDER_PREFIX}{batch_no}"
 
     def _batch(self, batch_no: int) -> Table:
-        return Table(self.spark, f"{self.path}/{_FOLDER_PREFIX}{batch_no}", self.layout)
+        return Table(self.spark, self.folder(batch_no), self.layout)
 
     def _started(self) -> list[int]:
         names = files.names_in(self.spark, self.path)
         return sorted(int(name.removeprefix(_FOLDER_PREFIX)) for name in names if name.startswith(_FOLDER_PREFIX))
 
 
+class BucketedLog:
+    """A log whose rows lie in buckets by a hash of their ``group``, so that reading some groups opens only their buckets.
+
+    A batch adds a piece to each bucket that it touches. A bucket that has ``compact_every`` pieces is written out anew
+    with the next batch, on its own, and the others stay as they are. Each receipt lists the older pieces still in use.
+
+    Args:
+        buckets: How many there are, fixed with the first batch. By default, the session's shuffle partitions.
+        sort_by: Columns by which files are sorted, so that readers can skip on their statistics.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        group: str,
+        compact_every: int = 16,
+        buckets: int | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> None:
+        self.log = BatchLog(spark, path, Layout(by_bucket=_BUCKET))
+        self.group, self.compact_every, self._buckets, self._sort_by = group, compact_every, buckets, sort_by
+
+    def pieces(self, before: int | None = None) -> dict[int, list[int]]:
+        """For each bucket, the batches that hold its rows now, or did just ``before`` a batch."""
+        if not (numbers := self.log.finished(before)):
+            return {}
+        pieces = {int(bucket): older for bucket, older in self.log.receipt(numbers[-1])["older_pieces"].items()}
+        for name in files.names_in(self.log.spark, self.log.folder(numbers[-1])):
+            if name.startswith(f"{_BUCKET}="):
+                pieces.setdefault(int(name.split("=")[1]), []).append(numbers[-1])
+        return pieces
+
+    def read(self, before: int | None = None, within: DataFrame | None = None, condition: str = "true") -> DataFrame:
+        """The rows that meet ``condition``, with their ``batch_no``. ``within`` holds the only groups that are wanted."""
+        if not (numbers := self.log.finished(before)):
+            raise FileNotFoundError(f"no finished batch at {self.log.path}")
+        pieces = self.pieces(before)
+        if within is None:
+            return self._read_pieces(pieces, numbers[-1]).where(condition)
+        touched = within.selectExpr(self._bucket(self.log.receipt(numbers[-1])["buckets"])).distinct().collect()
+        rows = self._read_pieces({bucket: pieces.get(bucket, []) for (bucket,) in touched}, numbers[-1]).where(condition)
+        return among(rows, self.group, within, find_hot_keys(rows, [self.group]))
+
+    def append(self, batch_no: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame], **notes) -> None:
+        """Add a batch, unless it is finished already. ``compact`` may shrink the rows of the buckets that are rewritten."""
+        numbers, pieces = self.log.finished(batch_no), self.pieces(batch_no)
+        buckets = self.log.receipt(numbers[-1])["buckets"] if numbers else self._buckets or shuffle_partitions(rows)
+        if full := {bucket: older for bucket, older in pieces.items() if len(older) >= self.compact_every}:
+            # Stored first, because a stream's batch may be consumed only once.
+            rows = materialize(rows.selectExpr("*", f"{batch_no} AS batch_no"), "batch")
+            is_full = f"{self._bucket(buckets)} IN ({', '.join(map(str, full))})"
+            rewritten = compact(self._read_pieces(full, numbers[-1]).unionByName(rows.where(is_full)))
+            rows = rows.where(f"NOT {is_full}").drop("batch_no").unionByName(rewritten.drop("batch_no"))
+        dealt = rows.selectExpr("*", f"{self._bucket(buckets)} AS {_BUCKET}").hint("rebalance", _BUCKET)
+        kept = {bucket: older for bucket, older in pieces.items() if bucket not in full}
+        ordered = dealt.sortWithinPartitions(_BUCKET, *self._sort_by, self.group)
+        self.log.append(batch_no, ordered, buckets=buckets, older_pieces=kept, **notes)
+
+    def _bucket(self, buckets: int) -> str:
+        return f"CAST(pmod(xxhash64({self.group}), {buckets}) AS INT)"
+
+    def _read_pieces(self, pieces: dict[int, list[int]], like: int) -> DataFrame:
+        folders = [f"{self.log.folder(number)}/{_BUCKET}={bucket}" for bucket in pieces for number in pieces[bucket]]
+        return self.log.read_folders(folders, like).drop(_BUCKET)
+
+
 class KeyedTable:
     """A table with one row per key, in which a batch costs what it changes and not what the table holds.
 
-    A batch stores only changed and removed rows, and reading takes each key's row from the latest batch. Every
-    ``compact_every`` batches the whole table is written out again, which bounds what a reader has to merge.
+    A batch stores only changed and removed rows, and reading takes each key's row from the latest batch. The rows lie
+    in a ``BucketedLog`` by the first key column, whose compaction bounds what a reader has to merge.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16) -> None:
-        self.log = BatchLog(spark, path)
-        self.keys, self.compact_every = list(keys), compact_every
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], compact_every: int = 16, buckets: int | None = None
+    ) -> None:
+        self.keys, self.entries = list(keys), BucketedLog(spark, path, keys[0], compact_every, buckets)
+        self.log = self.entries.log
 
     def read(self, before: int | None = None, within: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from just ``before`` a batch.
 
-        ``within`` holds values of one key column, and narrows the rows to them before they are merged.
+        ``within`` holds values of the first key column, and narrows the rows to them before they are merged.
         """
-        numbers = self._live_batches(before)
-        entries = self.log.read(numbers)
-        if within is not None:
-            (group,) = within.columns
-            entries = among(entries, group, within, find_hot_keys(entries, [group]))
-        return self._merged(entries) if len(numbers) > 1 else entries.drop("_is_removed", "batch_no")
+        entries = self.entries.read(before, within)
+        is_layered = any(len(pieces) > 1 for pieces in self.entries.pieces(before).values())
+        return (self._latest(entries) if is_layered else entries).drop("_is_removed", "batch_no")
 
     def upsert(self, batch_no: int, rows: DataFrame, **notes) -> None:
         """Insert or replace ``rows`` by key."""
@@ -93,7 +169,7 @@ class KeyedTable:
 
     def replace(self, batch_no: int, rows: DataFrame, within: DataFrame, **notes) -> None:
         """Make ``rows`` the only rows ``within`` some values of one key column. Only the difference is stored."""
-        if not self._live_batches(batch_no):
+        if not self.log.finished(batch_no):
             self.upsert(batch_no, rows, **notes)
             return
         key = f"struct({', '.join(self.keys)}) AS key"
@@ -105,19 +181,11 @@ class KeyedTable:
 
     def superseded_batches(self) -> list[int]:
         """Batches that the current rows no longer need. They are left for a retention policy to clear."""
-        live = self._live_batches(None)
-        return self.log.finished(before=live[0]) if live else []
+        in_use = {number for pieces in self.entries.pieces().values() for number in pieces}
+        return [number for number in self.log.finished()[:-1] if number not in in_use]
 
     def _commit(self, batch_no: int, entries: DataFrame, notes: dict) -> None:
-        live = self._live_batches(batch_no)
-        if len(live) >= self.compact_every:
-            everything = self.log.read(live).unionByName(entries.selectExpr("*", f"{batch_no} AS batch_no"))
-            entries, live = self._merged(everything).selectExpr("*", "false AS _is_removed"), []
-        self.log.append(batch_no, entries, builds_on=live[0] if live else batch_no, **notes)
-
-    def _live_batches(self, before: int | None) -> list[int]:
-        numbers = self.log.finished(before)
-        return numbers and numbers[numbers.index(self.log.receipt(numbers[-1])["builds_on"]) :]
-
-    def _merged(self, entries: DataFrame) -> DataFrame:
-        return latest_per_key(entries, self.keys, ["batch_no"]).where("NOT _is_removed").drop("_is_removed", "batch_no")
+        self.entries.append(batch_no, entries, self._latest, **notes)
+
+    def _latest(self, entries: DataFrame) -> DataFrame:
+        return latest_per_key(entries, self.keys, ["batch_no"]).where("NOT _is_removed")

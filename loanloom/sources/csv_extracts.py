@@ -1,6 +1,7 @@
 """Loading the source systems' CSV extracts into the raw layer, with declared types and nothing lost."""
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Container, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,13 +10,13 @@ from loanloom.operators.unions import union_all
 from loanloom.session import side_by_side
 from loanloom.sources import files
 from loanloom.sources.schemas import SOURCE_SCHEMAS, read_source, source_path
+from loanloom.sources.swaps import Swap
 
 _CSV_OPTIONS = {
     "header": True,
     "enforceSchema": False,
     "mode": "FAILFAST",
     "encoding": "UTF-8",
-    "multiLine": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -75,23 +76,28 @@ _PARTS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, single_line: bool = False) -> DataFrame:
     """Read a file or a folder of files. An empty field is null; a wrong header or a misfit value is an error.
 
-    Fields may hold line breaks, so a file can't be split: deliver a large table as many files. All lines must end
-    as the header does. Telling Spark that ending is what keeps the breaks inside fields from being rewritten.
+    Fields may hold line breaks, and then one task has to read a whole file. Declare an extract ``single_line`` if they
+    don't, and its files are split over many tasks. All lines must end as the header does. Telling Spark that ending is
+    what keeps the breaks inside fields from being rewritten.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
         raise ValueError(f"{path} has no header line")
     header, declared = first_line.value, StructType.fromDDL(schema)
-    left_out = {name: value for name, value in _OPTIONAL_COLUMNS.items() if name not in header}
+    delivered = {name.lower() for name in next(csv.reader([header.removeprefix("\ufeff")]))}
+    left_out = {name: value for name, value in _OPTIONAL_COLUMNS.items() if name not in delivered}
     reader = spark.read.schema(StructType([field for field in declared if field.name not in left_out]))
-    rows = reader.options(**_CSV_OPTIONS, lineSep="\r\n" if header.endswith("\r") else "\n").csv(path)
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    rows = reader.options(**_CSV_OPTIONS, multiLine=not single_line, lineSep=line_end).csv(path)
     return rows.selectExpr(*(f"{left_out.get(name, name)} AS {name}" for name in declared.names))
 
 
-def read_extract(spark: SparkSession, csv_dir: str, source: str, paths: Mapping[str, str] | None = None) -> DataFrame:
+def read_extract(
+    spark: SparkSession, csv_dir: str, source: str, paths: Mapping[str, str] | None = None, single_line: bool = False
+) -> DataFrame:
     """Read a source from ``<csv_dir>/<source>.csv``, or from its separate parts if there is no such file.
 
     ``paths`` gives other locations, relative to ``csv_dir``, for any source or part.
@@ -101,10 +107,10 @@ def read_extract(spark: SparkSession, csv_dir: str, source: str, paths: Mapping[
         return f"{csv_dir}/{(paths or {}).get(name, f'{name}.csv')}"
 
     if source not in _PARTS or files.exists(spark, path_of(source)):
-        return read_csv(spark, path_of(source), SOURCE_SCHEMAS[source])
+        return read_csv(spark, path_of(source), SOURCE_SCHEMAS[source], single_line)
     parts = []
     for name, schema, derived in _PARTS[source]:
-        rows = read_csv(spark, path_of(name), schema)
+        rows = read_csv(spark, path_of(name), schema, single_line)
         values = {column: column for column in rows.columns} | derived
         fields = StructType.fromDDL(SOURCE_SCHEMAS[source])
         parts.append(rows.selectExpr(*(f"{values.get(one, 'NULL')} AS {one}" for one in fields.names)).to(fields))
@@ -112,21 +118,26 @@ def read_extract(spark: SparkSession, csv_dir: str, source: str, paths: Mapping[
 
 
 def load_raw_layer(
-    spark: SparkSession, csv_dir: str, raw_dir: str, paths: Mapping[str, str] | None = None
+    spark: SparkSession,
+    csv_dir: str,
+    raw_dir: str,
+    paths: Mapping[str, str] | None = None,
+    single_line: Container[str] = (),
 ) -> dict[str, DataFrame]:
     """Replace every raw table by its extract, and return the tables. ``raw_dir`` then serves as a source folder.
 
-    All extracts are parsed once before any table is replaced, so a faulty delivery leaves the earlier load whole.
-    """
+    Each extract is parsed once, into a draft. The drafts are published only when all of them are complete, so a faulty
+    delivery leaves the earlier load whole.
 
-    def validated(source: str) -> DataFrame:
-        rows = read_extract(spark, csv_dir, source, paths)
-        rows.write.format("noop").mode("overwrite").save()
-        return rows
+    Args:
+        single_line: The sources whose fields hold no line breaks.
+    """
+    swaps = {source: Swap(spark, source_path(raw_dir, source)) for source in SOURCE_SCHEMAS}
+    drafts = {source: swap.new_draft() for source, swap in swaps.items()}
 
-    def load(source: str) -> DataFrame:
-        extracts[source].write.parquet(source_path(raw_dir, source), mode="overwrite")
-        return read_source(spark, raw_dir, source)
+    def parse(source: str) -> None:
+        read_extract(spark, csv_dir, source, paths, source in single_line).write.parquet(drafts[source])
 
-    extracts = dict(zip(SOURCE_SCHEMAS, side_by_side(spark, validated, SOURCE_SCHEMAS)))
-    return dict(zip(extracts, side_by_side(spark, load, extracts)))
+    side_by_side(spark, parse, SOURCE_SCHEMAS)
+    side_by_side(spark, lambda source: swaps[source].publish(drafts[source]), SOURCE_SCHEMAS)
+    return {source: read_source(spark, raw_dir, source) for source in SOURCE_SCHEMAS}

@@ -25,6 +25,16 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in system.listStatus(location)}
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder, if it exists, to a path that doesn't."""
+    (system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    if system.exists(origin):
+        if not system.exists(destination.getParent()):
+            system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(origin, destination):
+            raise OSError(f"could not move {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, content: dict) -> None:
     """Write ``content`` as one small file."""
     system, location = locate(spark, path)

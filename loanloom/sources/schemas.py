@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.sources.swaps import Swap
+
 _AUDIT_TIMES = "created_at timestamp_ntz, updated_at timestamp_ntz"
 
 SOURCE_SCHEMAS = {
@@ -56,8 +58,8 @@ def source_path(source_dir: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a source table under its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(source_dir, name))
+    """Read a source table under its declared schema. After a load that was stopped, that is its last whole version."""
+    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(Swap(spark, source_path(source_dir, name)).last_good())
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

@@ -7,10 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from loanloom.functions import literal, month_start
+from loanloom.functions import exprs, literal, month_start
+from loanloom.operators.joins import among
 from loanloom.operators.sizing import spread_for_writing
+from loanloom.operators.skew import HotKeys
 from loanloom.session import unless_set
 from loanloom.sources import files
+from loanloom.sources.swaps import WHOLE, Swap
 
 RECEIPT_FILE = "_receipt.json"
 
@@ -25,19 +28,20 @@ class Layout:
     Attributes:
         by_day: Date column that gives one partition per day.
         by_month: Date column that gives one partition per month.
-        cluster_by: Columns by which the files are sorted, so that readers can skip on their statistics.
-        already_spread: The rows arrive grouped by period, or else by cluster key, and need no further shuffle.
+        cluster_by: Columns by which a partition is cut into files and sorted, so that a lookup opens only one of them.
+            Together with the partition they should tell all rows apart: then a hot key can span several files.
+        by_bucket: Integer column that gives one partition per value, in a table that isn't partitioned by date.
     """
 
     by_day: str | None = None
     by_month: str | None = None
     cluster_by: tuple[str, ...] = ()
-    already_spread: bool = False
+    by_bucket: str | None = None
 
     @property
     def partition(self) -> str | None:
         """Name of the partition column: ``due_month`` for a table partitioned by month of ``due_date``."""
-        return f"{self.by_month.removesuffix('_date')}_month" if self.by_month else self.by_day
+        return f"{self.by_month.removesuffix('_date')}_month" if self.by_month else self.by_day or self.by_bucket
 
     @property
     def partition_start(self) -> str | None:
@@ -48,22 +52,37 @@ class Layout:
         """The columns, as DDL, of a table of such rows. A table without rows has no folder to show its month column."""
         return f"{schema.toDDL()}, {self.partition} DATE" if self.by_month else schema.toDDL()
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of ``rows`` in this layout."""
+    def folder(self, start: date | None) -> str:
+        """The name of the partition that begins on ``start``."""
+        return f"{self.partition}={start or _NULL_PARTITION}"
+
+    def starts(self, names: Iterable[str]) -> list[date | None]:
+        """Undo ``folder`` for those of ``names`` that are partitions."""
+        values = (name.split("=")[1] for name in names if name.startswith(f"{self.partition}="))
+        return [None if value == _NULL_PARTITION else date.fromisoformat(value) for value in values]
+
+    def is_among(self, starts: Iterable[date | None]) -> str:
+        """A predicate, never null, that selects these partitions."""
+        starts = set(starts)
+        days = ", ".join(map(literal, sorted(starts - {None}))) or "NULL"
+        return f"IF({self.partition} IS NULL, {None in starts}, coalesce({self.partition} IN ({days}), false))"
+
+    def writer(self, rows: DataFrame, is_spread: bool = False) -> DataFrameWriter:
+        """A writer of ``rows`` in this layout. ``is_spread`` says that each task has its own range of them already."""
         if self.by_month:
             rows = rows.selectExpr("*", f"{self.partition_start} AS {self.partition}")
         partitions = [self.partition] if self.partition else []
-        if order := [*partitions, *self.cluster_by]:
-            spread = rows if self.already_spread else spread_for_writing(rows, order[0])
-            rows = spread.sortWithinPartitions(*order)
+        if self.cluster_by:
+            order = [*partitions, *self.cluster_by]
+            rows = (rows if is_spread else spread_for_writing(rows, order)).sortWithinPartitions(*order)
         return rows.write.partitionBy(partitions)
 
 
 class Table:
     """A folder of Parquet files that any Parquet reader can open.
 
-    A receipt with the schema is written after the data. A folder without one is an unfinished write, and is
-    never read.
+    A receipt with the schema is written after the data. A folder without one is an unfinished write, and is never
+    read. Every change is written aside and then swapped in, so after a stop at any moment the earlier rows are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout = Layout()) -> None:
@@ -71,12 +90,17 @@ class Table:
 
     def receipt(self) -> dict | None:
         """The schema and the notes of the last finished write; None if there is none."""
-        return files.read_json(self.spark, f"{self.path}/{RECEIPT_FILE}")
+        return files.read_json(self.spark, self._swap().last_good(RECEIPT_FILE))
 
-    def write(self, rows: DataFrame, **notes) -> None:
+    def write(self, rows: DataFrame, is_spread: bool = False, **notes) -> None:
         """Replace the whole table, and keep ``notes`` in its receipt."""
-        self.layout.writer(rows).option("partitionOverwriteMode", "static").parquet(self.path, mode="overwrite")
-        files.write_json(self.spark, f"{self.path}/{RECEIPT_FILE}", {"schema": rows.schema.jsonValue(), **notes})
+        swap = self._swap()
+        swap.roll_back()
+        target = swap.new_draft() if files.exists(self.spark, self.path) else self.path
+        self.layout.writer(rows, is_spread).parquet(target)
+        files.write_json(self.spark, f"{target}/{RECEIPT_FILE}", {**notes, "schema": rows.schema.jsonValue()})
+        if target != self.path:
+            swap.publish(target)
 
     def read(self) -> DataFrame:
         """All rows, with the columns as they were written."""
@@ -91,37 +115,53 @@ class Table:
             f"AND {layout.by_month or layout.by_day} BETWEEN {literal(first_day)} AND {literal(last_day)}"
         )
 
-    def replace_partitions(self, rows: DataFrame, starts: Iterable[date | None]) -> None:
-        """Make the partitions that begin on ``starts`` hold exactly ``rows``, leaving all others untouched.
+    def read_partitions(self, starts: Iterable[date | None]) -> DataFrame:
+        """The rows of the partitions that begin on ``starts``."""
+        return self._read_where(self.layout.is_among(starts))
 
-        Spark removes a partition just before it moves the new one in. The receipt names the partitions at stake
-        meanwhile, so that a table which lost one in a stop isn't read until that partition is replaced again.
-        """
+    def partitions(self) -> list[date | None]:
+        """The first day of each partition."""
+        return self.layout.starts(files.names_in(self.spark, self._swap().last_good()))
+
+    def replace_partitions(
+        self, rows: DataFrame, starts: Iterable[date | None], is_spread: bool = False, **notes
+    ) -> None:
+        """Make the partitions that begin on ``starts`` hold exactly ``rows``, and add ``notes``, as one change."""
         if self._schema().names != rows.columns:
             raise ValueError(f"the columns {rows.columns} are not those of the table at {self.path}")
-        partition, lost_earlier = self.layout.partition, self._lost_partitions()
-        folders = {f"{partition}={start or _NULL_PARTITION}" for start in starts}
-        earlier_files = {folder: self._files_in(folder) for folder in folders & files.names_in(self.spark, self.path)}
-        self._note_at_stake(lost_earlier | earlier_files.keys())
-        self.layout.writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
-        # A dynamic overwrite passes over a partition for which it has no rows.
-        for folder, names in earlier_files.items():
-            if names == self._files_in(folder):
-                rows.drop(partition).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
-        self._note_at_stake(lost_earlier - folders)
-
-    def upsert(self, rows: DataFrame, key: str) -> None:
-        """Insert or replace rows by ``key``, rewriting only the partitions that they leave or enter.
-
-        ``rows`` is read several times, so pass something that is cheap to read.
+        draft, folders = self._swap().new_draft(), set(map(self.layout.folder, starts))
+        if folders:
+            self.layout.writer(rows, is_spread).parquet(draft)
+        self._publish(draft, folders, notes)
+
+    def note(self, **notes) -> None:
+        """Add ``notes`` to the receipt."""
+        self._publish(self._swap().new_draft(), set(), notes)
+
+    def replace_within(self, rows: DataFrame, ids: DataFrame, hot: HotKeys = HotKeys(), **notes) -> None:
+        """Put ``rows`` in the place of the rows that have one of ``ids``, a single column named as in the table.
+
+        Only partitions in which something differs are rewritten. Both arguments are read several times, so pass
+        something that is cheap to read.
         """
-        keys = rows.select(key)
-        moving = self.read().join(keys, key, "left_semi").unionByName(rows)
-        starts = [row[0] for row in moving.selectExpr(self.layout.partition_start).distinct().collect()]
-        if not starts:
-            return
-        affected = " OR ".join(f"{self.layout.partition} <=> {literal(start)}" for start in starts)
-        self.replace_partitions(rows.unionByName(self._read_where(affected).join(keys, key, "left_anti")), starts)
+        if self.layout.partition:
+            self.merge_partitions(rows, ids, self.changed_partitions(rows, ids, hot), **notes)
+        elif not self._differences(rows, ids, hot).isEmpty():
+            self.write(self._merged(self.read(), rows, ids), **(self.receipt() | notes))
+        else:
+            self.note(**notes)
+
+    def changed_partitions(self, rows: DataFrame, ids: DataFrame, hot: HotKeys = HotKeys()) -> list[date | None]:
+        """The partitions that ``replace_within`` would rewrite."""
+        changed = self._differences(rows, ids, hot).selectExpr(self.layout.partition_start)
+        return [row[0] for row in changed.distinct().collect()]
+
+    def merge_partitions(self, rows: DataFrame, ids: DataFrame, starts: list[date | None], **notes) -> None:
+        """Carry out ``replace_within`` in the partitions that begin on ``starts``."""
+        layout = self.layout
+        entering = rows.withColumn(layout.partition, *exprs(layout.partition_start)).where(layout.is_among(starts))
+        merged = self._merged(self.read_partitions(starts), entering.selectExpr(*rows.columns), ids)
+        self.replace_partitions(merged, starts, **notes)
 
     def register(self, name: str) -> None:
         """Enter the table in Spark's catalog as an external table, or bring its list of partitions up to date."""
@@ -133,26 +173,37 @@ class Table:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioned} LOCATION {folder}")
         self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS" if partition else f"REFRESH TABLE {name}")
 
+    def _swap(self) -> Swap:
+        return Swap(self.spark, self.path)
+
+    def _publish(self, draft: str, folders: set[str], notes: dict) -> None:
+        files.write_json(self.spark, f"{draft}/{RECEIPT_FILE}", self.receipt() | notes)
+        self._swap().publish(draft, folders | {RECEIPT_FILE})
+
     def _schema(self) -> StructType:
         receipt = self.receipt()
         if receipt is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return StructType.fromJson(receipt["schema"]).toNullable()
 
-    def _files_in(self, folder: str) -> set[str]:
-        return files.names_in(self.spark, f"{self.path}/{folder}")
-
-    def _note_at_stake(self, folders: set[str]) -> None:
-        files.write_json(self.spark, f"{self.path}/{RECEIPT_FILE}", self.receipt() | {"at_stake": sorted(folders)})
+    def _differences(self, rows: DataFrame, ids: DataFrame, hot: HotKeys) -> DataFrame:
+        """The rows that would enter or leave the table."""
+        stored = among(self.read(), *ids.columns, ids, hot)
+        entries = rows.selectExpr("*", "1 AS _change").unionByName(stored.selectExpr("*", "-1 AS _change"))
+        return entries.groupBy(*rows.columns).agg(*exprs("sum(_change) AS _change")).where("_change <> 0")
 
-    def _lost_partitions(self) -> set[str]:
-        return {folder for folder in self.receipt().get("at_stake", ()) if not self._files_in(folder)}
+    @staticmethod
+    def _merged(stored: DataFrame, rows: DataFrame, ids: DataFrame) -> DataFrame:
+        return rows.unionByName(stored.join(ids, ids.columns, "left_anti"))
 
     def _read_where(self, condition: str) -> DataFrame:
-        schema = self._schema()
-        if lost := self._lost_partitions():
-            raise FileNotFoundError(f"{self.path} lost {', '.join(sorted(lost))} in a load that was stopped")
+        schema, layout, swap = self._schema(), self.layout, self._swap()
+        reader = self.spark.read.schema(layout.stored_columns(schema))
         # By default Spark lists a table with one task per partition folder, which can take longer than reading it.
         with unless_set(self.spark, {_LISTING_TASKS_SETTING: self.spark.sparkContext.defaultParallelism}):
-            rows = self.spark.read.schema(self.layout.stored_columns(schema)).parquet(self.path)
+            rows = reader.parquet(swap.last_good())
+            if (stopped := swap.unfinished()) and WHOLE not in stopped.entries:
+                moved = layout.starts(files.names_in(self.spark, stopped.old))
+                rows = rows.where(f"NOT {layout.is_among([*moved, *layout.starts(stopped.added)])}")
+                rows = rows.unionByName(reader.parquet(stopped.old)) if moved else rows
         return rows.where(condition).selectExpr(*schema.names)

@@ -16,7 +16,7 @@ from loanloom.params import Params
 from loanloom.plans.warehouse import Warehouse
 from loanloom.sources.schemas import stream_source
 from loanloom.sources.skew import SourceSkew
-from loanloom.streaming.maintenance import StreamJob, keep_aggregate, keep_matched, keep_recomputed
+from loanloom.streaming.maintenance import StreamJob, keep_aggregate, keep_matched, keep_recomputed, keep_totals
 
 # A payment that reaches the ledger later than this counts as posted late.
 _POSTING_HOURS = 24
@@ -34,10 +34,9 @@ def daily_collections(warehouse: Warehouse, files_per_batch: int | None = None)
         f"{amount('amount')} AS amount",
         f"posted_at > paid_at + INTERVAL {_POSTING_HOURS} HOURS AS is_late",
     )
-    once = payments.where("amount > 0").dropDuplicates(["id"])
-    keys = ["paid_date", "payment_channel"]
-    totals = exprs("count(*) AS payments", "sum(amount) AS paid_amount", "count_if(is_late) AS late_posted_payments")
-    return keep_aggregate(once.groupBy(*keys).agg(*totals), _folder(warehouse, "daily_collections"), keys)
+    sums = {"payments": "1", "paid_amount": "amount", "late_posted_payments": "int(is_late)"}
+    folder = _folder(warehouse, "daily_collections")
+    return keep_totals(payments.where("amount > 0"), folder, ["paid_date", "payment_channel"], sums)
 
 
 def current_loans(warehouse: Warehouse, files_per_batch: int | None = None) -> StreamJob:

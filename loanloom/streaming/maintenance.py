@@ -1,4 +1,4 @@
-"""The three ways in which a stream keeps a stored table current."""
+"""The ways in which a stream keeps a stored table current."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
@@ -9,12 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from loanloom.functions import literal
-from loanloom.operators.joins import among
-from loanloom.operators.lineage import scratch_scope
-from loanloom.operators.skew import find_hot_keys, materialize_if_large
+from loanloom.functions import exprs, literal
+from loanloom.operators.lineage import materialize, scratch_scope
 from loanloom.session import unless_set
-from loanloom.sources.batches import BatchLog, KeyedTable
+from loanloom.sources.batches import BucketedLog, KeyedTable
 
 # By name, each stream and the column that holds its group.
 Streams = Mapping[str, tuple[DataFrame, str]]
@@ -57,6 +55,7 @@ def keep_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> St
     spark = aggregate.sparkSession
     table = KeyedTable(spark, f"{folder}/table", keys)
 
+    @scratch_scope(spark)
     def store(updated: DataFrame, batch_no: int) -> None:
         if table.log.receipt(batch_no):
             # The table has this batch already, but the state store commits only if the batch is consumed.
@@ -67,13 +66,37 @@ def keep_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> St
     return StreamJob(spark, _writer(aggregate, folder, store).outputMode("update"), table)
 
 
+def keep_totals(events: DataFrame, folder: str, keys: Sequence[str], sums: Mapping[str, str]) -> StreamJob:
+    """Maintain ``sums`` by ``keys`` over a stream of events, in which equal rows count once however far apart they come.
+
+    Dropping duplicates would send every copy of an event to one task. An aggregation reduces them in the map tasks
+    first, and its state tells a new event from a known one: only for a new one are the first and last batch the same.
+    """
+    spark = events.sparkSession
+    table = KeyedTable(spark, f"{folder}/table", keys)
+    sightings = events.selectExpr("*", "current_timestamp() AS batch_time").groupBy(*events.columns)
+    seen = sightings.agg(*exprs("min(batch_time) = max(batch_time) AS is_new"))
+
+    @scratch_scope(spark)
+    def store(updated: DataFrame, batch_no: int) -> None:
+        added = updated.where("is_new").groupBy(*keys).agg(*exprs(*(f"sum({one}) AS {name}" for name, one in sums.items())))
+        # Even a batch that the table has already must be consumed, or the state store doesn't commit it.
+        totals = added = materialize(added, "added")
+        if table.log.finished(batch_no):
+            earlier = table.read(batch_no, within=added.select(keys[0])).join(added, list(keys), "left_semi")
+            totals = added.unionByName(earlier).groupBy(*keys).agg(*exprs(*(f"sum({name}) AS {name}" for name in sums)))
+        table.upsert(batch_no, totals)
+
+    return StreamJob(spark, _writer(seen, folder, store).outputMode("update"), table)
+
+
 def keep_recomputed(streams: Streams, recompute: Recompute, folder: str, keys: Sequence[str]) -> StreamJob:
     """Maintain a table in which one late row can change many rows of its group, such as a loan or a customer.
 
     Every row that arrives is added to a stored history. The groups that a batch names are then recomputed from
     their whole history by ordinary batch code, and the difference is stored. A group's rows never have to fit
-    into one value of state, and the batch code can split a hot group as usual. The price is a scan of the history
-    per batch, so prefer few large batches.
+    into one value of state, and the batch code can split a hot group as usual. History and table lie in buckets
+    by group, and a batch reads only those of its own groups.
 
     Args:
         keys: The table's key. Its first column holds the group.
@@ -83,7 +106,7 @@ def keep_recomputed(streams: Streams, recompute: Recompute, folder: str, keys: S
 
     @scratch_scope(history.spark)
     def store(batch: DataFrame, batch_no: int) -> None:
-        groups = history.add(batch, batch_no)
+        groups = history.add(materialize(batch, "batch"), batch_no)
         table.replace(batch_no, recompute(history.of(groups), groups), within=groups)
 
     return StreamJob(history.spark, _writer(history.arrivals, folder, store), table)
@@ -100,14 +123,15 @@ def keep_matched(streams: Streams, match: Recompute, folder: str, key: str, time
         time: The column of every stream that holds a row's moment.
     """
     # Spark skips Parquet row groups by dates, but not by timestamps without a zone.
-    history = _History(streams, key, f"{folder}/history", shared_columns=[f"CAST({time} AS DATE) AS day"])
+    history = _History(streams, key, f"{folder}/history", shared_columns={"day": f"CAST({time} AS DATE)"})
     days_back = math.ceil(reach / timedelta(days=1))
     table = KeyedTable(history.spark, f"{folder}/table", [key])
 
     @scratch_scope(history.spark)
     def store(batch: DataFrame, batch_no: int) -> None:
+        batch = materialize(batch, "batch")
         groups = history.add(batch, batch_no)
-        first_day = history.log.read([batch_no]).selectExpr("min(day)").first()[0]
+        first_day = batch.selectExpr("min(day)").first()[0]
         is_in_reach = f"day >= date_sub({literal(first_day)}, {days_back})"
         table.upsert(batch_no, match(history.of(groups, is_in_reach), groups))
 
@@ -117,27 +141,24 @@ def keep_matched(streams: Streams, match: Recompute, folder: str, key: str, time
 class _History:
     """Several streams as one stream of ``arrivals``, and a log of all that it has delivered."""
 
-    def __init__(self, streams: Streams, group: str, path: str, shared_columns: Sequence[str] = ()) -> None:
+    def __init__(self, streams: Streams, group: str, path: str, shared_columns: Mapping[str, str] | None = None) -> None:
+        shared = [f"{value} AS {name}" for name, value in (shared_columns or {}).items()]
         tagged = (
-            rows.selectExpr(f"{column} AS {group}", *shared_columns, f"struct(*) AS {name}")
+            rows.selectExpr(f"{column} AS {group}", *shared, f"struct(*) AS {name}")
             for name, (rows, column) in streams.items()
         )
         self.arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
         self.spark, self.names, self.group = self.arrivals.sparkSession, list(streams), group
-        self.log = BatchLog(self.spark, path)
+        self.log = BucketedLog(self.spark, path, group, sort_by=list(shared_columns or ()))
 
     def add(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        """Log a batch of arrivals, and return the groups that it names."""
-        self.log.append(batch_no, batch)
-        return materialize_if_large(self.log.read([batch_no]).select(self.group).distinct(), "groups")
+        """Log a stored batch of arrivals, and return the groups that it names. Compaction drops redelivered rows."""
+        self.log.append(batch_no, batch, compact=lambda entries: entries.drop("batch_no").distinct())
+        return materialize(batch.select(self.group).distinct(), "groups")
 
     def of(self, groups: DataFrame, condition: str = "true") -> dict[str, DataFrame]:
-        """Each stream's logged rows of the groups that the last batch named, as far as they meet ``condition``."""
-        batches = self.log.finished()
-        entries = self.log.read(batches).where(condition)
-        if len(batches) > 1:
-            hot = find_hot_keys(entries, [self.group])
-            entries = materialize_if_large(among(entries, self.group, groups, hot), "history")
+        """Each stream's logged rows of these groups, as far as they meet ``condition``."""
+        entries = materialize(self.log.read(within=groups, condition=condition), "history")
         return {name: entries.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in self.names}
 
 

@@ -51,12 +51,22 @@ def test_a_faulty_delivery_leaves_the_earlier_load_whole(spark, tmp_path):
     for name, line_end in zip(SOURCE_SCHEMAS, cycle(["\n", "\r\n"])):
         write_csv(tmp_path / f"{name}.csv", arrow_table(name, []).schema.names, [{"id": "1"}], line_end=line_end)
     load_raw_layer(spark, str(tmp_path), str(tmp_path / "raw"))
-    earlier = data_files(tmp_path / "raw")
+    earlier = {table: data_files(table) for table in (tmp_path / "raw").glob("*.parquet")}
 
     write_csv(tmp_path / "fund.csv", arrow_table("fund", []).schema.names, [{"nominal": "plenty"}])
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):
         load_raw_layer(spark, str(tmp_path), str(tmp_path / "raw"))
-    assert data_files(tmp_path / "raw") == earlier
+    assert len(earlier) == len(SOURCE_SCHEMAS) and {table: data_files(table) for table in earlier} == earlier
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_extract_without_line_breaks_in_its_fields_is_read_by_many_tasks(spark, tmp_path, setting, line_end):
+    rows = [{"id": f"F{number}", "nominal": float(number)} for number in range(2000)]
+    write_csv(tmp_path / "fund.csv", arrow_table("fund", []).schema.names, rows, line_end=line_end)
+    setting("spark.sql.files.maxPartitionBytes", 4096)
+    extract = read_extract(spark, str(tmp_path), "fund", single_line=True)
+    assert extract.rdd.getNumPartitions() > 5
+    assert_same(extract, arrow_table("fund", rows))
 
 
 def test_payments_without_posting_times_count_as_posted_at_once(spark, tmp_path):

@@ -197,7 +197,7 @@ def test_operations_on_spans_equal_those_on_their_days(spark, rng):
     pieces = split_at(table, ["DATE'2026-03-08'", "date_add(from_date, 2)", "to_date", "CAST(NULL AS DATE)"])
     assert pieces.where("from_date < DATE'2026-03-08' AND to_date >= DATE'2026-03-08'").isEmpty()
     assert_rows(each_day(pieces, "day"), days)
-    assert_rows(each_day_by_week(table, "day"), days)
+    assert_rows(each_day_by_week(table, "day", "key"), days)
     summed = each_day(add_up(table, ["key"], "spans", {"size": "size"}), "day")
     assert_rows(summed, [(*group, len(sizes), sum(sizes)) for group, sizes in totals.items()])
 
@@ -220,7 +220,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, rng, split_hot_keys)
 
 
 def test_nearest_sources_at_any_depth(spark, rng):
-    edges = [*pairwise(range(100, 120)), (119, 100), *((rng.randrange(60), rng.randrange(60)) for _ in range(110))]
+    edges = [*pairwise(range(100, 301)), (300, 100), *((rng.randrange(60), rng.randrange(60)) for _ in range(110))]
+    edges += [edge for spoke in range(1000, 1200) for edge in ((150, spoke), (spoke, 150))]
     sources = [100, 3, 5, 5, 8, 999]
     best = {node: (0, node) for node in sources}
     for _ in edges:
@@ -233,3 +234,17 @@ def test_nearest_sources_at_any_depth(spark, rng):
         from_records(spark, edges, "src int, dst int"), from_records(spark, [(node,) for node in sources], "node int")
     )
     assert_rows(found, [(node, *nearest) for node, nearest in best.items()])
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(2_000_000).selectExpr("'one loan' AS key").coalesce(1).write.parquet(str(tmp_path / "copies"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 100_000
+    assert len(find_hot_keys(spark.read.parquet(str(tmp_path / "copies")), ["key"]).hashes) == 1
+
+
+def test_no_key_that_is_left_whole_comes_near_a_tasks_share(spark, split_hot_keys, setting):
+    setting("spark.sql.shuffle.partitions", 200)
+    rows = spark.range(2_000_000).selectExpr("int(sqrt(id * 4.5)) AS key")
+    hot = find_hot_keys(rows, ["key"])
+    heaviest_other = rows.where(f"NOT {hot.match(['key'])}").groupBy("key").count().selectExpr("max(count)").first()[0]
+    assert len(hot.hashes) > 1000 and heaviest_other <= 2_000_000 / 200 / 8

@@ -5,9 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from loanloom import Warehouse
 from loanloom.definitions import plain_sql
-from loanloom.sources.batches import KeyedTable
+from loanloom.sources.batches import BucketedLog, KeyedTable
+from loanloom.sources.records import from_records
+from loanloom.sources.schemas import stream_source
 from loanloom.streaming import jobs
-from tests.sources import CODE_LISTS, deliver, odd_tables, stamped
+from loanloom.streaming.maintenance import keep_recomputed
+from tests.sources import CODE_LISTS, deliver, odd_tables, payment, stamped
 from tests.support import assert_same, rows_of, run_sql
 
 # Each job with its definition and the sources that it streams.
@@ -74,3 +77,40 @@ def test_a_settlement_finds_its_commitment_however_late_either_arrives(spark, tm
 
     settled = stream.table.read().select("fund_id", "is_settled_in_time")
     assert dict(rows_of(settled)) == {"edge": True, "slow": False, "late": True}
+
+
+def test_over_many_batches_a_stream_reads_and_compacts_only_the_buckets_that_it_touches(spark, tmp_path):
+    def run():
+        streams = {"repayment": (stream_source(spark, str(tmp_path), "repayment", files_per_batch=1), "loan_id")}
+        job = keep_recomputed(streams, total_paid, str(tmp_path / "output"), ["loan_id"])
+        job.catch_up()
+        return job.table
+
+    def total_paid(history, loan_ids):
+        return history["repayment"].distinct().groupBy("loan_id").sum("amount").toDF("loan_id", "paid")
+
+    deliver(tmp_path, "repayment", [payment(f"first {n}", f"L{n}", "2026-01-01", 1) for n in range(40)])
+    for number in range(20):
+        deliver(tmp_path, "repayment", [payment(f"P{number}", "L0", "2026-02-01", 1)] * 2)
+        if number == 9:
+            run()
+    table = run()
+
+    assert dict(rows_of(table.read())) == {f"L{n}": 1 for n in range(40)} | {"L0": 21}
+    history = BucketedLog(spark, str(tmp_path / "output" / "history"), "loan_id")
+    for log in (history, table.entries):
+        assert sorted(log.pieces().values()) == [[0]] * 7 + [[16, 17, 18, 19, 20]]
+    own = history.read(within=from_records(spark, [("L0",)], "loan_id string"))
+    assert len({path.split("/")[-2] for path in own.inputFiles()}) == 1
+    assert own.count() == 1 + 16 + 2 * 4
+
+
+def test_copies_of_a_payment_are_reduced_before_they_are_shuffled_to_the_state(spark, tmp_path, capsys):
+    deliver(tmp_path, "repayment", [payment("P", "L", "2026-01-01", 5)] * 100)
+    job = jobs.daily_collections(Warehouse(spark, str(tmp_path), str(tmp_path / "output")))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("StateStoreSave") < plan.index("Exchange") < plan.index("partial_min")
+    assert rows_of(job.table.read().select("payments", "paid_amount")) == [(1, 5)]

@@ -1,13 +1,16 @@
 """Stored tables: their layout, and what happens to them on a rewrite or after a stop."""
 
+from collections import defaultdict
 from datetime import date
+from itertools import count, pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from loanloom.operators.lineage import materialize, scratch_scope
-from loanloom.session import shared_folder, side_by_side
+from loanloom.session import shared_folder, side_by_side, unless_set
+from loanloom.sources import files
 from loanloom.sources.batches import BatchLog, KeyedTable
 from loanloom.sources.records import from_records
 from loanloom.sources.tables import Layout, Table
@@ -30,8 +33,10 @@ def table(spark, rows, tmp_path):
 
 
 def test_rows_lie_in_month_folders_sorted_by_the_cluster_key(table):
-    ids = {Path(name).parts[0]: pq.ParquetFile(f"{table.path}/{name}").read()["id"] for name in data_files(table.path)}
-    assert {folder: column.to_pylist() for folder, column in ids.items()} == {
+    ids = defaultdict(list)
+    for name in sorted(data_files(table.path)):
+        ids[Path(name).parts[0]] += pq.ParquetFile(f"{table.path}/{name}").read()["id"].to_pylist()
+    assert ids == {
         "due_month=2026-01-01": ["a", "b", "c"],
         "due_month=2026-02-01": ["d"],
         "due_month=__HIVE_DEFAULT_PARTITION__": ["e"],
@@ -53,20 +58,34 @@ def test_a_rewrite_leaves_no_stale_partition_whatever_the_session_prefers(table,
     assert table.read().columns == ["id", "due_date"] and table.read().isEmpty()
 
 
-def test_an_unfinished_write_is_not_a_table(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    table.write(spark.range(10))
+def test_a_failed_write_leaves_the_last_good_table_or_none(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    failing = spark.range(10).selectExpr("IF(id = 7, raise_error('stopped'), id) AS id")
     with pytest.raises(Exception, match="stopped"):
-        table.write(spark.range(10).selectExpr("IF(id = 7, raise_error('stopped'), id) AS id"))
+        table.write(failing)
     with pytest.raises(FileNotFoundError):
         table.read()
+    table.write(spark.range(3))
+    with pytest.raises(Exception, match="stopped"):
+        table.write(failing)
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+
+
+def test_files_of_a_partition_have_ranges_of_their_own_and_a_hot_key_spans_several(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), Layout(by_month="due_date", cluster_by=("key", "id")))
+    key = "IF(id % 3 = 0, 500, pmod(hash(id), 1000)) AS key"
+    table.write(spark.range(30_000).selectExpr("id", key, "DATE'2026-01-15' AS due_date"))
+    keys = (pq.ParquetFile(f"{table.path}/{name}").read()["key"].to_pylist() for name in data_files(table.path))
+    ranges = sorted((min(held), max(held), len(held)) for held in keys)
+    assert len(ranges) == 8 and all(one[1] <= other[0] for one, other in pairwise(ranges))
+    assert sum(low <= 500 <= high for low, high, _ in ranges) >= 3 and max(size for *_, size in ranges) < 6000
 
 
 def test_an_upsert_moves_rows_between_partitions_and_touches_no_others(table, rows):
     january = data_files(f"{table.path}/due_month=2026-01-01")
     changes = [("d", MARCH), ("e", MARCH), ("f", MARCH)]
     for _ in range(2):
-        table.upsert(rows(changes), "id")
+        table.replace_within(rows(changes), rows(changes).select("id"))
         assert rows_of(table.read()) == sorted(ROWS[:3] + changes)
     assert data_files(f"{table.path}/due_month=2026-01-01") == january
 
@@ -98,7 +117,7 @@ def test_a_keyed_table_stores_only_changes_and_compacts_itself(spark, tmp_path):
     def frame(*records):
         return from_records(spark, records, "value int, owner string, place int")
 
-    table = KeyedTable(spark, str(tmp_path), ["owner", "place"], compact_every=3)
+    table = KeyedTable(spark, str(tmp_path), ["owner", "place"], compact_every=3, buckets=1)
     only_a = frame((0, "a", 0)).select("owner")
     table.upsert(0, frame((1, "a", 1), (2, "a", 2), (3, "a", None), (4, "b", 1)))
     table.replace(1, frame((1, "a", 1), (None, "a", 2)), within=only_a)
@@ -138,6 +157,16 @@ def test_reading_a_table_leaves_the_session_settings_as_they_were(spark, table):
     assert spark.conf.getAll == before
 
 
+def test_a_borrowed_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.loanloom.borrowed"
+    first, second = unless_set(spark, {name: "1"}), unless_set(spark, {name: "1"})
+    first.__enter__(), second.__enter__()
+    first.__exit__(None, None, None)
+    assert spark.conf.get(name) == "1"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(name, None) is None
+
+
 def test_partitions_are_not_replaced_by_rows_of_another_shape(table, rows):
     with pytest.raises(ValueError, match="are not those of the table"):
         table.replace_partitions(rows(ROWS).withColumnRenamed("id", "key"), [JANUARY])
@@ -146,22 +175,33 @@ def test_partitions_are_not_replaced_by_rows_of_another_shape(table, rows):
 def test_an_empty_table_can_be_read_by_period_and_merged_into(table, rows):
     table.write(rows([]))
     assert table.read_period(JANUARY, MARCH).isEmpty()
-    table.upsert(rows(ROWS), "id")
+    table.replace_within(rows(ROWS), rows(ROWS).select("id"))
     assert rows_of(table.read()) == sorted(ROWS)
 
 
-def test_a_table_that_lost_a_partition_in_a_stop_is_not_read_until_it_is_back(table, rows, monkeypatch, tmp_path):
-    def stop_between_removing_and_moving_in(*_):
-        Path(table.path, "due_month=2026-02-01").rename(tmp_path / "set aside")
-        raise InterruptedError
-
-    february = rows([("f", FEBRUARY)]), [FEBRUARY.replace(day=1)]
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Layout, "writer", stop_between_removing_and_moving_in)
-        table.replace_partitions(*february)
-    table.replace_partitions(rows([("m", MARCH)]), [MARCH.replace(day=1)])
-    with pytest.raises(FileNotFoundError, match="lost due_month=2026-02-01"):
-        table.read()
-
-    table.replace_partitions(*february)
-    assert [row[0] for row in rows_of(table.read())] == ["a", "b", "c", "e", "f", "m"]
+@pytest.mark.parametrize("whole", [True, False], ids=["table", "partitions"])
+def test_a_stop_at_any_step_of_a_swap_leaves_the_old_rows_readable(table, rows, monkeypatch, whole):
+    new, move = [*ROWS[:3], ("f", FEBRUARY), ("m", MARCH)], files.move
+
+    def replace():
+        if whole:
+            table.write(rows(new))
+        else:
+            table.replace_partitions(rows(new[3:]), [FEBRUARY.replace(day=1), MARCH.replace(day=1), None])
+
+    # Each attempt gets one move further, so stops within the undoing of the attempt before are met as well.
+    for n_moves in count():
+        allowed = iter(range(n_moves))
+
+        def move_or_stop(*arguments):
+            if next(allowed, None) is None:
+                raise InterruptedError
+            move(*arguments)
+
+        monkeypatch.setattr(files, "move", move_or_stop)
+        try:
+            replace()
+            break
+        except InterruptedError:
+            assert rows_of(table.read()) == sorted(ROWS)
+    assert n_moves >= 2 and rows_of(table.read()) == sorted(new)
