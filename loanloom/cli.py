@@ -7,19 +7,21 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from loanloom.analytics.catalog import REPORTS
+from loanloom.incremental.loads import delivered_since, load_delivery
 from loanloom.incremental.loans import STATUS_EDIT_SCHEMA, loans_touched_since, remap_statuses, upsert_loans
 from loanloom.incremental.payments import screen_payments
-from loanloom.incremental.snapshot import DAILY_TABLES, SNAPSHOT, restate_snapshot
+from loanloom.incremental.snapshot import DAILY_TABLES, restate_snapshot
 from loanloom.learning import queries as learning
 from loanloom.params import Params
-from loanloom.plans.build import build, table_totals, with_upstream_tables
-from loanloom.plans.catalog import CORE_TABLES, MODELS, tables_read_by
+from loanloom.plans.build import build, check_stored, table_totals, with_upstream_tables
+from loanloom.plans.catalog import CORE_TABLES, MARTS, MODELS, SNAPSHOT, tables_read_by
+from loanloom.plans.stored import StoredWarehouse, build_marts
 from loanloom.plans.warehouse import Warehouse
 from loanloom.quality import reports
-from loanloom.quality.checks import run_checks
-from loanloom.quality.suite import checks_within
 from loanloom.session import create_session
 from loanloom.sources.csv_extracts import load_raw_layer, read_csv
+from loanloom.sources.schemas import SOURCE_SCHEMAS
+from loanloom.sources.tables import Table
 from loanloom.streaming import jobs
 
 _STREAMS = {
@@ -60,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     paths = dict(pair.split("=", 1) for pair in options.file)
-    load_raw_layer(warehouse.spark, options.source_dir, options.output_dir, paths)
+    load_raw_layer(warehouse.spark, options.source_dir, options.output_dir, paths, options.single_line)
 
 
 def _build(warehouse: Warehouse, options: argparse.Namespace) -> str:
@@ -74,13 +76,21 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> str:
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> str:
-    stored = warehouse.stored()
-    staged = [name for name, model in MODELS.items() if model.layer == "staging"]
-    results = run_checks(warehouse.load(*stored), checks_within([*staged, *stored], warehouse.params))
-    reports.publish_results(warehouse, results).show(len(results), truncate=False)
+    results = check_stored(warehouse)
+    Table(warehouse.spark, f"{warehouse.output_dir}/{reports.NAMESPACE}/report").read().show(len(results), truncate=False)
     return reports.verdict(results)
 
 
+def _marts(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    built = build_marts(warehouse.spark, warehouse.output_dir, options.select, warehouse.params)
+    table_totals(built, options.select).show(truncate=False)
+
+
+def _update(warehouse: Warehouse, options: argparse.Namespace) -> str:
+    load_delivery(warehouse, delivered_since(warehouse, options.since))
+    return _check(warehouse, options)
+
+
 def _restate(warehouse: Warehouse, options: argparse.Namespace) -> None:
     tables = [name for name in DAILY_TABLES if name == SNAPSHOT or warehouse.table(name).receipt()]
     restate_snapshot(warehouse, options.days, tables)
@@ -101,6 +111,7 @@ def _remap(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _report(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse = StoredWarehouse(warehouse.spark, warehouse.source_dir, warehouse.output_dir, warehouse.params)
     warehouse.keep_shared(name for report in options.names for name in tables_read_by(REPORTS[report]))
     for name in options.names:
         warehouse.publish(_REPORT_NAMESPACE, name, warehouse.apply(REPORTS[name]))
@@ -142,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, "load CSV extracts into raw Parquet tables")
     load.add_argument("--file", action="append", default=[], metavar="NAME=PATH", help="where an extract lies")
+    load.add_argument(
+        "--single-line", nargs="+", default=[], choices=SOURCE_SCHEMAS, metavar="SOURCE", help="has no line breaks in fields"
+    )
 
     full = command("build", _build, "build and check the warehouse")
     full.add_argument("--select", nargs="+", choices=MODELS, metavar="MODEL", help="only these and what they read")
@@ -152,10 +166,16 @@ def _parser() -> argparse.ArgumentParser:
 
     command("check", _check, "check the sources and the stored tables")
 
+    marts = command("marts", _marts, "build marts from the stored dimensions and facts, opening no source")
+    marts.add_argument("--select", nargs="+", choices=MARTS, default=MARTS, metavar="MART")
+
+    update = command("update", _update, "load what has arrived into all stored tables, and check them")
+    update.add_argument("--since", type=datetime.fromisoformat, required=True, help="UTC time of the last load")
+
     restate = command("restate", _restate, "replace the last days of the stored daily tables")
     restate.add_argument("--days", type=int, default=30)
 
-    upsert = command("upsert", _upsert, "merge the loans that new rows touch into the stored loan fact")
+    upsert = command("upsert", _upsert, "merge the loans that new rows touch into the stored facts")
     upsert.add_argument("--since", type=datetime.fromisoformat, required=True, help="UTC time of the last load")
 
     command("intake", _intake, "store the good payments and the quarantined ones apart")
@@ -163,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     remap = command("remap", _remap, "rebuild the stored tables under an edited status map")
     remap.add_argument("edits", help=f"CSV file of {STATUS_EDIT_SCHEMA}")
 
-    report = command("report", _report, "compute reports from the sources and store them")
+    report = command("report", _report, "compute reports, from stored tables where they can be, and store them")
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="report", help="any of: %(choices)s")
 
     fit = command("fit", _fit, "fit a credit model, and store it and its scores")

@@ -1,4 +1,7 @@
-"""Entry points that fit a model on a folder of source tables, store it below ``output_dir``, and apply it."""
+"""Entry points that fit a model on a folder of source tables, store it below ``output_dir``, and apply it.
+
+Where ``output_dir`` holds a warehouse that was built for the same parameters, its stored tables are read.
+"""
 
 import logging
 from datetime import datetime
@@ -10,7 +13,7 @@ from loanloom.functions import literal
 from loanloom.learning import credit_loss, first_payment, segments
 from loanloom.operators.lineage import materialize
 from loanloom.params import Params
-from loanloom.plans.warehouse import Warehouse
+from loanloom.plans.stored import StoredWarehouse
 from loanloom.session import side_by_side
 
 NAMESPACE = "learning"
@@ -30,7 +33,7 @@ def first_payment_default_model(
     Splitting by time tests the model as it would be used. The model is stored, and so is its quality per split.
     With nothing to learn from, no model is stored and every loan gets even odds.
     """
-    warehouse = Warehouse(spark, source_dir, output_dir, params)
+    warehouse = StoredWarehouse(spark, source_dir, output_dir, params)
     labels = warehouse["loan_first_payment_default"].where("is_fpd_observable").select("loan_id", "is_fpd")
     labelled = warehouse.apply(first_payment.application_features).join(labels, "loan_id")
     split = f"IF(requested_at < {literal(test_from)}, 'train', 'test') AS split"
@@ -58,7 +61,7 @@ def credit_score_calibration(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, params: Params = Params()
 ) -> DataFrame:
     """Fit and store the curve from credit score to first payment default probability."""
-    warehouse = Warehouse(spark, source_dir, output_dir, params)
+    warehouse = StoredWarehouse(spark, source_dir, output_dir, params)
     return warehouse.publish(NAMESPACE, "score_calibration", warehouse.apply(first_payment.score_calibration))
 
 
@@ -66,7 +69,7 @@ def borrower_segments(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, params: Params = Params()
 ) -> DataFrame:
     """Learn five segments of borrowers, store their means and the feature scaling, and assign every borrower."""
-    warehouse = Warehouse(spark, source_dir, output_dir, params).keep_shared(["mart_customer_360"])
+    warehouse = StoredWarehouse(spark, source_dir, output_dir, params).keep_shared(["mart_customer_360"])
     features = materialize(warehouse.apply(segments.borrower_features), "features")
     segmentation = segments.fit_segments(features)
     warehouse.publish(NAMESPACE, "borrower_segmentation", segmentation.as_table(spark))
@@ -77,7 +80,7 @@ def expected_credit_loss(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, params: Params = Params()
 ) -> DataFrame:
     """Learn and store default timing and loss severity, and return each live loan's lifetime expected loss."""
-    warehouse = Warehouse(spark, source_dir, output_dir, params).keep("int_repayment_allocation", "loan_spans")
+    warehouse = StoredWarehouse(spark, source_dir, output_dir, params).keep("int_repayment_allocation", "loan_spans")
     history = materialize(warehouse.apply(credit_loss.due_date_history), "history")
     model = credit_loss.fit_loss_model(history, partial(warehouse.publish, NAMESPACE))
     return model.expected_loss(history, params)

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from loanloom.sources.schemas import SOURCE_SCHEMAS, source_path
 
@@ -47,6 +48,13 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
                 assert _equal(got, wanted), f"{name} should be {wanted} in {actual.slice(row, 1).to_pylist()}"
 
 
+def assert_schema(name: str, result: DataFrame) -> None:
+    """A job's result has the columns and types that its readers rely on, where ``result_schemas.txt`` pins them."""
+    pinned = dict(line.split(": ") for line in Path(__file__).with_name("result_schemas.txt").read_text().splitlines())
+    if name in pinned:
+        assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(pinned[name])]
+
+
 def data_files(folder: Path | str) -> dict[str, int]:
     """The Parquet files below a folder, with the times at which they were written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in Path(folder).rglob("part-*.parquet")}

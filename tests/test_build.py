@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from loanloom import Params, Warehouse
+from loanloom.analytics.catalog import REPORTS
 from loanloom.cli import main
 from loanloom.plans.build import build, with_upstream_tables
 from loanloom.plans.catalog import CORE_TABLES, MODELS, read_repeatedly
@@ -141,14 +142,31 @@ def test_the_command_line_builds_loads_and_checks(spark, sources, output, settin
         report = spark.read.parquet(str(output / "quality" / "report"))
         return exit_status, {row.check_name for row in report.where("status = 'error'").collect()}
 
-    # Each load brings one table up to date, and the checks point at those that still lack the new payment.
+    # The checks notice that the stored tables lack a payment, and either load brings all of them level.
     deliver(sources, "repayment", [payment("Q", "L", "2026-08-20", 100)])
-    assert main(["restate", *folders, "--days", "3"]) == 0
-    assert check() == (1, {"snapshot_reconciliation", "allocation_lossless"})
-    assert main(["upsert", *folders, "--since", "2026-08-20"]) == 0
     assert check() == (1, {"allocation_lossless"})
-    assert main(["build", *folders, "--select", "int_repayment_allocation"]) == 0
+    assert main(["restate", *folders, "--days", "3"]) == 0
     assert check() == (0, set())
+    deliver(sources, "repayment", [payment("R", "L", "2026-08-21", 100)])
+    assert main(["upsert", *folders, "--since", "2026-08-21"]) == 0
+    assert check() == (1, {"snapshot_reconciliation"})
+    assert main(["restate", *folders, "--days", "1"]) == 0
+    assert check() == (0, set())
+
+
+def test_after_a_build_reports_and_marts_open_no_source(spark, sources, output, setting):
+    setting("spark.sql.session.timeZone", "UTC")
+    from_sources = Warehouse(spark, sources, str(output))
+    names = ["delinquency_rollup", "delinquency_episodes", "maturity_ladder", "lender_portfolio"]
+    expected = {name: rows_of(from_sources.apply(REPORTS[name])) for name in names}
+    build(from_sources, check=False)
+
+    folders = [str(output.parent / "no such folder"), str(output)]
+    assert main(["marts", *folders]) == 0
+    assert main(["report", *folders, *names]) == 0
+    assert main(["fit", *folders, "borrower_segments"]) == 0
+    assert all(expected.values())
+    assert {name: rows_of(spark.read.parquet(str(output / "reports" / name))) for name in names} == expected
 
 
 def test_the_command_line_stores_reports_and_scores_for_any_reporting_date(spark, sources, output, setting):

@@ -8,14 +8,36 @@ import pytest
 from loanloom import Params, Warehouse
 from loanloom.definitions import plain_sql
 from loanloom.incremental.customers import CustomerKeys, ExtractHistory
-from loanloom.incremental.loans import ARRIVAL_TIMES, loans_touched_since, remap_statuses, upsert_loans
+from loanloom.incremental.loads import arrival_times, delivered_since, load_delivery
+from loanloom.incremental.loans import (
+    ARRIVAL_TIMES,
+    LOAN_TABLES,
+    STATUS_EDIT_SCHEMA,
+    loans_touched_since,
+    remap_statuses,
+    upsert_loans,
+)
 from loanloom.incremental.payments import append_payments, payment_ledger, screen_payments
 from loanloom.incremental.snapshot import DAILY_TABLES, restate_snapshot
-from loanloom.plans.build import build
+from loanloom.models.repayments import MARKER_COLUMNS
+from loanloom.plans.build import build, check_stored
+from loanloom.plans.catalog import CORE_TABLES
+from loanloom.quality.reports import verdict
 from loanloom.sources.records import from_records
-from tests.sources import assessment, at, customer, deliver, installment, loan, movement, payment, write_sources
+from tests.sources import assessment, at, customer, deliver, installment, loan, movement, payment, stamped, write_sources
 from tests.support import assert_same, data_files, rows_of, run_sql
 
+ON_HOLD_IS_LOST = ("on hold", "written_off", 8, True, False)
+
+
+def assert_as_if_rebuilt(warehouse, tables):
+    """The stored tables equal their definitions over all sources, under the edit ``ON_HOLD_IS_LOST``."""
+    edited = """SELECT * FROM main.code_lookup
+        UNION ALL VALUES ('status_map', 'on hold', 'written_off', NULL, 8, true, false, NULL, NULL)"""
+    for name in tables:
+        expected = run_sql(warehouse.source_dir, plain_sql(name, warehouse.params, code_lookup=edited))
+        assert_same(warehouse.table(name).read().drop(*MARKER_COLUMNS), expected)
+
 
 @pytest.fixture
 def open_warehouse(spark, tmp_path):
@@ -53,6 +75,58 @@ def test_a_daily_load_brings_the_snapshot_and_the_mart_level_with_a_rebuild(spar
         assert_same(warehouse.table(name).read(), run_sql(odd_dir, plain_sql(name, params)))
 
 
+def test_a_short_window_reaches_back_to_the_first_missing_day(open_warehouse, tmp_path):
+    write_sources(tmp_path, loan=[loan("L", "2026-08-01")], loan_movement=[movement("L", "disbursed", "2026-08-08")])
+    build(open_warehouse(Params(as_of=date(2026, 8, 10))), DAILY_TABLES, check=False)
+
+    assert restate_snapshot(open_warehouse(), days=3, tables=DAILY_TABLES) == date(2026, 8, 11)
+    snapshot, mart = (open_warehouse().table(name).read() for name in DAILY_TABLES)
+    assert rows_of(snapshot.selectExpr("day(snapshot_date)")) == [(day,) for day in range(8, 22)]
+    assert rows_of(mart.selectExpr("day(snapshot_date)", "is_latest")) == [(day, day == 21) for day in range(8, 22)]
+    with pytest.raises(ValueError, match="loaded through 2026-08-21"):
+        restate_snapshot(open_warehouse(Params(as_of=date(2026, 8, 15))))
+
+
+def test_daily_loads_keep_a_remap_and_leave_all_facts_equal_to_a_rebuild(spark, open_warehouse, tmp_path):
+    names = ("held", "live")
+    write_sources(
+        tmp_path,
+        loan=[loan(name, "2026-08-01") for name in names],
+        loan_movement=[*(movement(name, "disbursed", "2026-08-15") for name in names), movement("held", "9", "2026-08-20")],
+        repayment_schedule=[installment(name, 1, "2026-08-17", 1000) for name in names],
+        fund=[stamped("2026-08-10", id=name, loan_id=name, lender_account_id="C", fund_ratio=1.0) for name in names],
+    )
+    build(open_warehouse(), check=False)
+    remap_statuses(open_warehouse(), from_records(spark, [ON_HOLD_IS_LOST], STATUS_EDIT_SCHEMA))
+    deliver(tmp_path, "repayment", [payment(name, name, "2026-08-19", 300) for name in names])
+    upsert_loans(open_warehouse(), loans_touched_since(open_warehouse(), at("2026-08-19")))
+    restate_snapshot(open_warehouse(), days=5, tables=DAILY_TABLES)
+
+    loans = open_warehouse().table("fact_loan").read().select("current_status_name", "outstanding_principal")
+    assert rows_of(loans) == [("disbursed", 700), ("written_off", 0)]
+    assert_as_if_rebuilt(open_warehouse(), [*LOAN_TABLES, "fact_funding", *DAILY_TABLES])
+    assert verdict(check_stored(open_warehouse())) == "passed"
+
+
+def test_a_delivery_brings_every_table_level_with_a_rebuild_even_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+    params, since = Params(calendar_start=date(2026, 7, 1), as_of=date(2026, 7, 25)), at("2026-07-12")
+    warehouse = Warehouse(spark, odd_dir, str(tmp_path), params)
+    earlier = {name: warehouse[name].where(f"{time} < '{since}'") for name, time in arrival_times(params).items()}
+    build(warehouse.variant(replace(params, as_of=since.date()), **earlier), check=False)
+    delivery = delivered_since(warehouse, since)
+    with pytest.raises(ValueError, match="rebuild the warehouse"):
+        load_delivery(warehouse.variant(replace(params, tolerance=9)), delivery)
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("loanloom.incremental.loads.refresh_delinquency", stop)
+        load_delivery(warehouse, delivery, from_records(spark, [ON_HOLD_IS_LOST], STATUS_EDIT_SCHEMA))
+    load_delivery(warehouse, delivery)
+    assert_as_if_rebuilt(warehouse, CORE_TABLES)
+
+
 def test_an_upsert_equals_a_rebuild(spark, odd_dir, tmp_path):
     warehouse, since = Warehouse(spark, odd_dir, str(tmp_path)), at("2026-07-12")
     earlier = warehouse.variant(
