@@ -1,6 +1,6 @@
 """Every report by name. ``Warehouse.apply`` computes one under the warehouse's parameters."""
 
-from loanloom.analytics import credit, delinquency, finance, lenders, networks, origination, payments, returns
+from loanloom.analytics import credit, delinquency, finance, lenders, networks, origination, payments, returns, revisions
 
 REPORTS = {
     "calendar_daily_cash": payments.daily_cash,
@@ -11,6 +11,7 @@ REPORTS = {
     "delinquency_roll_rates": delinquency.roll_rates,
     "delinquency_projection": delinquency.projection,
     "delinquency_episodes": delinquency.episodes,
+    "delinquency_as_reported": revisions.delinquency_as_reported,
     "vintage_curves": delinquency.vintage_curves,
     "collections_worklist": delinquency.collections_worklist,
     "approx_arrears_quantiles": delinquency.arrears_quantiles,

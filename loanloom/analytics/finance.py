@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions import DAYS_PER_YEAR, dpd_bucket, exprs, literal, local_date, month_start, ratio, sum_or_zero
-from loanloom.models.balances import IS_ACTIVE, days_past_due, is_live, last_spans_of_months
+from loanloom.models.balances import IS_ACTIVE, days_past_due, is_live
 from loanloom.operators.joins import lookup
 from loanloom.operators.measures import RunningTotal
 from loanloom.operators.scans import scan
@@ -13,17 +13,28 @@ from loanloom.sources.skew import SourceSkew
 
 
 def book_rollforward(loan_spans: DataFrame, stg_loan: DataFrame, params: Params) -> DataFrame:
-    """How the outstanding principal gets from each month's opening to its closing balance.
+    """How the active loans' principal gets from each month's opening to its closing balance.
 
-    Opening plus added, less repaid, written off and waived, is closing, and that opens the next month. Waived is
-    what a loan still owed when it closed without a write-off. A loan paid out before the calendar starts is added
-    in the first month, together with its repayments until then.
+    Opening plus added, less repaid, written off and waived, is closing. That equals the delinquency mart's total at the
+    month's end, and opens the next month. A loan leaves on the first day on which it isn't active, and what it pays
+    after a write-off is a recovery and doesn't count here. Waived is what it still owed if it left without a write-off.
+    A loan paid out before the calendar starts is added in the first month, together with its repayments until then.
     """
-    lent = stg_loan.selectExpr("loan_id", "greatest(nominal_loan, 0) AS lent")
-    months = last_spans_of_months(loan_spans, params).join(lent, "loan_id").selectExpr(
-        "*",
-        "lag(outstanding_principal) OVER (PARTITION BY loan_id ORDER BY month) AS brought_forward",
-        "IF(to_date = closed_date, IF(status_name = 'written_off', 'written_off', 'waived'), 'closing') AS fate",
+    life = "OVER (PARTITION BY loan_id ORDER BY from_date)"
+    spans = loan_spans.selectExpr("*", f"lag({IS_ACTIVE}, 1, true) {life} AS was_active").where("was_active")
+    # A loan that closes while active, as by a cancellation, has no span on the day on which it leaves.
+    leaves_on = f"IF({IS_ACTIVE}, IF(to_date = closed_date, date_add(to_date, 1), NULL), from_date)"
+    stays = spans.selectExpr(
+        "loan_id",
+        "outstanding_principal",
+        f"""stack(2, 'closing', from_date, IF({IS_ACTIVE}, to_date, NULL),
+            IF(status_name = 'written_off', 'written_off', 'waived'), {leaves_on}, {leaves_on}
+        ) AS (fate, from_date, to_date)""",
+    ).where(f"to_date <= {literal(params.as_of)}")
+    by_month = split_by_month(stays).groupBy("loan_id", "month")
+    ends = by_month.agg(*exprs(*(f"max_by({name}, to_date) AS {name}" for name in ("outstanding_principal", "fate"))))
+    months = ends.join(stg_loan.selectExpr("loan_id", "greatest(nominal_loan, 0) AS lent"), "loan_id").selectExpr(
+        "*", "lag(outstanding_principal) OVER (PARTITION BY loan_id ORDER BY month) AS brought_forward"
     )
     fates = ("written_off", "waived", "closing")
     return months.groupBy(*exprs("month AS book_month")).agg(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions import exprs, ratio, sum_or_zero
+from loanloom.functions import exprs, sum_or_zero
 from loanloom.operators.measures import RunningTotal
 from loanloom.operators.scans import Lane, in_lanes
 from loanloom.sources.skew import SourceSkew
@@ -20,13 +20,13 @@ def transfers(int_repayment_allocation: DataFrame) -> DataFrame:
     """Each bank transfer put together again from its allocations, with the loans and installments that it paid.
 
     Rolling up by installment, then by loan, counts both without the threefold shuffle of three distinct counts.
-    Payments are counted by adding the fraction that each share is of its payment, since those add up to one.
+    Payments are counted by their last shares.
     """
     shares = int_repayment_allocation.where("transfer_id IS NOT NULL").selectExpr(
         "transfer_id",
         "loan_id",
         "schedule_id",
-        f"{ratio('allocated_amount', 'paid_amount')} AS payments",
+        "int(ends_payment) AS payments",
         "allocated_amount AS transfer_amount",
         "IF(schedule_id IS NULL, allocated_amount, 0) AS overpaid_amount",
         "paid_at AS first_paid_at",
@@ -42,7 +42,7 @@ def transfers(int_repayment_allocation: DataFrame) -> DataFrame:
         *exprs("sum(payments) AS payments", *totals)
     )
     by_loan = by_installment.groupBy("transfer_id", "loan_id").agg(
-        *exprs("CAST(rint(sum(payments)) AS BIGINT) AS payments", "count(schedule_id) AS installments", *totals)
+        *exprs("sum(payments) AS payments", "count(schedule_id) AS installments", *totals)
     )
     return by_loan.groupBy("transfer_id").agg(
         *exprs("sum(payments) AS payments", "count(*) AS loans", "sum(installments) AS installments", *totals)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.analytics import credit, delinquency, finance, lenders, networks, origination, payments, returns
+from loanloom.analytics import credit, delinquency, finance, lenders, networks, origination, payments, returns, revisions
+from loanloom.plans.catalog import tables_read_by
 from loanloom.plans.warehouse import Warehouse
 
 
@@ -83,7 +84,7 @@ def borrower_history_at_request(spark: SparkSession, source_dir: str) -> DataFra
 
 def lender_portfolio(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each lender's commitments, exposure, non-performing exposure and concentration."""
-    return Warehouse(spark, source_dir).apply(lenders.portfolio)
+    return Warehouse(spark, source_dir).keep_shared(tables_read_by(lenders.portfolio)).apply(lenders.portfolio)
 
 
 def lender_cash_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,3 +155,8 @@ def credit_score_stability(spark: SparkSession, source_dir: str) -> DataFrame:
 def related_party_funding(spark: SparkSession, source_dir: str) -> DataFrame:
     """The loans funded in part by their own borrower, or by an account linked to the borrower."""
     return Warehouse(spark, source_dir).apply(networks.related_party_funding)
+
+
+def delinquency_as_reported(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month end's portfolio quality as it was known that day, beside what late rows have made of it."""
+    return Warehouse(spark, source_dir).apply(revisions.delinquency_as_reported)
