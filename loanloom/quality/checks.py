@@ -9,8 +9,9 @@ from dataclasses import KW_ONLY, dataclass
 from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs
+from loanloom.operators.spans import on_day
 from loanloom.operators.unions import union_all
-from loanloom.plans.catalog import tables_read_by
+from loanloom.plans.catalog import SNAPSHOT, tables_read_by
 from loanloom.plans.warehouse import Warehouse
 from loanloom.session import side_by_side
 
@@ -101,6 +102,21 @@ class Assertion(Check):
         return warehouse.apply(self.find).where(self.failing)
 
 
+@dataclass(frozen=True)
+class ReportingDayAssertion(Assertion):
+    """An assertion on the snapshot of the reporting date. If the snapshot isn't stored, only that day is formed."""
+
+    def findings(self, warehouse: Warehouse) -> DataFrame:
+        """All rows that ``find`` returns."""
+        if SNAPSHOT in warehouse.at_hand:
+            return warehouse.apply(self.find)
+        spans = on_day(warehouse["loan_spans"], warehouse.params.as_of)
+        return warehouse.apply(self.find, **{SNAPSHOT: warehouse.apply(warehouse.recipe(SNAPSHOT), loan_spans=spans)})
+
+    def violations(self, warehouse: Warehouse) -> DataFrame:
+        return self.findings(warehouse).where(self.failing)
+
+
 @dataclass(frozen=True)
 class CheckResult:
     """How often a check was violated."""

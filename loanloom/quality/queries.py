@@ -80,13 +80,9 @@ def dq_allocation_lossless(spark: SparkSession, source_dir: str, output_dir: str
 
 
 def dq_snapshot_reconciliation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Each live loan's outstanding principal by its daily balances and by its totals, on the reporting date."""
+    """Each live loan's outstanding principal by the daily snapshot and by the loan fact, on the reporting date."""
     warehouse = Warehouse(spark, source_dir, output_dir, Params(calendar_start=Params.as_of))
-    warehouse.keep("int_repayment_allocation", "loan_lifecycle")
-    # The two facts take their balances from these models, which need no customer or funding data.
-    loans = reconciliations.snapshot_against_fact(
-        warehouse["loan_daily_arrears"], warehouse["loan_positions"], warehouse.params
-    )
+    loans = suite.SNAPSHOT_AGREES.findings(warehouse.keep_shared(suite.SNAPSHOT_AGREES.inputs))
     return publish_findings(warehouse, "snapshot_reconciliation", loans, failing="NOT is_passed")
 
 

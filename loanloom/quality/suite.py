@@ -6,7 +6,7 @@ from loanloom.functions import literal
 from loanloom.models.lookups import STAGES
 from loanloom.params import Params
 from loanloom.quality import reconciliations
-from loanloom.quality.checks import WARN, Assertion, Check, ForeignKey, RowRule, UniqueKey
+from loanloom.quality.checks import WARN, Assertion, Check, ForeignKey, ReportingDayAssertion, RowRule, UniqueKey
 
 # The keys of each model.
 _KEYS = {
@@ -93,6 +93,9 @@ NO_OVERPAYMENT = RowRule("no_overpayment", "fact_repayment", "is_overpayment", s
 REPAID_NOTHING_REMAINING = Assertion(
     "repaid_nothing_remaining", "fact_repayment_schedule", reconciliations.open_installments_of_repaid_loans
 )
+SNAPSHOT_AGREES = ReportingDayAssertion(
+    "snapshot_reconciliation", "fact_loan_daily_snapshot", reconciliations.snapshot_against_fact, "NOT is_passed"
+)
 
 
 def key_checks() -> list[UniqueKey]:
@@ -131,8 +134,11 @@ def value_rules() -> list[RowRule]:
 def loan_rules(params: Params) -> list[RowRule]:
     """A loan's status, payout, funding, schedule and timeline agree with each other."""
     schedule_gap = f"abs(nominal_loan - coalesce(scheduled_principal_total, 0)) > {literal(params.tolerance)}"
-    timeline = ("requested_at", "approved_at", "disbursed_at", "closed_at")
-    steps_back = (f"{timeline[n]} < coalesce({', '.join(reversed(timeline[:n]))})" for n in range(1, len(timeline)))
+    steps_back = (
+        "approved_at < requested_at",
+        "disbursed_at < coalesce(approved_at, requested_at)",
+        "closed_at < coalesce(disbursed_at, approved_at, requested_at)",
+    )
     warnings = {
         "status_agrees": "has_status_mismatch",
         "disbursement_recorded": "disbursed_at IS NOT NULL AND disbursement_bank_id IS NULL",
@@ -151,12 +157,7 @@ def reconciliation_checks() -> list[Assertion]:
     """Models agree with each other, and customer history is whole."""
     return [
         Assertion("allocation_lossless", "int_repayment_allocation", reconciliations.allocation_differences),
-        Assertion(
-            "snapshot_reconciliation",
-            "fact_loan_daily_snapshot",
-            reconciliations.snapshot_against_fact,
-            "NOT is_passed",
-        ),
+        SNAPSHOT_AGREES,
         Assertion("versions_contiguous", "dim_customer", reconciliations.version_links, "is_broken"),
         Assertion("one_current_version", "dim_customer", reconciliations.version_audit, "current_rows <> 1"),
         Assertion("no_fanout", "fact_loan", reconciliations.dimension_fanout),

@@ -11,8 +11,10 @@ from loanloom.analytics import delinquency, lenders
 from loanloom.analytics import queries as analytics
 from loanloom.incremental.scope import only_loans
 from loanloom.learning import queries as learning
+from loanloom.operators.skew import HOT_KEY_ROWS_SETTING
 from loanloom.plans import queries as plans
 from loanloom.plans.catalog import MODELS
+from loanloom.quality import suite
 from tests.sources import write_sources
 from tests.support import assert_same, data_dir, rows_of
 
@@ -93,3 +95,19 @@ def test_empty_sources_give_a_warehouse_with_only_its_fixed_rows(spark, tmp_path
 )
 def test_iterative_and_learned_queries_cope_with_empty_sources(spark, tmp_path, query):
     assert query(spark, write_sources(tmp_path)).isEmpty()
+
+
+def test_checks_shuffle_spans_and_never_loan_days(warehouse):
+    (unique,) = (check for check in suite.key_checks() if check.model == "fact_loan_daily_snapshot")
+    plan = plan_of(unique.violations(warehouse))
+    assert "_week" not in plan and plan.index("Generate explode(sequence") < plan.index("Exchange")
+    plan = plan_of(suite.SNAPSHOT_AGREES.violations(warehouse))
+    assert "_week" not in plan and "sequence(from_date" not in plan
+
+
+@pytest.mark.parametrize("hot_key_rows", [6, 100_000], ids=["hot keys", "none"])
+def test_the_allocation_runs_at_most_once_in_the_plan_of_a_mart(spark, odd_dir, setting, hot_key_rows):
+    setting(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(Warehouse(spark, odd_dir)["mart_delinquency"])
+    assert plan.count("/repayment.parquet") == (0 if hot_key_rows == 6 else 1)
