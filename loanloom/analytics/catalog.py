@@ -1,6 +1,16 @@
 """Every report by name. ``Warehouse.apply`` computes one under the warehouse's parameters."""
 
-from loanloom.analytics import credit, delinquency, finance, lenders, networks, origination, payments, returns, revisions
+from loanloom.analytics import (
+    credit,
+    delinquency,
+    finance,
+    lenders,
+    networks,
+    origination,
+    payments,
+    returns,
+    revisions,
+)
 
 REPORTS = {
     "calendar_daily_cash": payments.daily_cash,

@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.analytics import credit, delinquency, finance, lenders, networks, origination, payments, returns, revisions
+from loanloom.analytics import (
+    credit,
+    delinquency,
+    finance,
+    lenders,
+    networks,
+    origination,
+    payments,
+    returns,
+    revisions,
+)
 from loanloom.plans.catalog import tables_read_by
 from loanloom.plans.warehouse import Warehouse
 

@@ -43,7 +43,9 @@ def delinquency_as_reported(
 
     doubtful = cases.where("was_seen AND (had_unposted OR final IS NULL)")
     replayed = _replay(doubtful, payments, stg_repayment_schedule, params, skew)
-    views = cases.join(replayed, _CASE, "left").selectExpr("*", "IF(was_seen, coalesce(replayed, final), NULL) AS reported")
+    views = cases.join(replayed, _CASE, "left").selectExpr(
+        "*", "IF(was_seen, coalesce(replayed, final), NULL) AS reported"
+    )
     return views.groupBy(*exprs("month_end", f"coalesce(loan_type_id, '{UNKNOWN}') AS loan_type_id")).agg(
         *exprs(*_quality("reported"), *_quality("final"), "count_if(NOT reported <=> final) AS loans_revised")
     )
@@ -65,7 +67,9 @@ def _quality(view: str) -> list[str]:
 
 def _payments(repayment: DataFrame, params: Params) -> DataFrame:
     dates = (f"{local_date(f'{event}_at', params.utc_offset_hours)} AS {event}_date" for event in ("paid", "posted"))
-    paid = repayment.selectExpr("loan_id", "id AS repayment_id", "paid_at", *dates, f"{amount('amount')} AS paid_amount")
+    paid = repayment.selectExpr(
+        "loan_id", "id AS repayment_id", "paid_at", *dates, f"{amount('amount')} AS paid_amount"
+    )
     return paid.where("paid_amount > 0")
 
 

@@ -77,7 +77,8 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> str:
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> str:
     results = check_stored(warehouse)
-    Table(warehouse.spark, f"{warehouse.output_dir}/{reports.NAMESPACE}/report").read().show(len(results), truncate=False)
+    summary = Table(warehouse.spark, f"{warehouse.output_dir}/{reports.NAMESPACE}/report")
+    summary.read().show(len(results), truncate=False)
     return reports.verdict(results)
 
 
@@ -154,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load CSV extracts into raw Parquet tables")
     load.add_argument("--file", action="append", default=[], metavar="NAME=PATH", help="where an extract lies")
     load.add_argument(
-        "--single-line", nargs="+", default=[], choices=SOURCE_SCHEMAS, metavar="SOURCE", help="has no line breaks in fields"
+        "--single-line", nargs="+", default=[], choices=SOURCE_SCHEMAS, metavar="SOURCE", help="no breaks in its fields"
     )
 
     full = command("build", _build, "build and check the warehouse")

@@ -64,7 +64,7 @@ def dim_partner(stg_partner_loan: DataFrame, code_lookup: DataFrame) -> DataFram
 def dim_movement_status(
     stg_movement_status: DataFrame, code_lookup: DataFrame, status_edits: DataFrame | None = None
 ) -> DataFrame:
-    """Each source status with the stage that the status map gives it, or 'unmapped'. ``status_edits`` overrule the map."""
+    """Each source status with its stage by ``status_edits``, or else by the status map, or else 'unmapped'."""
     if status_edits is not None:
         edits = status_edits.selectExpr("'status_map' AS code_set", "*")
         unedited = code_lookup.join(edits, ["code_set", "code"], "left_anti")

@@ -51,7 +51,7 @@ def relabel(labels: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` that has an edge to another its ``component`` (the least node in it) and that one's ``size``."""
+    """Give each ``node`` that has an edge to another its ``component`` (its least node) and that one's ``size``."""
     labels = materialize(component_labels(edges), "labels")
     giants = find_hot_keys(labels, ["label"])
     components = labels.groupBy("label").agg(*exprs("min(node) AS component", "count(*) AS size"))
@@ -61,8 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Search breadth first from all ``sources`` (a column ``node``) at once, along the edges' direction.
 
-    Edges and reached nodes are stored in buckets by a hash of the node. A hop is one write, which also notes the buckets
-    that it arrives in, and the next hop opens only those. So the long, thin tail of a deep search reads next to nothing.
+    Edges and reached nodes are stored in buckets by a hash of the node. A hop is one write, which also notes the
+    buckets that it arrives in, and the next hop opens only those. So the long, thin tail of a deep search reads next to
+    nothing.
 
     Returns:
         Each ``node`` reached, its least number of ``hops``, and the least ``source`` at that distance.

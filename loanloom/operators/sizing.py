@@ -18,5 +18,5 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def spread_for_writing(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Give each task an equal, unbroken stretch of the rows in ``order``, so that the ranges of its files are its own."""
+    """Give each task an equal, unbroken stretch of the rows in ``order``, so that files don't overlap."""
     return rows.repartitionByRange(shuffle_partitions(rows), *order)

@@ -14,7 +14,8 @@ from loanloom.operators.sizing import shuffle_partitions
 HOT_KEY_ROWS_SETTING = "spark.loanloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# With this many of the largest keys split per task, any other holds less than an eighth of one task's share of the rows.
+# With this many of the largest keys split per task, any other holds less than an eighth of one task's share of the
+# rows.
 _HOT_KEYS_PER_TASK = 8
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200

@@ -70,7 +70,11 @@ def _positions(fact_loan: DataFrame) -> DataFrame:
 
 
 def _spans(
-    fact_loan: DataFrame, fact_repayment_schedule: DataFrame, fact_repayment: DataFrame, params: Params, skew: SourceSkew
+    fact_loan: DataFrame,
+    fact_repayment_schedule: DataFrame,
+    fact_repayment: DataFrame,
+    params: Params,
+    skew: SourceSkew,
 ) -> DataFrame:
     return balances.loan_spans(fact_loan, fact_repayment_schedule, fact_repayment, params, skew)
 

@@ -75,7 +75,7 @@ class BatchLog:
 
 
 class BucketedLog:
-    """A log whose rows lie in buckets by a hash of their ``group``, so that reading some groups opens only their buckets.
+    """A log whose rows lie in buckets by a hash of their ``group``, so that a reader opens only some of them.
 
     A batch adds a piece to each bucket that it touches. A bucket that has ``compact_every`` pieces is written out anew
     with the next batch, on its own, and the others stay as they are. Each receipt lists the older pieces still in use.
@@ -108,18 +108,20 @@ class BucketedLog:
         return pieces
 
     def read(self, before: int | None = None, within: DataFrame | None = None, condition: str = "true") -> DataFrame:
-        """The rows that meet ``condition``, with their ``batch_no``. ``within`` holds the only groups that are wanted."""
+        """The rows that meet ``condition``, with their ``batch_no``. ``within`` holds the groups wanted."""
         if not (numbers := self.log.finished(before)):
             raise FileNotFoundError(f"no finished batch at {self.log.path}")
         pieces = self.pieces(before)
         if within is None:
             return self._read_pieces(pieces, numbers[-1]).where(condition)
         touched = within.selectExpr(self._bucket(self.log.receipt(numbers[-1])["buckets"])).distinct().collect()
-        rows = self._read_pieces({bucket: pieces.get(bucket, []) for (bucket,) in touched}, numbers[-1]).where(condition)
+        rows = self._read_pieces(
+            {bucket: pieces.get(bucket, []) for (bucket,) in touched}, numbers[-1]
+        ).where(condition)
         return among(rows, self.group, within, find_hot_keys(rows, [self.group]))
 
     def append(self, batch_no: int, rows: DataFrame, compact: Callable[[DataFrame], DataFrame], **notes) -> None:
-        """Add a batch, unless it is finished already. ``compact`` may shrink the rows of the buckets that are rewritten."""
+        """Add a batch, unless it is finished already. ``compact`` may shrink the buckets that are rewritten."""
         numbers, pieces = self.log.finished(batch_no), self.pieces(batch_no)
         buckets = self.log.receipt(numbers[-1])["buckets"] if numbers else self._buckets or shuffle_partitions(rows)
         if full := {bucket: older for bucket, older in pieces.items() if len(older) >= self.compact_every}:

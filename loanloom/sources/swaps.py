@@ -1,8 +1,8 @@
 """Replacing a folder, or some of its entries, without a moment at which the last good version is lost.
 
-The new version is written aside. A journal then notes what is about to move, the old entries are moved out, the new ones
-in, and the journal is cleared. While it is open, readers are pointed to the old entries wherever they lie, and the next
-writer moves them back. Nothing is ever deleted: replaced versions stay in ``_versions``, beside the folder, for a
+The new version is written aside. A journal then notes what is about to move, the old entries are moved out, the new
+ones in, and the journal is cleared. While it is open, readers are pointed to the old entries wherever they lie, and the
+next writer moves them back. Nothing is ever deleted: replaced versions stay in ``_versions``, beside the folder, for a
 retention policy to clear. There may be one writer at a time.
 """
 

@@ -67,7 +67,7 @@ def keep_aggregate(aggregate: DataFrame, folder: str, keys: Sequence[str]) -> St
 
 
 def keep_totals(events: DataFrame, folder: str, keys: Sequence[str], sums: Mapping[str, str]) -> StreamJob:
-    """Maintain ``sums`` by ``keys`` over a stream of events, in which equal rows count once however far apart they come.
+    """Maintain ``sums`` by ``keys`` over a stream of events, counting equal rows once however far apart.
 
     Dropping duplicates would send every copy of an event to one task. An aggregation reduces them in the map tasks
     first, and its state tells a new event from a known one: only for a new one are the first and last batch the same.
@@ -79,7 +79,9 @@ def keep_totals(events: DataFrame, folder: str, keys: Sequence[str], sums: Mappi
 
     @scratch_scope(spark)
     def store(updated: DataFrame, batch_no: int) -> None:
-        added = updated.where("is_new").groupBy(*keys).agg(*exprs(*(f"sum({one}) AS {name}" for name, one in sums.items())))
+        added = updated.where("is_new").groupBy(*keys).agg(
+            *exprs(*(f"sum({one}) AS {name}" for name, one in sums.items()))
+        )
         # Even a batch that the table has already must be consumed, or the state store doesn't commit it.
         totals = added = materialize(added, "added")
         if table.log.finished(batch_no):
@@ -141,7 +143,9 @@ def keep_matched(streams: Streams, match: Recompute, folder: str, key: str, time
 class _History:
     """Several streams as one stream of ``arrivals``, and a log of all that it has delivered."""
 
-    def __init__(self, streams: Streams, group: str, path: str, shared_columns: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, streams: Streams, group: str, path: str, shared_columns: Mapping[str, str] | None = None
+    ) -> None:
         shared = [f"{value} AS {name}" for name, value in (shared_columns or {}).items()]
         tagged = (
             rows.selectExpr(f"{column} AS {group}", *shared, f"struct(*) AS {name}")

@@ -52,7 +52,9 @@ def assert_schema(name: str, result: DataFrame) -> None:
     """A job's result has the columns and types that its readers rely on, where ``result_schemas.txt`` pins them."""
     pinned = dict(line.split(": ") for line in Path(__file__).with_name("result_schemas.txt").read_text().splitlines())
     if name in pinned:
-        assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(pinned[name])]
+        assert result.dtypes == [
+            (field.name, field.dataType.simpleString()) for field in StructType.fromDDL(pinned[name])
+        ]
 
 
 def data_files(folder: Path | str) -> dict[str, int]:

@@ -24,7 +24,18 @@ from loanloom.plans.build import build, check_stored
 from loanloom.plans.catalog import CORE_TABLES
 from loanloom.quality.reports import verdict
 from loanloom.sources.records import from_records
-from tests.sources import assessment, at, customer, deliver, installment, loan, movement, payment, stamped, write_sources
+from tests.sources import (
+    assessment,
+    at,
+    customer,
+    deliver,
+    installment,
+    loan,
+    movement,
+    payment,
+    stamped,
+    write_sources,
+)
 from tests.support import assert_same, data_files, rows_of, run_sql
 
 ON_HOLD_IS_LOST = ("on hold", "written_off", 8, True, False)
@@ -92,7 +103,10 @@ def test_daily_loads_keep_a_remap_and_leave_all_facts_equal_to_a_rebuild(spark,
     write_sources(
         tmp_path,
         loan=[loan(name, "2026-08-01") for name in names],
-        loan_movement=[*(movement(name, "disbursed", "2026-08-15") for name in names), movement("held", "9", "2026-08-20")],
+        loan_movement=[
+            *(movement(name, "disbursed", "2026-08-15") for name in names),
+            movement("held", "9", "2026-08-20"),
+        ],
         repayment_schedule=[installment(name, 1, "2026-08-17", 1000) for name in names],
         fund=[stamped("2026-08-10", id=name, loan_id=name, lender_account_id="C", fund_ratio=1.0) for name in names],
     )

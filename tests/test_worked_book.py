@@ -35,7 +35,11 @@ def book(spark, tmp_path_factory):
             customer("F2", "2025-12-01", is_lender=True, email="family@example.com"),
         ],
         credit_assessment=[assessment("C1", "2025-12-15", 700), assessment("C2", "2025-12-15", 500)],
-        loan=[loan("good", "2026-01-01"), loan("slow", "2026-01-01", "C1", 2000.0), loan("lost", "2026-01-01", "C2", 3000.0)],
+        loan=[
+            loan("good", "2026-01-01"),
+            loan("slow", "2026-01-01", "C1", 2000.0),
+            loan("lost", "2026-01-01", "C2", 3000.0),
+        ],
         partner_loan=[stamped("2026-01-01", id="link", loan_id="slow", partner_id="P1", partner_commission_pa=0.0365)],
         loan_movement=[
             *(movement(name, "disbursed", day) for name, day in PAYOUTS.items()),
@@ -43,7 +47,11 @@ def book(spark, tmp_path_factory):
             movement("lost", "written_off", "2026-05-20"),
             movement("lost", "repaid", "2026-07-10"),
         ],
-        fund=[commitment("good", "F1", 1000.0, 1.0), commitment("slow", "F1", 1500.0, 0.75), commitment("slow", "F2", 500.0, 0.25)],
+        fund=[
+            commitment("good", "F1", 1000.0, 1.0),
+            commitment("slow", "F1", 1500.0, 0.75),
+            commitment("slow", "F2", 500.0, 0.25),
+        ],
         repayment_schedule=[
             installment("good", 1, "2026-02-10", 500, 50),
             installment("good", 2, "2026-03-10", 500, 50),
@@ -124,7 +132,13 @@ def test_loan_performance(book):
 
 
 def test_customers(book):
-    borrowing = ("is_repeat_borrower", "current_outstanding_principal", "total_paid_amount", "max_dpd_ever", "current_dpd")
+    borrowing = (
+        "is_repeat_borrower",
+        "current_outstanding_principal",
+        "total_paid_amount",
+        "max_dpd_ever",
+        "current_dpd",
+    )
     lending = ("total_committed_amount", "current_exposure_amount")
     assert rows_of(book["mart_customer_360"].select("customer_id", *borrowing, "on_time_repayment_rate", *lending)) == [
         ("C1", True, 500, 2750, 154, 154, 0.5, 0, 0),
@@ -139,7 +153,9 @@ def test_lenders_partners_and_transfers(book):
         ("F1", 2, 375),
         ("F2", 1, 125),
     ]
-    assert report(book, "related_party_funding", "loan_id", "related_commitments", "related_amount") == [("slow", 1, 500)]
+    assert report(
+        book, "related_party_funding", "loan_id", "related_commitments", "related_amount"
+    ) == [("slow", 1, 500)]
     commissions = dict(report(book, "partner_commission_accrual", "month(accrual_month)", "commission"))
     assert [commissions[1], commissions[2]] == pytest.approx([12 * 0.2, 24 * 0.2 + 4 * 0.1])
     columns = ("payments", "loans", "installments", "transfer_amount", "overpaid_amount")
