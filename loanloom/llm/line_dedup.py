@@ -53,8 +53,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, signature_bits: int =
     lines = store(distinct_lines(texts, signature_bits).withColumn("node", F.monotonically_increasing_id()), "lines")
     members = store(shared_buckets(lines.select("node", F.explode(_blocks(signature_bits)).alias("bucket"))), "members")
     contested = store(lines.join(members.select("node").distinct(), "node").select("node", *KEY, "line_no"), "lines")
-    contents = store(_spell_out(contested, texts), "contents")
-    labels = link_groups(members, contents, partial(_is_similar, similarity=similarity))
+    contents = store(_spell_out(contested, texts).withColumn("hint", F.length("content")), "contents")
+    labels = link_groups(members, contents, *(partial(test, similarity) for test in (_is_similar, _lengths_allow)))
 
     firsts = contested.join(labels, "node").groupBy("label").agg(*exprs(f"min_by(node, {_PLACE}) AS node"))
     beaten = contested.join(firsts, "node", "left_anti").selectExpr(*KEY, "line_no AS beaten_no")
@@ -125,8 +125,16 @@ def _spell_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return picked.groupBy("node").agg(F.array_join(_words(F.first("line")), " ").alias("content"))
 
 
-def _is_similar(one: Column, other: Column, similarity: float) -> Column:
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - similarity) + 1e-9).cast("int")
+def _allowed_edits(similarity: float, one_length: Column, other_length: Column) -> Column:
+    return F.floor(F.greatest(one_length, other_length) * (1 - similarity) + 1e-6).cast("int")
+
+
+def _lengths_allow(similarity: float, one_length: Column, other_length: Column) -> Column:
+    return F.abs(one_length - other_length) <= _allowed_edits(similarity, one_length, other_length)
+
+
+def _is_similar(similarity: float, one: Column, other: Column) -> Column:
+    allowed = _allowed_edits(similarity, F.length(one), F.length(other))
 
     def is_within(limit: Column) -> Column:
         return F.call_function("levenshtein", one, other, limit) >= 0

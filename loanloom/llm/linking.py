@@ -18,6 +18,8 @@ from loanloom.llm.documents import store
 from loanloom.operators.graph import component_labels, relabel
 from loanloom.operators.unions import union_all
 
+PairTest = Callable[[Column, Column], Column]
+
 # Each pass allows a bucket this many times the pivots of the pass before, so the passes are logarithmic in its size.
 _PIVOT_GROWTH = 8
 
@@ -29,13 +31,14 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return members.join(shared, "bucket")
 
 
-def link_groups(members: DataFrame, contents: DataFrame, is_link: Callable[[Column, Column], Column]) -> DataFrame:
+def link_groups(members: DataFrame, contents: DataFrame, is_link: PairTest, may_link: PairTest) -> DataFrame:
     """Connect the nodes that share a bucket and whose contents pass ``is_link``.
 
     Args:
         members: The stored result of ``shared_buckets``.
-        contents: The stored ``content`` of each ``node`` in it.
+        contents: The stored ``content`` of each ``node`` in it, and a small ``hint`` about that content.
         is_link: The exact, symmetric test of two contents.
+        may_link: A cheap test of two hints, which every link passes. Pairs that fail it never leave the join.
 
     Returns:
         Each ``node`` of ``contents`` with a ``label``: one node of its group, the same for the whole group.
@@ -53,13 +56,12 @@ def link_groups(members: DataFrame, contents: DataFrame, is_link: Callable[[Colu
         divided = store(_divided_buckets(labelled), "buckets")
         if divided.isEmpty():
             return labels
-        drawn = store(_draw_pivots(labelled, divided, _PIVOT_GROWTH ** len(judged)), "members")
-        pairs, waiting = _pivot_pairs(drawn), drawn.where("NOT is_pivot")
+        drawn = _draw_pivots(labelled, divided, _PIVOT_GROWTH ** len(judged))
+        drawn = store(drawn.join(contents.select("node", "hint"), "node"), "members")
+        pairs, waiting = _pivot_pairs(drawn, may_link), drawn.where("NOT is_pivot")
 
 
-def _judge(
-    pairs: DataFrame, judged: Sequence[DataFrame], contents: DataFrame, is_link: Callable[[Column, Column], Column]
-) -> DataFrame:
+def _judge(pairs: DataFrame, judged: Sequence[DataFrame], contents: DataFrame, is_link: PairTest) -> DataFrame:
     """Test each pair once, however many buckets it shares and in however many passes it comes up."""
     fresh = pairs.distinct()
     if judged:
@@ -84,9 +86,10 @@ def _draw_pivots(labelled: DataFrame, divided: DataFrame, quota: int) -> DataFra
     return labelled.join(divided, "bucket").selectExpr("bucket", "node", "label", is_pivot)
 
 
-def _pivot_pairs(drawn: DataFrame) -> DataFrame:
-    pivots = drawn.where("is_pivot").selectExpr("bucket", "struct(node, label) AS pivot")
-    others = drawn.selectExpr("bucket", "struct(node, label) AS member", "is_pivot")
+def _pivot_pairs(drawn: DataFrame, may_link: PairTest) -> DataFrame:
+    pivots = drawn.where("is_pivot").selectExpr("bucket", "struct(node, label) AS pivot", "hint AS pivot_hint")
+    others = drawn.selectExpr("bucket", "struct(node, label) AS member", "hint", "is_pivot")
     met = others.join(pivots, "bucket").where("pivot.label <> member.label AND (NOT is_pivot OR pivot < member)")
+    met = met.where(may_link(F.col("pivot_hint"), F.col("hint")))
     ordered = met.selectExpr("least(pivot, member) AS low", "greatest(pivot, member) AS high")
     return ordered.selectExpr("low.node AS one", "high.node AS other", "low.label AS src", "high.label AS dst")

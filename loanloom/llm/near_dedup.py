@@ -14,7 +14,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
@@ -24,6 +24,9 @@ from loanloom.llm.linking import link_groups, shared_buckets
 from loanloom.llm.words import Words, rows_and_texts
 from loanloom.operators.joins import maybe_among
 
+# The 64-bit words of a set's parity bitmap.
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -71,23 +74,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-    schema = f"{KEY_SCHEMA}, doc_id long, digest binary, n_shingles long, collections array<long>"
+    schema = f"{KEY_SCHEMA}, doc_id long, digest binary, n_shingles long, collections array<long>, parity array<long>"
     texts = keyed_texts(docs, F.col("doc_id").cast("long"), digest)
     sketches = store(texts.mapInArrow(partial(_sketch_batches, similarity=similarity), schema), "sketches")
 
     # Exact copies become one node, which the first of them stands for.
     copies = sketches.where("n_shingles > 0").groupBy("digest")
-    nodes = copies.agg(*exprs("min(struct(doc, variant, doc_id)) AS first", "first(collections) AS collections"))
+    sketch = ("first(collections) AS collections", "first(struct(n_shingles, parity)) AS hint")
+    nodes = copies.agg(*exprs("min(struct(doc, variant, doc_id)) AS first", *sketch))
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     members = store(shared_buckets(_table_keys(nodes)), "members")
     contents = store(_fetch_texts(nodes, members, keyed_texts(docs)), "contents")
-    labels = link_groups(members, contents, F.arrow_udf(_jaccard_test(similarity), "boolean"))
+    is_link = F.arrow_udf(_jaccard_test(similarity), "boolean")
+    labels = link_groups(members, contents, is_link, partial(_may_reach, threshold=similarity.threshold))
 
     labelled = nodes.join(labels, "node", "left").selectExpr("digest", "first", "coalesce(label, node) AS label")
     labelled = store(labelled, "labels")
     leaders = store(labelled.groupBy("label").agg(F.min("first").alias("leader")), "leaders")
     by_text = labelled.join(leaders, "label").select("digest", "leader")
-    documents = sketches.drop("collections").distinct().join(by_text, "digest", "left")
+    documents = sketches.drop("collections", "parity").distinct().join(by_text, "digest", "left")
     leader = "coalesce(leader, struct(doc, variant, doc_id))"
     verdict = (f"{leader}.doc_id AS component_id", f"{leader} <=> struct(doc, variant, doc_id) AS kept")
     return store(documents.selectExpr(*KEY, "n_shingles", *verdict), "components")
@@ -103,19 +108,39 @@ def _table_keys(nodes: DataFrame) -> DataFrame:
 
 
 def _fetch_texts(nodes: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.doc", "first.variant")
+    wanted = nodes.join(members.select("node").distinct(), "node").select("node", "first.doc", "first.variant", "hint")
     wanted = store(wanted, "wanted")
     found = maybe_among(texts, "variant", wanted.select("variant")).join(wanted, KEY)
-    return found.groupBy("node").agg(F.first("text").alias("content"))
+    return found.groupBy("node").agg(*exprs("first(text) AS content", "first(hint) AS hint"))
+
+
+def _may_reach(one: Column, other: Column, threshold: float) -> Column:
+    """An upper bound on similarity, from Sandes, Teodoro and Melo, "Bitmap filter" (2020).
+
+    Every shingle flips one bit of its set's bitmap, so two sets differ in at least as many shingles as bits.
+    """
+    n_differing = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(_PARITY_WORDS))
+    n_differing = F.greatest(n_differing, F.abs(one["n_shingles"] - other["n_shingles"]))
+    return n_differing <= (one["n_shingles"] + other["n_shingles"]) * (1 - threshold) / (1 + threshold) + 1e-6
 
 
 def _sketch_batches(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for rows, texts in rows_and_texts(batches):
         sets = _hashed_shingles(texts, similarity.shingle_words)
-        keys = _collection_keys(sets, similarity)
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * similarity.collections
         rows = rows.append_column("n_shingles", pa.array(map(len, sets), pa.int64()))
-        yield rows.append_column("collections", pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64)))
+        rows = rows.append_column("collections", _row_lists(_collection_keys(sets, similarity)))
+        yield rows.append_column("parity", _row_lists(_parity_bitmaps(sets)))
+
+
+def _row_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel().view(np.int64))
+
+
+def _parity_bitmaps(sets: list[np.ndarray]) -> np.ndarray:
+    n_bits = 64 * _PARITY_WORDS
+    flips = np.array([np.bincount((hashes.view(np.int64) >> 32) % n_bits, minlength=n_bits) & 1 > 0 for hashes in sets])
+    return np.packbits(flips, axis=1).view(np.uint64)
 
 
 def _hashed_shingles(texts: list[bytes], width: int) -> list[np.ndarray]:
