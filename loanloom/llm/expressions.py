@@ -12,6 +12,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def common_prefix(one: Column | str, other: Column | str) -> Column:
+    """For how many elements two arrays begin alike."""
+    agreement = F.zip_with(one, other, lambda ours, theirs: ours.eqNullSafe(theirs))
+    return F.array_position(F.array_append(agreement, False), False) - 1
+
+
 def total_length(spans: Column | str) -> Column:
     """The summed length of spans that don't overlap."""
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, one: total + one["end"] - one["start"])
