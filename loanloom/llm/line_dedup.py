@@ -1,9 +1,13 @@
 """Removing lines that recur across the corpus, exactly or nearly, with Spark's own functions only.
 
-A line is normalised to its words in lower case, without punctuation, and equal lines become one node. Its SimHash is
-cut into blocks of 32 bits. By the pigeonhole principle, two signatures that differ in fewer bits than there are blocks
-agree on a whole block, so a join on the blocks finds them, along with many pairs that differ in more. Edit similarity
-then decides which of these are linked.
+A line is normalised to its words in lower case, without punctuation, and equal lines become one node. Its SimHash has
+128 bits in four blocks, and each bit is a majority vote of the line's different pairs of neighbouring words. The
+projections are sparse: a pair's hash assigns it to one block, and it votes on that block's bits only.
+
+By the pigeonhole principle, two lines agree on a whole block if they differ in fewer than four pairs, or their
+signatures in fewer than four bits. A join on the blocks finds these and most lines that differ a little more, and edit
+similarity decides which are linked. A block with fewer than three votes is no key, since unrelated lines would share it,
+so the shortest lines are matched in their normal form only.
 """
 
 from functools import partial
@@ -19,12 +23,14 @@ from loanloom.operators.joins import maybe_among
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
-# One sum counts the votes for four bits, in lanes of 16 bits. Adding to each lane what a majority lacks to 2 ** 14
-# turns that bit into the outcome, as long as a line has no more than this many votes.
-_LANES = f"{0x0001_0001_0001_0001}L"
-_LANE_BITS = 16
-_MAJORITY_BIT = 14
-_MOST_VOTES = 2**15 - 2
+_BLOCKS = 4
+_LEAST_VOTES = 3
+
+# A signature is two 64-bit halves, and a block has 16 bits of each. One sum counts the votes for eight bits, in lanes of
+# a byte. Adding to a lane what a majority lacks to 2 ** 6 turns that bit into the outcome, for up to this many votes.
+_LANES = f"{0x0101_0101_0101_0101}L"
+_MAJORITY_BIT = 6
+_MOST_VOTES = 126
 
 # Near copies need few edits, and the cost of an edit distance grows with its limit, so a narrow one is tried first.
 _FEW_EDITS = 32
@@ -32,7 +38,7 @@ _FEW_EDITS = 32
 _PLACE = "struct(doc, variant, line_no)"
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, signature_bits: int = 128) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Keep only the first occurrence, by ``doc_id`` and line number, of each connected group of similar lines.
 
     Lines without a letter or digit always stay, a null text stays null, and a document may end up empty. Repeated
@@ -41,17 +47,16 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, signature_bits: int =
     Args:
         docs: Documents with ``doc_id`` and ``text``.
         similarity: The least 1 - edits / longer length at which two normalised lines are linked.
-        signature_bits: A multiple of 64. Longer signatures have more blocks and find more distant pairs.
 
     Returns:
         Every row of ``docs`` with its ``text`` cleaned, the ``n_lines`` that it had, and the numbers of its
         ``removed_lines``, from 0. These two replace columns of the same name.
     """
-    if signature_bits < 64 or signature_bits % 64 or not 0 < similarity <= 1:
-        raise ValueError("signature_bits must be a multiple of 64, and similarity above 0 and at most 1")
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
     texts = keyed_texts(docs)
-    lines = store(distinct_lines(texts, signature_bits).withColumn("node", F.monotonically_increasing_id()), "lines")
-    members = store(shared_buckets(lines.select("node", F.explode(_blocks(signature_bits)).alias("bucket"))), "members")
+    lines = store(distinct_lines(texts).withColumn("node", F.monotonically_increasing_id()), "lines")
+    members = store(shared_buckets(lines.select("node", F.explode(_block_keys()).alias("bucket"))), "members")
     contested = store(lines.join(members.select("node").distinct(), "node").select("node", *KEY, "line_no"), "lines")
     contents = store(_spell_out(contested, texts).withColumn("hint", F.length("content")), "contents")
     labels = link_groups(members, contents, *(partial(test, similarity) for test in (_is_similar, _lengths_allow)))
@@ -64,32 +69,30 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, signature_bits: int =
     return _keep_lines(annotate(docs, store(survivors, "survivors")), kept)
 
 
-def distinct_lines(texts: DataFrame, signature_bits: int) -> DataFrame:
-    """Each different normalised line of keyed texts: where it first occurs, and its SimHash in 64-bit ``part_`` columns.
+def distinct_lines(texts: DataFrame) -> DataFrame:
+    """Each different normalised line of keyed texts: where it first occurs, its SimHash's halves, and its ``n_votes``.
 
-    Lines are told apart by 128 bits of hash, so the shuffle that merges equal ones carries no text. Every different
-    word of a line has one vote, since weighting by frequency would make all long lines of a language look alike.
+    Lines are told apart by 128 bits of hash, so the shuffle that merges equal ones carries no text.
     """
-    # The votes are summed within this partitioning, so the words are never shuffled.
+    # The votes are summed within this partitioning, so they are never shuffled.
     documents = texts.groupBy(*KEY).agg(F.first("text").alias("text"))
     lines = documents.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(*KEY, "line_no", _words(F.col("line")).alias("words"))
-    lines = lines.selectExpr("*", "xxhash64(0, words) AS digest_0", "xxhash64(1, words) AS digest_1")
-    line = [*KEY, "line_no", "digest_0", "digest_1"]
-    parts, shifts = range(signature_bits // 64), range(_LANE_BITS)
-
-    votes = lines.select(*line, F.explode(let(F.array_distinct("words"), _voters)).alias("word"))
-    votes = votes.selectExpr(*line, *(f"xxhash64(word, {part}) AS vote_{part}" for part in parts))
-    sums = (f"sum(shiftright(vote_{part}, {s}) & {_LANES}) AS ones_{part}_{s}" for part in parts for s in shifts)
-    lacking = f"({2**_MAJORITY_BIT - 1} - count(*) DIV 2) * {_LANES} AS lacking"
-    tallies = votes.groupBy(*line).agg(*exprs(lacking, *sums))
-
-    def majorities(part: int) -> str:
-        bits = (f"shiftleft(shiftright(ones_{part}_{s} + lacking, {_MAJORITY_BIT}) & {_LANES}, {s})" for s in shifts)
-        return f"{' | '.join(bits)} AS part_{part}"
-
-    signed = tallies.selectExpr(*line, *map(majorities, parts))
-    signature = [f"part_{part}" for part in parts]
+    lines = lines.select(*KEY, "line_no", F.inline(F.transform(F.array(let(_words(F.col("line")), _pairs)), _ballot)))
+    line, halves, shifts = [*KEY, "line_no", "digest_0", "digest_1"], range(2), range(8)
+
+    own_block = "shiftleft(65535L, 16 * CAST(shiftrightunsigned(voter, 62) AS INT))"
+    votes = lines.select(*line, F.explode("voters").alias("voter")).selectExpr(
+        *line, f"{own_block} AS block", *(f"xxhash64(voter, {half}) & {own_block} AS vote_{half}" for half in halves)
+    )
+    sums = (f"sum(shiftright(vote_{half}, {s}) & {_LANES}) AS ones_{half}_{s}" for half in halves for s in shifts)
+    tallies = votes.groupBy(*line).agg(*exprs(f"sum(block & {_LANES}) AS n_votes", *sums))
+
+    def majorities(half: int) -> str:
+        lacking = f"(~shiftright(n_votes, 1) & {2**_MAJORITY_BIT - 1} * {_LANES})"
+        bits = (f"shiftleft(shiftright(ones_{half}_{s} + {lacking}, {_MAJORITY_BIT}) & {_LANES}, {s})" for s in shifts)
+        return f"{' | '.join(bits)} AS half_{half}"
+
+    signed, signature = tallies.selectExpr(*line, "n_votes", *map(majorities, halves)), ["n_votes", "half_0", "half_1"]
     merged = signed.groupBy("digest_0", "digest_1", *signature).agg(*exprs(f"min({_PLACE}) AS first"))
     return merged.select("first.*", *signature)
 
@@ -98,19 +101,37 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _voters(words: Column) -> Column:
-    """All words, or for a line with more than the lanes can count, those with the least hashes from all over it."""
-    by_hash = F.sort_array(F.transform(words, lambda word: F.struct(F.xxhash64(word), word.alias("word"))))
-    return F.when(F.size(words) <= _MOST_VOTES, words).otherwise(F.slice(by_hash, 1, _MOST_VOTES)["word"])
+def _pairs(words: Column) -> Column:
+    """A hash of each word together with the next, and of the last word alone."""
+    return F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1)))
 
 
-def _blocks(signature_bits: int) -> Column:
-    """The signature's 32-bit blocks, each with its number in the upper half."""
-    blocks = (
-        f"{block << 32}L | (shiftright(part_{block // 2}, {block % 2 * 32}) & {2**32 - 1}L)"
-        for block in range(signature_bits // 32)
-    )
-    return F.array(*exprs(*blocks))
+def _ballot(pairs: Column) -> Column:
+    """A line's digests and voters. Made by a generator of their own, they aren't computed again for every vote."""
+    digests = (F.xxhash64(F.lit(half), pairs).alias(f"digest_{half}") for half in range(2))
+    different = F.array_distinct(pairs)
+    voters = F.when(F.size(pairs) <= _MOST_VOTES, different).otherwise(let(F.sort_array(different), _least_per_block))
+    return F.struct(*digests, voters.alias("voters"))
+
+
+def _least_per_block(ordered: Column) -> Column:
+    """In a block with more pairs than a lane can count, those with the least hashes vote, from all over the line."""
+
+    def has_room(voter: Column, place: Column) -> Column:
+        return ~F.shiftright(voter, 62).eqNullSafe(F.shiftright(F.get(ordered, place - _MOST_VOTES), 62))
+
+    return F.filter(ordered, has_room)
+
+
+def _block_keys() -> Column:
+    """The 32 bits of each block that has enough votes, with the block's number above them."""
+
+    def key(block: int) -> str:
+        n_votes, high, low = (f"shiftright({name}, {16 * block})" for name in ("n_votes", "half_0", "half_1"))
+        bits = f"{block << 32}L | shiftleft({high} & 65535, 16) | ({low} & 65535)"
+        return f"IF(({n_votes} & 255) >= {_LEAST_VOTES}, {bits}, -1)"
+
+    return F.array_remove(F.array(*exprs(*map(key, range(_BLOCKS)))), -1)
 
 
 def _spell_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
