@@ -1,8 +1,8 @@
 SELECT customer_key, customer_id, sequence_no, entity_type, customer_name, email, phone_number, country_id,
     province_id, city_id, district_id, is_borrower, is_lender,
-    ['none', 'borrower', 'lender', 'both'][1 + (is_borrower IS TRUE)::INT + 2 * (is_lender IS TRUE)::INT]
-        AS customer_role,
-    if(is_lender, MAP {'company': 'institutional', 'individual': 'retail'}[entity_type], NULL) AS lender_type,
+    CASE WHEN is_borrower AND is_lender THEN 'both' WHEN is_borrower THEN 'borrower' WHEN is_lender THEN 'lender'
+        ELSE 'none' END AS customer_role,
+    CASE WHEN is_lender AND entity_type = 'company' THEN 'institutional' WHEN is_lender THEN 'retail' END AS lender_type,
     (
         SELECT if(loan_id IN (SELECT loan_id FROM partner_loan), 'partner', 'direct')
         FROM stg_loan JOIN disbursement USING (loan_id)

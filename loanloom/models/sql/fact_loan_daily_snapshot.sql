@@ -7,7 +7,8 @@ SELECT snapshot_date, loan_id, borrower_customer_key, loan_type_id, partner_id,
         ELSE 'disbursed'
     END AS status_name,
     snapshot_date = closed_date AS is_closing_day, nominal_loan, daily.* EXCLUDE (snapshot_date, loan_id),
-    ['current', '1-30', '31-60', '61-90', '90+'][1 + least((days_past_due + 29) // 30, 4)] AS dpd_bucket,
+    CASE WHEN days_past_due > 90 THEN '90+' WHEN days_past_due > 60 THEN '61-90' WHEN days_past_due > 30 THEN '31-60'
+        WHEN days_past_due > 0 THEN '1-30' ELSE 'current' END AS dpd_bucket,
     days_past_due > 0 AS is_delinquent, days_past_due > 90 AS is_npl_90, status_name = 'disbursed' AS is_active
 FROM loan_daily_arrears daily
 JOIN fact_loan USING (loan_id)

@@ -1,11 +1,14 @@
 """Which keys dominate the source tables."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from loanloom.operators.skew import HotKeys, find_hot_keys
+from loanloom.session import side_by_side
 
 
 class SourceSkew:
@@ -25,13 +28,9 @@ class SourceSkew:
 
         A key of several columns is written with commas.
         """
-        hot = HotKeys()
-        for source, keys in keys_by_source.items():
-            with self._locks.setdefault((source, keys), Lock()):
-                if (source, keys) not in self._found:
-                    self._found[source, keys] = find_hot_keys(self._read(source), keys.split(","))
-            hot |= self._found[source, keys]
-        return hot
+        if unknown := [place for place in keys_by_source.items() if place not in self._found]:
+            side_by_side(self._read(unknown[0][0]).sparkSession, self._measure, unknown)
+        return reduce(or_, (self._found[place] for place in keys_by_source.items()), HotKeys())
 
     def hot_customers(self, **keys_by_source: str) -> HotKeys:
         """Customers with very many versions, and those that are hot in the named sources."""
@@ -40,3 +39,9 @@ class SourceSkew:
     def hot_accounts(self) -> HotKeys:
         """Loans with very many payments or installments, such as a suspense account."""
         return self.hot_keys(repayment="loan_id", repayment_schedule="loan_id")
+
+    def _measure(self, place: tuple[str, str]) -> None:
+        source, keys = place
+        with self._locks.setdefault(place, Lock()):
+            if place not in self._found:
+                self._found[place] = find_hot_keys(self._read(source), keys.split(","))
