@@ -57,10 +57,19 @@ def maybe_among(rows: DataFrame, key: str, ids: DataFrame, words: int = _FILTER_
     The ids are folded into a blocked Bloom filter. It has at most ``words`` rows of two numbers, however many ids
     there are, so it can always be broadcast. The ids must have the key's type.
     """
+    return _join_filter(rows, key, ids, words, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, key: str, ids: DataFrame, words: int = _FILTER_WORDS) -> DataFrame:
+    """The rows that ``maybe_among`` leaves out."""
+    return _join_filter(rows, key, ids, words, "left_anti")
+
+
+def _join_filter(rows: DataFrame, key: str, ids: DataFrame, words: int, how: str) -> DataFrame:
     word = f"pmod(xxhash64({key}), {words})"
     bits = " | ".join(f"shiftleft(1L, pmod(hash({key}, {number}), 64))" for number in range(_BITS_PER_ID))
     bloom = ids.toDF(key).groupBy(*exprs(f"{word} AS _word")).agg(*exprs(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (_bits | {bits}) = _bits"), "left_semi")
+    return rows.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (_bits | {bits}) = _bits"), how)
 
 
 def broadcast_if_small(codes: DataFrame) -> DataFrame:
