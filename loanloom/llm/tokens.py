@@ -2,24 +2,29 @@
 
 import base64
 import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.documents import whole_text
+from loanloom.llm.words import in_chunks
 
 # How the byte-level vocabularies split a text before merging: contractions, letters, numbers, the rest, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-_REMEMBERED_WORDS = 2**18
-_LONGEST_REMEMBERED = 64
+
+# Within this much text, each different word is encoded once.
+_CHUNK_BYTES = 2**24
+
+# The bytes that can open white space in UTF-8.
+_MAY_OPEN_SPACE = [*b" \t\n\x0b\x0c\r", 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
@@ -31,25 +36,38 @@ def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Add ``n_tokens``, the exact length of each whole text, replacing a column of that name. A null text has none.
 
-    The vocabulary is broadcast, so executors need no copy of its file. No token reaches across a space that comes
-    before a word, so texts are cut there, and a task encodes a frequent word only once.
+    The vocabulary is broadcast, so executors need no copy of its file.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
-
-        def measure(word: str) -> int:
-            return len(encoding.encode_ordinary(" " + word))
-
-        recall = lru_cache(_REMEMBERED_WORDS)(measure)
-
-        def length(text: str) -> int:
-            first, *words = re.split(r" (?=\S)", text)
-            rest = [recall(word) if len(word) <= _LONGEST_REMEMBERED else measure(word) for word in words]
-            return len(encoding.encode_ordinary(first)) + sum(rest)
-
+        token_bytes = np.zeros(encoding.n_vocab, np.int64)
+        token_bytes[list(ranks.value.values())] = list(map(len, ranks.value))
         for texts in batches:
-            yield pa.array([length(text.as_py()) for text in texts], pa.int64())
+            counts = [_count(chunk, encoding, token_bytes) for chunk in in_chunks(texts, _CHUNK_BYTES)]
+            yield pa.array(np.concatenate(counts))
 
     return docs.withColumn("n_tokens", F.arrow_udf(count, "long")(whole_text()))
+
+
+def _count(texts: list[bytes], encoding: tiktoken.Encoding, token_bytes: np.ndarray) -> np.ndarray:
+    """No token reaches across a space before a word. So texts are cut there, and the different words are encoded as one."""
+    data, sizes = b"".join(texts), np.array(list(map(len, texts)))
+    codes, ends = np.frombuffer(data, np.uint8), np.cumsum(sizes)
+    is_cut = np.append(codes == ord(" "), False)
+    is_cut[ends - 1] = False
+    spaces = np.flatnonzero(is_cut)
+    is_cut[spaces] = ~np.isin(codes[spaces + 1], _MAY_OPEN_SPACE)
+    is_edge = is_cut.copy()
+    is_edge[0] = is_edge[ends] = True
+    edges = np.flatnonzero(is_edge)
+    pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+
+    is_word, lengths = is_cut[edges[:-1]], np.zeros(len(pieces), np.int64)
+    words = pieces.filter(is_word).dictionary_encode()
+    token_ends = np.cumsum(token_bytes[encoding.encode_ordinary("".join(words.dictionary.to_pylist()))])
+    word_ends = np.cumsum(pc.binary_length(words.dictionary).to_numpy())
+    lengths[is_word] = np.diff(np.searchsorted(token_ends, word_ends, "right"), prepend=0)[words.indices.to_numpy()]
+    lengths[~is_word] = [len(encoding.encode_ordinary(opening)) for opening in pieces.filter(~is_word).to_pylist()]
+    return np.diff(np.append(0, np.cumsum(lengths))[np.searchsorted(edges, ends)], prepend=0)

@@ -15,14 +15,15 @@ NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 # A word between white space, for Spark's own regular expressions.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_CHUNK_BYTES = 2**19
+# The arrays for this much text stay in the CPU's cache.
+_CACHED_BYTES = 2**19
 
 
-def in_chunks(texts: pa.Array) -> Iterator[list[bytes]]:
-    """The UTF-8 bytes of ``texts``, in order, in groups small enough for their arrays to stay in the CPU's cache."""
+def in_chunks(texts: pa.Array, chunk_bytes: int = _CACHED_BYTES) -> Iterator[list[bytes]]:
+    """The UTF-8 bytes of ``texts``, in order, in groups of about ``chunk_bytes``."""
     texts = texts.cast(pa.large_binary())
     sizes = pc.binary_length(texts).to_numpy() + 1
-    firsts = np.flatnonzero(opens_run(np.cumsum(sizes) // _CHUNK_BYTES))
+    firsts = np.flatnonzero(opens_run(np.cumsum(sizes) // chunk_bytes))
     for first, stop in zip(firsts, [*firsts[1:], len(texts)]):
         yield texts[first:stop].to_pylist()
 
