@@ -1,9 +1,16 @@
 """Fitting a plan to the size of its data."""
 
 from collections.abc import Sequence
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
+from loanloom.sources.files import locate
+
+_MOST_FOOTERS = 8
+_FILE_BYTES = 2**27
+
 
 def largest_input_bytes(rows: DataFrame) -> int:
     """Size of the largest table behind ``rows``, without running a job. An unknown size counts as huge."""
@@ -12,6 +19,20 @@ def largest_input_bytes(rows: DataFrame) -> int:
     return max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
 
 
+def rows_in_files(rows: DataFrame) -> int | None:
+    """How many rows the Parquet files behind ``rows`` hold, by their footers. None unless there are just a few."""
+    paths = rows.inputFiles() if largest_input_bytes(rows) <= _MOST_FOOTERS * _FILE_BYTES else []
+    spark = rows.sparkSession
+    if not 0 < len(paths) <= _MOST_FOOTERS or not all(path.endswith(".parquet") for path in paths):
+        return None
+    parquet, total = spark._jvm.org.apache.parquet.hadoop, 0
+    for path in paths:
+        file = parquet.util.HadoopInputFile.fromPath(locate(spark, unquote(path))[1], spark._jsc.hadoopConfiguration())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            total += reader.getRecordCount()
+    return total
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -44,12 +44,17 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     This reads the key columns once and shuffles only the sample. It does so even for small files, since hot keys
     compress best. How many keys come back is bounded by the number of tasks, and so is what any other key can weigh.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
     sizes = rows.selectExpr(f"{_key_hash(keys)} AS key_hash").sample(fraction, seed=0).groupBy("key_hash").count()
     largest = sizes.where(f"count > {limit * fraction}").orderBy(F.desc("count"))
     return HotKeys(frozenset(row.key_hash for row in largest.take(_HOT_KEYS_PER_TASK * shuffle_partitions(rows))))
 
 
+def hot_key_rows(rows: DataFrame) -> int:
+    """The number of rows beyond which a key is hot."""
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"

@@ -7,7 +7,8 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from loanloom.operators.skew import HotKeys, find_hot_keys
+from loanloom.operators.sizing import rows_in_files
+from loanloom.operators.skew import HotKeys, find_hot_keys, hot_key_rows
 from loanloom.session import side_by_side
 
 
@@ -44,4 +45,7 @@ class SourceSkew:
         source, keys = place
         with self._locks.setdefault(place, Lock()):
             if place not in self._found:
-                self._found[place] = find_hot_keys(self._read(source), keys.split(","))
+                rows = self._read(source)
+                # A table with no more rows than a hot key would need is the only one that goes unprobed.
+                is_short = (n_rows := rows_in_files(rows)) is not None and n_rows <= hot_key_rows(rows)
+                self._found[place] = HotKeys() if is_short else find_hot_keys(rows, keys.split(","))

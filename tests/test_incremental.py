@@ -102,7 +102,7 @@ def test_daily_loads_keep_a_remap_and_leave_all_facts_equal_to_a_rebuild(spark,
     names = ("held", "live")
     write_sources(
         tmp_path,
-        loan=[loan(name, "2026-08-01") for name in names],
+        loan=[loan(name, "2026-08-01", loan_type_id="T1") for name in names],
         loan_movement=[
             *(movement(name, "disbursed", "2026-08-15") for name in names),
             movement("held", "9", "2026-08-20"),

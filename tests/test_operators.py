@@ -19,6 +19,7 @@ from loanloom.operators.spans import add_up, each_day, each_day_by_week, split_a
 from loanloom.operators.waterfall import Queue, fill_in_order
 from loanloom.sources.batches import KeyedTable
 from loanloom.sources.records import from_records
+from loanloom.sources.skew import SourceSkew
 from tests.support import rows_of
 
 
@@ -239,7 +240,8 @@ def test_nearest_sources_at_any_depth(spark, rng):
 def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
     spark.range(2_000_000).selectExpr("'one loan' AS key").coalesce(1).write.parquet(str(tmp_path / "copies"))
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 100_000
-    assert len(find_hot_keys(spark.read.parquet(str(tmp_path / "copies")), ["key"]).hashes) == 1
+    skew = SourceSkew(lambda name: spark.read.parquet(str(tmp_path / name)))
+    assert len(skew.hot_keys(copies="key").hashes) == 1
 
 
 def test_no_key_that_is_left_whole_comes_near_a_tasks_share(spark, split_hot_keys, setting):
