@@ -72,13 +72,15 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 def distinct_lines(texts: DataFrame) -> DataFrame:
     """Each different normalised line of keyed texts: where it first occurs, its SimHash's halves, and its ``n_votes``.
 
-    Lines are told apart by 128 bits of hash, so the shuffle that merges equal ones carries no text.
+    Lines are told apart by a digest and their signature together, so the shuffle that merges equal ones carries no text.
     """
-    # The votes are summed within this partitioning, so they are never shuffled.
-    documents = texts.groupBy(*KEY).agg(F.first("text").alias("text"))
-    lines = documents.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.select(*KEY, "line_no", F.inline(F.transform(F.array(let(_words(F.col("line")), _pairs)), _ballot)))
-    line, halves, shifts = [*KEY, "line_no", "digest_0", "digest_1"], range(2), range(8)
+    # Of equal texts only the first is read. The votes are summed within this partitioning, and never shuffled.
+    copies = texts.groupBy("variant", F.xxhash64(F.lit(1), "text").alias("twin"))
+    documents, document = copies.agg(*exprs("min(doc) AS doc", "first(text) AS text")), [*KEY, "twin"]
+    lines = documents.select(*document, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    ballot = let(let(_words(F.col("line")), _pairs), _ballot)
+    lines = lines.select(*document, "line_no", F.inline(F.array(ballot)))
+    line, halves, shifts = [*document, "line_no", "digest"], range(2), range(8)
 
     own_block = "shiftleft(65535L, 16 * CAST(shiftrightunsigned(voter, 62) AS INT))"
     votes = lines.select(*line, F.explode("voters").alias("voter")).selectExpr(
@@ -93,7 +95,7 @@ def distinct_lines(texts: DataFrame) -> DataFrame:
         return f"{' | '.join(bits)} AS half_{half}"
 
     signed, signature = tallies.selectExpr(*line, "n_votes", *map(majorities, halves)), ["n_votes", "half_0", "half_1"]
-    merged = signed.groupBy("digest_0", "digest_1", *signature).agg(*exprs(f"min({_PLACE}) AS first"))
+    merged = signed.groupBy("digest", *signature).agg(*exprs(f"min({_PLACE}) AS first"))
     return merged.select("first.*", *signature)
 
 
@@ -107,11 +109,10 @@ def _pairs(words: Column) -> Column:
 
 
 def _ballot(pairs: Column) -> Column:
-    """A line's digests and voters. Made by a generator of their own, they aren't computed again for every vote."""
-    digests = (F.xxhash64(F.lit(half), pairs).alias(f"digest_{half}") for half in range(2))
+    """A line's digest and voters. Made by a generator of their own, they aren't computed again for every vote."""
     different = F.array_distinct(pairs)
     voters = F.when(F.size(pairs) <= _MOST_VOTES, different).otherwise(let(F.sort_array(different), _least_per_block))
-    return F.struct(*digests, voters.alias("voters"))
+    return F.struct(F.xxhash64(pairs).alias("digest"), voters.alias("voters"))
 
 
 def _least_per_block(ordered: Column) -> Column:
