@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
 from loanloom.llm.documents import KEY, annotate, keyed_texts, private_name, store, whole_text
-from loanloom.llm.expressions import common_prefix, let
+from loanloom.llm.edit_similarity import is_similar, lengths_allow
+from loanloom.llm.expressions import let
 from loanloom.llm.linking import link_groups, shared_buckets
 from loanloom.operators.joins import maybe_among
 
@@ -32,9 +33,6 @@ _LANES = f"{0x0101_0101_0101_0101}L"
 _MAJORITY_BIT = 6
 _MOST_VOTES = 126
 
-# Near copies need few edits, and the cost of an edit distance grows with its limit, so a narrow one is tried first.
-_FEW_EDITS = 32
-
 _PLACE = "struct(doc, variant, line_no)"
 
 
@@ -59,7 +57,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     members = store(shared_buckets(lines.select("node", F.explode(_block_keys()).alias("bucket"))), "members")
     contested = store(lines.join(members.select("node").distinct(), "node").select("node", *KEY, "line_no"), "lines")
     contents = store(_spell_out(contested, texts).withColumn("hint", F.length("content")), "contents")
-    labels = link_groups(members, contents, *(partial(test, similarity) for test in (_is_similar, _lengths_allow)))
+    labels = link_groups(members, contents, *(partial(test, similarity) for test in (is_similar, lengths_allow)))
 
     firsts = contested.join(labels, "node").groupBy("label").agg(*exprs(f"min_by(node, {_PLACE}) AS node"))
     beaten = contested.join(firsts, "node", "left_anti").selectExpr(*KEY, "line_no AS beaten_no")
@@ -147,52 +145,6 @@ def _spell_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     return picked.groupBy("node").agg(F.array_join(_words(F.first("line")), " ").alias("content"))
 
 
-def _allowed_edits(similarity: float, one_length: Column, other_length: Column) -> Column:
-    return F.floor(F.greatest(one_length, other_length) * (1 - similarity) + 1e-6).cast("int")
-
-
-def _lengths_allow(similarity: float, one_length: Column, other_length: Column) -> Column:
-    return F.abs(one_length - other_length) <= _allowed_edits(similarity, one_length, other_length)
-
-
-def _is_similar(similarity: float, one: Column, other: Column) -> Column:
-    """Whether few enough edits turn one line into the other. Only what two exact shortcuts leave open is aligned."""
-    allowed = _allowed_edits(similarity, F.length(one), F.length(other))
-
-    def decide(ones: Column, others: Column) -> Column:
-        return (_rewriting_cost(ones, others) <= allowed) | let(_middles(ones, others), partial(_aligns_within, allowed))
-
-    return let(F.split(one, " "), lambda ones: let(F.split(other, " "), partial(decide, ones)))
-
-
-def _rewriting_cost(ones: Column, others: Column) -> Column:
-    """An upper bound on the edit distance: that of writing anew each word that differs from the one in its place."""
-
-    def cost(one: Column, other: Column) -> Column:
-        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
-
-    return F.aggregate(F.zip_with(ones, others, cost), F.lit(0), lambda total, edits: total + edits)
-
-
-def _middles(ones: Column, others: Column) -> Column:
-    """Both lines without the words with which they begin and end alike, which leaves their edit distance as it is."""
-
-    def trimmed(n_leading: Column) -> Column:
-        n_trailing = common_prefix(F.reverse(ones), F.reverse(others))
-        n_shared = F.least(n_leading + n_trailing, F.size(ones), F.size(others))
-        middles = (F.slice(words, n_leading + 1, F.size(words) - n_shared) for words in (ones, others))
-        return F.array(*(F.array_join(F.array_append(middle, ""), " ") for middle in middles))
-
-    return let(common_prefix(ones, others), trimmed)
-
-
-def _aligns_within(allowed: Column, pair: Column) -> Column:
-    def is_within(limit: Column) -> Column:
-        return F.call_function("levenshtein", pair[0], pair[1], limit) >= 0
-
-    return ((allowed > _FEW_EDITS) & is_within(F.lit(_FEW_EDITS))) | is_within(allowed)
-
-
 def _keep_lines(docs: DataFrame, kept: str) -> DataFrame:
     """Cut from each text the lines that have a word but whose number isn't in the column ``kept``."""
 
