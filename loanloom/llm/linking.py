@@ -87,9 +87,11 @@ def _draw_pivots(labelled: DataFrame, divided: DataFrame, quota: int) -> DataFra
 
 
 def _pivot_pairs(drawn: DataFrame, may_link: PairTest) -> DataFrame:
-    pivots = drawn.where("is_pivot").selectExpr("bucket", "struct(node, label) AS pivot", "hint AS pivot_hint")
-    others = drawn.selectExpr("bucket", "struct(node, label) AS member", "hint", "is_pivot")
-    met = others.join(pivots, "bucket").where("pivot.label <> member.label AND (NOT is_pivot OR pivot < member)")
-    met = met.where(may_link(F.col("pivot_hint"), F.col("hint")))
-    ordered = met.selectExpr("least(pivot, member) AS low", "greatest(pivot, member) AS high")
-    return ordered.selectExpr("low.node AS one", "high.node AS other", "low.label AS src", "high.label AS dst")
+    pivots = drawn.where("is_pivot").selectExpr("bucket", *(f"{one} AS pivot_{one}" for one in ("node", "label", "hint")))
+    met = drawn.join(pivots, "bucket").where("pivot_label <> label AND (NOT is_pivot OR pivot_node < node)")
+    return met.where(may_link(F.col("pivot_hint"), F.col("hint"))).selectExpr(
+        "least(node, pivot_node) AS one",
+        "greatest(node, pivot_node) AS other",
+        "least(label, pivot_label) AS src",
+        "greatest(label, pivot_label) AS dst",
+    )

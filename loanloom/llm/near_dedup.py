@@ -80,7 +80,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     # Exact copies become one node, which the first of them stands for.
     copies = sketches.where("n_shingles > 0").groupBy("digest")
-    sketch = ("first(collections) AS collections", "first(struct(n_shingles, parity)) AS hint")
+    parity = ", ".join(f"parity[{word}] AS parity_{word}" for word in range(_PARITY_WORDS))
+    sketch = ("first(collections) AS collections", f"first(struct(n_shingles, {parity})) AS hint")
     nodes = copies.agg(*exprs("min(struct(doc, variant, doc_id)) AS first", *sketch))
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     members = store(shared_buckets(_table_keys(nodes)), "members")
@@ -119,7 +120,8 @@ def _may_reach(one: Column, other: Column, threshold: float) -> Column:
 
     Every shingle flips one bit of its set's bitmap, so two sets differ in at least as many shingles as bits.
     """
-    n_differing = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(_PARITY_WORDS))
+    words = (f"parity_{word}" for word in range(_PARITY_WORDS))
+    n_differing = sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words)
     n_differing = F.greatest(n_differing, F.abs(one["n_shingles"] - other["n_shingles"]))
     return n_differing <= (one["n_shingles"] + other["n_shingles"]) * (1 - threshold) / (1 + threshold) + 1e-6
 
