@@ -5,7 +5,7 @@ same one, so a join of fingerprints meets every shared window, while it sees onl
 Wilkerson and Aiken, "Winnowing", 2003). A fingerprint travels with the words around it, and each hit is extended on
 those words themselves, so no hash collision can mark a word.
 
-No text is shuffled. A bitmap of the benchmark's fingerprints, of bounded size, thins out the documents' fingerprints
+The search shuffles no text. A bitmap of the benchmark's fingerprints, of bounded size, thins out the documents' fingerprints
 before the join. A benchmark that outgrows it lets more of them through and gives the same result.
 """
 
@@ -16,13 +16,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
 from loanloom.llm.arrays import gram_hashes, opens_run, window_minima
-from loanloom.llm.documents import KEY, KEY_SCHEMA, annotate, keyed_texts, store, whole_text
-from loanloom.llm.expressions import merge_spans, total_length
+from loanloom.llm.documents import KEY, KEY_SCHEMA, annotate, keyed_texts, store, whole_text, without
+from loanloom.llm.expressions import common_prefix, merge_spans, total_length
 from loanloom.llm.words import NOT_ALPHANUMERIC, Words, rows_and_texts
 
 # A fingerprint of windows of ``width`` words, with the words that lead up to it, nearest first, and those from it on.
@@ -74,6 +74,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
         Every row of ``docs`` with ``n_words``, the maximal ``hit_spans`` of words, their total ``n_hit``, the sorted
         ``item_ids`` that occur, and ``contaminated``. These replace columns of the same name.
     """
+    return annotate(docs, _findings(docs, benchmark, overlap))
+
+
+def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """The rows that ``find_contamination`` doesn't find contaminated, with the columns of ``docs``."""
+    return without(docs, _findings(docs, benchmark, overlap).where("contaminated"))
+
+
+def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     items = benchmark.select("item_id", whole_text().alias("text"))
     item_schema = f"item_id {dict(items.dtypes)['item_id']}, {_PROBED_SCHEMA}"
     items = items.mapInArrow(partial(_probe_batches, finder=_ItemProbes(overlap)), item_schema)
@@ -94,7 +103,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     )
     is_contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {overlap.contaminated_percent} * n_words")
     findings = findings.withColumn("n_hit", total_length("hit_spans")).withColumn("contaminated", is_contaminated)
-    return annotate(docs, store(findings, "hits"))
+    return store(findings, "hits")
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
@@ -109,14 +118,9 @@ def _bitmap(items: DataFrame) -> np.ndarray:
 
 def _extend(probes: DataFrame, items: DataFrame) -> DataFrame:
     """Grow each shared fingerprint both ways while the words agree, and keep the spans that hold a whole window."""
-
-    def n_agreeing(ours: str, theirs: str) -> Column:
-        agreement = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
-        return F.array_position(F.array_append(agreement, False), False) - 1
-
     items = items.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    start = F.col("position") - n_agreeing("before", "item_before")
-    end = F.col("position") + n_agreeing("onward", "item_onward")
+    start = F.col("position") - common_prefix("before", "item_before")
+    end = F.col("position") + common_prefix("onward", "item_onward")
     spans = probes.join(items, ["fingerprint", "width"]).withColumns({"start": start, "end": end})
     return spans.where(F.col("end") - F.col("start") >= F.col("width"))
 

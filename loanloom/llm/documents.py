@@ -1,8 +1,11 @@
 """How operators name a document, keep their steps, and hand their findings back to its rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanloom.operators.joins import maybe_among, surely_not_among
 from loanloom.operators.lineage import materialize
 from loanloom.session import unless_set
 
@@ -43,13 +46,20 @@ def annotate(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return keyed.drop(*added).join(findings.withColumnsRenamed(dict(zip(KEY, key))), key, "left").drop(*key)
 
 
-def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each of ``keys``. Among repeated rows, a hash of all columns chooses."""
-    keyed, key = _with_private_key(docs)
-    place = private_name(docs, "place")
-    numbered = keyed.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(_row_hash(docs))))
-    chosen = numbered.where(F.col(place) == 1).join(keys.select(*KEY).toDF(*key), key, "left_semi")
-    return chosen.drop(*key, place)
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have none of these stored ``keys``."""
+    return _sift(docs, keys, lambda suspects, key: suspects.join(keys.select(*KEY).toDF(*key), key, "left_anti"))
+
+
+def without_and_once(docs: DataFrame, dropped: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Like ``without``, and with only one row left for each ``repeated`` key. A hash of all columns chooses it."""
+
+    def choose(suspects: DataFrame, key: list[str]) -> DataFrame:
+        place = private_name(docs, "place")
+        numbered = suspects.withColumn(place, F.row_number().over(Window.partitionBy(*key).orderBy(_row_hash(docs))))
+        return numbered.where(F.col(place) == 1).drop(place).join(dropped.select(*KEY).toDF(*key), key, "left_anti")
+
+    return _sift(docs, dropped.select(*KEY).union(repeated.select(*KEY)), choose)
 
 
 def private_name(docs: DataFrame, name: str) -> str:
@@ -60,6 +70,13 @@ def private_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+def _sift(docs: DataFrame, keys: DataFrame, decide: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """Let ``decide`` see the rows that a bounded Bloom filter of ``keys`` suspects. The others stay, unshuffled."""
+    keyed, key = _with_private_key(docs)
+    suspects, others = (part(keyed, key[1], keys.select(KEY[1])) for part in (maybe_among, surely_not_among))
+    return others.drop(*key).union(decide(suspects, key).drop(*key))
+
+
 def _key_columns() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID)), F.xxhash64(whole_text())]
 

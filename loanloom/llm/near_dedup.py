@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
 from loanloom.llm.arrays import gram_hashes, mix, opens_run
-from loanloom.llm.documents import KEY, KEY_SCHEMA, annotate, keyed_texts, one_row_each, store, whole_text
+from loanloom.llm.documents import KEY, KEY_SCHEMA, annotate, keyed_texts, store, whole_text, without_and_once
 from loanloom.llm.linking import link_groups, shared_buckets
 from loanloom.llm.words import Words, rows_and_texts
 from loanloom.operators.joins import maybe_among
@@ -64,20 +64,24 @@ def cluster_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
         Every row of ``docs`` with its ``n_shingles``, its ``component_id`` (the least ``doc_id`` in its group) and
         ``kept``, true for the group's first document. These replace columns of the same name.
     """
-    return annotate(docs, _components(docs, similarity))
+    return annotate(docs, _components(docs, _sketches(docs, similarity), similarity))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row for each group of ``cluster_near_duplicates``, even if that row is repeated, with the columns of ``docs``."""
-    return one_row_each(docs, _components(docs, similarity).where("kept"))
+    """One row for each group of ``cluster_near_duplicates``, even if it is repeated, with the columns of ``docs``."""
+    sketches = _sketches(docs, similarity)
+    repeated = store(sketches.groupBy(*KEY).count().where("count > 1"), "repeated")
+    return without_and_once(docs, _components(docs, sketches, similarity).where("NOT kept"), repeated)
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     digest = F.unhex(F.sha2(whole_text(), 256)).alias("digest")
     schema = f"{KEY_SCHEMA}, doc_id long, digest binary, n_shingles long, collections array<long>, parity array<long>"
     texts = keyed_texts(docs, F.col("doc_id").cast("long"), digest)
-    sketches = store(texts.mapInArrow(partial(_sketch_batches, similarity=similarity), schema), "sketches")
+    return store(texts.mapInArrow(partial(_sketch_batches, similarity=similarity), schema), "sketches")
 
+
+def _components(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     # Exact copies become one node, which the first of them stands for.
     copies = sketches.where("n_shingles > 0").groupBy("digest")
     parity = ", ".join(f"parity[{word}] AS parity_{word}" for word in range(_PARITY_WORDS))

@@ -9,13 +9,13 @@ limits" (1943). Each stratum takes the largest k for which that exact tail stays
 Everything here is built from Spark's own functions.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions import exprs
-from loanloom.llm.documents import private_name, store, whole_text
+from loanloom.llm.documents import KEY, keyed_texts, private_name, store, whole_text, without
 from loanloom.llm.expressions import let
 from loanloom.llm.words import WORD_PATTERN
 
@@ -62,6 +62,18 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskP
     return apply_cutoffs(measured, calibrate(measured, labels, policy), policy)
 
 
+def drop_low_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
+    """The rows that ``judge_quality`` keeps, with the columns of ``docs``. No copy of the texts is stored.
+
+    Repeated rows that lie in different strata all go if any of them is rejected.
+    """
+    named = keyed_texts(docs, "doc_id", _stratum(policy).alias("stratum"))
+    policy = replace(policy, stratum="stratum")
+    measured = store(measure(named, policy).drop("text"), "signals")
+    judged = apply_cutoffs(measured, calibrate(measured, labels, policy), policy)
+    return without(docs, store(judged.where("NOT kept").select(*KEY).distinct(), "rejected"))
+
+
 def measure(docs: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """Add what the rules look at, counted over the whole text, and ``base_failed``.
 
