@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-A corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes the documents that the one
-before kept, and all but the last return them with the columns that they came with, whatever those are named. An empty
-table passes through every stage, and texts of any length are read whole.
+A corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage takes the documents that the
+one before kept, and all but the last return them with the columns that they came with, whatever those are named. An
+empty table passes through every stage, and texts of any length are read whole.
 
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -12,12 +12,12 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanloom.llm.decontamination import find_contamination
+from loanloom.llm.decontamination import decontaminate
 from loanloom.llm.documents import store
 from loanloom.llm.line_dedup import dedup_lines
 from loanloom.llm.near_dedup import drop_near_duplicates
 from loanloom.llm.packing import pack_documents
-from loanloom.llm.quality_rules import judge_quality
+from loanloom.llm.quality_rules import drop_low_quality
 from loanloom.llm.queries import read_table
 from loanloom.llm.words import WORD_PATTERN
 from loanloom.session import create_session
@@ -25,8 +25,7 @@ from loanloom.session import create_session
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the calibrated quality rules reject, which includes null and empty texts. Repeated rows fare alike."""
-    judged = judge_quality(_set_aside(docs, "lang"), read_table(spark, sf_dir, "labels"))
-    return _take_back(judged.where("kept"))
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +33,13 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses no line stays as it is, even if its text is null or empty. Repeated rows fare alike.
     """
-    cleaned, changed = dedup_lines(_set_aside(docs)), F.size("removed_lines") > 0
+    # Inside ``row``, no column can be replaced by a result of the same name.
+    cleaned = dedup_lines(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row")))
+    row, changed = F.col("row").withField("text", F.col("text")), F.size("removed_lines") > 0
     if "n_chars" in docs.columns:
-        length = F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
-        cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", length))
-    return _take_back(cleaned.where(~changed | F.col("text").rlike(WORD_PATTERN)))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
+    return cleaned.where(~changed | F.col("text").rlike(WORD_PATTERN)).select(row.alias("row")).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +49,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents of which a twentieth or more is benchmark text. Null texts stay; repeated rows fare alike."""
-    found = find_contamination(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
-    return _take_back(found.where("NOT contaminated"))
+    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,15 +74,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """What an operator reads, with all other columns inside ``row``, where its results cannot replace them."""
-    return docs.select("doc_id", "text", *needed, F.struct("*").withField("text", F.lit("")).alias("row"))
-
-
-def _take_back(result: DataFrame) -> DataFrame:
-    return result.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
-
-
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and pack a corpus.")
     parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
