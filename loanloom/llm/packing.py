@@ -79,7 +79,7 @@ def pack_sequences(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
     length = "greatest(CAST(n_tokens AS BIGINT), 0) AS length"
     named = items.selectExpr("doc_id", "string(source) AS source", "string(cluster) AS cluster", length)
     counted = store(named.groupBy(*named.columns).count(), "items")
-    n_pieces = counted.agg(F.sum(F.col("count") * F.ceil(F.col("length") / packing.capacity))).first()[0] or 0
+    n_pieces = counted.selectExpr(f"sum(count * greatest(ceil(length / {packing.capacity}), 1))").first()[0] or 0
 
     # Copies are numbered in two steps with a shuffle between, so that no task has to list all copies of a row.
     batches = counted.selectExpr("*", f"explode(sequence(0L, count - 1, {_COPIES_AT_ONCE})) AS first").hint("rebalance")
@@ -90,9 +90,8 @@ def pack_sequences(items: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
     shard = F.pmod(F.xxhash64(*_PIECE), F.lit(n_pieces // packing.shard_pieces + 1))
     schema = f"{pieces.schema.toDDL().replace(' NOT NULL', '')}, sequence_id long, sequence_offset long"
-    shards = pieces.where("n_tokens > 0").withColumn("shard", shard).groupBy("shard")
-    packed = shards.applyInArrow(lambda rows: _pack_shard(rows, packing), schema)
-    return packed.unionByName(pieces.where("n_tokens = 0"), allowMissingColumns=True)
+    shards = pieces.withColumn("shard", shard).groupBy("shard")
+    return shards.applyInArrow(lambda rows: _pack_shard(rows, packing), schema)
 
 
 def best_fit(pieces: Iterable[tuple[int, int, int]], packing: Packing) -> Iterator[tuple[int, int]]:
@@ -127,5 +126,7 @@ def _pack_shard(rows: pa.Table, packing: Packing) -> pa.Table:
     codes = (rows[name].combine_chunks().dictionary_encode().indices.fill_null(-1) for name in ("source", "cluster"))
     pieces = zip(*(column.to_pylist() for column in (rows["n_tokens"], *codes)))
     numbers, offsets = np.array(list(best_fit(pieces, packing))).T
-    placed = rows.append_column("sequence_id", pa.array(rows["shard"].to_numpy() << 32 | numbers))
-    return placed.append_column("sequence_offset", pa.array(offsets)).drop_columns("shard")
+    # Empty pieces come last, so they have displaced no other.
+    is_empty = rows["n_tokens"].to_numpy() == 0
+    placed = rows.append_column("sequence_id", pa.array(rows["shard"].to_numpy() << 32 | numbers, mask=is_empty))
+    return placed.append_column("sequence_offset", pa.array(offsets, mask=is_empty)).drop_columns("shard")
