@@ -54,7 +54,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         raise ValueError("similarity must be above 0 and at most 1")
     texts = keyed_texts(docs)
     lines = store(distinct_lines(texts).withColumn("node", F.monotonically_increasing_id()), "lines")
-    members = store(shared_buckets(lines.select("node", F.explode(_block_keys()).alias("bucket"))), "members")
+    keys = lines.select("node", F.explode(_block_keys()).alias("bucket")).where("bucket >= 0")
+    members = store(shared_buckets(keys, mostly_alone=True), "members")
     contested = store(lines.join(members.select("node").distinct(), "node").select("node", *KEY, "line_no"), "lines")
     contents = store(_spell_out(contested, texts).withColumn("hint", F.length("content")), "contents")
     labels = link_groups(members, contents, *(partial(test, similarity) for test in (is_similar, lengths_allow)))
@@ -103,7 +104,7 @@ def _words(line: Column) -> Column:
 
 def _pairs(words: Column) -> Column:
     """A hash of each word together with the next, and of the last word alone."""
-    return F.transform(words, lambda word, place: F.xxhash64(word, F.get(words, place + 1)))
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.xxhash64(word, following))
 
 
 def _ballot(pairs: Column) -> Column:
@@ -123,14 +124,14 @@ def _least_per_block(ordered: Column) -> Column:
 
 
 def _block_keys() -> Column:
-    """The 32 bits of each block that has enough votes, with the block's number above them."""
+    """The 32 bits of each block with the block's number above them; -1 if it has too few votes."""
 
     def key(block: int) -> str:
         n_votes, high, low = (f"shiftright({name}, {16 * block})" for name in ("n_votes", "half_0", "half_1"))
         bits = f"{block << 32}L | shiftleft({high} & 65535, 16) | ({low} & 65535)"
         return f"IF(({n_votes} & 255) >= {_LEAST_VOTES}, {bits}, -1)"
 
-    return F.array_remove(F.array(*exprs(*map(key, range(_BLOCKS)))), -1)
+    return F.array(*exprs(*map(key, range(_BLOCKS))))
 
 
 def _spell_out(lines: DataFrame, texts: DataFrame) -> DataFrame:

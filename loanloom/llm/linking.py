@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loanloom.functions import exprs
 from loanloom.llm.documents import store
 from loanloom.operators.graph import component_labels, relabel
+from loanloom.operators.joins import maybe_among
 from loanloom.operators.unions import union_all
 
 PairTest = Callable[[Column, Column], Column]
@@ -24,10 +25,15 @@ PairTest = Callable[[Column, Column], Column]
 _PIVOT_GROWTH = 8
 
 
-def shared_buckets(members: DataFrame) -> DataFrame:
-    """Keep the rows whose ``bucket`` holds more than one ``node``, and add its least node as ``pivot``."""
+def shared_buckets(members: DataFrame, mostly_alone: bool = False) -> DataFrame:
+    """Keep the rows whose ``bucket`` holds more than one ``node``, and add its least node as ``pivot``.
+
+    If the members are ``mostly_alone``, a bounded Bloom filter spares those their second shuffle.
+    """
     extremes = members.groupBy("bucket").agg(*exprs("min(node) AS pivot", "max(node) AS greatest"))
     shared = store(extremes.where("pivot < greatest").drop("greatest"), "buckets")
+    if mostly_alone:
+        members = maybe_among(members, "bucket", shared.select("bucket"))
     return members.join(shared, "bucket")
 
 
