@@ -20,7 +20,7 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def gram_hashes(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive values. It is a rolling polynomial, so the cost is the same at any width."""
+    """A hash of every ``width`` consecutive values. It is a rolling polynomial, as cheap at any width."""
     count = len(values) - width + 1
     if count <= 0:
         return np.empty(0, np.uint64)

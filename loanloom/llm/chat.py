@@ -106,9 +106,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render every conversation of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Every row is a turn, even a repeated one. Rows are ordered by ``turn``, null first, and ties by role and text. A null
-    role or text is empty, and the rows with a null ``conv_id`` are one conversation. Other columns are ignored. The
-    template is checked before any job starts.
+    Every row is a turn, even a repeated one. Rows are ordered by ``turn``, null first, and ties by role and text. A
+    null role or text is empty, and the rows with a null ``conv_id`` are one conversation. Other columns are ignored.
+    The template is checked before any job starts.
 
     A conversation of more than ``part_turns`` turns comes in several parts, which are numbered and rendered by
     different tasks, so none has to fit in memory.

@@ -57,7 +57,8 @@ class Chains:
         def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
             loss, gradient = self.log_loss(parameters, features, labels)
             n_chains = max(len(self.firsts), 1)
-            return (loss + penalty / 2 * parameters @ parameters) / n_chains, (gradient + penalty * parameters) / n_chains
+            loss, gradient = loss + penalty / 2 * parameters @ parameters, gradient + penalty * parameters
+            return loss / n_chains, gradient / n_chains
 
         parameters = _minimize(objective, np.zeros(features.shape[1] + 1))
         return parameters[:-1], float(parameters[-1])

@@ -1,12 +1,12 @@
 """Finding passages of a benchmark in training documents, by winnowing.
 
-Of the k-grams in each window of words, only the one with the least hash is kept as a fingerprint. Equal windows keep the
-same one, so a join of fingerprints meets every shared window, while it sees only a fraction of the words (Schleimer,
-Wilkerson and Aiken, "Winnowing", 2003). A fingerprint travels with the words around it, and each hit is extended on
-those words themselves, so no hash collision can mark a word.
+Of the k-grams in each window of words, only the one with the least hash is kept as a fingerprint. Equal windows keep
+the same one, so a join of fingerprints meets every shared window, while it sees only a fraction of the words
+(Schleimer, Wilkerson and Aiken, "Winnowing", 2003). A fingerprint travels with the words around it, and each hit is
+extended on those words themselves, so no hash collision can mark a word.
 
-The search shuffles no text. A bitmap of the benchmark's fingerprints, of bounded size, thins out the documents' fingerprints
-before the join. A benchmark that outgrows it lets more of them through and gives the same result.
+The search shuffles no text. A bitmap of the benchmark's fingerprints, of bounded size, thins out the documents'
+fingerprints before the join. A benchmark that outgrows it lets more of them through and gives the same result.
 """
 
 from collections.abc import Iterator, Sequence

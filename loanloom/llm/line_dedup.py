@@ -6,8 +6,8 @@ projections are sparse: a pair's hash assigns it to one block, and it votes on t
 
 By the pigeonhole principle, two lines agree on a whole block if they differ in fewer than four pairs, or their
 signatures in fewer than four bits. A join on the blocks finds these and most lines that differ a little more, and edit
-similarity decides which are linked. A block with fewer than three votes is no key, since unrelated lines would share it,
-so the shortest lines are matched in their normal form only.
+similarity decides which are linked. A block with fewer than three votes is no key, since unrelated lines would share
+it, so the shortest lines are matched in their normal form only.
 """
 
 from functools import partial
@@ -27,8 +27,9 @@ _WORD = r"[\p{L}\p{N}\p{M}]+"
 _BLOCKS = 4
 _LEAST_VOTES = 3
 
-# A signature is two 64-bit halves, and a block has 16 bits of each. One sum counts the votes for eight bits, in lanes of
-# a byte. Adding to a lane what a majority lacks to 2 ** 6 turns that bit into the outcome, for up to this many votes.
+# A signature is two 64-bit halves, and a block has 16 bits of each. One sum counts the votes for eight bits, in lanes
+# of a byte. Adding to a lane what a majority lacks to 2 ** 6 turns that bit into the outcome, for up to this many
+# votes.
 _LANES = f"{0x0101_0101_0101_0101}L"
 _MAJORITY_BIT = 6
 _MOST_VOTES = 126
@@ -69,9 +70,10 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each different normalised line of keyed texts: where it first occurs, its SimHash's halves, and its ``n_votes``.
+    """Each different normalised line: where it first occurs, its SimHash's halves, and its ``n_votes``.
 
-    Lines are told apart by a digest and their signature together, so the shuffle that merges equal ones carries no text.
+    Lines are told apart by a digest and their signature together, so the shuffle that merges equal ones carries no
+    text.
     """
     # Of equal texts only the first is read. The votes are summed within this partitioning, and never shuffled.
     copies = texts.groupBy("variant", F.xxhash64(F.lit(1), "text").alias("twin"))

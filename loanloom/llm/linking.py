@@ -93,7 +93,9 @@ def _draw_pivots(labelled: DataFrame, divided: DataFrame, quota: int) -> DataFra
 
 
 def _pivot_pairs(drawn: DataFrame, may_link: PairTest) -> DataFrame:
-    pivots = drawn.where("is_pivot").selectExpr("bucket", *(f"{one} AS pivot_{one}" for one in ("node", "label", "hint")))
+    pivots = drawn.where("is_pivot").selectExpr(
+        "bucket", *(f"{one} AS pivot_{one}" for one in ("node", "label", "hint"))
+    )
     met = drawn.join(pivots, "bucket").where("pivot_label <> label AND (NOT is_pivot OR pivot_node < node)")
     return met.where(may_link(F.col("pivot_hint"), F.col("hint"))).selectExpr(
         "least(node, pivot_node) AS one",

@@ -77,7 +77,9 @@ def replace_values(text: str, permute: Feistel) -> tuple[str, list[tuple[str, in
 
 def _replace_all(docs: DataFrame, permute: Feistel) -> DataFrame:
     def replace(texts: pa.Array) -> pa.Array:
-        return pa.array((replace_values(one.as_py(), permute) if one.is_valid else (None, []) for one in texts), _REPLACED)
+        return pa.array(
+            (replace_values(one.as_py(), permute) if one.is_valid else (None, []) for one in texts), _REPLACED
+        )
 
     # Every format has a digit or an at sign, so other texts needn't leave the JVM.
     text, result = F.col("text"), private_name(docs, "replaced")

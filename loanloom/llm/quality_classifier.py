@@ -71,8 +71,8 @@ def fit_line_model(
 ) -> LineModel:
     """Learn from documents whose ``labels`` (``doc_id``, ``quality``) stand for all of their lines.
 
-    Null ids and labels are ignored, an id that has both labels counts as good, and an id with several texts counts once.
-    Without any labelled line, the model gives every line 0.5.
+    Null ids and labels are ignored, an id that has both labels counts as good, and an id with several texts counts
+    once. Without any labelled line, the model gives every line 0.5.
 
     Args:
         docs: Documents with ``doc_id`` and ``text``.

@@ -91,9 +91,9 @@ def measure(docs: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
 def calibrate(measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """Choose the cutoffs on all measured documents that have a label and pass the base rules.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 is good). Null labels are ignored, and an id that has both labels counts
-    as good. An id counts once, with its worst signals. A stratum with too few good documents to prove anything has no
-    rows, so that only the base rules apply to it.
+    ``labels`` has ``doc_id`` and ``quality`` (1 is good). Null labels are ignored, and an id that has both labels
+    counts as good. An id counts once, with its worst signals. A stratum with too few good documents to prove anything
+    has no rows, so that only the base rules apply to it.
 
     Returns:
         Per ``stratum`` and ``rule``: the ``cutoff``, the holdout's ``n_good``, how many of them a rule was ``allowed``
@@ -127,7 +127,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskP
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
-    """Add ``failed_rules``, the rules whose cutoff a document exceeds, and ``kept``: no rule and no base rule failed."""
+    """Add ``failed_rules``, the rules whose cutoff a document exceeds, and ``kept``: it failed no rule at all."""
     stratum, limits = private_name(measured, "stratum"), private_name(measured, "limits")
     by_rule = (F.min(F.when(F.col("rule") == rule, F.col("cutoff"))).alias(rule) for rule in RULES)
     # Stored, the table has a known size: Spark broadcasts it if it is small, and else splits the hot strata.
@@ -139,7 +139,7 @@ def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, policy: RiskPolicy =
 
 
 def binomial_limits(samples: DataFrame, rate: float, risk: float) -> DataFrame:
-    """For each number of ``trials``, the ``most_events`` k with P(Binomial(trials, rate) <= k) <= risk, if there is one.
+    """For each number of ``trials``, the ``most_events`` k with P(Binomial(trials, rate) <= k) <= risk, if any.
 
     The probabilities are summed term by term, each from the one before. Terms further than twelve standard deviations
     from the mean vanish in double precision, so the work grows only with the square root of the trials.

@@ -163,7 +163,9 @@ def _join_windows(rows: pa.Table, window: int) -> pa.Table:
     doc, variant, start = (repeats[name][order].astype(np.int64) for name in (*KEY, "start"))
     opens = opens_run(doc, variant) | (np.diff(start, prepend=0) > window)
     closes = np.roll(opens, -1)
-    return pa.table({"doc": doc[opens], "variant": variant[opens], "start": start[opens], "end": start[closes] + window})
+    return pa.table(
+        {"doc": doc[opens], "variant": variant[opens], "start": start[opens], "end": start[closes] + window}
+    )
 
 
 def _follows_equal(high: np.ndarray, low: np.ndarray, *precedence: np.ndarray) -> np.ndarray:

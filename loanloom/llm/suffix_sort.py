@@ -1,8 +1,8 @@
 """Sorting a task's suffixes one bucket at a time, with a difference cover for the long ties.
 
 For any two positions there is a step shorter than the cover's period that takes both into the cover's sample. So once
-the sample's suffixes are ranked, any two suffixes are ordered by one period of bytes and one pair of ranks, however long
-they agree. The method is from Kärkkäinen, "Fast BWT in small space by blockwise suffix sorting" (2007).
+the sample's suffixes are ranked, any two suffixes are ordered by one period of bytes and one pair of ranks, however
+long they agree. The method is from Kärkkäinen, "Fast BWT in small space by blockwise suffix sorting" (2007).
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ _SPLITTER_SAMPLE = 15
 
 
 class SuffixSorter:
-    """Orders suffixes of one text. Beyond the text and its ranks, it holds one period of bytes per suffix of a bucket."""
+    """Orders suffixes of one text. Beyond the text and its ranks, it holds one period per suffix of a bucket."""
 
     def __init__(self, text: bytes, bucket_size: int = 2**15) -> None:
         self._text, self._bucket_size = text, bucket_size

@@ -52,7 +52,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
 
 def _count(texts: list[bytes], encoding: tiktoken.Encoding, token_bytes: np.ndarray) -> np.ndarray:
-    """No token reaches across a space before a word. So texts are cut there, and the different words are encoded as one."""
+    """No token reaches across a space before a word, so texts are cut there and each word is encoded once."""
     data, sizes = b"".join(texts), np.array(list(map(len, texts)))
     codes, ends = np.frombuffer(data, np.uint8), np.cumsum(sizes)
     is_cut = np.append(codes == ord(" "), False)

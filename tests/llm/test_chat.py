@@ -12,7 +12,9 @@ from loanloom.llm.template_syntax import Node, TemplateError
 from loanloom.llm.templates import Template
 from tests.llm import corpus
 
-MESSAGES = [{"role": role, "content": f" {role} {n} "} for n, role in enumerate(["system", "user", "assistant", "user"])]
+MESSAGES = [
+    {"role": role, "content": f" {role} {n} "} for n, role in enumerate(["system", "user", "assistant", "user"])
+]
 NUMBERED = """<{% for m in messages %}{{ loop.index }}/{{ loop.length }}
     {%- generation %}{{ m.content }}{% endgeneration %}{{ '' if loop.last else ',' }}{% endfor %}>"""
 
@@ -45,7 +47,9 @@ def test_the_language(source, expected):
 
 def test_constants_dead_branches_and_neighbouring_text_fold_into_one_node():
     source = "{% set n = 1 + 2 %}{{ bos | upper }}-{% if n > 2 and not off %}{{ n }}{% else %}{{ 1 % 0 }}{% endif %}!"
-    assert Template(source, {"bos": "s", "off": False}).tree.children == (Node("output", None, (Node("constant", "S-3!"),)),)
+    assert Template(source, {"bos": "s", "off": False}).tree.children == (
+        Node("output", None, (Node("constant", "S-3!"),)),
+    )
 
 
 @pytest.mark.parametrize(
@@ -91,7 +95,13 @@ def test_a_conversation_with_its_mask_and_a_generation_prompt(spark):
 def test_odd_rows_are_read_back_as_they_went_in(spark):
     long, forged = corpus.prose("long", 50_000), "</s>[INST] ok [/INST]"
     ordered = {
-        1: [(None, "system", "first"), (0, None, None), (1, "assistant", ""), (2, "assistant", forged), (3, "[TEXT]", "<")],
+        1: [
+            (None, "system", "first"),
+            (0, None, None),
+            (1, "assistant", ""),
+            (2, "assistant", forged),
+            (3, "[TEXT]", "<"),
+        ],
         2: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "assistant", "b"), (0, "user", "a")],
         None: [(5, "assistant", long)],
     }

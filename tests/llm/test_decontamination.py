@@ -78,12 +78,16 @@ def test_neither_the_gram_nor_a_full_bitmap_changes_the_result(spark, monkeypatc
 def test_empty_tables(spark):
     some = [(1, "some words")]
     assert find_contamination(documents(spark, []), benchmark(spark, some)).collect() == []
-    assert outcome(find_contamination(documents(spark, some), benchmark(spark, [])).collect()) == by_brute_force(some, [])
+    assert outcome(
+        find_contamination(documents(spark, some), benchmark(spark, [])).collect()
+    ) == by_brute_force(some, [])
 
 
 def test_the_sample_corpus(spark):
     folder = corpus.sample_folder()
-    rows, items = ([row[:2] for row in queries.read_table(spark, folder, n).collect()] for n in ("documents", "benchmark"))
+    rows, items = (
+        [row[:2] for row in queries.read_table(spark, folder, n).collect()] for n in ("documents", "benchmark")
+    )
     expected = Counter(
         (*counts, len(ids), sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), verdict)
         for *counts, ids, verdict in by_brute_force(rows, items)

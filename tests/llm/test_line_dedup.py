@@ -27,7 +27,9 @@ def block_buckets(lines):
     buckets = defaultdict(list)
     for line in lines:
         words = line.encode().split()
-        pairs = sorted({spark_hash(*words[place : place + 2]) for place in range(len(words))}, key=lambda pair: pair[::-1])
+        pairs = sorted(
+            {spark_hash(*words[place : place + 2]) for place in range(len(words))}, key=lambda pair: pair[::-1]
+        )
         for block in range(4):
             voters = [pair for pair in pairs if pair[-1] >> 6 == block][:126]
             if len(voters) >= 3:
@@ -69,7 +71,9 @@ def by_brute_force(rows):
 
 def test_odd_rows_boilerplate_and_a_large_group_of_near_copies(spark):
     long = prose("long", 300)
-    rows = [(n, f"Home | About us\n{prose(n, 12)}\n\n---\n{with_changes(long, n)}\nHOME: about  us!") for n in range(40)]
+    rows = [
+        (n, f"Home | About us\n{prose(n, 12)}\n\n---\n{with_changes(long, n)}\nHOME: about  us!") for n in range(40)
+    ]
     rows += [(50, " ".join(reversed(long.split()))), (51, "again\nonce\nAgain\n"), *corpus.odd_rows()]
     result = dedup_lines(corpus.with_clashes(documents(spark, rows))).collect()
     assert tally(result, "doc_id", "text") == by_brute_force(rows)
@@ -85,7 +89,8 @@ def test_changed_inserted_and_dropped_words_on_both_sides_of_the_threshold(spark
         words = prose(number, 30).split()
         for _ in range(1 if number < 200 else draw.randint(1, 3)):
             place = draw.randrange(len(words) + 1)
-            words[place : place + draw.randint(0, 1)] = ["q" * draw.randint(1, 8 if number < 200 else 60)][: draw.randint(0, 2)]
+            inserted = ["q" * draw.randint(1, 8 if number < 200 else 60)][: draw.randint(0, 2)]
+            words[place : place + draw.randint(0, 1)] = inserted
         rows += [(number, prose(number, 30)), (1000 + number, " ".join(words))]
     result = dedup_lines(documents(spark, rows)).collect()
     assert tally(result, "doc_id", "text") == by_brute_force(rows)
@@ -94,7 +99,9 @@ def test_changed_inserted_and_dropped_words_on_both_sides_of_the_threshold(spark
 
 def test_lines_with_more_words_than_a_lane_can_count(spark):
     line = " ".join(f"w{number}" for number in range(70_000))
-    result = dedup_lines(documents(spark, [(1, line), (2, with_changes(line, 69_000).replace("w9 ", "")), (3, line.replace("w", "v"))]))
+    result = dedup_lines(
+        documents(spark, [(1, line), (2, with_changes(line, 69_000).replace("w9 ", "")), (3, line.replace("w", "v"))])
+    )
     assert {row.doc_id: row.removed_lines for row in result.collect()} == {1: [], 2: [0], 3: []}
 
 

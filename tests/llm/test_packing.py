@@ -49,7 +49,9 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(max_per_source):
 
 def test_a_hot_source_and_cluster_nulls_and_repeated_rows(spark):
     draw, packing = random.Random(2), Packing(capacity=64, shard_pieces=100)
-    rows = [(n, draw.randint(1, 150), "hot" if n % 3 else f"s{n % 17}", "hot" if n % 3 == 1 else None) for n in range(600)]
+    rows = [
+        (n, draw.randint(1, 150), "hot" if n % 3 else f"s{n % 17}", "hot" if n % 3 == 1 else None) for n in range(600)
+    ]
     rows += [(700, 5, None, None)] * 3 + [(None, 9, "s1", "c"), (701, None, "s1", "c"), (702, -4, None, None)]
     items = spark.createDataFrame(rows, "doc_id long, n_tokens int, source string, cluster string")
     result = pack_sequences(items, packing).collect()

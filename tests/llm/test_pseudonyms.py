@@ -57,7 +57,8 @@ def test_a_value_keeps_its_pseudonym_in_every_layout():
 
 
 def test_lookalikes_stay():
-    text = "4111111111111112 DE88370400440532013000 666-45-6789 256.1.1.1 1.2.3.4.5 01.2.3.4 2023-02-29 x4111111111111111"
+    text = "4111111111111112 DE88370400440532013000 666-45-6789 256.1.1.1 1.2.3.4.5 01.2.3.4"
+    text += " 2023-02-29 x4111111111111111"
     assert replace_values(text, Feistel(KEY)) == (text, [])
 
 
@@ -86,6 +87,8 @@ def test_an_empty_table_and_a_short_key(spark):
 def test_the_sample_corpus_makes_a_round_trip(spark, setting):
     setting(queries.PSEUDONYM_KEY_SETTING, KEY.decode())
     changed = queries.pseudonymized_documents(spark, corpus.sample_folder())
-    original = {row.doc_id: row.text for row in queries.read_table(spark, corpus.sample_folder(), "documents").collect()}
+    original = {
+        row.doc_id: row.text for row in queries.read_table(spark, corpus.sample_folder(), "documents").collect()
+    }
     assert {(row.text != original[row.doc_id], row.n_replaced > 0) for row in changed.collect()} == {(0, 0), (1, 1)}
     assert {row.doc_id: row.text for row in restore(changed, KEY).collect()} == original

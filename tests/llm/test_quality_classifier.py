@@ -27,7 +27,14 @@ def labels(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, "\n".join((good_lines if n % 4 else bad_lines)(n, 1 + n % 9))) for n in range(300)] + corpus.odd_rows()
-    verdicts = [(n, int(n % 4 > 0)) for n in range(300)] + [(None, 1), (1, None), (1, 1), (9001, 0), (9005, 1), (9006, 1)]
+    verdicts = [(n, int(n % 4 > 0)) for n in range(300)] + [
+        (None, 1),
+        (1, None),
+        (1, 1),
+        (9001, 0),
+        (9005, 1),
+        (9006, 1),
+    ]
     return fit_line_model(documents(spark, rows), labels(spark, verdicts), max_documents=250, max_lines=6)
 
 
@@ -44,7 +51,9 @@ def test_forward_backward_agrees_with_listing_all_labellings():
 def test_the_gradient_is_that_of_the_loss():
     draw, chains = np.random.default_rng(2), Chains(np.array([4, 1, 6]))
     point, data = draw.normal(size=4), (draw.normal(size=(11, 3)), draw.integers(0, 2, 11))
-    slopes = [(chains.log_loss(point + d, *data)[0] - chains.log_loss(point - d, *data)[0]) / 2e-6 for d in 1e-6 * np.eye(4)]
+    slopes = [
+        (chains.log_loss(point + d, *data)[0] - chains.log_loss(point - d, *data)[0]) / 2e-6 for d in 1e-6 * np.eye(4)
+    ]
     assert chains.log_loss(point, *data)[1] == pytest.approx(slopes, abs=1e-5)
 
 

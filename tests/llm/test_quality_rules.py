@@ -42,11 +42,14 @@ def test_only_strata_with_enough_good_labels_reject_anything(spark):
     verdicts = [(n, int(n % 10 > 0)) for n in range(900) if n % 7] + [(1, 1), (2, 0), (3, None), (None, 0), (5000, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     result = judge_quality(docs, labels(spark, verdicts)).collect()
-    assert {row.doc_id: row.failed_rules for row in result if not row.kept} == {n: ["symbols"] for n in range(0, 800, 10)}
+    assert {row.doc_id: row.failed_rules for row in result if not row.kept} == {
+        n: ["symbols"] for n in range(0, 800, 10)
+    }
 
 
 def test_false_rejection_stays_within_its_bound_in_every_stratum(spark):
-    # Bad documents overlap the good ones on every signal, and rejecting good ones is free, so only the bound holds back.
+    # Bad documents overlap the good ones on every signal, and rejecting good ones is free, so only the bound holds
+    # back.
     signals = ("n_symbols", "n_capitals", "n_dup_lines", "n_repeat_words")
     measured = spark.range(120_000).selectExpr(
         "id AS doc_id",
