@@ -1,6 +1,8 @@
 """Graph algorithms on a DataFrame of edges ``(src, dst)``. Every pass is stored, so lineage stays short."""
 
 from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation
 
@@ -14,6 +16,9 @@ from loanloom.operators.unions import union_all
 # This many layers of a search are merged into one, so that a deep search reads a logarithmic number of tables.
 _LAYERS_PER_MERGE = 8
 
+# Most searches end within this many steps, and never pay for shortcuts.
+_PLAIN_STEPS = 8
+
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that has an edge to another a ``label``: a node of its component, the same for all of it.
@@ -59,39 +64,63 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Search breadth first from all ``sources`` (a column ``node``) at once, along the edges' direction.
+    """Search from all ``sources`` (a column ``node``) at once, along the edges' direction and to any depth.
 
-    Edges and reached nodes are stored in buckets by a hash of the node. A hop is one write, which also notes the
-    buckets that it arrives in, and the next hop opens only those. So the long, thin tail of a deep search reads next to
-    nothing.
+    Edges and reached nodes are stored in buckets by a hash of the node. A step is one write, which also notes the
+    buckets that it arrives in, and the next step opens only those. So the long, thin tail of a deep search reads next
+    to nothing. Once a search has proved deep, each step adds shortcuts twice as long as the last, which crosses a chain
+    in a logarithmic number of steps. A node is searched from again whenever a better way to it turns up, so shortcuts
+    change no result.
 
     Returns:
         Each ``node`` reached, its least number of ``hops``, and the least ``source`` at that distance.
     """
-    bucket = f"CAST(pmod(xxhash64(node), {shuffle_partitions(edges)}) AS INT) AS bucket"
-
-    def in_buckets(rows: DataFrame, label: str) -> DataFrame:
-        return materialize(rows.hint("rebalance", "bucket"), label, partition_by=["bucket"])
-
-    def arrive(nodes: DataFrame) -> tuple[DataFrame, list[int]]:
-        seen = Observation()
-        layer = nodes.selectExpr("*", bucket).observe(seen, *exprs("collect_set(bucket) AS buckets"))
-        return materialize(layer, "layer"), seen.get["buckets"]
-
-    edges = edges.where("src <> dst").selectExpr("src AS node", "dst").distinct()
-    edges = in_buckets(edges.selectExpr("*", bucket), "edges")
-    layer, buckets = arrive(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))
+    edges = _in_buckets(edges.where("src <> dst").selectExpr("src AS node", "dst", "1L AS length").distinct(), "edges")
+    routes, shortcuts = [edges], chain([None] * _PLAIN_STEPS, _shortcuts(edges))
+    layer, buckets = _arrive(sources.distinct().selectExpr("node", "struct(0L AS hops, node AS source) AS way"))
     tiers: defaultdict[int, list[DataFrame]] = defaultdict(list)
     while buckets:
-        is_near = f"bucket IN ({', '.join(map(str, buckets))})"
-        earlier = [one.where(is_near) for tier in tiers.values() for one in tier]
-        frontier = layer.join(union_all(earlier), "node", "left_anti") if earlier else layer
-        steps = frontier.join(edges.where(is_near), "node").groupBy(*exprs("dst AS node"))
+        if (longer := next(shortcuts, None)) is not None:
+            routes.append(longer)
+        is_near, frontier = f"bucket IN ({', '.join(map(str, buckets))})", layer
+        if earlier := [one.where(is_near) for tier in tiers.values() for one in tier]:
+            known = union_all(earlier).selectExpr("node AS known_node", "way AS known_way")
+            frontier = layer.join(known, exprs("node = known_node", "known_way <= way"), "left_anti")
+        steps = frontier.join(union_all(routes).where(is_near), "node").groupBy(*exprs("dst AS node"))
         tiers[0].append(layer)
-        layer, buckets = arrive(steps.agg(*exprs("min(hops) + 1 AS hops", "min(source) AS source")))
+        layer, buckets = _arrive(steps.agg(*exprs("min(struct(way.hops + length AS hops, way.source)) AS way")))
         level = 0
         while len(tiers[level]) == _LAYERS_PER_MERGE:
-            tiers[level + 1].append(in_buckets(union_all(tiers.pop(level)), "layers"))
+            tiers[level + 1].append(_in_buckets(union_all(tiers.pop(level)), "layers"))
             level += 1
     arrivals = union_all([layer, *(one for tier in tiers.values() for one in tier)])
-    return arrivals.groupBy("node").agg(*exprs("min(struct(hops, source)) AS nearest")).select("node", "nearest.*")
+    best = arrivals.groupBy("node").agg(*exprs("min(way) AS way"))
+    return best.selectExpr("node", "CAST(way.hops AS INT) AS hops", "way.source")
+
+
+def _shortcuts(edges: DataFrame) -> Iterator[DataFrame]:
+    """Paths of 2, 4, 8, ... edges through nodes that have one way on, dead ends aside. A node starts one of each."""
+    onward = edges.join(edges.selectExpr("node AS dst").distinct(), "dst", "left_semi").groupBy("node")
+    single = onward.agg(*exprs("min(dst) AS dst", "min(length) AS length", "count(*) AS ways")).where("ways = 1")
+    jumps, length = materialize(single.drop("ways"), "jumps"), 1
+    # A path of twice this length that repeats no node holds more jumps than that, so cycles can't keep this going.
+    while jumps.count() > length:
+        length *= 2
+        twice = jumps.selectExpr("node", "dst AS middle").join(jumps.selectExpr("node AS middle", "dst"), "middle")
+        jumps = _in_buckets(twice.where("node <> dst").selectExpr("node", "dst", f"{length}L AS length"), "jumps")
+        yield jumps
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", *exprs(f"CAST(pmod(xxhash64(node), {shuffle_partitions(rows)}) AS INT)"))
+
+
+def _in_buckets(rows: DataFrame, label: str) -> DataFrame:
+    return materialize(_with_bucket(rows).hint("rebalance", "bucket"), label, partition_by=["bucket"])
+
+
+def _arrive(nodes: DataFrame) -> tuple[DataFrame, list[int]]:
+    """Store a layer of the search, and tell which buckets its nodes lie in."""
+    seen = Observation()
+    layer = _with_bucket(nodes).observe(seen, *exprs("collect_set(bucket) AS buckets"))
+    return materialize(layer, "layer"), seen.get["buckets"]

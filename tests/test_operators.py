@@ -5,6 +5,7 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +14,7 @@ from loanloom.operators.asof import Events, History, as_of_join
 from loanloom.operators.dedupe import drop_copies, drop_unchanged, latest_per_key
 from loanloom.operators.graph import connected_components, nearest_sources
 from loanloom.operators.joins import among, lookup, maybe_among
+from loanloom.operators.lineage import materialize
 from loanloom.operators.ranks import flag_middle
 from loanloom.operators.skew import HOT_KEY_ROWS_SETTING, HotKeys, find_hot_keys
 from loanloom.operators.spans import add_up, each_day, each_day_by_week, split_at
@@ -220,10 +222,14 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark, rng, split_hot_keys)
     assert_rows(found, [(node, min(group), len(group)) for group in (chain, star, *pairs) for node in group])
 
 
-def test_nearest_sources_at_any_depth(spark, rng):
+def test_nearest_sources_at_any_depth_in_few_steps(spark, rng):
     edges = [*pairwise(range(100, 301)), (300, 100), *((rng.randrange(60), rng.randrange(60)) for _ in range(110))]
     edges += [edge for spoke in range(1000, 1200) for edge in ((150, spoke), (spoke, 150))]
-    sources = [100, 3, 5, 5, 8, 999]
+    edges += [(link, link + 2000) for link in range(100, 301)]
+    # Shortcuts reach node 440 first, but a ladder, which has none, leads there in fewer hops.
+    edges += [*pairwise(range(400, 450)), (536, 440)]
+    edges += [(rung, rung // 2 * 2 + step) for rung in range(500, 536) for step in (2, 3)]
+    sources = [100, 3, 5, 5, 8, 999, 400, 500, 501]
     best = {node: (0, node) for node in sources}
     for _ in edges:
         for start, end in edges:
@@ -231,10 +237,11 @@ def test_nearest_sources_at_any_depth(spark, rng):
                 offer = (best[start][0] + 1, best[start][1])
                 best[end] = min(best.get(end, offer), offer)
 
-    found = nearest_sources(
-        from_records(spark, edges, "src int, dst int"), from_records(spark, [(node,) for node in sources], "node int")
-    )
+    starts = from_records(spark, [(node,) for node in sources], "node int")
+    with patch("loanloom.operators.graph.materialize", wraps=materialize) as writes:
+        found = nearest_sources(from_records(spark, edges, "src int, dst int"), starts)
     assert_rows(found, [(node, *nearest) for node, nearest in best.items()])
+    assert best[300] == (200, 100) and best[449] == (28, 500) and writes.call_count < 50
 
 
 def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
