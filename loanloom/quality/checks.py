@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import KW_ONLY, dataclass
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 
@@ -151,22 +152,45 @@ def broken_rules(rows: DataFrame, labels: dict[RowRule, str]) -> DataFrame:
     return suspects.selectExpr("*", f"explode(array({outcomes})) AS broken").where("broken IS NOT NULL")
 
 
+def key_and_reference(warehouse: Warehouse, key: UniqueKey, reference: ForeignKey) -> DataFrame:
+    """Test a key and a reference among its columns in one pass, which spares a daily table its second expansion.
+
+    Gives each ``value`` of the reference, the number of ``repeated_keys`` that hold it, and whether it ``is_missing``.
+    """
+    keys = warehouse[key.model].groupBy(*key.columns).count()
+    values = keys.groupBy(*exprs(f"{reference.column} AS value")).agg(*exprs("count_if(count > 1) AS repeated_keys"))
+    known = warehouse[reference.parent].selectExpr(f"{reference.parent_column} AS value", "true AS is_known")
+    return values.join(known.distinct(), "value", "left").selectExpr(
+        "value", "repeated_keys", "value IS NOT NULL AND is_known IS NULL AS is_missing"
+    )
+
+
 def run_checks(warehouse: Warehouse, checks: Iterable[Check]) -> list[CheckResult]:
     """Count the violations of every check, one job per model, and log those that fail at their severity."""
     groups = side_by_side(warehouse.spark, lambda group: _check_model(warehouse, group), by_model(checks).values())
     return [result for group in groups for result in group]
 
 
+def _is_reference_within_key(pair: tuple[Check, Check]) -> bool:
+    key, reference = pair
+    return isinstance(key, UniqueKey) and isinstance(reference, ForeignKey) and reference.column in key.columns
+
+
 def _check_model(warehouse: Warehouse, checks: list[Check]) -> list[CheckResult]:
     rules = {check: str(number) for number, check in enumerate(checks) if isinstance(check, RowRule)}
+    pair = next(filter(_is_reference_within_key, permutations(checks, 2)), ())
     found = [
-        check.violations(warehouse).selectExpr(f"{number} AS broken")
+        check.violations(warehouse).selectExpr(f"{number} AS broken", "1L AS times")
         for number, check in enumerate(checks)
-        if check not in rules
+        if check not in rules and check not in pair
     ]
     if rules:
-        found.append(broken_rules(warehouse[checks[0].model], rules).selectExpr("broken"))
-    counts = dict(union_all(found).groupBy("broken").count().collect())
+        found.append(broken_rules(warehouse[checks[0].model], rules).selectExpr("broken", "1L AS times"))
+    if pair:
+        key, reference = map(checks.index, pair)
+        both = f"stack(2, {key}, repeated_keys, {reference}, bigint(is_missing)) AS (broken, times)"
+        found.append(key_and_reference(warehouse, *pair).selectExpr(both))
+    counts = dict(union_all(found).groupBy("broken").sum("times").collect())
     results = [CheckResult(check, counts.get(number, 0)) for number, check in enumerate(checks)]
     for result in results:
         check = result.check
