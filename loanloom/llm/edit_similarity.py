@@ -13,6 +13,10 @@ from loanloom.llm.expressions import common_prefix, let
 
 _PIECE_WORDS = 64
 
+# In a longer line too many chunks are met by chance to rule a pair out, so it goes straight on to the distances.
+_CHUNK = 4
+_LONGEST_CHUNKED = 4000
+
 
 def lengths_allow(similarity: float, one_length: Column, other_length: Column) -> Column:
     """False if the lengths alone differ by more than the edits allowed."""
@@ -29,7 +33,8 @@ def is_similar(similarity: float, one: Column, other: Column) -> Column:
         return in_pieces | (F.call_function("levenshtein", _spaced(ones), _spaced(others), allowed) >= 0)
 
     def decide(ones: Column, others: Column) -> Column:
-        return (_word_by_word(ones, others) <= allowed) | let(_middles(ones, others), aligns)
+        possible = _chunks_allow(one, other, allowed)
+        return (_word_by_word(ones, others) <= allowed) | (possible & let(_middles(ones, others), aligns))
 
     verdict = let(F.split(one, " "), lambda ones: let(F.split(other, " "), partial(decide, ones)))
     return lengths_allow(similarity, F.length(one), F.length(other)) & verdict
@@ -48,6 +53,22 @@ def _word_by_word(ones: Column, others: Column) -> Column:
     return F.aggregate(F.zip_with(ones, others, cost), F.lit(0), lambda total, edits: total + edits)
 
 
+def _chunks_allow(one: Column, other: Column, allowed: Column) -> Column:
+    """A lower bound: each chunk of one line takes an edit, unless the other has it within the reach of the edits."""
+
+    def few_missing(sizes: Column) -> Column:
+        edits, least_shift = sizes[0], sizes[1]
+
+        def is_missing(chunk: Column, number: Column) -> Column:
+            start = F.greatest(number * _CHUNK + least_shift, F.lit(0)) + 1
+            return ~other.substr(start, edits + _CHUNK).contains(chunk)
+
+        return F.size(F.filter(F.regexp_extract_all(one, F.lit("." * _CHUNK), 0), is_missing)) <= edits
+
+    least_shift = F.ceil((F.length(other) - F.length(one) - allowed) / 2).cast("int")
+    return (F.length(one) > _LONGEST_CHUNKED) | let(F.array(allowed, least_shift), few_missing)
+
+
 def _piece_by_piece(ones: Column, others: Column) -> Column:
     """An upper bound that copes with shifts: cut both lines into equally many pieces, and add up their distances."""
     n_pieces = F.ceil(F.size(ones) / _PIECE_WORDS)

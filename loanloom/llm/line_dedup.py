@@ -5,9 +5,9 @@ A line is normalised to its words in lower case, without punctuation, and equal
 projections are sparse: a pair's hash assigns it to one block, and it votes on that block's bits only.
 
 By the pigeonhole principle, two lines agree on a whole block if they differ in fewer than four pairs, or their
-signatures in fewer than four bits. A join on the blocks finds these and most lines that differ a little more, and edit
-similarity decides which are linked. A block with fewer than three votes is no key, since unrelated lines would share
-it, so the shortest lines are matched in their normal form only.
+signatures in fewer than four bits. A block with fewer than three votes is no key, since unrelated lines would share it.
+Short lines, and lines that differ in more, meet on the keys of ``line_keys``, which are sized from the threshold. A
+join on all keys proposes pairs, and edit similarity decides which are linked.
 """
 
 from functools import partial
@@ -19,8 +19,8 @@ from loanloom.functions import exprs
 from loanloom.llm.documents import KEY, annotate, keyed_texts, private_name, store, whole_text
 from loanloom.llm.edit_similarity import is_similar, lengths_allow
 from loanloom.llm.expressions import let
+from loanloom.llm.line_keys import character_keys
 from loanloom.llm.linking import link_groups, shared_buckets
-from loanloom.operators.joins import maybe_among
 
 _WORD = r"[\p{L}\p{N}\p{M}]+"
 
@@ -34,6 +34,9 @@ _LANES = f"{0x0101_0101_0101_0101}L"
 _MAJORITY_BIT = 6
 _MOST_VOTES = 126
 
+# Buckets that one pivot doesn't join up hold mostly unrelated lines, so further passes would skip few pairs.
+_PIVOT_GROWTH = 4096
+
 _PLACE = "struct(doc, variant, line_no)"
 
 
@@ -55,17 +58,16 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         raise ValueError("similarity must be above 0 and at most 1")
     texts = keyed_texts(docs)
     lines = store(distinct_lines(texts).withColumn("node", F.monotonically_increasing_id()), "lines")
-    keys = lines.select("node", F.explode(_block_keys()).alias("bucket")).where("bucket >= 0")
-    members = store(shared_buckets(keys, mostly_alone=True), "members")
-    contested = store(lines.join(members.select("node").distinct(), "node").select("node", *KEY, "line_no"), "lines")
-    contents = store(_spell_out(contested, texts).withColumn("hint", F.length("content")), "contents")
-    labels = link_groups(members, contents, *(partial(test, similarity) for test in (is_similar, lengths_allow)))
-
-    firsts = contested.join(labels, "node").groupBy("label").agg(*exprs(f"min_by(node, {_PLACE}) AS node"))
-    beaten = contested.join(firsts, "node", "left_anti").selectExpr(*KEY, "line_no AS beaten_no")
-    per_document = lines.select(*KEY, "line_no").unionByName(beaten, allowMissingColumns=True).groupBy(*KEY)
+    contents = store(_spell_out(lines, texts).withColumn("hint", F.length("content")), "contents")
+    blocks = lines.select("node", F.explode(_block_keys()).alias("bucket")).where("bucket >= 0")
+    keys = blocks.union(character_keys(contents, similarity))
+    members = store(shared_buckets(keys, mostly_alone=True).distinct(), "members")
+    tests = (partial(test, similarity) for test in (is_similar, lengths_allow))
+    labels = link_groups(members, contents, *tests, pivot_growth=_PIVOT_GROWTH)
+
+    firsts = lines.join(labels, "node").groupBy("label").agg(*exprs(f"min({_PLACE}) AS first")).select("first.*")
     kept = private_name(docs, "kept_lines")
-    survivors = per_document.agg(F.array_except(F.collect_list("line_no"), F.collect_list("beaten_no")).alias(kept))
+    survivors = firsts.groupBy(*KEY).agg(F.collect_list("line_no").alias(kept))
     return _keep_lines(annotate(docs, store(survivors, "survivors")), kept)
 
 
@@ -143,8 +145,7 @@ def _spell_out(lines: DataFrame, texts: DataFrame) -> DataFrame:
     def pick(all_lines: Column) -> Column:
         return F.transform("wanted", lambda one: F.struct(one["node"], all_lines[one["line_no"]]))
 
-    holders = maybe_among(texts, "variant", wanted.select("variant")).join(wanted, KEY)
-    picked = holders.select(F.inline(let(F.split("text", "\n"), pick)).alias("node", "line"))
+    picked = texts.join(wanted, KEY).select(F.inline(let(F.split("text", "\n"), pick)).alias("node", "line"))
     return picked.groupBy("node").agg(F.array_join(_words(F.first("line")), " ").alias("content"))
 
 

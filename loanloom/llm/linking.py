@@ -37,7 +37,9 @@ def shared_buckets(members: DataFrame, mostly_alone: bool = False) -> DataFrame:
     return members.join(shared, "bucket")
 
 
-def link_groups(members: DataFrame, contents: DataFrame, is_link: PairTest, may_link: PairTest) -> DataFrame:
+def link_groups(
+    members: DataFrame, contents: DataFrame, is_link: PairTest, may_link: PairTest, pivot_growth: int = _PIVOT_GROWTH
+) -> DataFrame:
     """Connect the nodes that share a bucket and whose contents pass ``is_link``.
 
     Args:
@@ -45,6 +47,7 @@ def link_groups(members: DataFrame, contents: DataFrame, is_link: PairTest, may_
         contents: The stored ``content`` of each ``node`` in it, and a small ``hint`` about that content.
         is_link: The exact, symmetric test of two contents.
         may_link: A cheap test of two hints, which every link passes. Pairs that fail it never leave the join.
+        pivot_growth: A larger one takes fewer passes and skips fewer pairs. The groups are the same.
 
     Returns:
         Each ``node`` of ``contents`` with a ``label``: one node of its group, the same for the whole group.
@@ -62,7 +65,7 @@ def link_groups(members: DataFrame, contents: DataFrame, is_link: PairTest, may_
         divided = store(_divided_buckets(labelled), "buckets")
         if divided.isEmpty():
             return labels
-        drawn = _draw_pivots(labelled, divided, _PIVOT_GROWTH ** len(judged))
+        drawn = _draw_pivots(labelled, divided, pivot_growth ** len(judged))
         drawn = store(drawn.join(contents.select("node", "hint"), "node"), "members")
         pairs, waiting = _pivot_pairs(drawn, may_link), drawn.where("NOT is_pivot")
 

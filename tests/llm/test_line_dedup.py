@@ -1,14 +1,16 @@
 import random
-from collections import Counter, defaultdict
-from functools import reduce
+from bisect import bisect_left
+from collections import Counter
+from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
+import pytest
 import regex
-from xxhash import xxh64_intdigest
 
 from loanloom.llm import queries
 from loanloom.llm.line_dedup import dedup_lines
+from loanloom.llm.line_keys import character_keys
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, tally, with_changes
 
@@ -17,26 +19,43 @@ def normalised(line):
     return " ".join(regex.findall(r"[\p{L}\p{N}\p{M}]+", line.lower()))
 
 
-def spark_hash(*values):
-    """What Spark's ``xxhash64`` gives for values with these bytes."""
-    return reduce(lambda seed, value: xxh64_intdigest(value, seed), values, 42).to_bytes(8, "little")
+def possible_pairs(lines):
+    """All pairs, except those whose lengths or common 4-grams prove them too far apart. An edit spoils four at most."""
+    lines, numbers = sorted(lines, key=len), {}
+    lengths = list(map(len, lines))
+    grams = np.array([numbers.setdefault(line[at : at + 4], len(numbers)) for line in lines for at in range(len(line))])
+    starts = np.cumsum([0, *lengths])
+    for place, line in enumerate(lines):
+        edits = len(line) // 5
+        first = bisect_left(lengths, len(line) - edits)
+        held = np.zeros(len(numbers), np.int32)
+        held[grams[starts[place] : starts[place + 1]]] = 1
+        common = np.add.reduceat(held[grams[starts[first] : starts[place]]], starts[first:place] - starts[first])
+        yield from ((line, lines[first + at]) for at in np.flatnonzero(common >= len(line) - 3 - 4 * edits))
 
 
-def block_buckets(lines):
-    """The lines by each block of their SimHash, counted bit by bit."""
-    buckets = defaultdict(list)
-    for line in lines:
-        words = line.encode().split()
-        pairs = sorted(
-            {spark_hash(*words[place : place + 2]) for place in range(len(words))}, key=lambda pair: pair[::-1]
-        )
-        for block in range(4):
-            voters = [pair for pair in pairs if pair[-1] >> 6 == block][:126]
-            if len(voters) >= 3:
-                votes = b"".join(spark_hash(voter, half.to_bytes(4, "little")) for voter in voters for half in (0, 1))
-                ballots = np.frombuffer(votes, np.uint8).reshape(-1, 2, 4, 2)[:, :, block]
-                buckets[block, (np.unpackbits(ballots, axis=2).mean(axis=0) > 0.5).tobytes()].append(line)
-    return buckets.values()
+@lru_cache(maxsize=1)
+def places_as_bits(line):
+    codes = np.array(list(line))
+    return {one: int.from_bytes(np.packbits(codes == one, bitorder="little"), "little") for one in set(line)}
+
+
+def unmatched_characters(one, other):
+    """How much of ``one`` lies outside a longest common subsequence, which is at most the edit distance."""
+    places = places_as_bits(one)
+    row = everything = (1 << len(one)) - 1
+    for character in other:
+        matched = row & places.get(character, 0)
+        row = (row + matched) | (row - matched)
+    return (row & everything).bit_count()
+
+
+def missing_chunks(one, other):
+    """How many 4-character chunks of the longer line ``one`` are out of the edits' reach. Each takes an edit."""
+    edits, surplus = len(one) // 5, len(one) - len(other)
+    back, ahead = (edits + surplus) // 2, (edits - surplus) // 2 + 4
+    starts = range(0, len(one) - 3, 4)
+    return sum([one[at : at + 4] not in other[at - back if at > back else 0 : at + ahead] for at in starts])
 
 
 def edit_distance(one, other):
@@ -53,10 +72,10 @@ def by_brute_force(rows):
     lines = [line for line in dict.fromkeys(normalised(line) for text in texts.values() for line in text) if line]
 
     def similar(one, other):
-        return 5 * edit_distance(one, other) <= max(len(one), len(other))
+        counts = (missing_chunks, unmatched_characters, edit_distance)
+        return all(5 * count(one, other) <= max(len(one), len(other)) for count in counts)
 
-    candidates = {pair for bucket in block_buckets(lines) for pair in combinations(bucket, 2)}
-    leaders = corpus.groups_of(lines, candidates, similar)
+    leaders = corpus.groups_of(lines, possible_pairs(lines), similar)
     seen, results = set(), {}
     for row, text in texts.items():
         kept = []
@@ -97,6 +116,30 @@ def test_changed_inserted_and_dropped_words_on_both_sides_of_the_threshold(spark
     assert sum(row.text == "" for row in result if row.doc_id in range(1000, 1200)) >= 170
 
 
+def test_short_lines_and_lines_with_many_changed_words_match_all_pairs(spark):
+    draw, rows = random.Random(5), [(500, "Contact\nPrivacy policy"), (1500, "Contacts\nPrivasy polisy")]
+    rows += [(501, "buy now " * 200), (1501, "buy now " * 190)]
+    rows += [(600 + number, f"{prose(f'own {number}', 20)} {prose('stock phrase', 8)}") for number in range(12)]
+    for number, n_words in enumerate([3, 5, 8, 12, 20, 40, 80, 160] * 15):
+        line = prose(number, n_words)
+        rows += [(number, line), (1000 + number, with_changes(line, *draw.sample(range(n_words), n_words // 6 + 1)))]
+    result = dedup_lines(documents(spark, rows)).collect()
+    assert tally(result, "doc_id", "text") == by_brute_force(rows)
+    assert 60 < sum(row.text == "" for row in result) < 121
+
+
+@pytest.mark.parametrize(("similarity", "longest"), [(0.5, 12), (0.8, 19), (1, 32)])
+def test_every_similar_pair_of_short_lines_shares_a_key(spark, similarity, longest):
+    draw = random.Random(6)
+    lines = ["".join(draw.choices("aé", [3, 1], k=draw.randint(1, longest))) for _ in range(150)]
+    keys = [set() for _ in lines]
+    contents = spark.createDataFrame(list(enumerate(lines)), "node long, content string")
+    for node, bucket in character_keys(contents, similarity).distinct().collect():
+        keys[node].add(bucket)
+    for (one, one_keys), (other, other_keys) in combinations(zip(lines, keys), 2):
+        assert one_keys & other_keys or 1 - edit_distance(one, other) / max(len(one), len(other)) < similarity - 1e-9
+
+
 def test_lines_with_more_words_than_a_lane_can_count(spark):
     line = " ".join(f"w{number}" for number in range(70_000))
     result = dedup_lines(
