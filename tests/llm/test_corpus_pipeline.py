@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from loanloom.llm.documents import store
 from tests.llm import corpus
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_changes
 
 ITEM = prose("item", 30)
 
@@ -43,6 +43,15 @@ def test_each_stage_takes_effect_and_hands_on_the_columns_that_it_got(spark, fol
     assert {row.doc_id for row in corpus_pipeline.pack(spark, docs, folder).collect()} == set(ids)
 
 
+def test_a_near_copy_with_several_changed_words_in_its_long_lines_does_not_reach_packing(spark, folder):
+    equal = [prose(f"equal {number}", 150) for number in range(4)]
+    long = {n_changes: prose(f"long {n_changes}", 80) for n_changes in range(2, 6)}
+    changed = [with_changes(line, *range(5, 15 * n_changes, 15)) for n_changes, line in long.items()]
+    rows = [(1, "\n".join([*equal, *long.values()])), (2, "\n".join([*equal, *changed])), (3, prose(3, 80))]
+    documents(spark, rows, lang="xx", source="s").write.parquet(f"{folder}/documents.parquet")
+    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == {1, 3}
+
+
 @pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[1:]])
 def test_later_stages_keep_null_and_empty_texts_that_reach_them(spark, folder, stage):
     docs = documents(spark, [(1, None), (2, ""), (None, " ")], lang=None, source=None, n_chars=F.lit(None).cast("long"))
