@@ -30,8 +30,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies among sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies among sequences of 2,048 tokens. Near copies never share a sequence."""
+    clustered = cluster_near_duplicates(read_table(spark, folder, "documents"))
+    # A null cluster would conflict with nothing, and copies of a wordless text are in no common component.
+    component = F.coalesce(F.col("component_id").cast("string"), F.lit("no id"))
+    cluster = F.when(F.col("n_shingles") > 0, component).otherwise(F.xxhash64(whole_text()).cast("string"))
+    return pack_documents(clustered, cluster=cluster)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

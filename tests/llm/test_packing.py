@@ -8,7 +8,7 @@ from loanloom.llm import queries
 from loanloom.llm.packing import Packing, best_fit, pack_documents, pack_sequences
 from loanloom.llm.tokens import SPLIT_PATTERN, count_tokens, read_ranks
 from tests.llm import corpus
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, prose, with_changes
 
 
 def by_trying_every_bin(pieces, packing):
@@ -88,6 +88,20 @@ def test_an_empty_table(spark):
     assert pack_documents(documents(spark, [], source="s")).collect() == []
 
 
+def test_near_and_exact_copies_from_different_sources_never_share_a_sequence(spark, tmp_path):
+    groups = {
+        "near": [(number, with_changes(prose("near", 150), 20 * number)) for number in range(3)],
+        "nameless": [(None, with_changes(prose("nameless", 150), place)) for place in (5, 5, 70)],
+        "blank": [(10, " \n "), (11, " \n ")],
+    }
+    rows = [(*row, f"{name} {number}") for name, group in groups.items() for number, row in enumerate(group)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.packed_sequences(spark, str(tmp_path)).collect()
+    assert len({(row.sequence_id, row.source.split()[0]) for row in result}) == len(result) == len(rows)
+    assert len({row.sequence_id for row in result}) == 3
+
+
 def test_the_sample_corpus_is_packed_tightly(spark):
     result = queries.packed_sequences(spark, corpus.sample_folder()).collect()
     assert sum(row.n_tokens for row in result) > 0.98 * 2048 * len(sequences_of(result, Packing()))
