@@ -1,16 +1,19 @@
 import random
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 
-from loanloom.llm import queries
+from loanloom.llm import edit_similarity, queries
 from loanloom.llm.line_dedup import dedup_lines
 from loanloom.llm.line_keys import character_keys
+from loanloom.operators.lineage import materialize
+from loanloom.operators.sizing import largest_input_bytes
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, tally, with_changes
 
@@ -156,3 +159,27 @@ def test_the_sample_corpus(spark):
     rows = [tuple(row)[:2] for row in queries.read_table(spark, corpus.sample_folder(), "documents").collect()]
     result = queries.deduplicated_lines(spark, corpus.sample_folder()).collect()
     assert tally(result, "doc_id", "text") == by_brute_force(rows)
+
+
+def proposed_pairs(contents):
+    buckets = defaultdict(set)
+    for node, bucket in character_keys(contents, 0.8).collect():
+        buckets[bucket].add(node)
+    return {pair for nodes in buckets.values() for pair in combinations(sorted(nodes), 2)}
+
+
+def test_a_phrase_beyond_the_reach_of_the_edits_proposes_no_pair_in_any_number_of_slices(spark, monkeypatch):
+    # The lines are made up for the test, from so many letters that they share only what they are given.
+    draw = random.Random(7)
+    phrase, head, tail, own = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=k)) for k in (100, 200, 200, 300))
+    lines = [own, phrase + tail, head + phrase, "語" * 70 + own, phrase]
+    contents = materialize(spark.createDataFrame(list(enumerate(lines)), "node long, content string"))
+    assert proposed_pairs(contents) == {(0, 3)}
+    monkeypatch.setattr("loanloom.llm.line_keys._BYTES_PER_SLICE", largest_input_bytes(contents) // 2)
+    assert proposed_pairs(contents) == {(0, 3)}
+
+
+def test_near_copies_still_meet_when_their_n_grams_are_hot(spark, split_hot_keys):
+    lines = [with_changes(prose("hot", 30), place) for place in range(12)]
+    contents = materialize(spark.createDataFrame(list(enumerate(lines)), "node long, content string"))
+    assert proposed_pairs(contents) == set(combinations(range(12), 2))
