@@ -183,3 +183,24 @@ def test_near_copies_still_meet_when_their_n_grams_are_hot(spark, split_hot_keys
     lines = [with_changes(prose("hot", 30), place) for place in range(12)]
     contents = materialize(spark.createDataFrame(list(enumerate(lines)), "node long, content string"))
     assert proposed_pairs(contents) == set(combinations(range(12), 2))
+
+
+def test_the_ends_of_lines_rule_out_unrelated_pairs_and_no_similar_one(spark):
+    # The lines and their typing errors are made up for the test.
+    draw, pairs = random.Random(8), []
+    for length in [1, 5, 20, 60, 200] * 40 + [2500] * 6:
+        one = draw.choices("abcdefghijklmnoé語", k=length)
+        other = list(one)
+        for _ in range(draw.randint(0, length // 3)):
+            place = draw.choice([0, len(other), draw.randrange(len(other))])
+            other[place : place + draw.randint(0, 1)] = "z" * draw.randint(0, 1)
+        pairs += [("".join(one), "".join(other), False), ("".join(one), "".join(draw.sample(one, length)), True)]
+    one, other = F.col("one"), F.col("other")
+    allowed = edit_similarity.allowed_edits(0.8, F.length(one), F.length(other))
+    judged = spark.createDataFrame(pairs, "one string, other string, is_shuffled boolean").select(
+        "*", edit_similarity._ends_allow(one, other, allowed), edit_similarity.is_similar(0.8, one, other)
+    )
+    for one, other, is_shuffled, is_possible, is_similar in judged.collect():
+        assert is_similar == (5 * edit_distance(one, other) <= max(len(one), len(other)))
+        assert is_possible or not is_similar
+        assert not (is_possible and is_shuffled and len(one) >= 200)
