@@ -12,6 +12,7 @@ from loanloom.functions import HIGHEST_SCORE, LOWEST_SCORE, exprs, ratio
 from loanloom.models.loans import request_events
 from loanloom.operators.asof import History, as_of_join
 from loanloom.operators.lineage import materialize
+from loanloom.session import new_folder
 from loanloom.sources.skew import SourceSkew
 
 # A placeholder counts as unscored.
@@ -60,7 +61,12 @@ def fit_default_model(examples: DataFrame) -> PipelineModel:
     """
     hasher = FeatureHasher(inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features", numFeatures=2**12)
     regression = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-5)
-    return Pipeline(stages=[hasher, regression]).fit(examples.selectExpr("*", "CAST(is_fpd AS INT) AS label"))
+    fitted = Pipeline(stages=[hasher, regression]).fit(examples.selectExpr("*", "CAST(is_fpd AS INT) AS label"))
+    # A fresh model's training summary holds the session, which can't be sent to tasks once it has observed any
+    # metrics. A model that is read back has no summary.
+    folder = new_folder(examples.sparkSession, "model")
+    fitted.save(folder)
+    return PipelineModel.load(folder)
 
 
 def with_default_probability(features: DataFrame, model: PipelineModel) -> DataFrame:

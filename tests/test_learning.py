@@ -5,6 +5,8 @@ from datetime import date
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from loanloom import Params, Warehouse
 from loanloom.definitions import plain_sql
@@ -151,3 +153,10 @@ def test_expected_loss_foretells_the_defaults_of_the_following_year(spark):
     assert performing.default_probability.mean() == pytest.approx(performing.defaulted.mean(), rel=0.3)
     assert area_under_curve(performing.default_probability, performing.defaulted) > 0.6
     assert area_under_curve(loans.default_probability, loans.defaulted) > 0.8
+
+
+def test_loans_are_scored_in_a_session_that_has_observed_metrics(spark, odd_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    scored = queries.first_payment_default_model(spark, odd_dir, test_from=at("2026-04-01"))
+    probabilities = {row.default_probability for row in scored.collect()}
+    assert len(probabilities) > 1 and all(0 <= one <= 1 for one in probabilities)
