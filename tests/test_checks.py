@@ -1,7 +1,12 @@
 """Checks that share a pass count what each of them finds alone."""
 
+from collections import Counter
+from datetime import date, timedelta
+
+import pytest
+
 from loanloom import Warehouse
-from loanloom.quality.checks import ForeignKey, RowRule, UniqueKey, run_checks
+from loanloom.quality.checks import DailyKey, ForeignKey, RowRule, UniqueKey, run_checks
 from loanloom.sources.records import from_records
 
 
@@ -19,3 +24,16 @@ def test_a_key_and_a_reference_within_it_are_counted_together(spark):
     warehouse = Warehouse(spark, inputs=inputs)
     counted = [result.violations for result in run_checks(warehouse, checks)]
     assert counted == [check.violations(warehouse).count() for check in checks] == [2, 2, 3]
+
+
+@pytest.mark.parametrize("is_stored", [False, True])
+def test_a_daily_key_counts_each_repeated_day_exactly(spark, is_stored):
+    days = [None, *(date(1969, 10, 1) + timedelta(n) for n in range(200))]
+    once = [(day, loan) for day in days for loan in ("a", "b", None)]
+    for rows in (once, once + once[::7] + once[:3] + [once[100]] * 300):
+        warehouse = Warehouse(spark, inputs={"facts": from_records(spark, rows, "day date, loan string")})
+        if not is_stored:
+            warehouse.at_hand.clear()
+        found = DailyKey("one_per_day", "facts", ("day", "loan")).violations(warehouse).collect()
+        counts = Counter(f"{day or '<null>'}|{loan or '<null>'}" for day, loan in rows)
+        assert sorted(found) == sorted(("facts", key, count) for key, count in counts.items() if count > 1)
