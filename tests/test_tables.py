@@ -205,3 +205,8 @@ def test_a_stop_at_any_step_of_a_swap_leaves_the_old_rows_readable(table, rows,
         except InterruptedError:
             assert rows_of(table.read()) == sorted(ROWS)
     assert n_moves >= 2 and rows_of(table.read()) == sorted(new)
+
+
+def test_tables_are_stored_with_a_codec_that_shrinks_ids(table):
+    footers = [pq.ParquetFile(f"{table.path}/{name}").metadata for name in data_files(table.path)]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
