@@ -257,3 +257,11 @@ def test_no_key_that_is_left_whole_comes_near_a_tasks_share(spark, split_hot_key
     hot = find_hot_keys(rows, ["key"])
     heaviest_other = rows.where(f"NOT {hot.match(['key'])}").groupBy("key").count().selectExpr("max(count)").first()[0]
     assert len(hot.hashes) > 1000 and heaviest_other <= 2_000_000 / 200 / 8
+
+
+def test_the_tasks_that_expand_spans_grow_with_the_days(spark, monkeypatch):
+    monkeypatch.setattr("loanloom.operators.spans._DAYS_PER_TASK", 1000)
+    spans = spark.range(100).selectExpr("id", "DATE'2025-01-01' AS from_date", "DATE'2025-12-31' AS to_date")
+    tasks = each_day_by_week(spans, "day", "id").selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    sizes = [row["count"] for row in tasks.collect()]
+    assert sum(sizes) == 36_500 and max(sizes) < 2000
