@@ -1,12 +1,14 @@
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 import tiktoken
 
 from loanloom.llm import queries
 from loanloom.llm.packing import Packing, best_fit, pack_documents, pack_sequences
-from loanloom.llm.tokens import SPLIT_PATTERN, count_tokens, read_ranks
+from loanloom.llm.tokens import SPLIT_PATTERN, _count, count_tokens, read_ranks
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose, with_changes
 
@@ -105,3 +107,16 @@ def test_near_and_exact_copies_from_different_sources_never_share_a_sequence(spa
 def test_the_sample_corpus_is_packed_tightly(spark):
     result = queries.packed_sequences(spark, corpus.sample_folder()).collect()
     assert sum(row.n_tokens for row in result) > 0.98 * 2048 * len(sequences_of(result, Packing()))
+
+
+def test_a_word_is_encoded_once_whichever_mark_follows_it():
+    draw, ranks = random.Random(4), read_ranks()
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    token_bytes = np.zeros(encoding.n_vocab, np.int64)
+    token_bytes[list(ranks.values())] = list(map(len, ranks))
+    texts = ["A lender, a lender. No lender! One lender\nor a lender"]
+    texts += ["".join(draw.choices("  \n\n.,;:!?'sta7é\xa0", k=draw.randrange(12))) for _ in range(4000)]
+    watched = Mock(wraps=encoding)
+    counts = _count([text.encode() for text in texts], watched, token_bytes)
+    assert counts.tolist() == [len(encoding.encode_ordinary(text)) for text in texts]
+    assert sum(call.args[0].count("lender") for call in watched.method_calls) == 1
