@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import date
 from itertools import count, pairwise
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -210,3 +211,8 @@ def test_a_stop_at_any_step_of_a_swap_leaves_the_old_rows_readable(table, rows,
 def test_tables_are_stored_with_a_codec_that_shrinks_ids(table):
     footers = [pq.ParquetFile(f"{table.path}/{name}").metadata for name in data_files(table.path)]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_locating_a_path_looks_up_no_package_in_the_jvm(spark, tmp_path):
+    with patch("py4j.java_gateway.JavaPackage", side_effect=AssertionError):
+        assert files.exists(spark, str(tmp_path))
