@@ -130,7 +130,7 @@ class BucketedLog:
             is_full = f"{self._bucket(buckets)} IN ({', '.join(map(str, full))})"
             rewritten = compact(self._read_pieces(full, numbers[-1]).unionByName(rows.where(is_full)))
             rows = rows.where(f"NOT {is_full}").drop("batch_no").unionByName(rewritten.drop("batch_no"))
-        dealt = rows.selectExpr("*", f"{self._bucket(buckets)} AS {_BUCKET}").hint("rebalance", _BUCKET)
+        dealt = _gather_buckets(rows.selectExpr("*", f"{self._bucket(buckets)} AS {_BUCKET}"))
         kept = {bucket: older for bucket, older in pieces.items() if bucket not in full}
         ordered = dealt.sortWithinPartitions(_BUCKET, *self._sort_by, self.group)
         self.log.append(batch_no, ordered, buckets=buckets, older_pieces=kept, **notes)
@@ -191,3 +191,12 @@ class KeyedTable:
 
     def _latest(self, entries: DataFrame) -> DataFrame:
         return latest_per_key(entries, self.keys, ["batch_no"]).where("NOT _is_removed")
+
+
+def _gather_buckets(rows: DataFrame) -> DataFrame:
+    """Bring each bucket's rows together, or every task would write a file to every bucket.
+
+    Rebalancing also splits a hot bucket, but Spark ignores it without adaptive execution, as in a stream with state.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", _BUCKET) if is_adaptive else rows.repartition(_BUCKET)

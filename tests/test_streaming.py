@@ -1,5 +1,7 @@
 """Each stream holds the batch result of what has arrived so far, through stops, replays and late rows."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -114,3 +116,15 @@ def test_copies_of_a_payment_are_reduced_before_they_are_shuffled_to_the_state(s
     plan = capsys.readouterr().out
     assert plan.index("StateStoreSave") < plan.index("Exchange") < plan.index("partial_min")
     assert rows_of(job.table.read().select("payments", "paid_amount")) == [(1, 5)]
+
+
+def files_per_bucket(table):
+    return Counter(path.split("/")[-2] for path in table.read().inputFiles())
+
+
+def test_a_batch_of_loan_versions_writes_one_file_to_each_bucket(spark, tmp_path):
+    deliver(tmp_path, "loan", [stamped("2026-01-01", loan_id=f"L{n}", borrower_account_id="C") for n in range(200)])
+    job = jobs.current_loans(Warehouse(spark, str(tmp_path), str(tmp_path / "output")))
+    job.catch_up()
+    assert job.table.read().count() == 200
+    assert set(files_per_bucket(job.table).values()) == {1}
