@@ -128,3 +128,11 @@ def test_a_batch_of_loan_versions_writes_one_file_to_each_bucket(spark, tmp_path
     job.catch_up()
     assert job.table.read().count() == 200
     assert set(files_per_bucket(job.table).values()) == {1}
+
+
+def test_a_batch_of_movements_writes_one_file_to_each_bucket(spark, tmp_path):
+    deliver(tmp_path, "code_lookup", CODE_LISTS)
+    deliver(tmp_path, "loan_movement", odd_tables(seed=3)["loan_movement"])
+    job = jobs.loan_milestones(Warehouse(spark, str(tmp_path), str(tmp_path / "output")))
+    job.catch_up()
+    assert set(files_per_bucket(job.table).values()) == {1}
