@@ -7,6 +7,7 @@ below ``<output_dir>/streaming/<job>``. ``files_per_batch`` bounds the size of a
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from loanloom.functions import amount, exprs, literal, local_date
 from loanloom.models import loans, staging
@@ -14,7 +15,7 @@ from loanloom.models.repayments import SHARE_COLUMNS
 from loanloom.operators.joins import among, lookup
 from loanloom.params import Params
 from loanloom.plans.warehouse import Warehouse
-from loanloom.sources.schemas import stream_source
+from loanloom.sources.schemas import SOURCE_SCHEMAS, stream_source
 from loanloom.sources.skew import SourceSkew
 from loanloom.streaming.maintenance import StreamJob, keep_aggregate, keep_matched, keep_recomputed, keep_totals
 
@@ -99,11 +100,14 @@ def fund_settlement(warehouse: Warehouse, files_per_batch: int | None = None) ->
     """Whether each commitment was settled in time. Commitment and records may arrive in any order."""
 
     def rematch(history: dict[str, DataFrame], fund_ids: DataFrame) -> DataFrame:
-        return warehouse.variant(**history).apply(timely_settlement)
+        sources = {name: rows.to(StructType.fromDDL(SOURCE_SCHEMAS[name])) for name, rows in history.items()}
+        return warehouse.variant(**sources).apply(timely_settlement)
 
+    # Every batch moves its groups' history again, so that holds only the columns that the match reads.
+    commitments, records = (_stream(warehouse, name, files_per_batch) for name in ("fund", "fund_record"))
     streams = {
-        "fund": (_stream(warehouse, "fund", files_per_batch), "id"),
-        "fund_record": (_stream(warehouse, "fund_record", files_per_batch), "funding_id"),
+        "fund": (commitments.select("id", "loan_id", "nominal", "created_at"), "id"),
+        "fund_record": (records.select("id", "funding_id", "amount", "is_settled", "created_at"), "funding_id"),
     }
     folder = _folder(warehouse, "fund_settlement")
     return keep_matched(streams, rematch, folder, "fund_id", "created_at", timedelta(hours=_SETTLEMENT_HOURS))

@@ -136,3 +136,14 @@ def test_a_batch_of_movements_writes_one_file_to_each_bucket(spark, tmp_path):
     job = jobs.loan_milestones(Warehouse(spark, str(tmp_path), str(tmp_path / "output")))
     job.catch_up()
     assert set(files_per_bucket(job.table).values()) == {1}
+
+
+def test_the_history_of_settlements_holds_only_what_the_match_reads(spark, tmp_path):
+    deliver(tmp_path, "fund", [stamped("2026-01-01", id="F", loan_id="L", lender_account_id="C", nominal=9.0)])
+    deliver(tmp_path, "fund_record", [stamped("2026-01-02", id="R", funding_id="F", amount=9.0, is_settled=True)])
+    job = jobs.fund_settlement(Warehouse(spark, str(tmp_path), str(tmp_path / "output")))
+    job.catch_up()
+    assert rows_of(job.table.read().select("fund_id", "settled_amount", "is_settled_in_time")) == [("F", 9, True)]
+    history = BucketedLog(spark, f"{tmp_path}/output/streaming/fund_settlement/history", "fund_id").read()
+    assert history.select("fund.*").columns == ["id", "loan_id", "nominal", "created_at"]
+    assert history.select("fund_record.*").columns == ["id", "funding_id", "amount", "is_settled", "created_at"]
