@@ -1,9 +1,12 @@
 """Made-up documents for the tests."""
 
+import io
 import os
 import random
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +85,13 @@ def tally(rows: Iterable, *names: str) -> Counter:
     return Counter(tuple(row[name] for name in names) for row in rows)
 
 
+def shuffled_rows(collected: DataFrame) -> float:
+    """How many rows went through the shuffles of a result that has been collected."""
+    with redirect_stdout(io.StringIO()) as plan:
+        collected.explain("formatted")
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())))
+
+
 def groups_of(nodes: Sequence, pairs: Iterable[tuple], is_link: Callable) -> dict:
     """For each node, the first of ``nodes`` that it is connected to."""
     leader, rank = {node: node for node in nodes}, {node: place for place, node in enumerate(nodes)}

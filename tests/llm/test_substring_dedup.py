@@ -75,3 +75,11 @@ def test_the_sample_corpus(spark):
     expected = Counter((*counts, sha256(kept).hexdigest()) for *counts, kept in by_brute_force(rows, 20))
     result = queries.deduplicated_passages(spark, corpus.sample_folder())
     assert tally(result.collect(), "doc_id", "n_words", "n_removed", "kept_sha256") == expected
+
+
+def test_documents_without_a_repeat_are_not_shuffled_to_be_cut(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(number, prose(number % 195, 90)) for number in range(200)]
+    result = dedup_substrings(documents(spark, rows))
+    assert outcome(result.collect()) == by_brute_force(rows, 20)
+    assert 0 < corpus.shuffled_rows(result) < 50
