@@ -75,3 +75,11 @@ def test_the_sample_corpus(spark):
     expected = Counter((*counts, sha256(kept).hexdigest()) for *counts, kept in by_brute_force(rows, 400))
     result = queries.deduplicated_bytes(spark, folder).collect()
     assert tally(result, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256") == expected
+
+
+def test_documents_without_a_repeat_are_not_shuffled_to_be_cut(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [(number, prose(number % 195, 90)) for number in range(200)]
+    result = dedup_byte_repeats(documents(spark, rows))
+    assert outcome(result.collect()) == by_brute_force(rows, 400)
+    assert 0 < corpus.shuffled_rows(result) < 50
