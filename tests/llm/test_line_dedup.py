@@ -9,7 +9,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from loanloom.llm import edit_similarity, queries
+from loanloom.llm import edit_similarity, line_keys, linking, queries
 from loanloom.llm.line_dedup import dedup_lines
 from loanloom.llm.line_keys import character_keys
 from loanloom.operators.lineage import materialize
@@ -204,3 +204,36 @@ def test_the_ends_of_lines_rule_out_unrelated_pairs_and_no_similar_one(spark):
         assert is_similar == (5 * edit_distance(one, other) <= max(len(one), len(other)))
         assert is_possible or not is_similar
         assert not (is_possible and is_shuffled and len(one) >= 200)
+
+
+def test_lines_that_quote_one_passage_are_told_apart_without_shuffling_their_pairs(spark, monkeypatch):
+    lines = [f"{prose(number, 20)} {prose('passage', 50)} {prose(-number - 1, 20)}" for number in range(60)]
+    rows = list(enumerate([*lines, *(with_changes(line, 3, 80) for line in lines[:5])]))
+    judge, n_pairs = linking._judge, []
+
+    def count_and_judge(pairs, *others):
+        n_pairs.append(pairs.distinct().count())
+        return judge(pairs, *others)
+
+    monkeypatch.setattr(linking, "_judge", count_and_judge)
+    assert tally(dedup_lines(documents(spark, rows)).collect(), "doc_id", "text") == by_brute_force(rows)
+    assert sum(n_pairs[1:]) < len(rows)
+
+
+def test_every_link_of_overlapping_crowds_is_found_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_TILE_SIDE", 7)
+    contents = spark.range(60).selectExpr("id AS node", "id % 30 AS content", "0 AS hint")
+    keys = contents.selectExpr("node", "explode(sequence(0L, 9L)) AS bucket").where("node % 11 <> bucket")
+    labels = linking.link_groups(linking.shared_buckets(keys), contents, F.equal_null, F.equal_null, 64, True)
+    groups = labels.groupBy("label").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(nodes for _, nodes in groups) == [[node, node + 30] for node in range(30)]
+
+
+def test_the_slices_form_each_far_pair_of_n_grams_once(spark):
+    held = [(number, 10 * number, 10 * number + 5) for number in range(10)]
+    schema = "node long, held array<struct<bucket: long, first: int, last: int>>, latest int"
+    lines = spark.createDataFrame([(0, held, 95)], schema)
+    far = [(one, other) for one, first, _ in held for other, _, last in held if last - first >= 33]
+    expected = spark.createDataFrame(far, "one long, other long").selectExpr("0L", "xxhash64(one, other)")
+    formed = [row for number in range(3) for row in line_keys._far_pairs(lines, number, 3).collect()]
+    assert sorted(formed) == sorted(expected.collect())
