@@ -6,8 +6,12 @@ from datetime import date, timedelta
 import pytest
 
 from loanloom import Warehouse
-from loanloom.quality.checks import DailyKey, ForeignKey, RowRule, UniqueKey, run_checks
+from loanloom.operators.dedupe import maybe_repeated
+from loanloom.operators.skew import HOT_KEY_ROWS_SETTING
+from loanloom.quality.checks import DailyKey, ForeignKey, RowRule, UniqueKey, keep_for_checks, run_checks
 from loanloom.sources.records import from_records
+from tests.sources import payment, write_sources
+from tests.support import assert_same, rows_of
 
 
 def test_a_key_and_a_reference_within_it_are_counted_together(spark):
@@ -37,3 +41,32 @@ def test_a_daily_key_counts_each_repeated_day_exactly(spark, is_stored):
         found = DailyKey("one_per_day", "facts", ("day", "loan")).violations(warehouse).collect()
         counts = Counter(f"{day or '<null>'}|{loan or '<null>'}" for day, loan in rows)
         assert sorted(found) == sorted(("facts", key, count) for key, count in counts.items() if count > 1)
+
+
+def test_only_rows_whose_key_may_repeat_go_on_to_be_counted(spark):
+    once = [(number, f"loan {number}") for number in range(200)] + [(None, "a"), (1, None), (None, None)]
+    repeated = [once[7], *once[-3:]]
+    rows = from_records(spark, once + repeated, "day int, loan string")
+    assert Counter(rows_of(maybe_repeated(rows, ["day", "loan"]))) == Counter(repeated * 2)
+
+
+@pytest.mark.parametrize("hot_key_rows", [6, 100_000], ids=["hot keys", "none"])
+def test_keeping_a_table_of_events_stores_only_the_rows_that_had_copies(spark, tmp_path, setting, hot_key_rows):
+    setting(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    payments = [payment(f"P{number}", "L", "2026-08-19", number) for number in range(100)]
+    sources = write_sources(tmp_path, repayment=payments + payments[:3] * 4)
+    kept = Warehouse(spark, sources).keep("stg_repayment")["stg_repayment"]
+    assert_same(kept, Warehouse(spark, sources)["stg_repayment"])
+    stored = [spark.read.parquet(path) for path in kept.inputFiles() if sources not in path]
+    assert sum(rows.count() for rows in stored if "repayment_id" in rows.columns) == 3
+
+
+def test_a_model_that_only_checks_read_is_kept_with_the_checked_columns(spark, tmp_path):
+    checks = [
+        UniqueKey("one_each", "fact_repayment", ("repayment_allocation_key",)),
+        RowRule("no_overpayment", "fact_repayment", "is_overpayment AND allocated_amount > 0"),
+    ]
+    sources = write_sources(tmp_path, repayment=[payment("P", "L", "2026-08-19", 400)])
+    warehouse = keep_for_checks(Warehouse(spark, sources), checks)
+    assert warehouse["fact_repayment"].columns == ["repayment_allocation_key", "allocated_amount", "is_overpayment"]
+    assert [result.violations for result in run_checks(warehouse, checks)] == [0, 1]
