@@ -129,7 +129,9 @@ def dim_customer(customer_history: DataFrame, acquisition_channels: DataFrame, s
     return with_members(described, "customer_id", _UNKNOWN_CUSTOMER)
 
 
-def with_customer_version(events: Events, versions: DataFrame, key_column: str, hot: HotKeys, **take: str) -> DataFrame:
+def with_customer_version(
+    events: Events, versions: DataFrame, key_column: str, hot: HotKeys, in_ranges: bool = False, **take: str
+) -> DataFrame:
     """Add the key, and the columns to ``take``, of the customer's version that was valid at each event.
 
     An event older than its customer gets the first version, and an event of an unknown customer the key of the
@@ -137,5 +139,5 @@ def with_customer_version(events: Events, versions: DataFrame, key_column: str,
     """
     known = versions.where(f"customer_id <> '{UNKNOWN}'")
     history = History(known, "customer_id", since="IF(sequence_no = 1, NULL, valid_from)")
-    matched = as_of_join(events, history, {key_column: "customer_key", **take}, hot)
+    matched = as_of_join(events, history, {key_column: "customer_key", **take}, hot, in_ranges)
     return matched.withColumn(key_column, *exprs(f"coalesce({key_column}, '{UNKNOWN_CUSTOMER_KEY}')"))

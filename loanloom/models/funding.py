@@ -6,6 +6,7 @@ from loanloom.functions import exprs, literal
 from loanloom.models.customers import with_customer_version
 from loanloom.models.repayments import BORROWER_KEY, loan_terms
 from loanloom.operators.asof import Events
+from loanloom.operators.dedupe import drop_copies
 from loanloom.operators.joins import lookup
 from loanloom.params import Params
 from loanloom.sources.skew import SourceSkew
@@ -26,16 +27,32 @@ def fact_funding(
     fact_loan: DataFrame,
     params: Params,
     skew: SourceSkew,
+    for_writing: bool = False,
 ) -> DataFrame:
-    """One row per commitment, with the lender's version at that time, the amount settled and the exposure."""
+    """One row per commitment, with the lender's version at that time, the amount settled and the exposure.
+
+    ``for_writing`` leaves each task its own range of lenders. They are then looked up last, in that same shuffle,
+    unless some customer has very many versions.
+    """
     settled = stg_fund_record.where("is_settled").groupBy("fund_id").agg(*exprs("sum(amount) AS settled_amount"))
-    fundings = Events(base_fund, key="lender_customer_id", time="funded_at", row_id="fund_id", has_copies=True)
     hot_lenders = skew.hot_customers(fund="lender_account_id")
-    with_lenders = with_customer_version(fundings, dim_customer, "lender_customer_key", hot_lenders)
-    commitments = with_lenders.join(settled, "fund_id", "left")
     terms = ("loan_type_id", "partner_id", "grade", "disbursement_cohort")
     loans = loan_terms(fact_loan, *terms, "current_status_name", "outstanding_principal")
-    return with_loan(commitments, loans, skew).selectExpr(
+
+    def with_lender(rows: DataFrame, in_ranges: bool = False) -> DataFrame:
+        fundings = Events(rows, key="lender_customer_id", time="funded_at", row_id="fund_id", has_copies=not in_ranges)
+        return with_customer_version(fundings, dim_customer, "lender_customer_key", hot_lenders, in_ranges)
+
+    def with_amounts(rows: DataFrame) -> DataFrame:
+        return with_loan(rows.join(settled, "fund_id", "left"), loans, skew)
+
+    if for_writing and not skew.hot_customers():
+        once = drop_copies(base_fund, "fund_id", "lender_customer_id", hot_lenders, for_keeping=True)
+        commitments = with_lender(with_amounts(once), in_ranges=True)
+    else:
+        commitments = with_amounts(with_lender(base_fund))
+        commitments = commitments.repartitionByRange("lender_customer_id", "fund_id") if for_writing else commitments
+    return commitments.selectExpr(
         "fund_id",
         "loan_id",
         "lender_customer_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions import exprs, literal, pro_rata, sum_or_zero
 from loanloom.models.customers import UNKNOWN_CUSTOMER_KEY
+from loanloom.operators.asof import Events, History, as_of_join
 from loanloom.operators.joins import lookup
 from loanloom.operators.skew import HotKeys
 from loanloom.operators.waterfall import Queue, fill_in_order
@@ -86,10 +87,20 @@ def loan_terms(fact_loan: DataFrame, *columns: str) -> DataFrame:
     return fact_loan.selectExpr("loan_id", "borrower_customer_key", *columns).dropDuplicates(["loan_id"])
 
 
-def fact_repayment(int_repayment_allocation: DataFrame, fact_loan: DataFrame, skew: SourceSkew) -> DataFrame:
-    """One row per payment applied to an installment, with how late it was."""
-    loans = loan_terms(fact_loan, *_LOAN_TERMS)
-    shares = lookup(int_repayment_allocation, loans, "loan_id", skew.hot_accounts(), salt="repayment_id, schedule_id")
+def fact_repayment(
+    int_repayment_allocation: DataFrame, fact_loan: DataFrame, skew: SourceSkew, for_writing: bool = False
+) -> DataFrame:
+    """One row per payment applied to an installment, with how late it was.
+
+    ``for_writing`` leaves each task its own range of loans, in the same shuffle in which the shares meet their loan.
+    """
+    hot, share_id = skew.hot_accounts(), "repayment_id, schedule_id"
+    if for_writing:
+        events = Events(int_repayment_allocation, key="loan_id", time="paid_at", row_id=share_id)
+        terms = {column: column for column in ("borrower_customer_key", *_LOAN_TERMS)}
+        shares = as_of_join(events, History(fact_loan, "loan_id", since="NULL"), terms, hot, in_ranges=True)
+    else:
+        shares = lookup(int_repayment_allocation, loan_terms(fact_loan, *_LOAN_TERMS), "loan_id", hot, salt=share_id)
     return shares.selectExpr(
         "concat(repayment_id, '#', coalesce(CAST(installment_no AS STRING), 'over')) AS repayment_allocation_key",
         "repayment_id",

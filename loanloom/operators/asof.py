@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.operators.measures import Latest
 from loanloom.operators.scans import Lane, in_lanes
+from loanloom.operators.sizing import shuffle_partitions
 from loanloom.operators.skew import HotKeys
 
 
@@ -40,13 +41,17 @@ class History:
     ties: Sequence[str] = ()
 
 
-def as_of_join(events: Events, history: History, take: Mapping[str, str], hot: HotKeys) -> DataFrame:
+def as_of_join(
+    events: Events, history: History, take: Mapping[str, str], hot: HotKeys, in_ranges: bool = False
+) -> DataFrame:
     """Give every event the values of its key's latest history row at or before the event.
 
     Both sides are merged into one timeline and scanned once, so events are never paired with all versions.
 
     Args:
         take: Columns to add, with the history expressions that fill them. They are null without a match.
+        in_ranges: Leave each task its own range of keys, so that the result can be stored by key without another
+            shuffle. A hot key's events are dealt by their id and meet copies of its history, which must be short.
     """
     values = ", ".join(f"{expression} AS {name}" for name, expression in take.items())
     ties = {f"_tie_{column}": column for column in history.ties}
@@ -64,4 +69,16 @@ def as_of_join(events: Events, history: History, take: Mapping[str, str], hot: H
         once = lane.drop_copies(rows, order) if events.has_copies else rows
         return lane.scan(once, order, _match=Latest("_state"))
 
-    return in_lanes(timeline, [events.key], hot, match).where("_is_event").selectExpr(*events.rows.columns, "_match.*")
+    if in_ranges:
+        lane = Lane((events.key, "_salt"), is_hot=False)
+        matched = match(_salted(timeline, events, hot).repartitionByRange(*lane.keys), lane)
+    else:
+        matched = in_lanes(timeline, [events.key], hot, match)
+    return matched.where("_is_event").selectExpr(*events.rows.columns, "_match.*")
+
+
+def _salted(timeline: DataFrame, events: Events, hot: HotKeys) -> DataFrame:
+    """Give each event of a hot key one of many salts, and repeat the key's history for all of them."""
+    ways = f"IF({hot.match([events.key])}, {shuffle_partitions(timeline)}, 1)" if hot else "1"
+    salts = f"IF(_is_event, array(pmod(hash({events.row_id}), {ways})), sequence(0, {ways} - 1))"
+    return timeline.selectExpr("*", f"explode({salts}) AS _salt")

@@ -3,19 +3,21 @@
 import io
 import re
 from contextlib import redirect_stdout
+from itertools import pairwise
 
 import pytest
 
 from loanloom import Warehouse
 from loanloom.analytics import delinquency, lenders
 from loanloom.analytics import queries as analytics
+from loanloom.functions import exprs
 from loanloom.incremental.scope import only_loans
 from loanloom.learning import queries as learning
 from loanloom.operators.skew import HOT_KEY_ROWS_SETTING
 from loanloom.plans import queries as plans
 from loanloom.plans.catalog import MODELS
 from loanloom.quality import suite
-from tests.sources import write_sources
+from tests.sources import customer, installment, loan, payment, stamped, write_sources
 from tests.support import assert_same, data_dir, rows_of
 
 
@@ -111,3 +113,27 @@ def test_the_allocation_runs_at_most_once_in_the_plan_of_a_mart(spark, odd_dir,
     setting("spark.sql.maxMetadataStringLength", 1000)
     plan = plan_of(Warehouse(spark, odd_dir)["mart_delinquency"])
     assert plan.count("/repayment.parquet") == (0 if hot_key_rows == 6 else 1)
+
+
+@pytest.mark.parametrize("hot_key_rows", [20, 100_000], ids=["hot keys", "none"])
+def test_a_fact_is_clustered_for_writing_by_the_shuffle_of_its_last_lookup(spark, tmp_path, setting, hot_key_rows):
+    setting(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    events = [(number, min(number, 30), f"2026-0{1 + number % 6}-10") for number in [*range(90), 3, 89]]
+    sources = write_sources(
+        tmp_path,
+        customer_master=[customer(f"C{no}", f"2026-0{at}-01", name=str(at)) for no in (1, 30) for at in (2, 4)],
+        loan=[loan(f"L{no}", "2026-01-01") for no in (1, 30)],
+        repayment_schedule=[installment("L30", no, "2026-03-01", 250) for no in (1, 2)],
+        repayment=[payment(f"P{number}", f"L{no}", day, 20) for number, no, day in events],
+        fund=[stamped(day, id=f"F{number}", loan_id="L1", lender_account_id=f"C{no}") for number, no, day in events],
+    )
+    warehouse = Warehouse(spark, sources).keep("int_repayment_allocation", "dim_customer", "fact_loan")
+    for name, key in (("fact_repayment", "loan_id"), ("fact_funding", "lender_customer_id")):
+        rows, is_spread = warehouse.rows_to_write(name)
+        assert is_spread and plan_of(rows).index("Window") < plan_of(rows).index("Exchange")
+        assert_same(rows, warehouse[name])
+        tasks = rows.selectExpr(key, "spark_partition_id() AS task").groupBy("task")
+        ranges = sorted(task[1:] for task in tasks.agg(*exprs(f"min({key})", f"max({key})", "count(*)")).collect())
+        assert all(one[1] <= following[0] for one, following in pairwise(ranges))
+        assert (max(size for *_, size in ranges) < 60) == (hot_key_rows == 20)
