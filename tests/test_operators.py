@@ -265,3 +265,11 @@ def test_the_tasks_that_expand_spans_grow_with_the_days(spark, monkeypatch):
     tasks = each_day_by_week(spans, "day", "id").selectExpr("spark_partition_id() AS task").groupBy("task").count()
     sizes = [row["count"] for row in tasks.collect()]
     assert sum(sizes) == 36_500 and max(sizes) < 2000
+
+
+def test_a_span_is_shuffled_once_per_four_weeks_and_expanded_in_key_order(spark):
+    spans = spark.range(20).selectExpr("-id AS id", "DATE'2025-01-01' AS from_date", "DATE'2025-12-31' AS to_date")
+    days = each_day_by_week(spans, "day", "id").collect()
+    n_pieces = 1 + sum((one.id, one.day + timedelta(1)) != (after.id, after.day) for one, after in zip(days, days[1:]))
+    assert len(set(days)) == len(days) == 20 * 365 and n_pieces <= 20 * 14
+    assert [row.id for row in days if row.day == date(2025, 6, 1)] == list(range(-19, 1))
