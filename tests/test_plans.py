@@ -137,3 +137,9 @@ def test_a_fact_is_clustered_for_writing_by_the_shuffle_of_its_last_lookup(spark
         ranges = sorted(task[1:] for task in tasks.agg(*exprs(f"min({key})", f"max({key})", "count(*)")).collect())
         assert all(one[1] <= following[0] for one, following in pairwise(ranges))
         assert (max(size for *_, size in ranges) < 60) == (hot_key_rows == 20)
+
+
+def test_a_source_of_middle_size_is_thinned_out_too_when_it_is_narrowed_to_some_loans(warehouse, monkeypatch):
+    monkeypatch.setattr("loanloom.operators.joins.largest_input_bytes", lambda rows: 2**26)
+    payments = only_loans(warehouse, warehouse["insurance"].select("loan_id"))["repayment"]
+    assert re.search("Exchange hashpartitioning.*BroadcastHashJoin.*repayment.parquet", plan_of(payments), re.DOTALL)
