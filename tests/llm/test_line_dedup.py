@@ -10,7 +10,8 @@ import regex
 from pyspark.sql import functions as F
 
 from loanloom.llm import edit_similarity, line_keys, linking, queries
-from loanloom.llm.line_dedup import dedup_lines
+from loanloom.llm.documents import keyed_texts
+from loanloom.llm.line_dedup import dedup_lines, distinct_lines
 from loanloom.llm.line_keys import character_keys
 from loanloom.operators.lineage import materialize
 from loanloom.operators.sizing import largest_input_bytes
@@ -237,3 +238,44 @@ def test_the_slices_form_each_far_pair_of_n_grams_once(spark):
     expected = spark.createDataFrame(far, "one long, other long").selectExpr("0L", "xxhash64(one, other)")
     formed = [row for number in range(3) for row in line_keys._far_pairs(lines, number, 3).collect()]
     assert sorted(formed) == sorted(expected.collect())
+
+
+def test_lines_are_normalised_in_the_pass_that_merges_them(spark):
+    rows = [(1, " One  two,three - FOUR \n?!\none two three four"), (2, "Été\tà\u00a0語 4²"), *corpus.odd_rows()]
+    expected = {normalised(line) for _, text in rows for line in (text or "").split("\n")} - {""}
+    lines = distinct_lines(keyed_texts(documents(spark, rows)))
+    assert sorted(row.content for row in lines.collect()) == sorted(expected)
+
+
+def test_a_line_is_searched_for_its_words_once_to_draw_its_n_grams(spark, capsys):
+    lines = spark.createDataFrame([(0, "one two", 7)], "node long, content string, length int")
+    line_keys._draw_grams(lines, 0.8, 19).explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+
+
+def test_cheap_bounds_settle_shifted_and_repetitive_lines_and_change_no_verdict(spark):
+    # The lines, their inserted words and their runs of one word are made up for the test.
+    draw, pairs = random.Random(9), []
+    for number, n_words in enumerate([1, 4, 30, 100, 200] * 12 + [400] * 4):
+        words, n_changes = prose(number, n_words).split(), draw.choice([2, n_words // 4, n_words // 3])
+        for _ in range(n_changes):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randint(0, 1)] = [draw.choice(["語𝔘", "new", draw.choice(words)])]
+        pairs.append((prose(number, n_words), " ".join(words), "shifted" if n_changes == 2 and n_words >= 100 else ""))
+    for n_others in (100, 119, 120, 121, 300):
+        pairs.append(("éa " * 399 + "éab", "éa " * 50 + "語𝔘 " * n_others + "éa " * (349 - n_others) + "éab", "runs"))
+    one, other = F.col("one"), F.col("other")
+    ones, others = F.split(one, " "), F.split(other, " ")
+    allowed = edit_similarity.allowed_edits(0.8, F.length(one), F.length(other))
+    judged = spark.createDataFrame(pairs, "one string, other string, kind string").select(
+        "*",
+        edit_similarity._between_shared_words(ones, others, F.array_intersect(ones, others), allowed),
+        edit_similarity._letters_allow(one, other, allowed),
+        edit_similarity.is_similar(0.8, one, other),
+    )
+    for one, other, kind, at_most, is_possible, is_similar in judged.collect():
+        distance, longer = edit_distance(one, other), max(len(one), len(other))
+        assert is_similar == (5 * distance <= longer)
+        assert at_most >= distance and (is_possible or not is_similar)
+        assert kind != "shifted" or 5 * at_most <= longer
+        assert kind != "runs" or is_possible == is_similar
